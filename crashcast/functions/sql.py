@@ -4,6 +4,8 @@ A projection over fifty columns is handed to Spark as text in one call, which is
 it operator by operator from Python.
 """
 
+from collections.abc import Iterable
+
 INFINITY = "double('inf')"
 # The category that stands for a missing value.
 MISSING_CATEGORY = "nan"
@@ -19,6 +21,30 @@ def number(value: float | None) -> str:
     return "double(NULL)" if value is None else f"double('{float(value)!r}')"
 
 
+def text(value: str) -> str:
+    """A string literal that is safe whatever characters the value holds."""
+    return f"string(X'{value.encode().hex()}')"
+
+
+def array(entries: Iterable[str]) -> str:
+    """An array of the entries."""
+    return f"array({', '.join(entries)})"
+
+
+def unfused(value: str) -> str:
+    """The value, in a form that keeps its projection out of whole-stage code generation.
+
+    Fused into one method, dozens of computed columns exceed the size that the JVM is willing to compile, and
+    are interpreted for ever. A projection that contains a lambda is generated as many small methods instead.
+    """
+    return f"transform(array({value}), same -> same)[0]"
+
+
+def count_true(conditions: Iterable[str]) -> str:
+    """How many of the conditions hold. None of them may be null."""
+    return f"size(array_remove({array(conditions)}, false))"
+
+
 def finite(value: str) -> str:
     """The value, or null if it is NaN or infinite."""
     return f"IF(abs({value}) < {INFINITY}, {value}, NULL)"
@@ -31,7 +57,7 @@ def nan_as_null(name: str, data_type: str) -> str:
 
 def category_text(name: str, data_type: str, *, keep_null: bool = False) -> str:
     """The text under which a value is listed in a category dictionary."""
-    text = f"string({quoted(name)})"
+    value = f"string({quoted(name)})"
     if data_type == "boolean":
-        text = f"CASE {quoted(name)} WHEN true THEN 'True' WHEN false THEN 'False' END"
-    return text if keep_null else f"coalesce({text}, '{MISSING_CATEGORY}')"
+        value = f"CASE {quoted(name)} WHEN true THEN 'True' WHEN false THEN 'False' END"
+    return value if keep_null else f"coalesce({value}, '{MISSING_CATEGORY}')"

@@ -39,6 +39,12 @@ def to_lists(values: np.ndarray) -> pa.Array:
     return lists
 
 
+def in_tiles(function: Callable[[np.ndarray], np.ndarray], rows: np.ndarray, tile_rows: int) -> np.ndarray:
+    """Apply a row-wise function to a few rows at a time, so that its temporaries stay in the processor's cache."""
+    step = max(tile_rows, 1)
+    return np.concatenate([function(tile) for tile in np.split(rows, range(step, len(rows), step))])
+
+
 def map_vectors(
     function: Callable[[np.ndarray], np.ndarray], vectors: str | Column, result_type: str = "array<double>"
 ) -> Column:

@@ -31,7 +31,8 @@ def _model_row(saved_models: DataFrame, name: str) -> Iterator[Mapping]:
 
 
 def _network(row: Mapping, n_inputs: int, n_outputs: int) -> Network:
-    return Network.checked(((layer["weights"], layer["bias"]) for layer in row["layers"] or ()), n_inputs, n_outputs)
+    layers = ((layer["weights"], layer["bias"]) if layer else ([], []) for layer in row["layers"] or ())
+    return Network.checked(layers, n_inputs, n_outputs)
 
 
 def _feature(stored: Mapping | None) -> Feature:

@@ -7,8 +7,8 @@ import numpy as np
 from numpy.typing import ArrayLike
 
 from crashcast.errors import ModelError
+from crashcast.functions.vectors import in_tiles
 
-# Rows pass through the layers in tiles whose activations stay in the processor's cache.
 _TILE_ROWS = 512
 
 
@@ -65,8 +65,7 @@ class Network:
     def scores(self, inputs: np.ndarray) -> np.ndarray:
         """The outputs of the last layer."""
         weights, bias = self.layers[-1]
-        tiles = np.split(inputs, range(_TILE_ROWS, len(inputs), _TILE_ROWS))
-        return np.concatenate([self.hidden(tile) @ weights for tile in tiles]) + bias
+        return in_tiles(lambda tile: self.hidden(tile) @ weights, inputs, _TILE_ROWS) + bias
 
     def probabilities(self, inputs: np.ndarray) -> np.ndarray:
         """The class probabilities."""

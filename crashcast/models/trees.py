@@ -7,12 +7,13 @@ from functools import cached_property
 import numpy as np
 
 from crashcast.errors import ModelError
+from crashcast.functions.vectors import in_tiles
 from crashcast.models.network import softmax
 from crashcast.schema import SEVERITIES
 
 _NODE_FIELDS = ("feature", "threshold", "low", "high", "gain", "leaf")
 # About this many paths, one per row and tree, are followed at a time.
-_TILE_PATHS = 1 << 14
+_TILE_PATHS = 12_000
 
 
 @dataclass(frozen=True, eq=False)
@@ -21,10 +22,10 @@ class TreeEnsemble:
 
     Attributes:
         roots, labels: each tree's first node, and the zero-based class whose score it adds to.
-        feature, threshold: a row goes to a node's first child if this input is below the threshold.
+        feature, threshold: a row goes to a split's first child if this input is below the threshold.
         children: two per node. A leaf is its own child.
-        value: what a leaf adds to the score.
-        gain: the loss that a split saved; NaN for nodes that do not split.
+        value: what a leaf adds to the score; NaN for a split.
+        gain: the loss that a split saved; NaN for nodes that separate nothing.
     """
 
     roots: np.ndarray
@@ -46,40 +47,30 @@ class TreeEnsemble:
         feature, threshold, *links, gain, value = np.array(nodes, float).T
         links, splits = np.column_stack(links), np.isnan(value)
 
-        in_tree = ((links >= 0) & (links < sizes.repeat(sizes)[:, None])).all(1)
+        in_tree = ((links > 0) & (links < sizes.repeat(sizes)[:, None])).all(1)
         sound_split = in_tree & (feature >= 0) & (feature < n_features) & np.isfinite(threshold + gain)
         if not np.where(splits, sound_split, np.isfinite(value)).all():
-            raise ModelError("a tree node is incomplete or points outside its tree or the features")
-        children = np.where(splits[:, None], links + roots.repeat(sizes)[:, None], np.arange(len(nodes))[:, None])
-        ensemble = cls(
-            roots=roots,
-            labels=np.array([SEVERITIES.index(tree["severity"]) for tree in trees]),
-            feature=np.where(splits, feature, 0).astype(int),
-            threshold=threshold.copy(),
-            children=children.astype(int),
-            value=value.copy(),
-            gain=np.where(splits, gain, np.nan),
-        )
-        if ensemble.depth >= sizes.max():
-            raise ModelError("a tree contains a cycle")
-        return ensemble
+            raise ModelError("a tree node is incomplete, or points at its root, outside its tree or at no feature")
+        children = np.arange(len(nodes))[:, None].repeat(2, 1)
+        children[splits] = (links + roots.repeat(sizes)[:, None])[splits]
+        if len(np.unique(children[splits])) < children[splits].size:
+            raise ModelError("a tree node has two parents")
+        labels = np.array([SEVERITIES.index(tree["severity"]) for tree in trees])
+        feature, gain = np.where(splits, feature, 0).astype(int), np.where(splits, gain, np.nan)
+        return cls(roots, labels, feature, threshold.copy(), children, value.copy(), gain)
 
     @cached_property
     def depth(self) -> int:
-        """The most splits on any path; the number of nodes if some path never ends."""
-        level = self.roots
-        for depth in range(len(self.value)):
-            level = np.unique(self.children[level[np.isnan(self.value[level])]])
-            if not len(level):
-                return depth
-        return len(self.value)
+        """The most splits on any path."""
+        depth, level = 0, self.roots
+        while len(level := self.children[level[np.isnan(self.value[level])]].ravel()):
+            depth += 1
+        return depth
 
     def scores(self, inputs: np.ndarray) -> np.ndarray:
         """Per row and class, the sum of the leaves reached."""
-        tile_rows = max(_TILE_PATHS // len(self.roots), 1)
-        tiles = np.split(inputs, range(tile_rows, len(inputs), tile_rows))
         membership = np.eye(len(SEVERITIES))[self.labels]
-        return np.concatenate([self._leaves(tile) @ membership for tile in tiles])
+        return in_tiles(lambda tile: self._leaves(tile) @ membership, inputs, _TILE_PATHS // len(self.roots))
 
     def probabilities(self, inputs: np.ndarray) -> np.ndarray:
         """The class probabilities."""
@@ -97,8 +88,9 @@ class TreeEnsemble:
 
     def _leaves(self, inputs: np.ndarray) -> np.ndarray:
         row_starts = np.arange(0, inputs.size, inputs.shape[1])[:, None]
-        node = np.broadcast_to(self.roots, (len(inputs), len(self.roots)))
+        node = np.tile(self.roots, (len(inputs), 1))
+        # All indices are in range, and the mode "clip" is several times faster than the default one.
         for _ in range(self.depth):
-            high = inputs.take(row_starts + self.feature.take(node)) >= self.threshold.take(node)
-            node = self.children.take(2 * node + high)
-        return self.value.take(node)
+            values = inputs.take(row_starts + self.feature.take(node, mode="clip"), mode="clip")
+            node = self.children.take(2 * node + (values >= self.threshold.take(node, mode="clip")), mode="clip")
+        return self.value.take(node, mode="clip")

@@ -1,12 +1,13 @@
 """Which rows are fit for training, and what the columns hold."""
 
 import math
+from collections.abc import Sequence
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashcast.functions.sql import nan_as_null, quoted
+from crashcast.functions.sql import array, count_true, nan_as_null, quoted
 from crashcast.schema import SEVERITIES, TARGET
 
 # The share of its values that a row must have to be trained on.
@@ -18,9 +19,14 @@ def required_values(n_columns: int, *, round_up: bool, share: Fraction = MIN_PRE
     return (math.ceil if round_up else math.floor)(n_columns * share)
 
 
+def well_filled(rows: DataFrame, min_present: int, columns: Sequence[str]) -> DataFrame:
+    """The rows in which at least ``min_present`` of the columns are neither null nor NaN."""
+    return rows.dropna(thresh=min_present, subset=[quoted(name) for name in columns])
+
+
 def count_present(rows: DataFrame) -> Column:
     """The number of a row's values that are neither null nor NaN."""
-    return F.expr(" + ".join(f"int({nan_as_null(name, kind)} IS NOT NULL)" for name, kind in rows.dtypes))
+    return F.expr(count_true(f"{nan_as_null(name, kind)} IS NOT NULL" for name, kind in rows.dtypes))
 
 
 def is_labelled() -> Column:
@@ -41,22 +47,15 @@ def nans_as_nulls(rows: DataFrame) -> DataFrame:
 def profile_values(rows: DataFrame) -> DataFrame:
     """Per column position, the number of missing values and the exact number of different other ones.
 
-    All columns share one scan and one shuffle. Each value keeps its own type, in a slot for that type.
+    The columns of one type share a scan and a shuffle, and no column is read twice.
     """
-    slots = {kind: f"slot_{i}" for i, kind in enumerate(dict.fromkeys(kind for _, kind in rows.dtypes))}
-
-    def cell(pos: int, name: str, own_kind: str) -> str:
-        values = (nan_as_null(name, kind) if kind == own_kind else "NULL" for kind in slots)
-        return ", ".join([str(pos), *values])
-
-    cells = ", ".join(cell(pos, name, kind) for pos, (name, kind) in enumerate(rows.dtypes))
-    stacked = rows.selectExpr(f"stack({len(rows.columns)}, {cells}) AS (pos, {', '.join(slots.values())})")
-    missing = " AND ".join(f"{slot} IS NULL" for slot in slots.values())
-    values = stacked.groupBy(*stacked.columns).count()
-    every_position = rows.sparkSession.range(0, len(rows.columns), 1, 1).selectExpr("int(id)", "0L", "0L")
-    return (
-        values.selectExpr("pos", f"IF({missing}, count, 0) AS n_missing", f"IF({missing}, 0, 1) AS n_distinct")
-        .union(every_position)
-        .groupBy("pos")
-        .agg(F.sum("n_missing").alias("n_missing"), F.sum("n_distinct").alias("n_distinct"))
+    profiles = rows.sparkSession.range(0, len(rows.columns), 1, 1).selectExpr(
+        "int(id) AS pos", "0L AS n_missing", "0L AS n_distinct"
     )
+    for data_type in dict.fromkeys(kind for _, kind in rows.dtypes):
+        columns = {pos: nan_as_null(name, kind) for pos, (name, kind) in enumerate(rows.dtypes) if kind == data_type}
+        values = rows.selectExpr(f"posexplode({array(columns.values())})").groupBy("pos", "col").count()
+        profiles = profiles.union(
+            values.selectExpr(f"{array(map(str, columns))}[pos]", "IF(col IS NULL, count, 0)", "int(col IS NOT NULL)")
+        )
+    return profiles.groupBy("pos").agg(F.sum("n_missing").alias("n_missing"), F.sum("n_distinct").alias("n_distinct"))

@@ -25,8 +25,8 @@ def drop_copies(rows: DataFrame, key: str) -> DataFrame:
             yield batch.take(firsts)
 
     if rows.isStreaming:
-        rows = rows.mapInArrow(thin_out, rows.schema)
-    return rows.dropDuplicates([key])
+        return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
+    return keep_latest(rows, [key], [key])
 
 
 def keep_latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:

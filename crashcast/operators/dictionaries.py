@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashcast.functions.sql import category_text, quoted
+from crashcast.functions.sql import MISSING_CATEGORY, array, category_text, quoted, text
 from crashcast.operators.joins import lookup
 from crashcast.operators.ranking import with_position
 from crashcast.sources.workspace import materialize, small_table
@@ -19,6 +19,7 @@ from crashcast.sources.workspace import materialize, small_table
 ENTRY_SCHEMA = "column_name string, category string, code bigint, n_rows bigint"
 # Up to this many categories are looked up in a literal array instead of by a join.
 MAX_INLINE_CATEGORIES = 32
+UNKNOWN_CODE = -1
 _BYTES_PER_ENTRY = 64
 
 
@@ -41,17 +42,32 @@ class Vocabulary:
 
 
 def category_values(rows: DataFrame, columns: Sequence[str], *keep: str, keep_null: bool = False) -> DataFrame:
-    """The columns in long form: ``keep``, ``column_name`` and the value's text as ``category``."""
+    """The columns in long form: ``keep``, the column's ``pos`` in the list, and the value's text as ``category``."""
     types = dict(rows.dtypes)
-    texts = (f"{category_text(name, types[name], keep_null=keep_null)} AS {quoted(name)}" for name in columns)
-    return rows.selectExpr(*keep, *texts).unpivot(list(keep), None, "column_name", "category")
+    texts = array(category_text(name, types[name], keep_null=keep_null) for name in columns)
+    return rows.selectExpr(*keep, f"posexplode({texts}) AS (pos, category)")
+
+
+def column_name(columns: Sequence[str]) -> Column:
+    """The name of the column at ``pos``."""
+    return F.expr(f"{array(map(text, columns))}[pos] AS column_name")
 
 
 def build_entries(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Code the distinct texts of each column from 0 in code point order, and count their rows."""
-    counts = category_values(rows, columns).groupBy("column_name", "category").agg(F.count("*").alias("n_rows"))
-    coded = with_position(counts, ["column_name"], ["category"])
-    return coded.selectExpr("column_name", "category", "position AS code", "n_rows")
+    counts = category_values(rows, columns).groupBy("pos", "category").agg(F.count("*").alias("n_rows"))
+    coded = with_position(counts, ["pos"], ["category"])
+    return coded.select(column_name(columns), "category", F.col("position").alias("code"), "n_rows")
+
+
+def _inline_code(name: str, data_type: str, categories: list[str]) -> str:
+    if not categories:
+        return f"{UNKNOWN_CODE}L"
+    if data_type == "boolean":
+        listed = {value: code for code, value in enumerate(categories)}
+        missing, true, false = (listed.get(value, UNKNOWN_CODE) for value in (MISSING_CATEGORY, "True", "False"))
+        return f"IF({quoted(name)} IS NULL, {missing}L, IF({quoted(name)}, {true}L, {false}L))"
+    return f"(array_position({array(map(text, categories))}, {category_text(name, data_type)}) - 1)"
 
 
 def _summarize(entries: DataFrame) -> dict[str, Vocabulary]:
@@ -67,7 +83,7 @@ def _summarize(entries: DataFrame) -> dict[str, Vocabulary]:
     return {
         row.column_name: Vocabulary(
             size_bytes=row.size_bytes,
-            categories=None if len(row.head) > MAX_INLINE_CATEGORIES else [text for _, text in sorted(row.head)],
+            categories=None if len(row.head) > MAX_INLINE_CATEGORIES else [name for _, name in sorted(row.head)],
             commonest_code=row.commonest_code,
             mean=int(row.total) / row.n,
             deviation=math.sqrt(row.n * int(row.squares) - int(row.total) ** 2) / row.n,
@@ -89,15 +105,15 @@ class CategoryDictionary:
         if not columns:
             return cls.from_lists(rows.sparkSession, {})
         entries = materialize(build_entries(rows, columns))
-        return cls(entries, {**dict.fromkeys(columns, Vocabulary()), **_summarize(entries)})
+        return cls(entries, {**dict.fromkeys(columns, Vocabulary(categories=[])), **_summarize(entries)})
 
     @classmethod
     def from_lists(cls, spark: SparkSession, lists: Mapping[str, Sequence[str]]) -> "CategoryDictionary":
         """The dictionary in which a text's code is its position in its column's list."""
-        entries = [(name, text, code, 0) for name, texts in lists.items() for code, text in enumerate(texts)]
+        entries = [(name, value, code, 0) for name, texts in lists.items() for code, value in enumerate(texts)]
         vocabularies = {
             name: Vocabulary(
-                size_bytes=sum(len(text.encode()) + _BYTES_PER_ENTRY for text in texts),
+                size_bytes=sum(len(value.encode()) + _BYTES_PER_ENTRY for value in texts),
                 categories=list(texts) if len(texts) <= MAX_INLINE_CATEGORIES else None,
             )
             for name, texts in lists.items()
@@ -109,52 +125,39 @@ class CategoryDictionary:
         entries = self.entries.where(F.col("column_name").isin(list(columns)))
         return CategoryDictionary(entries, {name: self.vocabularies[name] for name in columns})
 
-    def with_codes(
-        self, rows: DataFrame, targets: Mapping[str, str], row_key: Sequence[str], *, keep_null: bool = False
-    ) -> DataFrame:
-        """Add the codes of some columns; ``targets`` maps each column to the name of its code.
+    def codes(self, rows: DataFrame, row_key: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
+        """The rows, made ready for it, and SQL for the code of each of their columns that has a dictionary.
 
-        An unknown text has a null code. A null counts as the text ``nan`` unless ``keep_null`` is set.
-        Depending on its size, a column's dictionary is inlined, broadcast or joined with salted keys.
+        A null counts as the text ``nan``, and a text that is not listed gets ``UNKNOWN_CODE``. Depending on
+        its size, a column's dictionary is inlined, broadcast or joined with salted keys.
         """
-        types = dict(rows.dtypes)
-        texts = {name: F.expr(category_text(name, types[name], keep_null=keep_null)) for name in targets}
-        inlined = {name: known for name in targets if (known := self.vocabularies[name].categories)}
-        coded = rows
-        for name in (name for name in targets if name not in inlined):
-            coded = self._join_codes(coded, rows, name, targets[name], row_key, keep_null)
-        positions = {
-            targets[name]: F.nullifzero(F.array_position(F.lit(known), texts[name])) - 1
-            for name, known in inlined.items()
-        }
-        return coded.withColumns(positions)
+        joined, codes, types = rows, {}, dict(rows.dtypes)
+        for name, vocabulary in self.vocabularies.items():
+            if name not in types:
+                continue
+            if vocabulary.categories is not None:
+                codes[name] = _inline_code(name, types[name], vocabulary.categories)
+                continue
+            key, code = F.expr(f"{category_text(name, types[name])} AS _text"), f"_code_{len(codes)}"
+            joined = lookup(
+                joined.select("*", key),
+                self.entries.where(f"column_name = {text(name)}").selectExpr("category AS _text", f"code AS {code}"),
+                ["_text"],
+                table_bytes=vocabulary.size_bytes,
+                row_key=row_key,
+                how="left",
+                key_counts_from=rows.select(key),
+            ).drop("_text")
+            codes[name] = f"coalesce({code}, {UNKNOWN_CODE})"
+        return joined, codes
 
     def with_unseen(self, rows: DataFrame, row_key: Sequence[str]) -> DataFrame:
         """Add the list ``unseen``: the ``feature`` and ``category`` of each value that has no code."""
-        types = dict(rows.dtypes)
-        codes = {name: f"_code_{i}" for i, name in enumerate(self.vocabularies) if name in types}
-
-        def entry(name: str) -> Column:
-            value = F.struct(F.lit(name).alias("feature"), F.expr(category_text(name, types[name])).alias("category"))
-            return F.when(F.isnull(codes[name]) & F.isnotnull(name), value)
-
-        entries = F.array(*map(entry, codes)).cast("array<struct<feature:string, category:string>>")
-        coded = self.with_codes(rows, codes, row_key, keep_null=True)
-        return coded.select(*rows.columns, F.array_compact(entries).alias("unseen"))
-
-    def _join_codes(
-        self, rows: DataFrame, plain: DataFrame, name: str, target: str, row_key: Sequence[str], keep_null: bool
-    ) -> DataFrame:
-        # Nulls join under their text even if they are to stay null, so that they are salted like any hot key.
-        text = F.expr(category_text(name, dict(plain.dtypes)[name])).alias("_text")
-        codes = self.entries.where(F.col("column_name") == name)
-        joined = lookup(
-            rows.select("*", text),
-            codes.select(F.col("category").alias("_text"), F.col("code").alias(target)),
-            ["_text"],
-            table_bytes=self.vocabularies[name].size_bytes,
-            row_key=row_key,
-            how="left",
-            key_counts_from=plain.select(text),
-        ).drop("_text")
-        return joined.withColumn(target, F.when(F.isnotnull(name), F.col(target))) if keep_null else joined
+        (joined, codes), types = self.codes(rows, row_key), dict(rows.dtypes)
+        entries = array(
+            f"IF({quoted(name)} IS NULL OR {code} != {UNKNOWN_CODE}, NULL, "
+            f"struct({text(name)} AS feature, {category_text(name, types[name])} AS category))"
+            for name, code in codes.items()
+        )
+        unseen = F.array_compact(F.expr(entries).cast("array<struct<feature:string, category:string>>"))
+        return joined.select(*map(quoted, rows.columns), unseen.alias("unseen"))

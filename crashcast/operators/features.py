@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from crashcast.functions.calendar import calendar_features, minutes_between, parse_loose_time
 from crashcast.functions.sql import finite
-from crashcast.operators.cleaning import count_present, labelled, required_values
+from crashcast.operators.cleaning import labelled, required_values, well_filled
 from crashcast.schema import ACCIDENT_COLUMNS, REQUEST_FIELDS, columns_with_role
 
 CALLER_TIME_FIELDS = ("hour", "day", "month", "year", "is_weekend", "is_night")
@@ -64,7 +64,7 @@ class FeatureSet:
         ``carry`` names bookkeeping columns that are passed along without being part of the accident.
         """
         own = accidents.drop(*carry)
-        filled = labelled(accidents).where(count_present(own) >= self.min_present(len(own.columns)))
+        filled = well_filled(labelled(accidents), self.min_present(len(own.columns)), own.columns)
         rows = with_derived_features(filled)
         stored = columns_with_role(dict(own.dtypes), "category", "measure")
         names = list(dict.fromkeys(name for name in (*stored, *self.derived) if name in rows.columns))

@@ -14,6 +14,7 @@ from crashcast.functions.probabilities import covers_severities, cross_entropy,
 from crashcast.operators.cleaning import labelled
 from crashcast.operators.ranking import with_running_total
 from crashcast.schema import SEVERITIES
+from crashcast.session import concurrently
 from crashcast.sources.workspace import materialize
 
 # The two models of an ensemble, each with the column that holds its probabilities.
@@ -182,13 +183,15 @@ def evaluation_report(scored: DataFrame) -> dict[str, dict]:
     """Per ``model``: its summary metrics, mean AUC, class report and confusion matrix, as plain values."""
     groups = ["model"]
     tallies = materialize(tally(scored, groups))
-    aucs = dict(mean_auc(exact_auc(scored, groups), groups).collect())
-    matrices = dict(tallies.select("model", "cells").collect())
-    report = {}
-    for summary in map(lambda row: row.asDict(), summarize(tallies, groups).collect()):
-        model = summary.pop("model")
-        report[model] = {**summary, "roc_auc": aucs[model], "classes": {}, "confusion_matrix": matrices[model]}
-    for entry in map(lambda row: row.asDict(), class_report(tallies, groups).collect()):
-        model, name = entry.pop("model"), entry.pop("entry")
-        report[model]["classes"][name] = entry
+    parts = (
+        summarize(tallies, [*groups, "cells"]).withColumnRenamed("cells", "confusion_matrix"),
+        mean_auc(exact_auc(scored, groups), groups),
+        class_report(tallies, groups),
+    )
+    summaries, aucs, entries = concurrently(scored.sparkSession, *(part.collect for part in parts))
+    report = {row.model: {"classes": {}} for row in summaries}
+    for values in (row.asDict() for row in summaries + aucs):
+        report[values.pop("model")].update(values)
+    for values in (row.asDict() for row in entries):
+        report[values.pop("model")]["classes"][values.pop("entry")] = values
     return report

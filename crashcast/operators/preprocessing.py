@@ -1,6 +1,5 @@
 """From named raw values to the scaled feature vector of a model. Training and scoring share this one path."""
 
-import math
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 from typing import Literal
@@ -9,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashcast.errors import ModelError
-from crashcast.functions.sql import finite, number, quoted
-from crashcast.operators.dictionaries import ENTRY_SCHEMA, CategoryDictionary, Vocabulary
+from crashcast.functions.sql import array, count_true, finite, number, quoted, text, unfused
+from crashcast.operators.dictionaries import ENTRY_SCHEMA, UNKNOWN_CODE, CategoryDictionary, Vocabulary
 from crashcast.schema import CATEGORY_TYPES
+from crashcast.session import concurrently
 from crashcast.sources import files
 
 # How a gap is read. "mean": as in stored records, where a number takes its mean and a category reads "nan".
@@ -38,24 +38,23 @@ def measure(rows: DataFrame, columns: Sequence[str]) -> dict[str, Moments]:
     """The moments of numeric columns, from one aggregate."""
     if not columns:
         return {}
-    names = [quoted(name) for name in columns]
-    values = rows.selectExpr(*(f"{finite(f'double({name})')} AS {name}" for name in names))
-    statistics = (f"struct(count({c}), avg({c}), var_pop({c}), min({c}), max({c}))" for c in names)
-    n_rows, *found = values.selectExpr("count(*)", *statistics).first()
-
-    def moments(n_present: int, mean: float, variance: float, low: float, high: float) -> Moments:
-        if low == high:
-            return Moments(low, 0.0, low, high)
-        return Moments(mean, math.sqrt(variance * n_present / n_rows), low, high)
-
-    return {name: moments(*column) for name, column in zip(columns, found)}
+    found = dict.fromkeys(columns, Moments())
+    statistics = (
+        rows.selectExpr(f"posexplode({array(f'double({quoted(name)})' for name in columns)})")
+        .selectExpr("pos", f"{finite('col')} AS x")
+        .groupBy("pos")
+        .agg(*map(F.expr, ("avg(x)", "sqrt(var_pop(x) * count(x) / count(*))", "min(x)", "max(x)")))
+    )
+    for pos, mean, deviation, low, high in statistics.collect():
+        found[columns[pos]] = Moments(low, 0.0, low, high) if low == high else Moments(mean, deviation, low, high)
+    return found
 
 
 def fill_with_means(rows: DataFrame, moments: Mapping[str, Moments], *keep: str) -> DataFrame:
     """``keep``, the measured columns with their gaps filled, and the number of gaps as ``n_missing``."""
     values = {name: finite(f"double({quoted(name)})") for name in moments}
     filled = (f"coalesce({value}, {number(moments[name].mean)}) AS {quoted(name)}" for name, value in values.items())
-    n_missing = " + ".join(f"int({value} IS NULL)" for value in values.values())
+    n_missing = count_true(f"{value} IS NULL" for value in values.values())
     return rows.selectExpr(*keep, *filled, f"{n_missing} AS n_missing")
 
 
@@ -109,8 +108,12 @@ class Preprocessor:
         """
         types = dict(rows.dtypes)
         categories = [name for name in names if types[name] in CATEGORY_TYPES]
-        dictionary = CategoryDictionary.fit(rows, categories)
-        found = {**measure(rows, [name for name in names if name not in categories]), **dictionary.vocabularies}
+        dictionary, moments = concurrently(
+            rows.sparkSession,
+            lambda: CategoryDictionary.fit(rows, categories),
+            lambda: measure(rows, [name for name in names if name not in categories]),
+        )
+        found = {**moments, **dictionary.vocabularies}
         features = (Feature(n, found[n].mean, found[n].deviation or 1.0, n in categories) for n in names)
         return cls(tuple(features), dictionary)
 
@@ -128,46 +131,49 @@ class Preprocessor:
         Features that the rows have no column for are absent, and further columns are ignored.
         """
         coded, readings = self._read(rows, row_key, missing, unseen)
-        scaled = (feature.scaled_sql(reading.value) for feature, reading in zip(self.features, readings))
+        first, *rest = (feature.scaled_sql(reading.value) for feature, reading in zip(self.features, readings))
         return coded.selectExpr(
             *map(quoted, rows.columns),
-            f"array({', '.join(scaled)}) AS features",
-            f"{' + '.join(f'int({reading.absent})' for reading in readings)} AS n_absent",
-            f"{' + '.join(f'int({reading.unseen})' for reading in readings)} AS n_unseen",
+            f"{array([unfused(first), *rest])} AS features",
+            f"{count_true(reading.absent for reading in readings)} AS n_absent",
+            f"{count_true(reading.unseen for reading in readings)} AS n_unseen",
         )
 
     def count_fallbacks(self, rows: DataFrame, row_key: Sequence[str], missing: Missing = "zero") -> DataFrame:
         """Per feature, the number of rows, and of those in which it is absent or an unknown category."""
         coded, readings = self._read(rows, row_key, missing, "zero")
-        counts = (
-            f"struct(count_if({reading.absent}) AS n_absent, count_if({reading.unseen}) AS n_unseen)"
-            for reading in readings
-        )
-        totals = coded.selectExpr("count(*) AS n_rows", f"array({', '.join(counts)}) AS counts")
-        return totals.select("n_rows", F.posexplode("counts")).select(
-            "pos", F.get(F.lit(self.names), "pos").alias("feature"), "n_rows", "col.*"
+        # Most features are absent either always or never, so the same count serves many of them.
+        conditions = dict.fromkeys(part for reading in readings for part in (reading.absent, reading.unseen))
+        counts = {condition: f"_count_{i}" for i, condition in enumerate(conditions)}
+        totals = coded.selectExpr("count(*) AS n_rows", *(f"count_if({c}) AS {name}" for c, name in counts.items()))
+        entries = (
+            f"struct({pos} AS pos, {text(name)} AS feature, n_rows, "
+            f"{counts[reading.absent]} AS n_absent, {counts[reading.unseen]} AS n_unseen)"
+            for pos, (name, reading) in enumerate(zip(self.names, readings))
         )
+        return totals.selectExpr(f"inline({array(entries)})")
 
     def _read(
         self, rows: DataFrame, row_key: Sequence[str], missing: Missing, unseen: Unseen
     ) -> tuple[DataFrame, list[_Reading]]:
-        available = set(rows.columns)
-        codes = {name: f"_code_{i}" for i, name in enumerate(self.category_names) if name in available}
-        gap = {"mean": "double(NULL)", "zero": "0D"}[missing]
+        coded, codes = self.dictionary.codes(rows, row_key)
+        available, gap = set(rows.columns), {"mean": "double(NULL)", "zero": "0D"}[missing]
 
         def reading(feature: Feature) -> _Reading:
             if feature.name not in available:
                 return _Reading(gap, "true")
+            column = quoted(feature.name)
             if not feature.categorical:
-                value = finite(f"try_cast({quoted(feature.name)} AS double)")
-                return _Reading(f"coalesce({value}, {gap})", f"{value} IS NULL")
-            code = codes[feature.name]
-            absent = f"{quoted(feature.name)} IS NULL" if missing == "zero" else "false"
-            commonest = self.dictionary.vocabularies[feature.name].commonest_code
-            fallback = {"zero": "0", "most_frequent": f"IF({absent}, 0, {commonest})"}[unseen]
-            return _Reading(f"coalesce({code}, {fallback})", absent, f"{code} IS NULL AND NOT ({absent})")
-
-        coded = self.dictionary.with_codes(rows, codes, row_key, keep_null=missing == "zero")
+                value = finite(f"try_cast({column} AS double)")
+                return _Reading(value if missing == "mean" else f"coalesce({value}, {gap})", f"{value} IS NULL")
+            code, commonest = codes[feature.name], self.dictionary.vocabularies[feature.name].commonest_code
+            unknown = f"{code} = {UNKNOWN_CODE}"
+            value = {"zero": f"greatest({code}, 0)", "most_frequent": f"IF({unknown}, {commonest}, {code})"}[unseen]
+            if missing == "mean":
+                return _Reading(value, "false", unknown)
+            absent = f"{column} IS NULL"
+            return _Reading(f"IF({absent}, 0, {value})", absent, f"{column} IS NOT NULL AND {unknown}")
+
         return coded, [reading(feature) for feature in self.features]
 
     def save(self, folder: str) -> None:

@@ -39,7 +39,11 @@ def forest_importances(
         array_to_vector("features").alias("features", metadata={"ml_attr": {"num_attrs": len(names)}}),
     )
     forest = RandomForestClassifier(
-        numTrees=settings.n_trees, maxDepth=settings.max_depth, featureSubsetStrategy="sqrt", seed=settings.seed
+        numTrees=settings.n_trees,
+        maxDepth=settings.max_depth,
+        featureSubsetStrategy="sqrt",
+        cacheNodeIds=True,
+        seed=settings.seed,
     )
     return dict(zip(names, forest.fit(examples).featureImportances.toArray().tolist()))
 

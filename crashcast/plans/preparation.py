@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashcast.functions.sql import finite, quoted
+from crashcast.functions.sql import finite, quoted, unfused
 from crashcast.operators.dictionaries import CategoryDictionary, build_entries
 from crashcast.operators.features import BASIC, INTERACTIONS, ROBUST, TIME_FEATURES, FeatureSet, with_derived_features
 from crashcast.operators.preprocessing import Preprocessor, fill_with_means, measure
@@ -60,9 +60,8 @@ def category_dictionaries(spark: SparkSession, tables: str, output: str | None =
 def encode_categories(spark: SparkSession, tables: str) -> DataFrame:
     """Replace every category value of every accident by its code."""
     accidents = read_table(spark, tables, "accidents")
-    codes = {name: f"{name}_code" for name in CATEGORY_COLUMNS}
-    coded = CategoryDictionary.fit(accidents, CATEGORY_COLUMNS).with_codes(accidents, codes, ["id"])
-    return coded.selectExpr("id", *(f"{code} AS {quoted(name)}" for name, code in codes.items()))
+    joined, codes = CategoryDictionary.fit(accidents, CATEGORY_COLUMNS).codes(accidents, ["id"])
+    return joined.selectExpr(f"{unfused('id')} AS id", *(f"{code} AS {quoted(name)}" for name, code in codes.items()))
 
 
 def impute_measurements(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -45,6 +45,8 @@ def _reports(spark: SparkSession, tables: str) -> DataFrame:
 
 def _binary_verdicts(rows: DataFrame, key: str, label: str) -> DataFrame:
     """Learn a 0/1 label from ``features`` on the train rows, and score all rows."""
+    # MLlib's description of every hashed feature would otherwise be sent along with each task.
+    rows = materialize(rows.select(key, label, "split", F.col("features").alias("features", metadata={"named": False})))
     return with_class_probabilities(rows, rows.where("split = 'train'"), F.col(label), 2).selectExpr(
         key, label, "split", "probabilities[1] AS probability", "int(probabilities[1] > 0.5) AS predicted"
     )

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from crashcast.models.deployed import load_deployed
 from crashcast.operators.deduplication import drop_copies
-from crashcast.operators.dictionaries import CategoryDictionary, category_values
+from crashcast.operators.dictionaries import CategoryDictionary, category_values, column_name
 from crashcast.operators.features import BASIC, CALLER_TIME_FIELDS, ROBUST, FeatureSet
 from crashcast.operators.joins import lookup
 from crashcast.schema import CATEGORY_COLUMNS, REQUEST_FIELDS
@@ -50,7 +50,7 @@ def encode_request_categories(spark: SparkSession, tables: str) -> DataFrame:
     dictionary = CategoryDictionary.fit(read_table(spark, tables, "accidents"), columns)
     values = category_values(distinct_requests(spark, tables), columns, "request_id", keep_null=True)
     coded = lookup(
-        values.where("category IS NOT NULL"),
+        values.where("category IS NOT NULL").select("request_id", column_name(columns), "category"),
         dictionary.entries,
         ["column_name", "category"],
         table_bytes=sum(vocabulary.size_bytes for vocabulary in dictionary.vocabularies.values()),

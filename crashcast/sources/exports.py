@@ -6,10 +6,10 @@ Each record is judged on its own, so parsing needs no shuffle, and a huge file i
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashcast.functions.csv_fields import is_record, typed, without_null_tokens
-from crashcast.functions.sql import quoted
+from crashcast.functions.csv_fields import record_fields, typed, without_null_tokens
+from crashcast.functions.sql import array, quoted, text, unfused
 from crashcast.operators.joins import lookup
-from crashcast.schema import ACCIDENT_COLUMNS, ddl
+from crashcast.schema import ACCIDENT_COLUMNS
 from crashcast.sources.csv_files import NAME_NOISE
 from crashcast.sources.workspace import materialize
 
@@ -18,15 +18,7 @@ PLACE = ("file_id", "line_no")
 REVISION_ORDER = ("received_at", *PLACE)
 
 _REJECTION = (*PLACE, "reason", "bad_column", "bad_text", "line")
-_IS_RECORD = is_record("line", len(ACCIDENT_COLUMNS))
-
-
-def _with_fields(lines: DataFrame) -> DataFrame:
-    """Add the struct ``fields``: a record's unquoted texts, or null if the line is no well-formed record."""
-    # The parser would swallow a byte order mark at the very start, so an empty field goes first.
-    schema = ddl(dict.fromkeys(["_lead", *ACCIDENT_COLUMNS], "string"))
-    record = F.when(F.expr(_IS_RECORD), F.concat(F.lit(","), "line"))
-    return lines.withColumn("fields", F.from_csv(record, schema, {"escape": '"'}))
+_FIELDS = record_fields("line", len(ACCIDENT_COLUMNS))
 
 
 def judge_records(lines: DataFrame) -> DataFrame:
@@ -35,18 +27,16 @@ def judge_records(lines: DataFrame) -> DataFrame:
     ``reason`` is null for a good record, else ``field_count``, ``no_id`` or ``bad_value``. For a bad value,
     ``bad_column`` and ``bad_text`` point at the leftmost one. Only bad records keep their ``line``.
     """
-    texts = _with_fields(lines.where("line_no > 0")).selectExpr(
-        *REVISION_ORDER,
-        "line",
-        "fields IS NULL AS malformed",
-        *(f"{without_null_tokens(f'fields.{quoted(name)}')} AS text_{name}" for name in ACCIDENT_COLUMNS),
-    )
+    columns = list(enumerate(ACCIDENT_COLUMNS.items()))
+    texts = lines.where("line_no > 0").selectExpr("*", f"transform({_FIELDS}, t -> {without_null_tokens('t')}) AS texts")
     values = texts.selectExpr(
-        "*", *(f"{typed(f'text_{name}', kind)} AS {quoted(name)}" for name, kind in ACCIDENT_COLUMNS.items())
+        "*",
+        f"{unfused('texts IS NULL')} AS malformed",
+        *(f"{typed(f'get(texts, {pos})', kind)} AS {quoted(name)}" for pos, (name, kind) in columns),
     )
     misfits = " ".join(
-        f"WHEN {quoted(name)} IS NULL AND text_{name} IS NOT NULL THEN array('{name}', text_{name})"
-        for name, kind in ACCIDENT_COLUMNS.items()
+        f"WHEN {quoted(name)} IS NULL AND get(texts, {pos}) IS NOT NULL THEN {pos}"
+        for pos, (name, kind) in columns
         if kind != "string"
     )
     return values.selectExpr("*", f"CASE WHEN id IS NULL THEN NULL {misfits} END AS misfit").selectExpr(
@@ -55,9 +45,9 @@ def judge_records(lines: DataFrame) -> DataFrame:
         """CASE WHEN malformed THEN 'field_count'
                 WHEN id IS NULL THEN 'no_id'
                 WHEN misfit IS NOT NULL THEN 'bad_value' END AS reason""",
-        "misfit[0] AS bad_column",
-        "misfit[1] AS bad_text",
-        "IF(id IS NULL OR misfit IS NOT NULL, line, NULL) AS line",
+        f"get({array(map(text, ACCIDENT_COLUMNS))}, misfit) AS bad_column",
+        "get(texts, misfit) AS bad_text",
+        "IF(malformed OR id IS NULL OR misfit IS NOT NULL, line, NULL) AS line",
     )
 
 
@@ -84,8 +74,10 @@ def data_fields(lines: DataFrame) -> DataFrame:
     headers = materialize(lines.where("line_no = 0").select("line", F.lit(True).alias("is_header")).distinct())
     size = headers.agg(F.sum(F.octet_length("line"))).first()[0] or 0
     flagged = lookup(lines, headers, ["line"], table_bytes=size, row_key=PLACE, how="left")
-    records = flagged.where(f"is_header IS NULL AND {_IS_RECORD}")
-    return _with_fields(records).select("fields.*").drop("_lead")
+    # The generator keeps the filter from being pushed below the split, which would then be done twice.
+    split = flagged.where("is_header IS NULL").selectExpr(f"explode(array({_FIELDS})) AS fields")
+    texts = (f"get(fields, {pos}) AS {quoted(name)}" for pos, name in enumerate(ACCIDENT_COLUMNS))
+    return split.where("fields IS NOT NULL").selectExpr(*texts)
 
 
 def header_names(lines: DataFrame) -> DataFrame:

@@ -64,5 +64,6 @@ def spread(rows: DataFrame) -> DataFrame:
 
 def small_table(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few rows of Python values as a DataFrame that lives in the plan and needs no tasks to be read."""
-    layout = to_arrow_schema(StructType.fromDDL(schema))
-    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(layout.names, row)) for row in rows], layout))
+    layout = StructType.fromDDL(schema)
+    records = [dict(zip(layout.names, row)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(layout)), layout)
