@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashcast.operators.deduplication import keep_latest, upsert
-from crashcast.schema import ACCIDENT_COLUMNS
 from crashcast.sources import exports
-from crashcast.sources.csv_files import infer_types, load_cached
+from crashcast.sources.csv_files import infer_types, load_cached, null_tokens_as_null
 from crashcast.sources.request_files import parse_request_files, rejects_in, requests_in
 from crashcast.sources.store import StoredTable, save_report, save_table
 from crashcast.sources.tables import read_table
@@ -82,12 +81,12 @@ def merge_accident_exports(spark: SparkSession, tables: str, output: str | None
 
 
 def load_cached_accidents(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
-    """Make sure that a CSV ``copy`` of the accidents exists, then load them from it."""
+    """Make sure that a CSV ``copy`` of the accidents exists, then load them from it, reading null tokens as nulls."""
     output, source = output_folder(spark, output, "cache"), partial(read_table, spark, tables, "accidents")
-    load_cached(spark, f"{output}/copy", source, ACCIDENT_COLUMNS)
-    accidents, origin = load_cached(spark, f"{output}/copy", source, ACCIDENT_COLUMNS)
+    load_cached(spark, f"{output}/copy", source)
+    accidents, origin = load_cached(spark, f"{output}/copy", source)
     save_report(spark, f"{output}/loaded", {"rows": accidents.count(), "columns": len(accidents.columns)})
-    return accidents.withColumn("origin", F.lit(origin))
+    return null_tokens_as_null(accidents).withColumn("origin", F.lit(origin))
 
 
 def read_request_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -1,5 +1,6 @@
 """CSV and JSON input, stored results, and what the ingest jobs leave in their output folders."""
 
+import csv
 import json
 import random
 from datetime import datetime
@@ -16,6 +17,7 @@ from crashcast.sources import csv_files, exports
 from crashcast.sources.accidents import read_accidents
 from crashcast.sources.request_files import parse_request_files, requests_in
 from crashcast.sources.store import StoredTable, load_report
+from crashcast.sources.tables import read_table
 from crashcast.sources.workspace import shared_folder, small_table
 from tests import brute_force
 from tests.support import Tables, assert_same_rows
@@ -64,11 +66,19 @@ def test_empty_or_colliding_names_are_refused(spark, names):
 def test_the_source_is_read_only_until_a_complete_copy_exists(spark, tmp_path):
     (tmp_path / "v00000001").mkdir()
     (tmp_path / "v00000001" / "part-0.csv").write_text("id\n99\n")
-    first, origin = csv_files.load_cached(spark, str(tmp_path), lambda: spark.range(3), {"id": "bigint"})
-    second, later_origin = csv_files.load_cached(spark, str(tmp_path), pytest.fail, {"id": "bigint"})
+    first, origin = csv_files.load_cached(spark, str(tmp_path), lambda: spark.range(3))
+    second, later_origin = csv_files.load_cached(spark, str(tmp_path), pytest.fail)
     assert (origin, later_origin) == ("source", "copy")
     assert sorted(first.collect()) == sorted(second.collect()) == [(0,), (1,), (2,)]
-    assert len(list(tmp_path.iterdir())) == 2
+    assert len(list(tmp_path.glob("v*"))) == 2
+
+
+def test_the_copy_keeps_every_value_and_is_standard_csv(spark, awkward, tmp_path):
+    source, _ = csv_files.load_cached(spark, str(tmp_path), lambda: read_table(spark, awkward.path, "accidents"))
+    assert_same_rows(csv_files.load_cached(spark, str(tmp_path), pytest.fail)[0], source)
+    records = (record for part in tmp_path.glob("v*/*.csv") for record in csv.DictReader(part.open(newline="")))
+    streets = {row["id"]: row["street"] or "" for row in awkward.rows("accidents")}
+    assert {record["id"]: record["street"] for record in records} == streets
 
 
 def test_randomly_damaged_lines_are_judged_as_the_sql_statement_judges_them(spark, small, tmp_path):
