@@ -24,6 +24,11 @@ def by_position(template: str, width: int) -> Column:
     return F.expr(f"array({', '.join(template.format(i=i) for i in range(width))})")
 
 
+def dot(left: str | Column, right: str | Column) -> Column:
+    """The dot product of two arrays."""
+    return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+
+
 def to_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """Equally long Arrow lists, at least one, as the rows of a matrix."""
     if isinstance(vectors, pa.ChunkedArray):

@@ -9,7 +9,7 @@ from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashcast.functions.vectors import by_position, to_matrix
+from crashcast.functions.vectors import by_position, dot, to_matrix
 from crashcast.models.blocks import block_count
 from crashcast.operators.joins import lookup, vector_table_bytes
 from crashcast.operators.ranking import first_per_group, with_running_total
@@ -22,6 +22,8 @@ RATING_KEY = ("driver_id", "plan_id")
 CATALOGUE_PART = 100_000
 # About this many scores are held in a task at a time.
 _TILE_SCORES = 1 << 20
+# Every ALS task keeps a buffer for each pair of a rater block and a plan block.
+_MAX_ALS_BLOCKS = 2048
 
 
 def current_ratings(ratings: DataFrame) -> DataFrame:
@@ -67,8 +69,8 @@ class Factorization:
 
         if n_ratings := ratings.count():
             learner = ALS(rank=rank, maxIter=iterations, regParam=ridge, seed=seed)
-            learner.setUserCol("driver_id_slot").setItemCol("plan_id_slot").setNumBlocks(block_count(n_ratings))
-            model = learner.fit(numbered)
+            learner.setNumBlocks(min(block_count(n_ratings), _MAX_ALS_BLOCKS))
+            model = learner.setUserCol("driver_id_slot").setItemCol("plan_id_slot").fit(numbered)
             fitted = (model.userFactors, model.itemFactors)
         else:
             fitted = (small_table(ratings.sparkSession, [], "id int, features array<float>"),) * 2
@@ -93,8 +95,7 @@ class Factorization:
                 how="left",
                 key_counts_from=pairs,
             )
-        product = " + ".join(f"driver_id_factors[{i}] * plan_id_factors[{i}]" for i in range(self.rank))
-        return joined.select(*pairs.columns, F.expr(product).alias("predicted"))
+        return joined.select(*pairs.columns, dot(*(f"{key}_factors" for key in RATING_KEY)).alias("predicted"))
 
     def recommend(self, ratings: DataFrame, n: int, part_size: int = CATALOGUE_PART) -> DataFrame:
         """Each rater's ``n`` best unrated plans, with ``rank`` and ``score``.

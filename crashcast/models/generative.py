@@ -59,7 +59,7 @@ class Adversarial:
     generator: Stack
     critic: Stack
     noise_width: int
-    blur: float = 0.2
+    blur: float = 0.1
 
     @classmethod
     def of(cls, width: int, n_conditions: int, hidden: int, noise_width: int) -> "Adversarial":

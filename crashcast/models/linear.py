@@ -7,7 +7,8 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashcast.functions.sql import number
+from crashcast.functions.sql import array, number
+from crashcast.functions.vectors import dot
 
 HASHED_TERMS = 1 << 16
 
@@ -18,9 +19,7 @@ def fit_linear(train: DataFrame, features: str, target: str, ridge: float = 1e-4
     if examples.isEmpty():
         return F.lit(0.0)
     model = LinearRegression(solver="normal", regParam=ridge).fit(examples)
-    weights = ", ".join(map(number, model.coefficients))
-    products = f"zip_with({features}, array({weights}), (value, weight) -> value * weight)"
-    return F.expr(f"aggregate({products}, {number(model.intercept)}, (total, product) -> total + product)")
+    return dot(features, F.expr(array(map(number, model.coefficients)))) + model.intercept
 
 
 def with_class_probabilities(

@@ -6,7 +6,6 @@ from dataclasses import asdict, dataclass, field
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from crashcast.errors import ModelError
 from crashcast.functions.probabilities import BLEND_WEIGHTS, blend

@@ -1,14 +1,15 @@
 """Ranking features by the importance that a random forest gives them, and choosing among them."""
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from crashcast.functions.sql import array
 from crashcast.models.blocks import shuffled
 from crashcast.models.trees import TreeEnsemble
 from crashcast.schema import SEED, SEVERITIES
@@ -65,10 +66,9 @@ def above_mean(importances: Importances) -> dict[str, float]:
     return {name: importance for name, importance in importances.items() if importance >= mean}
 
 
-def keep_features(rows: DataFrame, names: Sequence[str], kept: Sequence[str]) -> DataFrame:
-    """Reduce the vector ``features``, whose entries are ``names``, to the ``kept`` ones in their order."""
-    entries = ", ".join(f"features[{names.index(name)}]" for name in kept)
-    return rows.withColumn("features", F.expr(f"array({entries})"))
+def some_features(names: Sequence[str], kept: Iterable[str]) -> Column:
+    """The vector ``features``, whose entries are ``names``, reduced to the ``kept`` ones in their order."""
+    return F.expr(array(f"features[{names.index(name)}]" for name in kept))
 
 
 def tree_importance_rows(trees: TreeEnsemble, names: Sequence[str], n_top: int = 5) -> list[tuple]:

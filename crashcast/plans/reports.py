@@ -34,7 +34,7 @@ __all__ = [
 ]
 
 PHOTO_SCHEDULE = Schedule(max_epochs=4, min_steps=200)
-GENERATOR_SCHEDULE = Schedule(max_epochs=10, min_steps=250, momentum=0.5)
+GENERATOR_SCHEDULE = Schedule(max_epochs=10, batch_size=32, learning_rate=3e-3, momentum=0.5, min_steps=400)
 # Standardized photo measures are scaled down to about the size of a word's entry in a term vector.
 _PHOTO_WEIGHT = 0.125
 

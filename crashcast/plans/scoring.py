@@ -27,6 +27,7 @@ from crashcast.sources.workspace import materialize, output_folder, spread
 
 __all__ = [
     "score_requests_basic",
+    "score_requests_ensemble",
     "score_request_files",
     "request_model_probabilities",
     "score_accident_history",
@@ -84,6 +85,11 @@ def score_requests_basic(spark: SparkSession, tables: str, output: str | None =
     return _flattened(request_results(model, requests, REQUEST_KEY))
 
 
+def score_requests_ensemble(spark: SparkSession, tables: str) -> DataFrame:
+    """Predict severity for every request with the deployed ensemble, as full nested result records."""
+    return request_results(load_deployed(spark, tables, ROBUST), distinct_requests(spark, tables), REQUEST_KEY)
+
+
 def score_request_files(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Score every request in the JSON files with the deployed ensemble, and write the results as JSON."""
     model, request_files = load_deployed(spark, tables, ROBUST), read_table(spark, tables, "request_files")

@@ -3,7 +3,9 @@
 Each record is judged on its own, so parsing needs no shuffle, and a huge file is spread over many tasks.
 """
 
-from pyspark.sql import DataFrame, Window
+import string
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashcast.functions.csv_fields import record_fields, typed, without_null_tokens
@@ -28,7 +30,8 @@ def judge_records(lines: DataFrame) -> DataFrame:
     ``bad_column`` and ``bad_text`` point at the leftmost one. Only bad records keep their ``line``.
     """
     columns = list(enumerate(ACCIDENT_COLUMNS.items()))
-    texts = lines.where("line_no > 0").selectExpr("*", f"transform({_FIELDS}, t -> {without_null_tokens('t')}) AS texts")
+    cleaned_fields = f"transform({_FIELDS}, field -> {without_null_tokens('field')})"
+    texts = lines.where("line_no > 0").selectExpr("*", f"{cleaned_fields} AS texts")
     values = texts.selectExpr(
         "*",
         f"{unfused('texts IS NULL')} AS malformed",
@@ -80,12 +83,16 @@ def data_fields(lines: DataFrame) -> DataFrame:
     return split.where("fields IS NOT NULL").selectExpr(*texts)
 
 
+def _plain(name: Column) -> Column:
+    return F.translate(F.regexp_replace(name, NAME_NOISE, ""), string.ascii_uppercase, string.ascii_lowercase)
+
+
 def header_names(lines: DataFrame) -> DataFrame:
     """Every name of every header, with its plain form and whether that form can name a column."""
     names = (
         lines.where("line_no = 0")
         .select("file_id", F.posexplode(F.split("line", ",")).alias("pos", "raw_name"))
-        .withColumn("clean_name", F.lower(F.regexp_replace("raw_name", NAME_NOISE, "")))
+        .withColumn("clean_name", _plain(F.col("raw_name")))
     )
     uses = F.count("*").over(Window.partitionBy("file_id", "clean_name"))
     return names.withColumn("usable", (F.col("clean_name") != "") & (uses == 1))
@@ -95,6 +102,6 @@ def under_clean_headers(lines: DataFrame, names: DataFrame) -> DataFrame:
     """The files whose ``header_names`` are all usable, with the header cleaned and the records untouched."""
     usable = materialize(names.groupBy("file_id").agg(F.every("usable").alias("usable")).where("usable"))
     kept = lookup(lines, usable.select("file_id"), ["file_id"], table_bytes=32 * usable.count(), row_key=PLACE)
-    cleaned = F.transform(F.split("line", ","), lambda name: F.lower(F.regexp_replace(name, NAME_NOISE, "")))
+    cleaned = F.transform(F.split("line", ","), _plain)
     line = F.when(F.col("line_no") == 0, F.array_join(cleaned, ",")).otherwise(F.col("line"))
     return kept.withColumn("line", line)

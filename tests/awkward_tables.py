@@ -13,7 +13,8 @@ NAN, INF = math.nan, math.inf
 
 ODD_TEXTS = [
     "", " ", "nan", "NA", "null", "B", "a", "Ｎ", "🚧", "é", "e\u0301", " padded ", "0042", "it's", "${x}", "#hash",
-    'say "hi", then \\', '"', '""', '\\"', "two\nlines", "two\r\nlines", "lone\rreturn", "ends\n", "\ufeffmark", "\ttab",
+    'say "hi", then \\', '"', '""', '\\"', "two\nlines", "two\r\nlines", "lone\rreturn", "ends\n", "﻿mark",
+    "\ttab",
 ]
 ODD_TIMES = [
     "2023-05-03", " 2023-07-04 09:59 ", "12/25/2023 21:00:05", "01/01/2022", "2023-03-12T02:30:00.123456789Z",
@@ -40,7 +41,8 @@ ODD_FILES = [
     "", " ", "null", "5", '"text"', "[]", "{}", " \n[ {} ]\t", '[1, null, "{}", [{}], {"hour": 3}]', '{"hour": 3',
     '[{"hour": 3}, {"hour"', '{"hour": 3} trailing', '{"hour": 3}{"hour": 4}', '{"hour": 3},{"hour": 4}',
     '[{"hour": 3}],["end"]]', '{"hour": 3}],["end"', '[{"hour": 3},]', "{'hour': 3}", '{"hour": 03}', '{"hour": +3}',
-    '{"temperature": NaN}', '{"temperature": Infinity}', '\ufeff{"hour": 3}', '{"city": "raw\nbreak"}', '{"city": "\\x"}',
+    '{"temperature": NaN}', '{"temperature": Infinity}', '﻿{"hour": 3}', '{"city": "raw\nbreak"}',
+    '{"city": "\\x"}',
     '{"hour": 3, "hour": 4, "city": "a", "city": null, "day": 1, "day": "x"}', '{"Hour": 3, "shour": 4, "our": 5}',
     '{"h\\u006fur": 7, "nested": {"hour": 9, "a": 1, "a": 2}}', '{"hour": 15.0, "day": 1.5, "month": 1e1, "year": 3e9}',
     '{"hour": "15", "temperature": "68", "city": 5, "state": true, "side": {"a": 1}, "humidity": [1], "day": true}',
@@ -118,7 +120,8 @@ def _request_files(rows):
 def _model_scores(rows):
     lists = [
         None, [], [1.0], [0.1, 0.1, 0.1, 0.1, 0.6], [0.25] * 4, [0.0, -0.0, 0.0, 0.0], [0.0, 0.5, 0.5, 0.0],
-        [NAN, 0.1, 0.1, 0.1], [None, 0.1, 0.1, 0.1], [1.5, 0.0, 0.0, 0.0], [-0.1, 0.5, 0.3, 0.3], [1e-300, 1.0, 1.0, 0.0],
+        [NAN, 0.1, 0.1, 0.1], [None, 0.1, 0.1, 0.1], [1.5, 0.0, 0.0, 0.0], [-0.1, 0.5, 0.3, 0.3],
+        [1e-300, 1.0, 1.0, 0.0],
     ]
     changes = [
         *({model: values, "severity": 1} for model in ("network", "trees") for values in lists),

@@ -174,7 +174,7 @@ def test_recommendations_are_the_best_unrated_plans_however_the_catalogue_is_div
     }
     for part_size in (10_000, 60):
         rows = frame(model.recommend(ratings, 10, part_size)).sort_values(["driver_id", "rank"])
-        assert not rated & set(zip(rows.driver_id, rows.plan_id)) and not rows.duplicated(["driver_id", "plan_id"]).any()
+        assert len(set(zip(rows.driver_id, rows.plan_id)) - rated) == len(rows)
         np.testing.assert_allclose(-rows.score, np.concatenate([expected[rater] for rater in sorted(expected)]))
 
 
@@ -192,7 +192,8 @@ def test_graph_convolution_matches_dense_matrix_algebra(spark, tables):
     first, second = tables.model("graph")["layers"]
     hidden = np.maximum(adjacency @ np.array([*nodes.values()]) @ first["weights"] + first["bias"], 0)
     expected = (adjacency @ hidden @ second["weights"] + second["bias"])[:, 0]
-    assert dict(roads.graph_convolution_scores(spark, tables.path).collect()) == pytest.approx(dict(zip(nodes, expected)))
+    scores = dict(roads.graph_convolution_scores(spark, tables.path).collect())
+    assert scores == pytest.approx(dict(zip(nodes, expected)))
 
 
 def test_junction_delays_are_learned_from_the_neighbourhood(spark, medium):

@@ -22,7 +22,8 @@ def test_a_csv_file_is_cleaned_and_trained_on_and_the_model_scores_json_files(sp
     main(["clean-headers", f"{tmp_path}/raw.csv", f"{tmp_path}/headers"])
     main(["train-basic", f"{tmp_path}/headers/cleaned", f"{tmp_path}/basic"])
     main(["score", f"{tmp_path}/requests", f"{tmp_path}/scores", "--model", f"{tmp_path}/basic/model"])
-    assert [sum(row["all_probabilities"].values()) for row in predictions(tmp_path / "scores")] == pytest.approx([1] * 3)
+    totals = [sum(row["all_probabilities"].values()) for row in predictions(tmp_path / "scores")]
+    assert totals == pytest.approx([1, 1, 1])
 
 
 def test_a_deployed_model_scores_the_first_request_of_each_file(spark, small, tmp_path):

@@ -21,7 +21,7 @@ CLASSIFIER = Supervised(Stack((3, 8, 4), normalize=True, dropout=0.3), "classify
 @pytest.fixture(scope="module")
 def examples(spark):
     """Rows whose class depends on an interaction of two inputs; the third input is a constant."""
-    return spark.range(6000).select("id", F.randn(1).alias("a"), (F.rand(2) < 0.3).cast("double").alias("b")).selectExpr(
+    return spark.range(6000).selectExpr("id", "randn(1) AS a", "double(rand(2) < 0.3) AS b").selectExpr(
         "id", "array(a, b / 3, 1D) AS x", "IF(a > 0.5, 2, 0) + int((a > -0.5) = (b > 0)) AS y", "id % 5 = 0 AS held_out"
     )
 

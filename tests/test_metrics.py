@@ -31,7 +31,8 @@ def test_the_mean_auc_is_null_if_a_severity_is_absent(spark):
 
 
 def test_the_approximate_auc_encloses_the_exact_one(spark, tables):
-    rows = frame(evaluation.approx_class_auc(spark, tables.path)).merge(tables.sql(evaluation_sql.CLASS_AUC).to_pandas())
+    exact = tables.sql(evaluation_sql.CLASS_AUC).to_pandas()
+    rows = frame(evaluation.approx_class_auc(spark, tables.path)).merge(exact)
     assert len(rows) == 8
     assert rows.auc.between(rows.auc_low - 1e-12, rows.auc_high + 1e-12).all()
     assert (rows.auc_high - rows.auc_low <= 0.01).all()

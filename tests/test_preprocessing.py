@@ -35,7 +35,8 @@ def test_holidays_can_be_chosen(spark):
 
 def test_a_duration_ignores_the_clock_change(spark):
     span = [(datetime(2023, 3, 12, 1, 30), datetime(2023, 3, 12, 3, 30, 30))]
-    assert small_table(spark, span, "a timestamp_ntz, b timestamp_ntz").select(minutes_between("a", "b")).first()[0] == 120.5
+    times = small_table(spark, span, "a timestamp_ntz, b timestamp_ntz")
+    assert times.select(minutes_between("a", "b")).first()[0] == 120.5
 
 
 @pytest.fixture(scope="module")

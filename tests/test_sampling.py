@@ -4,9 +4,8 @@ import math
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
-from crashcast.operators import splits
+from crashcast.operators import cell_search, splits
 from crashcast.operators.balancing import oversample
 from crashcast.operators.cells import CellTree
 from crashcast.operators.neighbours import APPROXIMATE, nearest_neighbours
@@ -41,7 +40,8 @@ def test_rows_with_one_key_share_their_side(spark):
 
 
 @pytest.mark.parametrize(
-    "job", [sampling.random_split, sampling.validation_split, sampling.sample_background_rows, sampling.oversample_minority]
+    "job",
+    [sampling.random_split, sampling.validation_split, sampling.sample_background_rows, sampling.oversample_minority],
 )
 def test_draws_depend_on_the_seed_but_not_on_the_layout(spark, small, tmp_path, job):
     reordered = Tables(tmp_path).add("accidents", small.arrow("accidents").sort_by("street"), n_files=5)
@@ -87,7 +87,7 @@ def points():
         rng.normal(size=(2, 6)),
         rng.normal(size=(1, 6)),
     ]
-    return [(f"{g}-{i}", g, vector) for g, group in enumerate(groups) for i, vector in enumerate((1.0 * group).tolist())]
+    return [(f"{g}-{i}", g, [*map(float, vector)]) for g, group in enumerate(groups) for i, vector in enumerate(group)]
 
 
 def as_points(spark, points):
@@ -105,8 +105,11 @@ def all_pairs_neighbours(points):
                 yield {**pair, "separation": float(distances[other]), "rank": rank}
 
 
-def test_the_partitioned_search_is_exact(spark, points, at_scale):
-    assert_same_rows(nearest_neighbours(as_points(spark, points), 5, cell_rows=24), list(all_pairs_neighbours(points)))
+@pytest.mark.parametrize("cell_rows, box_rows", [(24, 512), (200, 16), (5000, 512)])
+def test_the_partitioned_search_is_exact(spark, points, at_scale, monkeypatch, cell_rows, box_rows):
+    monkeypatch.setattr(cell_search, "_BOX_ROWS", box_rows)
+    found = nearest_neighbours(as_points(spark, points), 5, cell_rows=cell_rows)
+    assert_same_rows(found, list(all_pairs_neighbours(points)))
 
 
 def test_the_approximate_search_finds_most_true_neighbours(spark, points):
@@ -118,7 +121,7 @@ def test_the_approximate_search_finds_most_true_neighbours(spark, points):
 
 
 def test_cells_stay_bounded_over_several_passes(spark):
-    cloud = spark.range(30_000).select("id", F.lit(0).alias("group"), F.array(F.randn(1), F.exp(F.randn(2))).alias("vector"))
+    cloud = spark.range(30_000).selectExpr("id", "0 AS group", "array(randn(1), exp(randn(2))) AS vector")
     sizes = frame(CellTree.grow(cloud, {0: 30_000}, 32).with_cells(cloud).groupBy("cell").count())["count"]
     assert sizes.max() <= 64
 
@@ -139,9 +142,11 @@ def test_synthetic_rows_lie_between_near_neighbours_and_even_out_the_classes(spa
     assert not rows.duplicated(["parent_id", "copy_no"]).any()
 
     parents, others = vectors.loc[made.parent_id].values, vectors.loc[made.neighbour_id].values
-    np.testing.assert_allclose(matrix(made.features), parents + made.gap.values[:, None] * (others - parents), atol=1e-9)
+    between = parents + made.gap.values[:, None] * (others - parents)
+    np.testing.assert_allclose(matrix(made.features), between, atol=1e-9)
     assert made.gap.between(0, 1, "left").all() and abs(made.gap.mean() - 0.5) < 0.05
-    ranks = made.merge(tables.sql(sampling_sql.CLASS_NEIGHBOURS).to_pandas().rename(columns={"id": "parent_id"}))["rank"]
+    nearest = tables.sql(sampling_sql.CLASS_NEIGHBOURS).to_pandas()
+    ranks = made.merge(nearest.rename(columns={"id": "parent_id"}))["rank"]
     assert len(ranks) >= 0.8 * len(made)
     assert ranks.value_counts(normalize=True).between(0.15, 0.25).all()
     assert sum(load_report(spark, f"{tmp_path}/class_counts")["after"].values()) == len(rows)

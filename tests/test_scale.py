@@ -43,7 +43,8 @@ def test_running_totals_equal_those_of_a_plain_window(skewed, at_scale):
     rows, amount = skewed.withColumn("key", F.nullif("key", F.lit(0))), F.col("id") % 3
     group = Window.partitionBy("key")
     before, total = F.sum(amount).over(group.orderBy("id")) - amount, F.sum(amount).over(group)
-    assert_same_rows(with_running_total(rows, ["key"], ["id"], amount), rows.withColumns({"before": before, "total": total}))
+    expected = rows.withColumns({"before": before, "total": total})
+    assert_same_rows(with_running_total(rows, ["key"], ["id"], amount), expected)
 
 
 @pytest.mark.parametrize(

@@ -42,7 +42,8 @@ def test_the_latest_record_wins_and_each_bad_line_is_quarantined_once(spark, awk
 
 
 def test_each_request_is_scored_exactly_once(spark, awkward, tmp_path):
-    rows = frame(deliver_in_parts(spark, awkward, tmp_path, "stream_score_requests", "requests")).sort_values("request_id")
+    stored = deliver_in_parts(spark, awkward, tmp_path, "stream_score_requests", "requests")
+    rows = frame(stored).sort_values("request_id")
     inputs = awkward.sql(requests_sql.ROBUST_REQUEST_INPUTS).to_pandas().sort_values("request_id")
     assert list(rows.request_id) == list(inputs.request_id)
     expected = brute_force.ensemble_probabilities(awkward.model("robust"), matrix(inputs.features))
