@@ -78,7 +78,7 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     else:
         model = SeverityModel.load(spark, args.model)
     request_files = read_parquet(spark, args.input) if _is_table(args.input) else read_json_files(spark, args.input)
-    return score_files(model, request_files, args.output, first_only=args.first_only)
+    return score_files(model, request_files, args.output, fields=model.request_fields, first_only=args.first_only)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from crashcast.functions.literals import value_for
 from crashcast.functions.sql import number, quoted
 from crashcast.functions.vectors import by_position
 from crashcast.schema import SEVERITIES
@@ -48,8 +49,7 @@ def per_severity(values: str, prefix: str = "p") -> list[Column]:
 
 def describe_level(level: Column) -> Column:
     """The text for a severity level, or ``Unknown``."""
-    texts = F.create_map(*(F.lit(part) for entry in SEVERITY_DESCRIPTIONS.items() for part in entry))
-    return F.coalesce(F.try_element_at(texts, level), F.lit("Unknown"))
+    return F.coalesce(value_for(level, SEVERITY_DESCRIPTIONS, "string"), F.lit("Unknown"))
 
 
 def probability_map(probabilities: str) -> Column:

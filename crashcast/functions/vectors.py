@@ -9,6 +9,11 @@ from pyspark.sql import functions as F
 
 from crashcast.functions.sql import INFINITY, quoted
 
+# A function of a matrix whose every result row depends on one input row alone.
+RowWise = Callable[[np.ndarray], np.ndarray]
+
+TILE_ROWS = 384
+
 
 def is_finite_vector(name: str, width: int) -> Column:
     """Whether an array column holds exactly ``width`` finite numbers."""
@@ -44,18 +49,23 @@ def to_lists(values: np.ndarray) -> pa.Array:
     return lists
 
 
-def in_tiles(function: Callable[[np.ndarray], np.ndarray], rows: np.ndarray, tile_rows: int) -> np.ndarray:
-    """Apply a row-wise function to a few rows at a time, so that its temporaries stay in the processor's cache."""
-    step = max(tile_rows, 1)
-    return np.concatenate([function(tile) for tile in np.split(rows, range(step, len(rows), step))])
+def in_tiles(function: RowWise, rows: np.ndarray, tile_rows: int = TILE_ROWS) -> np.ndarray:
+    """Apply a function to a few rows at a time, so that its temporaries stay in the processor's cache.
+
+    The last tile is padded. Matrix products of one shape always round alike, so equal rows give equal results
+    whichever batch they arrive in.
+    """
+    size = max(tile_rows, 1)
+    tiles = np.pad(rows, ((0, -len(rows) % size), (0, 0))).reshape(-1, size, rows.shape[1])
+    return np.concatenate([function(tile) for tile in tiles])[: len(rows)]
 
 
 def map_vectors(
-    function: Callable[[np.ndarray], np.ndarray], vectors: str | Column, result_type: str = "array<double>"
+    function: RowWise, vectors: str | Column, result_type: str = "array<double>", tile_rows: int = TILE_ROWS
 ) -> Column:
-    """Apply a row-wise matrix function to a vector column, one Arrow batch at a time."""
+    """Apply a function to a vector column, one Arrow batch at a time."""
 
     def apply(batch: pa.Array) -> pa.Array:
-        return to_lists(np.asarray(function(to_matrix(batch)), np.float64))
+        return to_lists(in_tiles(function, to_matrix(batch), tile_rows).astype(np.float64))
 
     return F.arrow_udf(apply, result_type)(vectors)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from crashcast.functions.draws import draw
 from crashcast.functions.vectors import to_matrix
 from crashcast.schema import SEED
-from crashcast.sources.workspace import materialize
+from crashcast.workspace import materialize
 
 Arrays = dict[str, np.ndarray]
 BlockFunction = Callable[[int, Arrays], Arrays]

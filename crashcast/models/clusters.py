@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from crashcast.functions.sql import number
 from crashcast.models.blocks import shuffled
 from crashcast.schema import SEED
-from crashcast.sources.workspace import materialize
+from crashcast.workspace import materialize
 
 Centres = list[tuple[float, float]]
 

@@ -54,13 +54,11 @@ def _features(row: Mapping) -> tuple[Feature, ...]:
 
 
 def severity_model(saved_models: DataFrame, feature_set: FeatureSet) -> SeverityModel:
-    """The deployed model of a feature set."""
+    """The deployed model of a feature set: a network, and for the robust set also trees."""
     with _model_row(saved_models, feature_set.name) as row:
         features = _features(row)
-        if feature_set is ROBUST and not row["trees"]:
-            raise ModelError("it has no trees")
         network = _network(row, len(features), len(SEVERITIES))
-        trees = TreeEnsemble.checked(row["trees"], len(features)) if row["trees"] else None
+        trees = TreeEnsemble.checked(row["trees"], len(features)) if feature_set is ROBUST else None
     lists = {f["name"]: f["categories"] for f in row["features"] if f["categories"] is not None}
     dictionary = CategoryDictionary.from_lists(saved_models.sparkSession, lists)
     return SeverityModel(feature_set, Preprocessor(features, dictionary), network, trees)

@@ -15,7 +15,7 @@ from crashcast.operators.joins import lookup, vector_table_bytes
 from crashcast.operators.ranking import first_per_group, with_running_total
 from crashcast.schema import SEED
 from crashcast.session import Limit
-from crashcast.sources.workspace import materialize, small_table
+from crashcast.workspace import materialize, small_table
 
 RATING_KEY = ("driver_id", "plan_id")
 # The factors of about this many plans are sent to the tasks at a time.

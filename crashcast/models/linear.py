@@ -22,24 +22,20 @@ def fit_linear(train: DataFrame, features: str, target: str, ridge: float = 1e-4
     return dot(features, F.expr(array(map(number, model.coefficients)))) + model.intercept
 
 
-def with_class_probabilities(
-    rows: DataFrame, train: DataFrame, label: Column, n_classes: int, *, ridge: float = 1e-3, max_passes: int = 30
+def with_probability(
+    rows: DataFrame, train: DataFrame, label: str, *, ridge: float = 1e-3, max_passes: int = 30
 ) -> DataFrame:
-    """Add ``probabilities`` to ``rows``, from a logistic regression of a zero-based label on ``train``.
+    """Add to ``rows`` the ``probability`` that a 0/1 label is 1, by logistic regression on ``train``.
 
-    Both have the MLlib vector ``features``. If ``train`` has a ``weight``, each row counts that much.
+    Both have the MLlib vector ``features``.
     """
     if train.isEmpty():
-        return rows.withColumn("probabilities", F.array_repeat(F.lit(1 / n_classes), n_classes))
-    label = label.cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": n_classes}})
-    weight = F.col("weight") if "weight" in train.columns else F.lit(1.0).alias("weight")
+        return rows.withColumn("probability", F.lit(0.5))
+    # Stating both classes keeps the model binary even if the train rows show only one.
+    classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     learner = LogisticRegression(regParam=ridge, maxIter=max_passes, tol=1e-4, standardization=False)
-    model = learner.setWeightCol("weight").fit(train.select("features", label, weight))
-    if (certain := model.interceptVector.toArray() == float("inf")).any() and n_classes > 2:
-        # With a single class among the labels, the fitted intercept is infinite.
-        return rows.withColumn("probabilities", F.lit(certain.astype(float)))
-    scored = model.setRawPredictionCol("").setPredictionCol("").setProbabilityCol("probabilities").transform(rows)
-    return scored.withColumn("probabilities", vector_to_array("probabilities"))
+    model = learner.fit(train.select("features", F.col(label).cast("double").alias("label", metadata=classes)))
+    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
 
 
 def with_term_vector(rows: DataFrame, terms: Column, name: str) -> DataFrame:

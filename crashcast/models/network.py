@@ -9,8 +9,6 @@ from numpy.typing import ArrayLike
 from crashcast.errors import ModelError
 from crashcast.functions.vectors import in_tiles
 
-_TILE_ROWS = 512
-
 
 def softmax(scores: np.ndarray, axis: int = -1) -> np.ndarray:
     """Scores of any size as probabilities."""
@@ -65,7 +63,7 @@ class Network:
     def scores(self, inputs: np.ndarray) -> np.ndarray:
         """The outputs of the last layer."""
         weights, bias = self.layers[-1]
-        return in_tiles(lambda tile: self.hidden(tile) @ weights, inputs, _TILE_ROWS) + bias
+        return in_tiles(lambda tile: self.hidden(tile) @ weights, inputs) + bias
 
     def probabilities(self, inputs: np.ndarray) -> np.ndarray:
         """The class probabilities."""

@@ -15,7 +15,7 @@ from crashcast.models.network import Network
 from crashcast.models.trees import TreeEnsemble
 from crashcast.operators.features import FEATURE_SETS, FeatureSet, with_derived_features
 from crashcast.operators.preprocessing import Missing, Preprocessor, Unseen
-from crashcast.schema import SEVERITIES
+from crashcast.schema import ACCIDENT_COLUMNS, REQUEST_FIELDS, SEVERITIES
 from crashcast.sources import files
 from crashcast.sources.store import latest_version, new_version
 
@@ -33,6 +33,15 @@ class SeverityModel:
     blend_weights: tuple[float, float] = BLEND_WEIGHTS
     metadata: Mapping[str, Any] = field(default_factory=dict)
 
+    @property
+    def request_fields(self) -> dict[str, str]:
+        """All that a request may tell this model, with types: the usual fields and any of its own features."""
+        own = {
+            feature.name: ACCIDENT_COLUMNS.get(feature.name, "string") if feature.categorical else "double"
+            for feature in self.preprocessor.features
+        }
+        return own | REQUEST_FIELDS
+
     def prepare_requests(
         self, requests: DataFrame, row_key: Sequence[str], missing: Missing = "zero", unseen: Unseen = "zero"
     ) -> DataFrame:

@@ -132,7 +132,7 @@ class _LocalSteps:
                 second += (1 - _SECOND_MOMENT_DECAY) * (gradient * gradient - second)
                 correction = math.sqrt(1 - _SECOND_MOMENT_DECAY**steps) / (1 - schedule.momentum**steps)
                 weights -= self.learning_rate * correction * first / (np.sqrt(second) + _ADAM_EPSILON)
-        return {"state": state * np.float32(n_rows), "steps": steps * n_rows, "tally": tally / sweeps}
+        return {"state": state * np.float32(n_rows), "steps": steps * n_rows, "tally": tally / sweeps, "n": n_rows}
 
 
 @dataclass(frozen=True)
@@ -185,14 +185,14 @@ def _run_epoch(
     epoch, rate = len(run.history) + 1, run.next_learning_rate(schedule)
     shapes = {name: values.shape for name, values in run.params.items()}
     sums = rows.total(_LocalSteps(objective, schedule, shapes, run.optimizer, epoch, rate))
-    means = {name: total / rows.n_rows for name, total in sums.items()}
+    means = {name: total / sums["n"] for name, total in sums.items()}
     run.optimizer = {"state": means["state"].astype(np.float32), "steps": means["steps"]}
     params = _views(run.optimizer["state"][0], shapes)
 
     results = means["tally"].tolist()
     if validation and validation.n_rows:
-        held_out = validation.total(lambda _, block: {"tally": objective.tally(params, block)})
-        results += (held_out["tally"] / validation.n_rows).tolist()
+        held_out = validation.total(lambda _, block: {"tally": objective.tally(params, block), "n": len(block["x"])})
+        results += (held_out["tally"] / held_out["n"]).tolist()
     run.history.append(Epoch(epoch, attempt, rate, *results))
     if run.epochs_without_gain == 0:
         run.params = params

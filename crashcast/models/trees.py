@@ -39,6 +39,8 @@ class TreeEnsemble:
     @classmethod
     def checked(cls, trees: Sequence[Mapping], n_features: int) -> "TreeEnsemble":
         """An ensemble from stored trees, each a ``severity`` and a list of ``nodes`` with the root first."""
+        if not trees:
+            raise ModelError("it has no trees")
         if not all(tree and tree["severity"] in SEVERITIES and tree["nodes"] for tree in trees):
             raise ModelError("a tree has no nodes or an unknown severity")
         sizes = np.array([len(tree["nodes"]) for tree in trees])
@@ -69,8 +71,8 @@ class TreeEnsemble:
 
     def scores(self, inputs: np.ndarray) -> np.ndarray:
         """Per row and class, the sum of the leaves reached."""
-        membership = np.eye(len(SEVERITIES))[self.labels]
-        return in_tiles(lambda tile: self._leaves(tile) @ membership, inputs, _TILE_PATHS // len(self.roots))
+        leaves = in_tiles(self._leaves, inputs, _TILE_PATHS // len(self.roots))
+        return np.column_stack([leaves[:, self.labels == label].sum(1) for label in range(len(SEVERITIES))])
 
     def probabilities(self, inputs: np.ndarray) -> np.ndarray:
         """The class probabilities."""

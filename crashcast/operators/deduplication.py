@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from crashcast.operators.joins import lookup
 from crashcast.operators.ranking import first_per_group
-from crashcast.sources.workspace import materialize
+from crashcast.workspace import materialize
 
 
 def drop_copies(rows: DataFrame, key: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from crashcast.functions.sql import MISSING_CATEGORY, array, category_text, quoted, text
 from crashcast.operators.joins import lookup
 from crashcast.operators.ranking import with_position
-from crashcast.sources.workspace import materialize, small_table
+from crashcast.workspace import materialize, small_table
 
 ENTRY_SCHEMA = "column_name string, category string, code bigint, n_rows bigint"
 # Up to this many categories are looked up in a literal array instead of by a join.

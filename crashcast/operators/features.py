@@ -21,11 +21,12 @@ INTERACTIONS = {
 
 
 def with_interactions(rows: DataFrame) -> DataFrame:
-    """Add the interactions whose factors the rows have. A product is null unless both factors are finite."""
+    """Add the interactions whose factors the rows have. Without two finite factors, a given value or null stays."""
+    given = set(rows.columns)
     products = {
-        name: F.expr(finite(f"double({left}) * {right}"))
+        name: F.expr(f"coalesce({finite(f'double({left}) * {right}')}, {name if name in given else 'NULL'})")
         for name, (left, right) in INTERACTIONS.items()
-        if {left, right} <= set(rows.columns)
+        if {left, right} <= given
     }
     return rows.withColumns(products)
 
@@ -74,12 +75,12 @@ class FeatureSet:
         """Settle the time fields of requests, and add ``time_source``: ``text``, ``given`` or ``unreadable``.
 
         A readable time text decides all calendar features of this set. Otherwise the caller's own fields
-        stand, and features that a caller cannot give are null.
+        stand, and features that the caller did not give are null.
         """
         text = F.expr(self.time_text)
         readable = F.isnotnull("_time")
         settled = {
-            name: F.when(readable, value).otherwise(F.col(name) if name in CALLER_TIME_FIELDS else None)
+            name: F.when(readable, value).otherwise(F.col(name) if name in requests.columns else None)
             for name, value in calendar_features("_time").items()
             if name in self.derived
         }

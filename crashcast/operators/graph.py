@@ -10,7 +10,7 @@ from crashcast.functions.sql import finite, number
 from crashcast.functions.vectors import by_position, is_finite_vector, map_vectors
 from crashcast.models.network import Network
 from crashcast.operators.joins import lookup, vector_table_bytes
-from crashcast.sources.workspace import materialize
+from crashcast.workspace import materialize
 
 _EDGE = ("node_id", "other")
 

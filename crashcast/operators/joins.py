@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashcast.session import Limit
-from crashcast.sources.workspace import materialize
+from crashcast.workspace import materialize
 
 # Only this many keys are salted, which bounds their broadcast. Any other key holds under 1/100,000 of the rows.
 MAX_HOT_KEYS = 100_000
+STREAM_SALTS = 16
 
 
 def vector_table_bytes(n_rows: int, width: int) -> int:
@@ -17,6 +18,13 @@ def vector_table_bytes(n_rows: int, width: int) -> int:
     return n_rows * (96 + 8 * width)
 
 
+def _hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """The keys that have too many rows for one task, with the number of ``_salts`` that each needs."""
+    needed = F.ceil(F.count("*") / Limit.ROWS_PER_TASK.of(rows.sparkSession))
+    hot = rows.groupBy(*on).agg(needed.alias("_salts")).where("_salts > 1")
+    return materialize(hot.orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS))
+
+
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -34,17 +42,17 @@ def lookup(
     they need, and only the table rows of hot keys are repeated. Hot keys are counted in ``key_counts_from``,
     if that holds the same keys as ``rows`` and is cheaper to compute.
     """
-    spark, on = rows.sparkSession, list(on)
-    if table_bytes <= Limit.BROADCAST_BYTES.of(spark):
+    on = list(on)
+    if table_bytes <= Limit.BROADCAST_BYTES.of(rows.sparkSession):
         return rows.join(F.broadcast(table), on, how)
-    if rows.isStreaming:
-        # A stream's keys cannot be counted in advance; its batches are of bounded size instead.
-        return rows.join(table.hint("merge"), on, how)
 
-    counted = rows if key_counts_from is None else key_counts_from
-    needs = counted.groupBy(*on).agg(F.ceil(F.count("*") / Limit.ROWS_PER_TASK.of(spark)).alias("_salts"))
-    hot = F.broadcast(materialize(needs.where("_salts > 1").orderBy(F.desc("_salts")).limit(MAX_HOT_KEYS)))
+    if rows.isStreaming:
+        # A stream's keys cannot be counted in advance, so all of them are salted alike.
+        rows, table = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (rows, table))
+    else:
+        hot = F.broadcast(_hot_keys(rows if key_counts_from is None else key_counts_from, on))
+        rows, table = (side.join(hot, on, "left") for side in (rows, table))
     n_salts = F.coalesce("_salts", F.lit(1))
-    dealt = rows.join(hot, on, "left").withColumn("_salt", F.pmod(F.xxhash64(*row_key), n_salts))
-    repeated = table.join(hot, on, "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return dealt.drop("_salts").join(repeated.drop("_salts").hint("merge"), [*on, "_salt"], how).drop("_salt")
+    dealt = rows.withColumn("_salt", F.pmod(F.xxhash64(*row_key), n_salts)).drop("_salts")
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), n_salts - 1))).drop("_salts")
+    return dealt.join(repeated.hint("merge"), [*on, "_salt"], how).drop("_salt")

@@ -15,7 +15,7 @@ from crashcast.operators.cleaning import labelled
 from crashcast.operators.ranking import with_running_total
 from crashcast.schema import SEVERITIES
 from crashcast.session import concurrently
-from crashcast.sources.workspace import materialize
+from crashcast.workspace import materialize
 
 # The two models of an ensemble, each with the column that holds its probabilities.
 ENSEMBLE_MEMBERS = {"network": "network", "trees": "trees"}

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from crashcast.sources.workspace import materialize
+from crashcast.workspace import materialize
 
 
 def with_running_total(rows: DataFrame, groups: Sequence[str], order: Sequence[str], amount: Column) -> DataFrame:

@@ -13,7 +13,7 @@ from crashcast.functions.sql import array
 from crashcast.models.blocks import shuffled
 from crashcast.models.trees import TreeEnsemble
 from crashcast.schema import SEED, SEVERITIES
-from crashcast.sources.workspace import materialize
+from crashcast.workspace import materialize
 
 Importances = Mapping[str, float]
 

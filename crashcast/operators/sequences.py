@@ -7,7 +7,7 @@ from crashcast.functions.sql import finite
 from crashcast.operators.deduplication import drop_copies
 from crashcast.operators.ranking import first_per_group, with_position
 from crashcast.session import Limit
-from crashcast.sources.workspace import materialize
+from crashcast.workspace import materialize
 
 WEATHER_MEASURES = ("temperature", "humidity", "wind_speed")
 WEATHER_STEPS = 24

@@ -14,9 +14,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashcast.functions.draws import DRAW_BITS, draw
+from crashcast.functions.draws import DRAW_BITS, draw, unit_draw
+from crashcast.functions.literals import value_for
 from crashcast.schema import SEED
-from crashcast.sources.workspace import materialize
+from crashcast.workspace import materialize
 
 # Each held-out part takes its share of what the parts before it have left. The rest is "train".
 TEST_ONLY = {"test": Fraction(1, 5)}
@@ -41,7 +42,6 @@ def apportion(places: int, sizes: Mapping[int, int]) -> dict[int, int]:
 class _Search:
     """The search for a stratum's ``rank``-th smallest draw among the ``n_rows`` from ``low`` to ``high``."""
 
-    part: str
     stratum: int
     rank: int
     n_rows: int = 0
@@ -49,6 +49,7 @@ class _Search:
     high: int = (1 << DRAW_BITS) - 1
 
     def narrow(self, histogram: Histogram, shift: int) -> None:
+        """Shrink the range to the bucket that holds the draw."""
         for bucket, count in histogram[self.stratum]:
             if bucket << shift < self.low:
                 continue
@@ -59,6 +60,7 @@ class _Search:
 
 
 def _histogram(draws: DataFrame, shift: int) -> Histogram:
+    """Per stratum, the buckets that remain when ``shift`` bits are dropped from the draws, with their counts."""
     buckets = defaultdict(list)
     counts = draws.groupBy("stratum", F.shiftright("draw", shift)).count()
     for stratum, bucket, count in sorted(counts.collect()):
@@ -66,6 +68,19 @@ def _histogram(draws: DataFrame, shift: int) -> Histogram:
     return buckets
 
 
+def _finish(searches: Sequence[_Search], draws: DataFrame, histogram: Histogram, shift: int) -> None:
+    """Narrow every search to one draw. Each further histogram covers only the open ranges, so it stays small."""
+    while searches:
+        for search in searches:
+            search.narrow(histogram, shift)
+        if shift == 0:
+            return
+        few_left = max(search.n_rows for search in searches) <= 1 << _FURTHER_BITS
+        shift = 0 if few_left else max(shift - _FURTHER_BITS, 0)
+        open_ranges = (f"stratum = {s.stratum} AND draw BETWEEN {s.low} AND {s.high}" for s in searches)
+        histogram = _histogram(draws.where(" OR ".join(open_ranges)), shift)
+
+
 @dataclass(frozen=True)
 class Split:
     """A drawn split: the expression for a row's ``side``, and the ``quotas`` per side and stratum."""
@@ -99,26 +114,18 @@ def draw_split(
     shift = DRAW_BITS - _FIRST_BITS
     histogram = _histogram(draws, shift)
     left = Counter({group: sum(count for _, count in buckets) for group, buckets in histogram.items()})
-    quotas, taken, searches = {}, Counter(), []
+    quotas, taken, ends = {}, Counter(), {}
     for part, share in parts.items():
         quotas[part] = apportion(math.ceil(left.total() * share), left)
         left.subtract(quotas[part])
         taken.update(quotas[part])
-        searches += [_Search(part, group, taken[group]) for group, quota in quotas[part].items() if quota]
-
-    while searches:
-        for search in searches:
-            search.narrow(histogram, shift)
-        if shift == 0:
-            break
-        few_left = max(search.n_rows for search in searches) <= 1 << _FURTHER_BITS
-        shift = 0 if few_left else max(shift - _FURTHER_BITS, 0)
-        open_ranges = (f"stratum = {s.stratum} AND draw BETWEEN {s.low} AND {s.high}" for s in searches)
-        histogram = _histogram(draws.where(" OR ".join(open_ranges)), shift)
+        ends[part] = [_Search(group, taken[group]) for group, quota in quotas[part].items() if quota]
+    _finish([search for searches in ends.values() for search in searches], draws, histogram, shift)
 
     side = F.lit("train")
-    for search in reversed(searches):
-        side = F.when((stratum == search.stratum) & (ticket <= search.high), search.part).otherwise(side)
+    for part in reversed(ends):
+        last_draw = value_for(stratum, {search.stratum: search.high for search in ends[part]}, "bigint")
+        side = F.when(ticket <= last_draw, part).otherwise(side)
     return Split(side, {**quotas, "train": dict(left)})
 
 
@@ -137,5 +144,10 @@ def with_holdout(
 
 
 def sample_rows(rows: DataFrame, key: Sequence[str], n: int, seed: int = SEED) -> DataFrame:
-    """``n`` rows drawn uniformly without replacement, in random order. Each task passes on at most ``n``."""
-    return rows.orderBy(draw(key, seed, "sample"), *key).limit(n)
+    """``n`` rows drawn uniformly without replacement, in random order: those with the smallest draws.
+
+    Left to itself, every task would send its own best ``n`` to a single one. Draws that are hopelessly large
+    are therefore dropped first; the chance that one of them belonged to the sample is below 1e-40.
+    """
+    ticket, hopeful_share = unit_draw(key, seed, "sample"), (3 * n + 100) / max(rows.count(), 1)
+    return rows.where(ticket < hopeful_share).orderBy(ticket, *key).limit(n)

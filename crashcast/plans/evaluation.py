@@ -12,7 +12,7 @@ from crashcast.operators.features import BASIC, ROBUST
 from crashcast.schema import SEVERITIES
 from crashcast.sources.store import save_table
 from crashcast.sources.tables import read_table
-from crashcast.sources.workspace import output_folder, small_table, spread
+from crashcast.workspace import output_folder, small_table, spread
 
 __all__ = [
     "evaluate_models",

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from crashcast.models.linear import fit_linear
 from crashcast.operators.sequences import TREND_WEEKS, WEATHER_STEPS, reading_windows, weekly_windows
 from crashcast.sources.tables import read_table
-from crashcast.sources.workspace import materialize
+from crashcast.workspace import materialize
 
 __all__ = ["weather_windows", "forecast_temperature", "accident_trend_windows", "forecast_weekly_accidents"]
 

@@ -11,7 +11,7 @@ from crashcast.sources.csv_files import infer_types, load_cached, null_tokens_as
 from crashcast.sources.request_files import parse_request_files, rejects_in, requests_in
 from crashcast.sources.store import StoredTable, save_report, save_table
 from crashcast.sources.tables import read_table
-from crashcast.sources.workspace import materialize, output_folder, spread
+from crashcast.workspace import materialize, output_folder, spread
 
 __all__ = [
     "clean_export_headers",

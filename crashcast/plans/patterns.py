@@ -18,7 +18,7 @@ from crashcast.operators.preprocessing import Moments, Preprocessor, measure
 from crashcast.operators.reports import PHOTO_VECTOR_WIDTH, with_sound_vector
 from crashcast.schema import MEASURE_COLUMNS, SEED
 from crashcast.sources.tables import read_table
-from crashcast.sources.workspace import spread
+from crashcast.workspace import spread
 
 __all__ = ["accident_hotspots", "accident_anomaly_scores", "learn_latent_distribution", "photo_vector_components"]
 

@@ -10,7 +10,7 @@ from crashcast.schema import CATEGORY_COLUMNS, MEASURE_COLUMNS
 from crashcast.sources import exports
 from crashcast.sources.store import new_version, save_report, save_table
 from crashcast.sources.tables import read_table
-from crashcast.sources.workspace import output_folder, spread
+from crashcast.workspace import output_folder, spread
 
 __all__ = [
     "accident_time_features",

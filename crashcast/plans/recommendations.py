@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from crashcast.models.factors import RATING_KEY, Factorization, current_ratings
 from crashcast.operators.splits import with_holdout
 from crashcast.sources.tables import read_table
-from crashcast.sources.workspace import materialize
+from crashcast.workspace import materialize
 
 __all__ = ["predict_plan_ratings", "recommend_plans"]
 

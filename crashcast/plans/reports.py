@@ -11,7 +11,7 @@ from crashcast.functions.probabilities import one_hot, top_level
 from crashcast.functions.vectors import map_vectors
 from crashcast.models.blocks import Blocks
 from crashcast.models.generative import Adversarial
-from crashcast.models.linear import with_class_probabilities, with_term_vector
+from crashcast.models.linear import with_probability, with_term_vector
 from crashcast.models.network import sigmoid
 from crashcast.models.objectives import Stack, Supervised
 from crashcast.models.training import Schedule, train
@@ -21,7 +21,7 @@ from crashcast.operators.reports import MAX_GREY, N_SCENES, PHOTO_PIXELS, PHOTO_
 from crashcast.operators.splits import with_holdout
 from crashcast.schema import SEED
 from crashcast.sources.tables import read_table
-from crashcast.sources.workspace import materialize, spread
+from crashcast.workspace import materialize, spread
 
 __all__ = [
     "classify_report_text",
@@ -47,9 +47,8 @@ def _binary_verdicts(rows: DataFrame, key: str, label: str) -> DataFrame:
     """Learn a 0/1 label from ``features`` on the train rows, and score all rows."""
     # MLlib's description of every hashed feature would otherwise be sent along with each task.
     rows = materialize(rows.select(key, label, "split", F.col("features").alias("features", metadata={"named": False})))
-    return with_class_probabilities(rows, rows.where("split = 'train'"), F.col(label), 2).selectExpr(
-        key, label, "split", "probabilities[1] AS probability", "int(probabilities[1] > 0.5) AS predicted"
-    )
+    scored = with_probability(rows, rows.where("split = 'train'"), label)
+    return scored.selectExpr(key, label, "split", "probability", "int(probability > 0.5) AS predicted")
 
 
 def classify_report_text(spark: SparkSession, tables: str) -> DataFrame:

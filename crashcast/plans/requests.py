@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashcast.functions.literals import value_for
 from crashcast.models.deployed import load_deployed
 from crashcast.operators.deduplication import drop_copies
 from crashcast.operators.dictionaries import CategoryDictionary, category_values, column_name
@@ -11,7 +12,7 @@ from crashcast.operators.joins import lookup
 from crashcast.schema import CATEGORY_COLUMNS, REQUEST_FIELDS
 from crashcast.sources.store import save_table
 from crashcast.sources.tables import read_table
-from crashcast.sources.workspace import output_folder
+from crashcast.workspace import output_folder
 
 __all__ = [
     "request_time_features",
@@ -57,8 +58,8 @@ def encode_request_categories(spark: SparkSession, tables: str) -> DataFrame:
         row_key=REQUEST_KEY,
         how="left",
     )
-    commonest = [dictionary.vocabularies[name].commonest_code for name in columns]
-    fallback = F.element_at(F.map_from_arrays(F.lit(columns), F.lit(commonest)), F.col("column_name"))
+    commonest = {name: vocabulary.commonest_code for name, vocabulary in dictionary.vocabularies.items()}
+    fallback = value_for(F.col("column_name"), commonest, "bigint")
     return coded.select(
         "request_id",
         "column_name",

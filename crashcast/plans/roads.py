@@ -9,7 +9,7 @@ from crashcast.models.linear import fit_linear
 from crashcast.operators.graph import Graph
 from crashcast.operators.splits import with_holdout
 from crashcast.sources.tables import read_table
-from crashcast.sources.workspace import materialize
+from crashcast.workspace import materialize
 
 __all__ = ["propagate_road_features", "graph_convolution_scores", "predict_junction_delay"]
 

@@ -1,6 +1,6 @@
 """Predicting severity with saved models."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,11 +19,11 @@ from crashcast.models.severity import SeverityModel
 from crashcast.operators.features import BASIC, ROBUST
 from crashcast.operators.metrics import ENSEMBLE_MEMBERS, by_model
 from crashcast.plans.requests import REQUEST_KEY, distinct_requests, set_aside_refused
-from crashcast.schema import SEVERITIES
+from crashcast.schema import REQUEST_FIELDS, SEVERITIES
 from crashcast.sources.request_files import FILE_REQUEST_KEY, parse_request_files, rejects_in, requests_in
 from crashcast.sources.store import save_report, save_table
 from crashcast.sources.tables import read_table
-from crashcast.sources.workspace import materialize, output_folder, spread
+from crashcast.workspace import materialize, output_folder, spread
 
 __all__ = [
     "score_requests_basic",
@@ -35,12 +35,15 @@ __all__ = [
     "format_predictions",
 ]
 
+# The keys under which a result record lists the contributions of the network and of the trees.
+CONTRIBUTION_KEYS = {"network": "dnn", "trees": "xgboost"}
+
 
 def request_results(model: SeverityModel, requests: DataFrame, key: Sequence[str]) -> DataFrame:
     """The nested result record of every request that the model accepts."""
     scored, columns = model.predict(model.prepare_requests(requests, key)), result_record("probabilities")
-    if ENSEMBLE_MEMBERS.keys() <= set(scored.columns):
-        members = (contribution(member, "probabilities").alias(member) for member in ENSEMBLE_MEMBERS)
+    if CONTRIBUTION_KEYS.keys() <= set(scored.columns):
+        members = (contribution(member, "probabilities").alias(name) for member, name in CONTRIBUTION_KEYS.items())
         columns.append(F.struct(*members).alias("model_contributions"))
     return scored.select(*key, *columns)
 
@@ -49,7 +52,8 @@ def _flattened(results: DataFrame) -> DataFrame:
     """Result records with a plain column for every probability and contribution."""
     columns = {f"p{level}": F.col("all_probabilities")[f"Level {level}"] for level in SEVERITIES}
     if "model_contributions" in results.columns:
-        columns |= {f"{member}_contribution": F.col("model_contributions")[member] for member in ENSEMBLE_MEMBERS}
+        for member, name in CONTRIBUTION_KEYS.items():
+            columns[f"{member}_contribution"] = F.col("model_contributions")[name]
     return results.withColumns(columns).drop("all_probabilities", "model_contributions")
 
 
@@ -62,12 +66,19 @@ def _fallbacks(model: SeverityModel, requests: DataFrame, key: Sequence[str]) ->
     }
 
 
-def score_files(model: SeverityModel, request_files: DataFrame, output: str, *, first_only: bool = False) -> DataFrame:
+def score_files(
+    model: SeverityModel,
+    request_files: DataFrame,
+    output: str,
+    *,
+    fields: Mapping[str, str] = REQUEST_FIELDS,
+    first_only: bool = False,
+) -> DataFrame:
     """Score JSON request files, and store the nested results as JSON in ``predictions``.
 
     What is no request goes to ``rejected``, and ``warnings`` tells how often scoring had to fall back.
     """
-    parsed = materialize(parse_request_files(spread(request_files)))
+    parsed = materialize(parse_request_files(spread(request_files), fields))
     requests = requests_in(parsed, first_only=first_only)
     save_table(rejects_in(parsed), f"{output}/rejected")
     n_unreadable = model.feature_set.with_request_time(requests).where("time_source = 'unreadable'").count()

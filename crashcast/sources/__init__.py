@@ -1 +1 @@
-"""Reading and writing: input tables, CSV and JSON text, stored results and scratch space."""
+"""Reading and writing: input tables, CSV and JSON text, and stored results."""

@@ -13,7 +13,7 @@ from crashcast.functions.sql import array, quoted, text, unfused
 from crashcast.operators.joins import lookup
 from crashcast.schema import ACCIDENT_COLUMNS
 from crashcast.sources.csv_files import NAME_NOISE
-from crashcast.sources.workspace import materialize
+from crashcast.workspace import materialize
 
 PLACE = ("file_id", "line_no")
 # Of several records for one accident, the last in this order is the current one.

@@ -3,6 +3,8 @@
 A file holds one request object or an array of them. It is taken as a whole or not at all.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +20,8 @@ def read_json_files(spark: SparkSession, path: str) -> DataFrame:
     return texts.select(F.col("_metadata.file_path").alias("file_id"), F.col("value").alias("content"))
 
 
-def parse_request_files(request_files: DataFrame) -> DataFrame:
-    """One row per element of each file, with ``pos``, ``kind`` and the typed request fields.
+def parse_request_files(request_files: DataFrame, fields: Mapping[str, str] = REQUEST_FIELDS) -> DataFrame:
+    """One row per element of each file, with ``pos``, ``kind`` and the typed ``fields``.
 
     ``kind`` is ``request`` for an object and ``not_an_object`` for any other element. So that no file goes
     unaccounted for, one without elements gets a single row: ``empty_array``, or ``invalid_file`` together
@@ -39,19 +41,18 @@ def parse_request_files(request_files: DataFrame) -> DataFrame:
         .when(is_object("element"), "request")
         .otherwise("not_an_object")
     )
-    fields = (member_value("members", name, data_type).alias(name) for name, data_type in REQUEST_FIELDS.items())
-    return elements.withColumn("members", members("element", REQUEST_FIELDS)).select(
-        "file_id", "pos", kind.alias("kind"), "content", *fields
+    values = (member_value("members", name, data_type).alias(name) for name, data_type in fields.items())
+    return elements.withColumn("members", members("element", fields)).select(
+        "file_id", "pos", kind.alias("kind"), "content", *values
     )
 
 
 def requests_in(parsed: DataFrame, *, first_only: bool = False) -> DataFrame:
     """The requests among parsed elements: all of them, or only the first of each file."""
-    requests = parsed.where("kind = 'request'").select("file_id", "pos", *REQUEST_FIELDS)
+    requests = parsed.where("kind = 'request'").drop("kind", "content")
     if not first_only:
         return requests
-    first = F.min_by(F.struct("pos", *REQUEST_FIELDS), "pos")
-    return requests.groupBy("file_id").agg(first.alias("first")).select("file_id", "first.*")
+    return requests.groupBy("file_id").agg(F.min_by(F.struct("*"), "pos").alias("first")).select("first.*")
 
 
 def rejects_in(parsed: DataFrame) -> DataFrame:

@@ -10,8 +10,8 @@ from crashcast.schema import ACCIDENT_COLUMNS, TABLES, ddl
 from crashcast.sources import exports
 from crashcast.sources.store import StoredTable
 from crashcast.sources.tables import stream_table
-from crashcast.sources.workspace import cached, output_folder, spread
 from crashcast.streaming.runner import start
+from crashcast.workspace import cached, output_folder, spread
 
 __all__ = ["stream_ingest_exports"]
 

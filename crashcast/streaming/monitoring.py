@@ -13,8 +13,8 @@ from crashcast.operators.metrics import judgeable
 from crashcast.plans.requests import REQUEST_KEY
 from crashcast.sources.store import StoredTable
 from crashcast.sources.tables import stream_table
-from crashcast.sources.workspace import output_folder
 from crashcast.streaming.runner import start
+from crashcast.workspace import output_folder
 
 __all__ = ["stream_confusion_counts", "stream_unseen_categories"]
 

@@ -14,8 +14,8 @@ from crashcast.plans.scoring import request_results
 from crashcast.sources.request_files import FILE_REQUEST_KEY, parse_request_files, rejects_in, requests_in
 from crashcast.sources.store import StoredTable
 from crashcast.sources.tables import stream_table
-from crashcast.sources.workspace import cached, output_folder, spread
 from crashcast.streaming.runner import start
+from crashcast.workspace import cached, output_folder, spread
 
 __all__ = ["stream_score_requests", "stream_score_request_files"]
 

@@ -6,8 +6,8 @@ from pyspark.sql.streaming import StreamingQuery
 from crashcast.operators.sequences import WEATHER_STEPS, as_tails, merge_tails
 from crashcast.sources.store import StoredTable
 from crashcast.sources.tables import stream_table
-from crashcast.sources.workspace import output_folder
 from crashcast.streaming.runner import start
+from crashcast.workspace import output_folder
 
 __all__ = ["stream_latest_weather_window"]
 

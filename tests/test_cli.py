@@ -26,6 +26,20 @@ def test_a_csv_file_is_cleaned_and_trained_on_and_the_model_scores_json_files(sp
     assert totals == pytest.approx([1, 1, 1])
 
 
+def test_a_narrow_table_without_ids_is_enough_and_requests_may_give_its_features(spark, tmp_path):
+    spark.range(600).selectExpr(
+        "id % 4 + 1 AS Severity",
+        "'2023-05-03 15:30:00' AS Start_Time",
+        "'2023-05-03T16:00:00.000000000' AS End_Time",
+        "id % 4 + rand(1) / 2 AS Lanes_Shut",
+    ).write.parquet(f"{tmp_path}/narrow")
+    (tmp_path / "requests.json").write_text('[{"lanes_shut": 0.2}, {"lanes_shut": 3.2}]')
+
+    main(["train-ensemble", f"{tmp_path}/narrow", f"{tmp_path}/ensemble"])
+    main(["score", f"{tmp_path}/requests.json", str(tmp_path), "--model", f"{tmp_path}/ensemble/model"])
+    assert {row["pos"]: row["severity_level"] for row in predictions(tmp_path)} == {0: 1, 1: 4}
+
+
 def test_a_deployed_model_scores_the_first_request_of_each_file(spark, small, tmp_path):
     model = f"{small.path}/saved_models.parquet"
     main(["score", f"{small.path}/request_files.parquet", str(tmp_path), "--model", model, "--first-only"])

@@ -5,7 +5,7 @@ import pytest
 
 from crashcast.operators import metrics
 from crashcast.plans import evaluation, evaluation_sql
-from crashcast.sources.workspace import small_table
+from crashcast.workspace import small_table
 from tests.support import auc, frame
 
 SCORED = "model string, severity int, probabilities array<double>"

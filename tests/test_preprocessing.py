@@ -9,7 +9,7 @@ from crashcast.functions.calendar import calendar_features, minutes_between
 from crashcast.operators.preprocessing import Preprocessor
 from crashcast.plans import preparation, preparation_sql, profiling
 from crashcast.sources.store import load_report
-from crashcast.sources.workspace import small_table
+from crashcast.workspace import small_table
 from tests.support import assert_same_rows, frame
 
 

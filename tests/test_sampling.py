@@ -12,7 +12,7 @@ from crashcast.operators.neighbours import APPROXIMATE, nearest_neighbours
 from crashcast.plans import preparation_sql, sampling, sampling_sql
 from crashcast.schema import ACCIDENT_COLUMNS
 from crashcast.sources.store import StoredTable, load_report
-from crashcast.sources.workspace import small_table
+from crashcast.workspace import small_table
 from tests.support import Tables, assert_fifth_held_out, assert_same_rows, frame, matrix
 
 

@@ -18,7 +18,7 @@ from crashcast.sources.accidents import read_accidents
 from crashcast.sources.request_files import parse_request_files, requests_in
 from crashcast.sources.store import StoredTable, load_report
 from crashcast.sources.tables import read_table
-from crashcast.sources.workspace import shared_folder, small_table
+from crashcast.workspace import shared_folder, small_table
 from tests import brute_force
 from tests.support import Tables, assert_same_rows
 
