@@ -31,12 +31,13 @@ class Vocabulary:
         size_bytes: the memory that the column's entries take.
         categories: all texts in code order if there are few, else None.
         commonest_code: the code of the most frequent text, the lowest on ties.
-        mean, deviation: the moments of the codes over the rows that the dictionary was built from.
+        n_rows, mean, deviation: the rows that the dictionary was built from, and the moments of their codes.
     """
 
     size_bytes: int = 0
     categories: list[str] | None = None
     commonest_code: int = 0
+    n_rows: int = 0
     mean: float | None = None
     deviation: float = 0.0
 
@@ -85,6 +86,7 @@ def _summarize(entries: DataFrame) -> dict[str, Vocabulary]:
             size_bytes=row.size_bytes,
             categories=None if len(row.head) > MAX_INLINE_CATEGORIES else [name for _, name in sorted(row.head)],
             commonest_code=row.commonest_code,
+            n_rows=row.n,
             mean=int(row.total) / row.n,
             deviation=math.sqrt(row.n * int(row.squares) - int(row.total) ** 2) / row.n,
         )
@@ -126,7 +128,7 @@ class CategoryDictionary:
         return CategoryDictionary(entries, {name: self.vocabularies[name] for name in columns})
 
     def codes(self, rows: DataFrame, row_key: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
-        """The rows, made ready for it, and SQL for the code of each of their columns that has a dictionary.
+        """The rows with any joined codes, and SQL on them for the code of each column that has a dictionary.
 
         A null counts as the text ``nan``, and a text that is not listed gets ``UNKNOWN_CODE``. Depending on
         its size, a column's dictionary is inlined, broadcast or joined with salted keys.

@@ -95,7 +95,7 @@ def robust_feature_matrix(spark: SparkSession, tables: str, output: str | None =
     output, accidents = output_folder(spark, output, "robust-matrix"), read_table(spark, tables, "accidents")
     matrix, preprocessor = feature_matrix(accidents, ROBUST)
     _save_preprocessing(spark, preprocessor, output)
-    n_kept = ROBUST.training_rows(accidents)[0].count()
+    n_kept = preprocessor.dictionary.vocabularies[CATEGORY_COLUMNS[0]].n_rows
     shape = {"rows_dropped": accidents.count() - n_kept, "rows": n_kept, "features": len(preprocessor.features)}
     save_report(spark, f"{output}/shape", shape)
     return matrix.selectExpr("id", "severity - 1 AS label", "features")

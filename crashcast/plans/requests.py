@@ -1,5 +1,7 @@
 """Aligning partial requests with a model."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,11 +40,14 @@ def set_aside_refused(spark: SparkSession, tables: str, feature_set: FeatureSet,
 
 def request_time_features(spark: SparkSession, tables: str) -> DataFrame:
     """Settle each request's time features from its time text or its own fields, under both models' rules."""
-    requests = distinct_requests(spark, tables)
-    basic, robust = (mode.with_request_time(requests).withColumn("mode", F.lit(mode.name)) for mode in (BASIC, ROBUST))
-    return basic.unionByName(robust, allowMissingColumns=True).select(
-        "request_id", "mode", "time_source", *CALLER_TIME_FIELDS, "is_rush_hour", "season", "is_holiday"
+    in_both_modes = distinct_requests(spark, tables).withColumn("mode", F.explode(F.lit([BASIC.name, ROBUST.name])))
+    by_mode = replace(ROBUST, time_text=f"IF(mode = '{BASIC.name}', {BASIC.time_text}, {ROBUST.time_text})")
+    robust_only = (
+        F.when(F.col("mode") == ROBUST.name, F.col(name)).alias(name)
+        for name in ("is_rush_hour", "season", "is_holiday")
     )
+    timed = by_mode.with_request_time(in_both_modes)
+    return timed.select("request_id", "mode", "time_source", *CALLER_TIME_FIELDS, *robust_only)
 
 
 def encode_request_categories(spark: SparkSession, tables: str) -> DataFrame:

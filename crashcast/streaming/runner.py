@@ -1,10 +1,14 @@
 """Starting a streaming query whose progress survives a restart."""
 
+import threading
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# A query copies the session's settings as it starts, so queries must not start while another has changed them.
+_STARTING = threading.Lock()
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
@@ -15,10 +19,11 @@ def start(spark: SparkSession, writer: DataStreamWriter, output: str, every: str
     """
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = writer.option("checkpointLocation", f"{output}/progress").trigger(**trigger)
-    if spark.conf.get(_STATE_STORE, None):
-        return writer.start()
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
-    try:
-        return writer.start()
-    finally:
-        spark.conf.unset(_STATE_STORE)
+    with _STARTING:
+        if spark.conf.get(_STATE_STORE, None):
+            return writer.start()
+        spark.conf.set(_STATE_STORE, _ROCKSDB)
+        try:
+            return writer.start()
+        finally:
+            spark.conf.unset(_STATE_STORE)

@@ -1,6 +1,7 @@
 """Helpers for reading test tables and comparing results."""
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import dataclass
 from pathlib import Path
@@ -10,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from crashcast.cli import jobs
 from crashcast.schema import TABLES
 from crashcast.session import Limit
 
@@ -75,6 +77,13 @@ def settings(spark, values):
             spark.conf.unset(key)
 
 
+def run_side_by_side(request, spark, tables):
+    """Run at once the jobs that a module's selected tests name as ``job``; on small tables each mostly waits."""
+    names = {test.callspec.params["job"] for test in request.session.items if test.module is request.module}
+    with ThreadPoolExecutor(6) as pool:
+        return {name: pool.submit(lambda job: job(spark, tables.path).toArrow(), jobs()[name]) for name in names}
+
+
 def frame(result):
     """A Spark result as a pandas frame."""
     return result.toArrow().to_pandas()
