@@ -5,6 +5,7 @@ the skew of the data. A learner's pass is one job: each task works on its block,
 added up in a tree. Blocks are checkpointed as well as cached, so losing an executor costs only a re-read.
 """
 
+import gc
 import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -62,6 +63,12 @@ def shuffled(rows: DataFrame, key: Sequence[str], n_rows: int, seed: int = SEED)
     return rows.repartition(block_count(n_rows), ticket).sortWithinPartitions(ticket)
 
 
+def _spare_imports_from_collection() -> None:
+    """Spark collects garbage after every Python task; walking all loaded modules takes longer than a short task."""
+    if not gc.get_freeze_count():
+        gc.freeze()
+
+
 def _as_row(block: int, arrays: Arrays) -> pa.RecordBatch:
     return pa.record_batch({"block": pa.array([block], pa.int32()), "payload": [encode(arrays)]})
 
@@ -143,6 +150,7 @@ class Blocks:
 
     def _apply(self, function: BlockFunction) -> DataFrame:
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            _spare_imports_from_collection()
             for block, arrays in _contents(batches):
                 yield _as_row(block, function(block, arrays))
 

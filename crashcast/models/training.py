@@ -8,7 +8,8 @@ computes exactly what an undisturbed one would.
 
 import logging
 import math
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -16,6 +17,7 @@ from pyspark.sql import SparkSession
 from crashcast.models.blocks import Arrays, Blocks, decode, encode
 from crashcast.models.objectives import Objective
 from crashcast.schema import SEED
+from crashcast.session import concurrently
 from crashcast.sources import files
 from crashcast.sources.store import latest_version, new_version
 
@@ -65,7 +67,8 @@ class Epoch:
 class TrainingRun:
     """Everything that training carries from one epoch to the next.
 
-    ``params`` are those of the best epoch; without validation rows, that is always the latest.
+    ``params`` are those of the best epoch; without validation rows, that is always the latest. ``optimizer``
+    holds the ``steps`` taken and the ``state``: the current weights and Adam's two moments, as three flat rows.
     """
 
     params: Arrays
@@ -86,6 +89,12 @@ class TrainingRun:
         """Whether the epochs or the patience have run out."""
         return len(self.history) >= schedule.max_epochs or self.epochs_without_gain == schedule.patience
 
+    def is_at_crossroads(self, schedule: Schedule) -> bool:
+        """Whether the coming epoch might be the last, or the last at its learning rate."""
+        at_worst = self.epochs_without_gain + 1
+        may_end = len(self.history) + 1 >= schedule.max_epochs or at_worst == schedule.patience
+        return may_end or at_worst % schedule.plateau == 0
+
     def next_learning_rate(self, schedule: Schedule) -> float:
         """The learning rate of the coming epoch."""
         rate = self.history[-1].learning_rate if self.history else schedule.learning_rate
@@ -100,8 +109,8 @@ def _views(flat: np.ndarray, shapes: dict[str, tuple[int, ...]]) -> Arrays:
 
 
 @dataclass(frozen=True)
-class _LocalSteps:
-    """One block's part of an epoch. All results are scaled by its row count, ready to be averaged."""
+class _Sweep:
+    """The training of one epoch, starting from an optimizer state."""
 
     objective: Objective
     schedule: Schedule
@@ -110,7 +119,14 @@ class _LocalSteps:
     epoch: int
     learning_rate: float
 
-    def __call__(self, block: int, rows: Arrays) -> Arrays:
+    def over(self, rows: Blocks) -> tuple[Arrays, list[float]]:
+        """The optimizer state after the epoch, and the mean loss and accuracy along the way."""
+        sums = rows.total(self._local_steps)
+        optimizer = {"state": (sums["state"] / sums["n"]).astype(np.float32), "steps": sums["steps"] / sums["n"]}
+        return optimizer, (sums["tally"] / sums["n"]).tolist()
+
+    def _local_steps(self, block: int, rows: Arrays) -> Arrays:
+        """One block's part. Its results are scaled by its row count, ready to be averaged."""
         schedule, n_rows = self.schedule, len(rows["x"])
         rng = np.random.default_rng([schedule.seed, self.epoch, block])
         state, steps = self.optimizer["state"].astype(np.float32), float(self.optimizer["steps"])
@@ -179,24 +195,12 @@ def _fresh_run(objective: Objective, seed: int) -> TrainingRun:
     return TrainingRun(params, {"state": np.stack([weights, 0 * weights, 0 * weights]), "steps": 0.0})
 
 
-def _run_epoch(
-    run: TrainingRun, objective: Objective, rows: Blocks, validation: Blocks | None, schedule: Schedule, attempt: int
-) -> None:
-    epoch, rate = len(run.history) + 1, run.next_learning_rate(schedule)
-    shapes = {name: values.shape for name, values in run.params.items()}
-    sums = rows.total(_LocalSteps(objective, schedule, shapes, run.optimizer, epoch, rate))
-    means = {name: total / sums["n"] for name, total in sums.items()}
-    run.optimizer = {"state": means["state"].astype(np.float32), "steps": means["steps"]}
-    params = _views(run.optimizer["state"][0], shapes)
-
-    results = means["tally"].tolist()
-    if validation and validation.n_rows:
-        held_out = validation.total(lambda _, block: {"tally": objective.tally(params, block), "n": len(block["x"])})
-        results += (held_out["tally"] / held_out["n"]).tolist()
-    run.history.append(Epoch(epoch, attempt, rate, *results))
-    if run.epochs_without_gain == 0:
-        run.params = params
-    log.info("%s", run.history[-1])
+def _validate(objective: Objective, params: Arrays, validation: Blocks | None) -> list[float]:
+    """The mean loss and accuracy on the validation rows; nothing if there are none."""
+    if validation is None or not validation.n_rows:
+        return []
+    sums = validation.total(lambda _, block: {"tally": objective.tally(params, block), "n": len(block["x"])})
+    return (sums["tally"] / sums["n"]).tolist()
 
 
 def train(
@@ -219,8 +223,29 @@ def train(
     if not rows.n_rows:
         log.warning("There are no training rows; the network keeps its initial weights")
         return run
-    while not run.is_finished(schedule) and (stop_after is None or len(run.history) < stop_after):
-        _run_epoch(run, objective, rows, validation, schedule, attempt)
+    shapes = {name: values.shape for name, values in run.params.items()}
+
+    def conclude(sweep: _Sweep, optimizer: Arrays, results: list[float]) -> None:
+        run.optimizer, params = optimizer, _views(optimizer["state"][0], shapes)
+        held_out = _validate(objective, params, validation)
+        run.history.append(Epoch(sweep.epoch, attempt, sweep.learning_rate, *results, *held_out))
+        if run.epochs_without_gain == 0:
+            run.params = params
+        log.info("%s", run.history[-1])
         if saved:
             saved.save(run)
+
+    head_start, last_epoch = None, math.inf if stop_after is None else stop_after
+    while not run.is_finished(schedule) and (epoch := len(run.history) + 1) <= last_epoch:
+        sweep = _Sweep(objective, schedule, shapes, run.optimizer, epoch, run.next_learning_rate(schedule))
+        optimizer, results = head_start or sweep.over(rows)
+        if epoch == last_epoch or run.is_at_crossroads(schedule):
+            conclude(sweep, optimizer, results)
+            head_start = None
+        else:
+            # No validation result can change the next epoch, so it need not wait for this one to be concluded.
+            following = replace(sweep, optimizer=optimizer, epoch=epoch + 1)
+            _, head_start = concurrently(
+                rows.frame.sparkSession, partial(conclude, sweep, optimizer, results), partial(following.over, rows)
+            )
     return run

@@ -8,38 +8,42 @@ from pyspark.sql import functions as F
 from crashcast.workspace import materialize
 
 
-def with_running_total(rows: DataFrame, groups: Sequence[str], order: Sequence[str], amount: Column) -> DataFrame:
-    """Sum an integer ``amount`` over each row's group: as ``before`` over the earlier rows, as ``total`` over all.
-
-    ``order`` must tell the rows of a group apart. A window over the group would sort all of it in one task.
-    Here the rows are cut into balanced ranges of the sort order and each range is summed on its own. A group
-    that spans several ranges adds the sums of its other parts. Only a range's first and last group can do so,
-    which bounds the broadcast of these sums.
-    """
-    ranged = materialize(
-        rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id())
-    ).withColumn("_group", F.struct(*groups))
+def _sum_before(amount: Column, window: WindowSpec) -> Column:
+    return F.zeroifnull(F.sum(amount).over(window.rowsBetween(Window.unboundedPreceding, -1)))
 
-    def sum_before(value: Column, window: WindowSpec) -> Column:
-        return F.zeroifnull(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, -1)))
 
+def _other_parts(ranged: DataFrame, amount: Column) -> DataFrame:
+    """For each part of a group that spans several ranges, the sum over its earlier and over all its other parts."""
     across = Window.partitionBy("_group")
-    carries = (
+    return (
         ranged.groupBy("_group", "_range")
         .agg(F.sum(amount).alias("_sum"))
         .withColumns({
-            "_carried": sum_before(F.col("_sum"), across.orderBy("_range")),
+            "_earlier": _sum_before(F.col("_sum"), across.orderBy("_range")),
             "_elsewhere": F.sum("_sum").over(across) - F.col("_sum"),
             "_parts": F.count("*").over(across),
         })
         .where("_parts > 1")
     )
+
+
+def with_running_total(rows: DataFrame, groups: Sequence[str], order: Sequence[str], amount: Column) -> DataFrame:
+    """Sum an integer ``amount`` over each row's group: as ``before`` over the earlier rows, as ``total`` over all.
+
+    ``order`` must tell the rows of a group apart. A window over the group would sort all of it in one task.
+    Here the rows are cut into balanced ranges of the sort order and each range is summed on its own. A group
+    that spans several ranges adds the sums of its other parts. Only a range's first and last group can do so,
+    which bounds the broadcast of these sums.
+    """
+    ranged = materialize(rows.repartitionByRange(*groups, *order).withColumn("_range", F.spark_partition_id()))
     within = Window.partitionBy("_range", *groups)
-    return ranged.join(F.broadcast(carries), ["_group", "_range"], "left").select(
-        *rows.columns,
-        (F.zeroifnull("_carried") + sum_before(amount, within.orderBy(*order))).alias("before"),
-        (F.zeroifnull("_elsewhere") + F.sum(amount).over(within)).alias("total"),
-    )
+    before, total = _sum_before(amount, within.orderBy(*order)), F.sum(amount).over(within)
+    if ranged.rdd.getNumPartitions() > 1:
+        # As a struct, a group matches itself even if it is null.
+        ranged = ranged.withColumn("_group", F.struct(*groups))
+        ranged = ranged.join(F.broadcast(_other_parts(ranged, amount)), ["_group", "_range"], "left")
+        before, total = before + F.zeroifnull("_earlier"), total + F.zeroifnull("_elsewhere")
+    return ranged.select(*rows.columns, before.alias("before"), total.alias("total"))
 
 
 def with_position(rows: DataFrame, groups: Sequence[str], order: Sequence[str]) -> DataFrame:

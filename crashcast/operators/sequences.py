@@ -22,7 +22,8 @@ def with_history(positioned: DataFrame, series: str, value: str, length: int) ->
     Rows are numbered by ``position``, from 0 and without gaps. A long series is cut into chunks that are
     handled by different tasks; each chunk also receives the last ``length`` rows of the chunk before it.
     """
-    size = max(Limit.ROWS_PER_TASK.of(positioned.sparkSession), length)
+    # Every row is about to be repeated ``length`` times, so a task can take that much fewer.
+    size = max(Limit.ROWS_PER_TASK.of(positioned.sparkSession) // length, length)
     chunks = F.expr(f"explode(sequence(position DIV {size}, (position + {length}) DIV {size}))")
     earlier = Window.partitionBy(series, "_chunk").orderBy("position").rowsBetween(-length, -1)
     return (

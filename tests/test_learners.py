@@ -128,8 +128,11 @@ class Overshooting:
 
 def test_the_weights_of_the_best_epoch_are_kept(examples):
     with packed(examples) as blocks:
-        run = train(Overshooting(), blocks, Schedule(patience=2), validation=blocks)
-    assert (len(run.history), run.best.epoch) == (3, 1)
+        run = train(Overshooting(), blocks, Schedule(), validation=blocks)
+    assert (len(run.history), run.best.epoch) == (6, 1)
+    # Under a constant gradient, every epoch moves the weight in proportion to the rate that it really used.
+    moves = np.diff([0, *(epoch.val_loss for epoch in run.history)])
+    np.testing.assert_allclose(moves / moves[0], [1, 1, 1, 1, 0.5, 0.5], rtol=1e-3)
     assert run.params["weight"][0] == pytest.approx(run.best.val_loss)
 
 
