@@ -78,7 +78,9 @@ def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     else:
         model = SeverityModel.load(spark, args.model)
     request_files = read_parquet(spark, args.input) if _is_table(args.input) else read_json_files(spark, args.input)
-    return score_files(model, request_files, args.output, fields=model.request_fields, first_only=args.first_only)
+    return score_files(
+        model, request_files, args.output, fields=model.request_fields, missing=args.missing, first_only=args.first_only
+    )
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -99,6 +101,7 @@ def _parser() -> argparse.ArgumentParser:
     score = commands.choices["score"]
     score.add_argument("--model", required=True, help="a training job's model folder, or saved_models.parquet")
     score.add_argument("--name", choices=FEATURE_SETS, default="robust", help="the model to take from a table")
+    score.add_argument("--missing", choices=("zero", "mean"), default="zero", help="what an absent number becomes")
     score.add_argument("--first-only", action="store_true", help="score only the first request of each file")
     return parser
 

@@ -18,6 +18,7 @@ from crashcast.models.deployed import load_deployed
 from crashcast.models.severity import SeverityModel
 from crashcast.operators.features import BASIC, ROBUST
 from crashcast.operators.metrics import ENSEMBLE_MEMBERS, by_model
+from crashcast.operators.preprocessing import Missing
 from crashcast.plans.requests import REQUEST_KEY, distinct_requests, set_aside_refused
 from crashcast.schema import REQUEST_FIELDS, SEVERITIES
 from crashcast.sources.request_files import FILE_REQUEST_KEY, parse_request_files, rejects_in, requests_in
@@ -39,9 +40,11 @@ __all__ = [
 CONTRIBUTION_KEYS = {"network": "dnn", "trees": "xgboost"}
 
 
-def request_results(model: SeverityModel, requests: DataFrame, key: Sequence[str]) -> DataFrame:
+def request_results(
+    model: SeverityModel, requests: DataFrame, key: Sequence[str], missing: Missing = "zero"
+) -> DataFrame:
     """The nested result record of every request that the model accepts."""
-    scored, columns = model.predict(model.prepare_requests(requests, key)), result_record("probabilities")
+    scored, columns = model.predict(model.prepare_requests(requests, key, missing)), result_record("probabilities")
     if CONTRIBUTION_KEYS.keys() <= set(scored.columns):
         members = (contribution(member, "probabilities").alias(name) for member, name in CONTRIBUTION_KEYS.items())
         columns.append(F.struct(*members).alias("model_contributions"))
@@ -72,6 +75,7 @@ def score_files(
     output: str,
     *,
     fields: Mapping[str, str] = REQUEST_FIELDS,
+    missing: Missing = "zero",
     first_only: bool = False,
 ) -> DataFrame:
     """Score JSON request files, and store the nested results as JSON in ``predictions``.
@@ -84,7 +88,7 @@ def score_files(
     n_unreadable = model.feature_set.with_request_time(requests).where("time_source = 'unreadable'").count()
     warnings = {**_fallbacks(model, requests, FILE_REQUEST_KEY), "unreadable_times": n_unreadable}
     save_report(requests.sparkSession, f"{output}/warnings", warnings)
-    return save_table(request_results(model, requests, FILE_REQUEST_KEY), f"{output}/predictions", "json")
+    return save_table(request_results(model, requests, FILE_REQUEST_KEY, missing), f"{output}/predictions", "json")
 
 
 def score_requests_basic(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

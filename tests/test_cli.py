@@ -25,6 +25,10 @@ def test_a_csv_file_is_cleaned_and_trained_on_and_the_model_scores_json_files(sp
     totals = [sum(row["all_probabilities"].values()) for row in predictions(tmp_path / "scores")]
     assert totals == pytest.approx([1, 1, 1])
 
+    model = ["--model", f"{tmp_path}/basic/model"]
+    main(["score", f"{tmp_path}/requests", f"{tmp_path}/filled", *model, "--missing", "mean"])
+    assert max(row["confidence"] for row in predictions(tmp_path / "filled")) < 0.999
+
 
 def test_a_narrow_table_without_ids_is_enough_and_requests_may_give_its_features(spark, tmp_path):
     spark.range(600).selectExpr(
