@@ -128,6 +128,7 @@ TARGET = "severity"
 # Accident columns that never reach a model as they are.
 DROPPED_COLUMNS = ("id", "description", "start_time", "end_time", "weather_timestamp")
 CATEGORY_TYPES = ("string", "boolean")
+NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double", "decimal")
 
 
 def column_role(name: str, data_type: str) -> str:
@@ -136,7 +137,9 @@ def column_role(name: str, data_type: str) -> str:
         return "target"
     if name in DROPPED_COLUMNS:
         return "dropped"
-    return "category" if data_type in CATEGORY_TYPES else "measure"
+    if data_type in CATEGORY_TYPES:
+        return "category"
+    return "measure" if data_type.partition("(")[0] in NUMBER_TYPES else "dropped"
 
 
 def columns_with_role(columns: Mapping[str, str], *roles: str) -> list[str]:

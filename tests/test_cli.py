@@ -36,6 +36,7 @@ def test_a_narrow_table_without_ids_is_enough_and_requests_may_give_its_features
         "'2023-05-03 15:30:00' AS Start_Time",
         "'2023-05-03T16:00:00.000000000' AS End_Time",
         "id % 4 + rand(1) / 2 AS Lanes_Shut",
+        "DATE '2023-05-04' AS Filed_On",
     ).write.parquet(f"{tmp_path}/narrow")
     (tmp_path / "requests.json").write_text('[{"lanes_shut": 0.2}, {"lanes_shut": 3.2}]')
 

@@ -86,6 +86,12 @@ def test_the_means_and_scales_are_stored(spark, small, tmp_path):
     assert load_report(spark, f"{tmp_path}/scaling")["temperature"]["scale"] == pytest.approx(scale)
 
 
+def test_the_shape_of_the_feature_matrix_is_reported(spark, small, tmp_path):
+    n_rows = preparation.robust_feature_matrix(spark, small.path, str(tmp_path)).count()
+    shape = {"rows_dropped": len(small.arrow("accidents")) - n_rows, "rows": n_rows, "features": 53}
+    assert load_report(spark, f"{tmp_path}/shape") == shape
+
+
 def test_dictionary_sizes_are_estimated_closely(spark, tables):
     exact = tables.sql(preparation_sql.CATEGORY_DICTIONARIES).to_pandas().groupby("column_name").size()
     estimates = frame(profiling.approx_category_counts(spark, tables.path)).set_index("column_name").loc[exact.index]

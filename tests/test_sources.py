@@ -20,7 +20,7 @@ from crashcast.sources.store import StoredTable, load_report
 from crashcast.sources.tables import read_table
 from crashcast.workspace import shared_folder, small_table
 from tests import brute_force
-from tests.support import Tables, assert_same_rows
+from tests.support import Tables, assert_same_rows, settings
 
 
 def damaged(texts, alphabet, n):
@@ -44,6 +44,14 @@ def test_csv_is_read_under_plain_names_with_inferred_types(spark, tmp_path):
     assert sorted(map(tuple, rows.collect())) == [(1, 2.5, True, 'a "b",\nc', None), (2, 3.0, False, None, None)]
 
 
+def test_a_large_csv_file_is_split_among_tasks(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('\ufeff"ID",Note\n' + "".join(f'{i},"a, ""b"""\n' for i in range(2000)))
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        rows = csv_files.read_csv(spark, str(tmp_path))
+        assert rows.rdd.getNumPartitions() > 4
+        assert sorted(rows.select("id", "note").collect()) == [(i, 'a, "b"') for i in range(2000)]
+
+
 def test_accident_csv_with_units_in_its_header_gets_the_standard_names(spark, tmp_path):
     (tmp_path / "a.csv").write_text("ID,Start Time,Temperature(F),Wind Speed(mph)\n007,2023-03-12T02:30:00,61,NaN\n")
     assert read_accidents(spark, str(tmp_path)).toArrow().to_pylist() == [
