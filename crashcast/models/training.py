@@ -8,8 +8,7 @@ computes exactly what an undisturbed one would.
 
 import logging
 import math
-from dataclasses import asdict, dataclass, field, replace
-from functools import partial
+from dataclasses import asdict, dataclass, field
 
 import numpy as np
 from pyspark.sql import SparkSession
@@ -17,7 +16,6 @@ from pyspark.sql import SparkSession
 from crashcast.models.blocks import Arrays, Blocks, decode, encode
 from crashcast.models.objectives import Objective
 from crashcast.schema import SEED
-from crashcast.session import concurrently
 from crashcast.sources import files
 from crashcast.sources.store import latest_version, new_version
 
@@ -89,12 +87,6 @@ class TrainingRun:
         """Whether the epochs or the patience have run out."""
         return len(self.history) >= schedule.max_epochs or self.epochs_without_gain == schedule.patience
 
-    def is_at_crossroads(self, schedule: Schedule) -> bool:
-        """Whether the coming epoch might be the last, or the last at its learning rate."""
-        at_worst = self.epochs_without_gain + 1
-        may_end = len(self.history) + 1 >= schedule.max_epochs or at_worst == schedule.patience
-        return may_end or at_worst % schedule.plateau == 0
-
     def next_learning_rate(self, schedule: Schedule) -> float:
         """The learning rate of the coming epoch."""
         rate = self.history[-1].learning_rate if self.history else schedule.learning_rate
@@ -162,6 +154,8 @@ class _Checkpoints:
 
     @classmethod
     def open(cls, path: str, objective: Objective, schedule: Schedule, rows: Blocks) -> "_Checkpoints":
+        """The data is recognized by its column sums, which unlike a hash tolerate a different rounding."""
+
         def magnitudes(_: int, arrays: Arrays) -> Arrays:
             return {name: np.abs(values).sum(0, np.float64) for name, values in arrays.items()}
 
@@ -224,28 +218,14 @@ def train(
         log.warning("There are no training rows; the network keeps its initial weights")
         return run
     shapes = {name: values.shape for name, values in run.params.items()}
-
-    def conclude(sweep: _Sweep, optimizer: Arrays, results: list[float]) -> None:
-        run.optimizer, params = optimizer, _views(optimizer["state"][0], shapes)
-        held_out = _validate(objective, params, validation)
-        run.history.append(Epoch(sweep.epoch, attempt, sweep.learning_rate, *results, *held_out))
+    while not run.is_finished(schedule) and (stop_after is None or len(run.history) < stop_after):
+        epoch, rate = len(run.history) + 1, run.next_learning_rate(schedule)
+        run.optimizer, results = _Sweep(objective, schedule, shapes, run.optimizer, epoch, rate).over(rows)
+        params = _views(run.optimizer["state"][0], shapes)
+        run.history.append(Epoch(epoch, attempt, rate, *results, *_validate(objective, params, validation)))
         if run.epochs_without_gain == 0:
             run.params = params
         log.info("%s", run.history[-1])
         if saved:
             saved.save(run)
-
-    head_start, last_epoch = None, math.inf if stop_after is None else stop_after
-    while not run.is_finished(schedule) and (epoch := len(run.history) + 1) <= last_epoch:
-        sweep = _Sweep(objective, schedule, shapes, run.optimizer, epoch, run.next_learning_rate(schedule))
-        optimizer, results = head_start or sweep.over(rows)
-        if epoch == last_epoch or run.is_at_crossroads(schedule):
-            conclude(sweep, optimizer, results)
-            head_start = None
-        else:
-            # No validation result can change the next epoch, so it need not wait for this one to be concluded.
-            following = replace(sweep, optimizer=optimizer, epoch=epoch + 1)
-            _, head_start = concurrently(
-                rows.frame.sparkSession, partial(conclude, sweep, optimizer, results), partial(following.over, rows)
-            )
     return run

@@ -47,8 +47,10 @@ def lookup(
         return rows.join(F.broadcast(table), on, how)
 
     if rows.isStreaming:
-        # A stream's keys cannot be counted in advance, so all of them are salted alike.
+        # A stream's keys cannot be counted in advance, so all of them are salted alike. It may also hold
+        # copies of a row, which only their place tells apart.
         rows, table = (side.withColumn("_salts", F.lit(STREAM_SALTS)) for side in (rows, table))
+        row_key = [*row_key, F.spark_partition_id()]
     else:
         hot = F.broadcast(_hot_keys(rows if key_counts_from is None else key_counts_from, on))
         rows, table = (side.join(hot, on, "left") for side in (rows, table))
