@@ -16,6 +16,7 @@ LAST_RANK = 2**63 - 1
 # What tells documents apart even if ids repeat or are null. Rows that agree in both are repeats of one row.
 DOCUMENT_KEY = ("rank", "text_hash")
 BYTES_PER_NARROW_ROW = 128
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def whole_text() -> Column:
@@ -48,8 +49,24 @@ def keyed(docs: DataFrame) -> DataFrame:
     )
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """Checkpoint the rows, and have Spark free the shuffle files behind them at once, as nothing reads them again."""
+    settings = rows.sparkSession.conf
+    before = settings.get(SHUFFLE_CLEANUP)
+    settings.set(SHUFFLE_CLEANUP, "true")
+    try:
+        return materialize(rows.select("*"))
+    finally:
+        settings.set(SHUFFLE_CLEANUP, before)
+
+
 def attach(
-    rows: DataFrame, table: DataFrame, on: Sequence[str], *, spread_by: Sequence[str], how: str = "inner",
+    rows: DataFrame,
+    table: DataFrame,
+    on: Sequence[str],
+    *,
+    spread_by: Sequence[str | Column],
+    how: str = "inner",
     row_bytes: Column | int = 0,
 ) -> DataFrame:
     """Join rows with a materialized table that has one row per key, after measuring the table.

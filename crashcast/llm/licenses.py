@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from crashcast.llm.batches import map_texts
 from crashcast.llm.corpus import texts
 from crashcast.llm.license_templates import TEMPLATES, Template
-from crashcast.llm.words import Words
+from crashcast.llm.words import Words, letters_and_digits
 from crashcast.workspace import spread
 
 NOTICES = "array<struct<license: string, coverage: double, n_aligned: int, start: long, `end`: long>>"
@@ -74,17 +74,8 @@ def patience_alignment(text: Sequence[Hashable], template: Sequence[Hashable]) -
     return sorted(aligned)
 
 
-def _letters_and_digits(data: np.ndarray) -> np.ndarray:
-    """Which lower-cased UTF-8 bytes belong to words. Latin-1 signs and general punctuation do not."""
-    inside = (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10) | (data >= 0x80)
-    signs, punctuation = data[:-1] == 0xC2, (data[:-2] == 0xE2) & (data[1:-1] == 0x80)
-    for starts, width in ((signs, 2), (punctuation, 3)):
-        inside[np.flatnonzero(starts)[:, None] + np.arange(width)] = False
-    return inside
-
-
 def _words(values: pa.Array) -> Words:
-    return Words(values, lower=True, in_word=_letters_and_digits)
+    return Words(values, lower=True, in_word=letters_and_digits)
 
 
 class _Scanner:

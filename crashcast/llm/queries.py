@@ -12,9 +12,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashcast.llm import byte_pairs, packing
+from crashcast.llm.embedding_dedup import near_duplicate_vectors
 from crashcast.llm.exact_dedup import exact_duplicates
+from crashcast.llm.jaccard_join import jaccard_join
+from crashcast.llm.language_model import language_model_scores
 from crashcast.llm.licenses import scan_licenses
 from crashcast.llm.quality import quality_scores
+from crashcast.llm.substring_dedup import remove_repeated_passages
+from crashcast.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_scores
 
 DECISION_THRESHOLD = 0.7
 # The documents that a model does not learn from, as (number of folds, fold) of the CRC-32 of their id.
@@ -61,6 +66,23 @@ def encode_and_decode(spark: SparkSession, tables: str, tokenizers: str | None =
     )
 
 
+def join_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """Link the documents whose five-word shingles have a Jaccard similarity of 0.8 or more, and class them."""
+    return jaccard_join(read(spark, tables, "documents"))
+
+
+def score_language(spark: SparkSession, tables: str) -> DataFrame:
+    """Score every document under a language model that is learned from nine tenths of them."""
+    held_out = _held_out(*LANGUAGE_MODEL_HOLDOUT)
+    scores = language_model_scores(read(spark, tables, "documents"), ~held_out)
+    return scores.select("doc_id", held_out, *scores.columns[1:])
+
+
+def find_near_embeddings(spark: SparkSession, tables: str) -> DataFrame:
+    """Link the embeddings that have a cosine of 0.95 or more, and keep the first of each component."""
+    return near_duplicate_vectors(read(spark, tables, "embeddings"))
+
+
 def find_licenses(spark: SparkSession, tables: str) -> DataFrame:
     """List the licence notices of every document."""
     return scan_licenses(read(spark, tables, "documents"))
@@ -72,6 +94,12 @@ def find_exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     return found.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def find_repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """Remove every passage of 50 words or more that an earlier document holds, and digest the words that are left."""
+    remains = remove_repeated_passages(read(spark, tables, "documents"), single_spaces=True)
+    return remains.select("row.doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def sequence_layout(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of the documents lies in the packed sequences, with a checksum in place of its ids."""
     pieces = packing.cut_into_pieces(docs, _vocabulary_file(tokenizers, "byte_bpe_50k.json"))
@@ -82,3 +110,13 @@ def sequence_layout(docs: DataFrame, tokenizers: str | None = None) -> DataFrame
 def pack_documents(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
     """Pack all documents into sequences of 2,048 tokens."""
     return sequence_layout(read(spark, tables, "documents"), tokenizers)
+
+
+def toxicity_model(spark: SparkSession, tables: str) -> ToxicityModel:
+    """The toxicity classifier, learned from two thirds of the labelled documents."""
+    return fit_toxicity(read(spark, tables, "documents"), training_labels(spark, tables, "toxic", TOXICITY_HOLDOUT))
+
+
+def score_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Give every document its probability of being toxic."""
+    return _verdicts(toxicity_scores(read(spark, tables, "documents"), toxicity_model(spark, tables)), TOXICITY_HOLDOUT)

@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from crashcast.llm.batches import flat_bytes, ranges
+from crashcast.llm.batches import binaries, flat_bytes, ranges
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN, MIX_1, MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
@@ -26,6 +26,15 @@ def not_space(data: np.ndarray) -> np.ndarray:
     return (data != 0x20) & (data - np.uint8(0x09) > 4)
 
 
+def letters_and_digits(data: np.ndarray) -> np.ndarray:
+    """Which lower-cased UTF-8 bytes belong to words. Latin-1 signs and general punctuation do not."""
+    inside = (data - np.uint8(ord("a")) < 26) | (data - np.uint8(ord("0")) < 10) | (data >= 0x80)
+    signs, punctuation = data[:-1] == 0xC2, (data[:-2] == 0xE2) & (data[1:-1] == 0x80)
+    for starts, width in ((signs, 2), (punctuation, 3)):
+        inside[np.flatnonzero(starts)[:, None] + np.arange(width)] = False
+    return inside
+
+
 def eight_byte_views(data: np.ndarray) -> np.ndarray:
     """For each position, the eight bytes from there on as a little-endian number."""
     return np.ndarray(len(data) + 1, "<u8", np.concatenate([data, np.zeros(8, np.uint8)]), strides=(1,))
@@ -77,6 +86,17 @@ class Words:
         n_grams = np.maximum(self.counts - n + 1, 0)
         return ranges(self.offsets[:-1], n_grams), np.repeat(np.arange(len(n_grams)), n_grams)
 
+    def excerpts(self, firsts: np.ndarray, ends: np.ndarray) -> list[bytes]:
+        """The bytes from each word of ``firsts`` up to, but without, the word of ``ends`` and the gap before it."""
+        data = self.data.tobytes()
+        return [data[start:end] for start, end in zip(self.starts[firsts].tolist(), self.ends[ends - 1].tolist())]
+
+    def numbered(self) -> tuple[np.ndarray, pa.Array]:
+        """Each word's number among the distinct words, and the bytes of these."""
+        with_gaps = binaries(self.data, np.append(np.column_stack([self.starts, self.ends]), len(self.data)))
+        encoded = with_gaps.take(np.arange(0, len(with_gaps), 2)).dictionary_encode()
+        return encoded.indices.to_numpy(), encoded.dictionary
+
     def hashes(self) -> np.ndarray:
         """A hash of each whole word, taken eight bytes at a time."""
         views, lengths = eight_byte_views(self.data), self.ends - self.starts
