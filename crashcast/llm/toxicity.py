@@ -26,8 +26,8 @@ SLOT_BITS = 20
 EMBEDDING_WIDTH = 3
 N_UNITS = 8
 WINDOWS_PER_STEP = 512
-# Log-odds are shrunk as if a feature had also been seen in this many texts of each class.
-PRIOR_TEXTS = 1.0
+# Log-odds are lowered by this many standard errors, so that a rare feature is not toxic by chance.
+STANDARD_ERRORS = 3.0
 
 
 @dataclass(frozen=True)
@@ -40,6 +40,7 @@ class Training:
     texts_per_class: int = 8
     learning_rate: float = 0.02
     embedding_rate: float = 0.2
+    dropout: float = 0.3
     seed: int = 0
 
 
@@ -101,8 +102,8 @@ def _text_counts(values: pa.Array) -> np.ndarray:
 
 
 def _log_odds(clean: np.ndarray, toxic: np.ndarray, odds: float) -> np.ndarray:
-    """How far a feature's counts exceed the overall ``odds`` of toxic to clean, on a scale of about 0 to 2."""
-    return np.maximum(np.log((toxic + PRIOR_TEXTS) / (odds * clean + PRIOR_TEXTS)), 0) / 3
+    """How far a feature's counts exceed the overall ``odds`` of toxic to clean, on a scale of about 0 to 3."""
+    return np.maximum(np.log((toxic + 1) / (odds * (clean + 1))) - STANDARD_ERRORS / np.sqrt(toxic + 1), 0) / 2
 
 
 @dataclass(frozen=True)
@@ -147,9 +148,11 @@ def train(clean: pa.Array, toxic: pa.Array, prior: float, settings: Training) ->
     def descend(values: pa.Array, label: int) -> Weights:
         """Move the embeddings for texts of one class, and return the gradients of the other weights."""
         windows = _Windows(values)
-        # A text is left out of the counts that it is judged by, as a new text would be.
+        # Some features are swapped for strange ones, and a text is left out of the counts, as a new text would be.
+        is_own = random.random(windows.slots.shape) >= settings.dropout
+        windows.slots = np.where(is_own, windows.slots, random.integers(len(embeddings), size=is_own.shape))
         others = counts[:, windows.slots]
-        others[label] -= 1
+        others[label] -= is_own
         inputs = windows.inputs(embeddings, _log_odds(*others, odds))
         logits = [(last := windows.read(weights, inputs, step)).logits for step in windows.steps()]
         pooled, shares = windows.pool(np.concatenate(logits))
