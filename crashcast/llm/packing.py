@@ -6,8 +6,8 @@ has at most one entry per token of a sequence. Each piece then finds its place f
 its length. The result is that of one sequential run over the whole corpus, with nothing lost to sharding.
 """
 
-import struct
 from collections.abc import Iterator, Mapping, Sequence
+from itertools import batched, chain
 from typing import NamedTuple
 
 import numpy as np
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from crashcast.llm.batches import Columns, binaries, map_texts, offsets_of, ranges
+from crashcast.llm.batches import Columns, binaries, flat_bytes, map_texts, offsets_of, ranges
 from crashcast.llm.corpus import BYTES_PER_NARROW_ROW, texts
 from crashcast.llm.token_cache import ID_TYPE, encode_by_chunks, new_cache
 from crashcast.operators.joins import lookup
@@ -26,7 +26,8 @@ from crashcast.sources import files
 from crashcast.workspace import materialize, small_table, spread
 
 SEQUENCE_TOKENS = 2048
-TEXTS_PER_CALL = 2048
+TEXTS_PER_CALL = 256
+CHUNKS_PER_TEXT = 128
 
 
 class Placement(NamedTuple):
@@ -99,21 +100,46 @@ def best_fit_decreasing(histogram: Mapping[int, int], capacity: int) -> Iterator
             placed += n_used * each
 
 
-def _encode(tokenizer: Tokenizer, parts: list[str]) -> list[bytes]:
+def _encode(tokenizer: Tokenizer, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of the parts end to end, and their offsets."""
     tokenizer.encode_special_tokens = True
-    calls = (parts[start : start + TEXTS_PER_CALL] for start in range(0, len(parts), TEXTS_PER_CALL))
-    found = (one.ids for call in calls for one in tokenizer.encode_batch_fast(call, add_special_tokens=False))
-    return [struct.pack(f"<{len(ids)}I", *ids) for ids in found]
-
-
-def _token_ids(batch: pa.Array, tokenizer: Tokenizer, cache: dict) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of texts and their offsets. Only a plain byte-level tokenizer may be given chunks of a text."""
-    splitter = tokenizer.pre_tokenizer
-    plain = isinstance(splitter, ByteLevel) and splitter.use_regex and not splitter.add_prefix_space
-    if plain and not tokenizer.normalizer and all(t.special for t in tokenizer.get_added_tokens_decoder().values()):
-        return encode_by_chunks(batch, lambda chunks: _encode(tokenizer, chunks), cache)
-    encoded = _encode(tokenizer, batch.to_pylist())
-    return np.frombuffer(b"".join(encoded), ID_TYPE), offsets_of([len(ids) for ids in encoded]) // ID_TYPE.itemsize
+    calls = batched(parts, TEXTS_PER_CALL)
+    found = [one.ids for call in calls for one in tokenizer.encode_batch_fast(call, add_special_tokens=False)]
+    return np.fromiter(chain.from_iterable(found), ID_TYPE), offsets_of(list(map(len, found)))
+
+
+def _encode_chunks(tokenizer: Tokenizer, token_bytes: np.ndarray, chunks: list[str]) -> list[bytes]:
+    """The ids of each chunk. Many are handed over as one text, and their ids told apart by the bytes they stand for."""
+    joined: list[list[str]] = []
+    for chunk in chunks:
+        if joined and len(joined[-1]) < CHUNKS_PER_TEXT and chunk[0] == " " and chunk[1:2].isalnum():
+            joined[-1].append(chunk)
+        else:
+            joined.append([chunk])
+    ids, _ = _encode(tokenizer, list(map("".join, joined)))
+    chunk_offsets = flat_bytes(pa.array(chunks, pa.large_string()))[1]
+    return binaries(ids, np.searchsorted(offsets_of(token_bytes[ids]), chunk_offsets)).to_numpy(False).tolist()
+
+
+def _bytes_per_token(tokenizer: Tokenizer) -> np.ndarray | None:
+    """How many bytes each id stands for, if the tokenizer is a plain byte-level one that may be given chunks."""
+    splitter, vocabulary = tokenizer.pre_tokenizer, tokenizer.get_vocab()
+    if (
+        not (isinstance(splitter, ByteLevel) and splitter.use_regex and vocabulary.keys() >= set(splitter.alphabet()))
+        or splitter.add_prefix_space
+        or tokenizer.normalizer is not None
+        or not all(token.special for token in tokenizer.get_added_tokens_decoder().values())
+    ):
+        return None
+    return np.bincount(list(vocabulary.values()), list(map(len, vocabulary))).astype(np.int32)
+
+
+def _token_ids(
+    values: pa.Array, tokenizer: Tokenizer, token_bytes: np.ndarray | None, cache: dict
+) -> tuple[np.ndarray, np.ndarray]:
+    if token_bytes is None:
+        return _encode(tokenizer, values.to_pylist())
+    return encode_by_chunks(values, lambda chunks: _encode_chunks(tokenizer, token_bytes, chunks), cache)
 
 
 def cut_into_pieces(
@@ -130,7 +156,7 @@ def cut_into_pieces(
     tokenizer = Tokenizer.from_buffer(files.read_bytes(spark, tokenizer_path))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    shared = spark.sparkContext.broadcast((tokenizer, new_cache()))
+    shared = spark.sparkContext.broadcast((tokenizer, _bytes_per_token(tokenizer), new_cache()))
 
     def cut(batch: pa.RecordBatch) -> Columns:
         ids, offsets = _token_ids(batch["text"], *shared.value)

@@ -6,6 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from crashcast.llm.batches import binaries, flat_bytes
+from crashcast.llm.words import not_space
 
 ID_TYPE = np.dtype("<u4")
 CACHE_BYTES = 96 << 20
@@ -13,6 +14,9 @@ BYTES_PER_ENTRY = 120
 # The UTF-8 lead bytes of white space outside ASCII.
 SPACE_LEAD_BYTES = (0xC2, 0xE1, 0xE2, 0xE3)
 STARTS_NO_SPACE = np.array([byte > 0x20 and byte not in SPACE_LEAD_BYTES for byte in range(256)])
+IS_LETTER = np.array([bytes([byte]).isalpha() for byte in range(256)])
+# Whether a byte completes a Latin-1 letter after the lead byte 0xC3.
+ENDS_ACCENTED_LETTER = np.array([0x80 <= byte < 0xC0 and chr(byte + 0x40).isalpha() for byte in range(256)])
 
 
 def new_cache() -> dict:
@@ -20,21 +24,33 @@ def new_cache() -> dict:
     return {"ids": {}, "bytes": 0}
 
 
+def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Places at which the usual byte-level split pattern ends a match, whatever stands farther before or after.
+
+    They lie before the last white space ahead of a word, after it too unless it is a space, and after a Latin letter
+    that is followed by any other ASCII character.
+    """
+    is_cut = np.zeros(len(data) + 1, bool)
+    others = np.flatnonzero(((data | 0x20) - np.uint8(ord("a")) >= 26) & (data < 0x80))
+    here, before, earlier, after = (data.take(others + shift, mode="clip") for shift in (0, -1, -2, 1))
+    # What follows the last byte of a text belongs to the next one.
+    is_cut[bounds] = True
+    leads_word = ~not_space(here) & STARTS_NO_SPACE[after] & ~is_cut[others + 1]
+    is_cut[others] |= leads_word | IS_LETTER[before] | (ENDS_ACCENTED_LETTER[before] & (earlier == 0xC3))
+    is_cut[others[leads_word & (here != 0x20)] + 1] = True
+    return np.flatnonzero(is_cut)
+
+
 def encode_by_chunks(
     texts: pa.Array, encode: Callable[[list[str]], list[bytes]], cache: dict
 ) -> tuple[np.ndarray, np.ndarray]:
     """The token ids of all texts end to end, and the offsets at which each text's ids start and end.
 
-    A chunk ends before each space that is followed by something other than white space. The usual byte-level
-    split pattern always ends a match there, so the ids are those of the whole text. ``encode`` gives the ids of
-    chunks as bytes of ``ID_TYPE``.
+    Texts are cut into chunks only where the tokenizer would cut them too, so the ids are those of the whole text.
+    ``encode`` gives the ids of chunks as bytes of ``ID_TYPE``.
     """
     data, bounds = flat_bytes(texts)
-    is_cut = np.zeros(len(data) + 1, bool)
-    spaces = np.flatnonzero(data[:-1] == 0x20)
-    is_cut[spaces] = STARTS_NO_SPACE[data[spaces + 1]]
-    is_cut[bounds] = True
-    cuts = np.flatnonzero(is_cut)
+    cuts = _cuts(data, bounds)
     chunks = binaries(data, cuts).dictionary_encode()
 
     if cache["bytes"] > CACHE_BYTES:
