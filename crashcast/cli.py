@@ -14,10 +14,14 @@ from crashcast.errors import ModelError
 from crashcast.models.deployed import severity_model
 from crashcast.models.severity import SeverityModel
 from crashcast.operators.features import FEATURE_SETS
-from crashcast.plans.ensemble import train_ensemble
+from crashcast.operators.training_data import DataSettings
+from crashcast.plans.durations import estimate_durations
+from crashcast.plans.ensemble import EnsembleSettings, train_ensemble
 from crashcast.plans.ingest import clean_headers
-from crashcast.plans.scoring import score_files
-from crashcast.plans.training import train_basic, train_from_exports
+from crashcast.plans.recommendations import predict_ratings
+from crashcast.plans.reports import score_narratives
+from crashcast.plans.scoring import score_files, score_table
+from crashcast.plans.training import train_basic, train_from_csv, train_from_exports
 from crashcast.session import build_session
 from crashcast.sources.accidents import holds_csv, read_accidents
 from crashcast.sources.csv_files import normalize_headers, read_csv_text, write_csv
@@ -25,6 +29,9 @@ from crashcast.sources.request_files import read_json_files
 from crashcast.sources.store import save_table
 from crashcast.sources.tables import read_parquet
 
+# What "apply" does with each kind of saved model.
+_APPLICATIONS = {"durations": estimate_durations, "narratives": score_narratives, "ratings": predict_ratings}
+
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:
     """Every batch and streaming job by name."""
@@ -56,40 +63,81 @@ def _clean_headers(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return renamed
 
 
+def _data_settings(args: argparse.Namespace) -> DataSettings:
+    return DataSettings(args.test_share, args.validation_share, args.presence_share, args.own_classes)
+
+
 def _train_basic(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train the basic network from accidents in headed CSV or Parquet."""
-    return train_basic(read_accidents(spark, args.input), args.output)
+    return train_basic(read_accidents(spark, args.input), args.output, data_settings=_data_settings(args))
+
+
+def _train_csv(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Train the basic network from headed CSV of any layout, inferring the type of every column."""
+    return train_from_csv(spark, args.input, args.output, _data_settings(args))
 
 
 def _train_exports(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train the basic network from a table of raw export lines."""
-    return train_from_exports(read_parquet(spark, args.input), args.output)
+    return train_from_exports(read_parquet(spark, args.input), args.output, data_settings=_data_settings(args))
 
 
 def _train_ensemble(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Train the ensemble from accidents in headed CSV or Parquet."""
-    return train_ensemble(spark, lambda: read_accidents(spark, args.input), args.output)
+    settings = EnsembleSettings(data=_data_settings(args))
+    return train_ensemble(spark, lambda: read_accidents(spark, args.input), args.output, settings)
+
+
+def _severity_model(spark: SparkSession, args: argparse.Namespace) -> SeverityModel:
+    if _is_table(args.model):
+        return severity_model(read_parquet(spark, args.model), FEATURE_SETS[args.name])
+    return SeverityModel.load(spark, args.model)
+
+
+def _score_table(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Score a Parquet table that has any of a model's features, and store the table "predictions"."""
+    model, table = _severity_model(spark, args), read_parquet(spark, args.input)
+    scores = score_table(model, table, args.key, args.output, args.missing)
+    return save_table(scores, f"{args.output}/predictions")
+
+
+def _apply(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Apply a saved duration, narrative or rating model to a Parquet table, and store the table "predictions"."""
+    predictions = _APPLICATIONS[args.kind](read_parquet(spark, args.input), args.model)
+    return save_table(predictions, f"{args.output}/predictions")
 
 
 def _score(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Score JSON request files, or a table of them, and write the results as JSON."""
-    if _is_table(args.model):
-        model = severity_model(read_parquet(spark, args.model), FEATURE_SETS[args.name])
-    else:
-        model = SeverityModel.load(spark, args.model)
+    model = _severity_model(spark, args)
     request_files = read_parquet(spark, args.input) if _is_table(args.input) else read_json_files(spark, args.input)
     return score_files(
         model, request_files, args.output, fields=model.request_fields, missing=args.missing, first_only=args.first_only
     )
 
 
+def _add_data_options(command: argparse.ArgumentParser) -> None:
+    shares = {"test": "of all rows", "validation": "of the other rows", "presence": "of its values that a row needs"}
+    for name, meaning in shares.items():
+        default = getattr(DataSettings, f"{name}_share")
+        command.add_argument(f"--{name}-share", type=float, default=default, help=f"the share {meaning}")
+    command.add_argument("--own-classes", action="store_true", help="take every severity that occurs as a class")
+
+
+def _add_model_options(command: argparse.ArgumentParser) -> None:
+    command.add_argument("--model", required=True, help="a training job's model folder, or saved_models.parquet")
+    command.add_argument("--name", choices=FEATURE_SETS, default="robust", help="the model to take from a table")
+    command.add_argument("--missing", choices=("zero", "mean"), default="zero", help="what an absent number becomes")
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="crashcast", description="Predict the severity of road accidents on Spark.")
     parser.add_argument("--master", help="Spark master; by default that of spark-submit or spark-defaults.conf")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the jobs that 'run' knows.")
 
-    for handler in (_run, _clean_headers, _train_basic, _train_exports, _train_ensemble, _score):
+    trainers, scorers = (_train_basic, _train_csv, _train_exports, _train_ensemble), (_score, _score_table)
+    for handler in (_run, _clean_headers, *trainers, *scorers, _apply):
         name = handler.__name__.strip("_").replace("_", "-")
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
         command.set_defaults(handler=handler)
@@ -97,12 +145,16 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument("job", choices=sorted(jobs()), metavar="job", help="a name from 'list'")
         command.add_argument("input", help="where to read")
         command.add_argument("output", help="the folder to write to")
+        if handler in trainers:
+            _add_data_options(command)
+        if handler in scorers:
+            _add_model_options(command)
 
-    score = commands.choices["score"]
-    score.add_argument("--model", required=True, help="a training job's model folder, or saved_models.parquet")
-    score.add_argument("--name", choices=FEATURE_SETS, default="robust", help="the model to take from a table")
-    score.add_argument("--missing", choices=("zero", "mean"), default="zero", help="what an absent number becomes")
+    score, table, apply = (commands.choices[name] for name in ("score", "score-table", "apply"))
     score.add_argument("--first-only", action="store_true", help="score only the first request of each file")
+    table.add_argument("--key", nargs="+", default=["id"], help="the columns that tell the rows apart")
+    apply.add_argument("--kind", choices=_APPLICATIONS, required=True, help="what the model predicts")
+    apply.add_argument("--model", required=True, help="the model folder of the job that trained it")
     return parser
 
 

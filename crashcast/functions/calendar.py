@@ -14,6 +14,7 @@ _DATE = r"(?!0000)\d{4}-\d\d-\d\d"
 _ZONE = r"(?:Z|[+-]\d\d(?::?\d\d)?)?"
 _ISO_TIME = rf"^({_DATE}[ T]\d\d:\d\d:\d\d(?:\.\d+)?){_ZONE}\z"
 _LOOSE_TIME = rf"^({_DATE}(?:\z|[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?)?)){_ZONE}\z"
+_ANY_ISO_TIME = rf"^((?!0000)\d{{4}}-\d\d\z|{_DATE}(?:\z|[ T]\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?)){_ZONE}\z"
 _MONTH_FIRST_DATE = r"^(\d\d)/(\d\d)/(\d{4})"
 
 
@@ -45,9 +46,12 @@ def minutes_between(start: str, end: str) -> Column:
     return F.expr(f"double(CAST({quoted(end)} - {quoted(start)} AS DECIMAL(18, 6))) / 60")
 
 
-def iso_time_sql(text: str) -> str:
-    """SQL that reads a full ISO 8601 time and gives null for anything else. A zone is ignored."""
-    return f"try_cast(regexp_extract({text}, r'{_ISO_TIME}', 1) AS timestamp_ntz)"
+def iso_time_sql(text: str, *, any_precision: bool = False) -> str:
+    """SQL that reads an ISO 8601 time and gives null for anything else. A zone is ignored.
+
+    The time must go down to seconds, unless ``any_precision`` lets it end after the month, day, hour or minute.
+    """
+    return f"try_cast(regexp_extract({text}, r'{_ANY_ISO_TIME if any_precision else _ISO_TIME}', 1) AS timestamp_ntz)"
 
 
 def parse_loose_time(text: Column) -> Column:

@@ -5,10 +5,13 @@ Unlike ``rand()``, they do not depend on partitioning or row order, so a retried
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 DRAW_BITS = 63
+# The increment and the two multipliers of the SplitMix64 generator.
+GOLDEN, _MIX_1, _MIX_2 = 0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB
 
 
 def draw(key: Sequence[str | Column], seed: int, purpose: str) -> Column:
@@ -21,6 +24,19 @@ def unit_draw(key: Sequence[str | Column], seed: int, purpose: str) -> Column:
     return F.shiftright(draw(key, seed, purpose), DRAW_BITS - 53) / float(1 << 53)
 
 
+def mix(values: np.ndarray) -> np.ndarray:
+    """Scramble unsigned 64-bit numbers one to one."""
+    values = (values ^ (values >> 30)) * np.uint64(_MIX_1)
+    values = (values ^ (values >> 27)) * np.uint64(_MIX_2)
+    return values ^ (values >> 31)
+
+
+def unit_draws(tickets: np.ndarray, *purpose: int) -> np.ndarray:
+    """Within a task, a further uniform double for each row that holds a ``draw`` as its ticket."""
+    shift = np.random.default_rng(purpose).integers(1 << 64, dtype=np.uint64)
+    return (mix(tickets.view(np.uint64) + shift) >> 11) / float(1 << 53)
+
+
 def normal_draws(key: Sequence[str | Column], width: int, seed: int, purpose: str) -> Column:
     """An array of independent standard normal values, by the Box-Muller transform."""
 

@@ -1,5 +1,7 @@
 """From lists of class probabilities to decisions, losses and readable results."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -37,6 +39,16 @@ def top_level(probabilities: str | Column) -> Column:
     return F.array_position(probabilities, F.array_max(probabilities)).cast("int")
 
 
+def class_at(level: Column, classes: Sequence[int]) -> Column:
+    """The class at a position, from 1, among a model's rising classes."""
+    return level if tuple(classes) == SEVERITIES else F.element_at(F.lit(list(classes)), level)
+
+
+def level_of(label: Column, classes: Sequence[int]) -> Column:
+    """The position, from 1, of a label among a model's rising classes."""
+    return label if tuple(classes) == SEVERITIES else F.array_position(F.lit(list(classes)), label).cast("int")
+
+
 def decision(probabilities: str) -> list[Column]:
     """The columns ``severity_level`` and ``confidence``."""
     return [top_level(probabilities).alias("severity_level"), F.array_max(probabilities).alias("confidence")]
@@ -52,23 +64,28 @@ def describe_level(level: Column) -> Column:
     return F.coalesce(value_for(level, SEVERITY_DESCRIPTIONS, "string"), F.lit("Unknown"))
 
 
-def probability_map(probabilities: str) -> Column:
+def probability_map(probabilities: str, classes: Sequence[int] = SEVERITIES) -> Column:
     """The probabilities under the keys ``Level 1``, ``Level 2`` and so on."""
-    values = quoted(probabilities)
-    return F.expr(f"map_from_arrays(transform({values}, (p, i) -> concat('Level ', i + 1)), {values})")
+    keys = F.transform(probabilities, lambda _, i: F.concat(F.lit("Level "), class_at(i + 1, classes)))
+    return F.map_from_arrays(keys, probabilities)
 
 
-def result_record(probabilities: str) -> list[Column]:
-    """The columns of a readable prediction: level, description, confidence and all probabilities."""
-    level, confidence = decision(probabilities)
-    description = describe_level(top_level(probabilities)).alias("severity_description")
-    return [level, description, confidence, probability_map(probabilities).alias("all_probabilities")]
+def result_record(probabilities: str, classes: Sequence[int] = SEVERITIES) -> list[Column]:
+    """The columns of a readable prediction. The descriptions hold for the usual severities alone."""
+    level = top_level(probabilities)
+    description = describe_level(level) if tuple(classes) == SEVERITIES else F.lit("Unknown")
+    return [
+        class_at(level, classes).alias("severity_level"),
+        description.alias("severity_description"),
+        F.array_max(probabilities).alias("confidence"),
+        probability_map(probabilities, classes).alias("all_probabilities"),
+    ]
 
 
-def blend(weights: tuple[float, float] = BLEND_WEIGHTS) -> Column:
+def blend(weights: tuple[float, float] = BLEND_WEIGHTS, n_classes: int = len(SEVERITIES)) -> Column:
     """The weighted sum of the probability columns ``network`` and ``trees``."""
     network, trees = map(number, weights)
-    return by_position(f"{network} * network[{{i}}] + {trees} * trees[{{i}}]", len(SEVERITIES))
+    return by_position(f"{network} * network[{{i}}] + {trees} * trees[{{i}}]", n_classes)
 
 
 def contribution(model: str, blended: str) -> Column:

@@ -5,17 +5,25 @@ alone and carry the caller's row as one struct, so no other column can clash wit
 """
 
 from collections.abc import Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashcast.operators.joins import lookup
+from crashcast.session import Limit
 from crashcast.workspace import materialize
 
 LAST_RANK = 2**63 - 1
 # What tells documents apart even if ids repeat or are null. Rows that agree in both are repeats of one row.
 DOCUMENT_KEY = ("rank", "text_hash")
 BYTES_PER_NARROW_ROW = 128
+# A filter of join keys has a 64-bit word per few keys, and is of no use once it has to take many more.
+KEYS_PER_WORD = 4
+MOST_KEYS_PER_WORD = 24
+MOST_FILTER_WORDS = 1 << 23
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
@@ -60,6 +68,22 @@ def settle(rows: DataFrame) -> DataFrame:
         settings.set(SHUFFLE_CLEANUP, before)
 
 
+def _may_match(table: DataFrame, on: Sequence[str], n_keys: int) -> Column:
+    """A Bloom filter of bounded size that passes every key of the table, and few others."""
+    n_words, hashed = min(n_keys // KEYS_PER_WORD + 1, MOST_FILTER_WORDS), f"xxhash64({', '.join(on)})"
+    word = F.expr(f"shiftrightunsigned({hashed}, 24) % {n_words} AS word")
+    bits = F.expr(" | ".join(f"shiftleft(1L, int(shiftright({hashed}, {6 * probe}) & 63))" for probe in range(4)))
+    filled = table.groupBy(word).agg(F.bit_or(bits).alias("bits")).toArrow()
+    words = np.zeros(n_words, np.int64)
+    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    shared = table.sparkSession.sparkContext.broadcast(words)
+
+    def content(places: pa.Array) -> pa.Array:
+        return pa.array(shared.value[places.to_numpy()])
+
+    return F.arrow_udf(content, "long")(word).bitwiseAND(bits) == bits
+
+
 def attach(
     rows: DataFrame,
     table: DataFrame,
@@ -68,14 +92,22 @@ def attach(
     spread_by: Sequence[str | Column],
     how: str = "inner",
     row_bytes: Column | int = 0,
+    few_match: bool = False,
 ) -> DataFrame:
     """Join rows with a materialized table that has one row per key, after measuring the table.
 
     A table within the session's broadcast limit is broadcast. Otherwise the rows of hot keys are dealt out by
-    ``spread_by``. ``row_bytes`` is what a table row takes beyond a few numbers.
+    ``spread_by``. ``row_bytes`` is what a table row takes beyond a few numbers. If ``few_match``, a filter of
+    the table's keys keeps most other rows out of that shuffle.
     """
-    size = table.agg(F.sum(F.lit(row_bytes) + BYTES_PER_NARROW_ROW)).first()[0] or 0
-    return lookup(rows, table, on, table_bytes=size, row_key=spread_by, how=how)
+    n_keys, size = table.agg(F.count("*"), F.zeroifnull(F.sum(F.lit(row_bytes) + BYTES_PER_NARROW_ROW))).first()
+    join = partial(lookup, table=table, on=on, table_bytes=size, row_key=spread_by, how=how)
+    is_shuffled = size > Limit.BROADCAST_BYTES.of(rows.sparkSession)
+    if not (few_match and is_shuffled and n_keys <= MOST_KEYS_PER_WORD * MOST_FILTER_WORDS):
+        return join(rows)
+    may_match = _may_match(table, on, n_keys)
+    joined = join(rows.where(may_match))
+    return joined if how == "inner" else joined.unionByName(rows.where(~may_match), allowMissingColumns=True)
 
 
 def with_labels(rows: DataFrame, labels: DataFrame) -> DataFrame:

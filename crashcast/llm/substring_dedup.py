@@ -62,14 +62,14 @@ def _routes(texts: DataFrame, window: int) -> DataFrame:
         (F.min("rank") < F.max("rank")).alias("is_shared"),
     )
     routes = settle(routes.where("is_shared").drop("is_shared"))
-    routed = attach(anchors, routes, ["anchor"], spread_by=["rank", F.spark_partition_id()])
+    routed = attach(anchors, routes, ["anchor"], spread_by=["rank", F.spark_partition_id()], few_match=True)
     runs = routed.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end", "route"))).alias("runs"))
     return settle(runs.select(*DOCUMENT_KEY, _joined_up(F.col("runs")).alias("spans")))
 
 
 def _with_spans(rows: DataFrame, spans: DataFrame, how: str) -> DataFrame:
-    size = F.size("spans") * BYTES_PER_SPAN
-    return attach(rows, spans, DOCUMENT_KEY, spread_by=[F.spark_partition_id()], how=how, row_bytes=size)
+    size, spread_by = F.size("spans") * BYTES_PER_SPAN, [F.spark_partition_id()]
+    return attach(rows, spans, DOCUMENT_KEY, spread_by=spread_by, how=how, row_bytes=size, few_match=True)
 
 
 def _flat_spans(spans: pa.Array, fields: Sequence[str]) -> list[np.ndarray]:

@@ -9,7 +9,7 @@ import gc
 import io
 import math
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashcast.functions.draws import draw
+from crashcast.functions.draws import DRAW_BITS, draw, unit_draws
 from crashcast.functions.vectors import to_matrix
 from crashcast.schema import SEED
 from crashcast.workspace import materialize
@@ -25,8 +25,10 @@ from crashcast.workspace import materialize
 Arrays = dict[str, np.ndarray]
 BlockFunction = Callable[[int, Arrays], Arrays]
 
-MIN_BLOCK_ROWS = 1 << 11
-MAX_BLOCK_ROWS = 1 << 18
+# A network takes its steps over this many rows in sequence, however many rows there are in all.
+BLOCK_ROWS = 1 << 16
+MIN_PARTITION_ROWS = 1 << 11
+MAX_PARTITION_ROWS = 1 << 18
 # No task adds up more partial results than this, and no more are collected.
 FAN_IN = 32
 
@@ -47,20 +49,15 @@ def decode(payload: bytes) -> Arrays:
     return {name: np.load(buffer) for name in np.load(buffer).tolist()}
 
 
-def block_count(n_rows: int) -> int:
-    """How many blocks the rows make.
-
-    Blocks grow with the square root of the data, up to their bound: small data still gets many update steps
-    per pass, and large data many tasks. The cluster's size plays no part, so a fit repeats on any cluster.
-    """
-    block_rows = min(max(32 * math.sqrt(n_rows), MIN_BLOCK_ROWS), MAX_BLOCK_ROWS)
-    return 1 << round(math.log2(max(n_rows / block_rows, 1)))
+def partition_count(n_rows: int) -> int:
+    """Into how many partitions of bounded size the rows are laid out. The cluster's size plays no part."""
+    return max(math.ceil(n_rows / min(max(32 * math.sqrt(n_rows), MIN_PARTITION_ROWS), MAX_PARTITION_ROWS)), 1)
 
 
 def shuffled(rows: DataFrame, key: Sequence[str], n_rows: int, seed: int = SEED) -> DataFrame:
     """The rows in a random layout that depends only on their keys and number, not on how they were stored."""
     ticket = draw(key, seed, "shuffle")
-    return rows.repartition(block_count(n_rows), ticket).sortWithinPartitions(ticket)
+    return rows.repartition(partition_count(n_rows), ticket).sortWithinPartitions(ticket)
 
 
 def _spare_imports_from_collection() -> None:
@@ -75,8 +72,9 @@ def _as_row(block: int, arrays: Arrays) -> pa.RecordBatch:
 
 def _contents(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Arrays]]:
     for batch in batches:
-        for block, payload in zip(batch["block"], batch["payload"]):
-            yield block.as_py(), decode(payload.as_py())
+        for block, *payloads in zip(*batch.columns):
+            parts = (decode(payload.as_py()) for payload in payloads)
+            yield block.as_py(), {name: array for part in parts for name, array in part.items()}
 
 
 def _add_up(partials: pa.Table) -> Arrays:
@@ -97,6 +95,7 @@ class Blocks:
 
     frame: DataFrame
     n_rows: int
+    n_blocks: int
 
     @classmethod
     def pack(
@@ -106,9 +105,14 @@ class Blocks:
         columns: Mapping[str, Column],
         *,
         n_rows: int | None = None,
+        block_rows: int = BLOCK_ROWS,
         seed: int = SEED,
     ) -> "Blocks":
-        """Pack the named expressions: a number becomes a vector per block, and an array a matrix."""
+        """Pack the named expressions: a number becomes a vector per block, and an array a matrix.
+
+        Each row also gets a ``ticket``, a hash of its key. All blocks but the last hold about ``block_rows``, and
+        the last holds the rest, so one row more never changes the blocks by much.
+        """
         n_rows = rows.count() if n_rows is None else n_rows
 
         def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,13 +125,23 @@ class Blocks:
             }
             yield _as_row(TaskContext.get().partitionId(), arrays)
 
-        narrow = rows.select(*key, *(value.alias(name) for name, value in columns.items()))
-        packed = shuffled(narrow, key, n_rows, seed).select(*columns).mapInArrow(pack_partition, _SCHEMA)
-        return cls(materialize(packed).persist(), n_rows)
+        ticket, n_blocks = draw(key, seed, "shuffle").alias("ticket"), max(math.ceil(n_rows / block_rows), 1)
+        narrow = rows.select(ticket, *(value.alias(name) for name, value in columns.items()))
+        block = (F.col("ticket") * (n_rows / block_rows / 2**DRAW_BITS)).cast("int")
+        laid_out = narrow.repartitionById(n_blocks, block).sortWithinPartitions("ticket")
+        return cls(materialize(laid_out.mapInArrow(pack_partition, _SCHEMA)).persist(), n_rows, n_blocks)
+
+    def checksums(self) -> list[float]:
+        """The row count and the sum of every column, in which a row has a random weight drawn from its key.
+
+        A changed sign, or values swapped between rows, show in them. Unlike a hash they bear a different rounding.
+        """
 
-    def map(self, function: BlockFunction) -> "Blocks":
-        """New blocks, each computed from the number and the arrays of an old one."""
-        return Blocks(materialize(self._apply(function)).persist(), self.n_rows)
+        def weighted_sums(_: int, arrays: Arrays) -> Arrays:
+            weights = 2 * unit_draws(arrays.pop("ticket"), 0) - 1
+            return {name: weights @ values for name, values in arrays.items()}
+
+        return np.hstack([self.n_rows, *self.total(weighted_sums).values()]).tolist()
 
     def total(self, function: BlockFunction) -> Arrays:
         """The sum of the function's results over all blocks; empty if there are no rows."""
@@ -137,7 +151,7 @@ class Blocks:
 
         if not self.n_rows:
             return {}
-        partials, n_partials = self._apply(function), block_count(self.n_rows)
+        partials, n_partials = self.apply(function), self.n_blocks
         while n_partials > FAN_IN:
             n_partials = math.ceil(n_partials / FAN_IN)
             grouped = partials.withColumn("group", F.col("block") % n_partials).repartition(n_partials, "group")
@@ -148,7 +162,9 @@ class Blocks:
         """Free the cache."""
         self.frame.unpersist()
 
-    def _apply(self, function: BlockFunction) -> DataFrame:
+    def apply(self, function: BlockFunction) -> DataFrame:
+        """The function's encoded result for every block."""
+
         def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             _spare_imports_from_collection()
             for block, arrays in _contents(batches):
@@ -161,3 +177,34 @@ class Blocks:
 
     def __exit__(self, *error: object) -> None:
         self.release()
+
+
+class Updatable:
+    """Blocks of arrays that are stored once, with further arrays that are replaced again and again.
+
+    Both parts are cached in the same partitions, so bringing them together moves no data.
+    """
+
+    def __init__(self, source: Blocks, lasting: BlockFunction):
+        self._changing = None
+        self._lasting = self._stored(source, lasting)
+        self._current = replace(source, frame=self._lasting)
+
+    def _stored(self, blocks: Blocks, function: BlockFunction) -> DataFrame:
+        return materialize(blocks.apply(function)).repartition(blocks.n_blocks, "block").persist()
+
+    def update(self, changing: BlockFunction) -> Blocks:
+        """Compute the changing arrays from all the present ones, and return the blocks as they then are."""
+        earlier, self._changing = self._changing, self._stored(self._current, changing)
+        if earlier is not None:
+            earlier.unpersist()
+        changed = self._changing.withColumnRenamed("payload", "changing").hint("shuffle_hash")
+        self._current = replace(self._current, frame=self._lasting.join(changed, "block"))
+        return self._current
+
+    def __enter__(self) -> "Updatable":
+        return self
+
+    def __exit__(self, *error: object) -> None:
+        for frame in filter(None, (self._lasting, self._changing)):
+            frame.unpersist()

@@ -55,7 +55,7 @@ def fit_centres(rows: DataFrame, x: str, y: str, k: int, seed: int = SEED) -> Ce
             .collect()
         )
         if len(clusters) == k and all(math.dist(c.mean, centres[c.cluster]) <= TOLERANCE for c in clusters):
-            break
+            return centres
         restarts = [max(tuple(c.farthest) for c in clusters)[1:]] if len(clusters) < k else []
         centres = sorted([tuple(c.mean) for c in clusters] + restarts)
-    return centres
+    raise RuntimeError(f"The {k} centres have not settled after {_MAX_PASSES} passes")

@@ -17,13 +17,23 @@ from crashcast.operators.preprocessing import Feature, Preprocessor
 from crashcast.schema import SEVERITIES
 from crashcast.sources.tables import read_table
 
+# A deployed model is read whole. Larger dictionaries belong in a model folder, where they stay a table.
+MAX_CATEGORY_BYTES = 64 << 20
+
 
 @contextmanager
 def _model_row(saved_models: DataFrame, name: str) -> Iterator[Mapping]:
     """The one row of a model. Faults that the block finds in it are reported under the model's name."""
-    found = saved_models.where(F.col("model_name") == name).toArrow().to_pylist()
+    own_bytes = "zeroifnull(octet_length(array_join(feature.categories, ',')))"
+    category_bytes = F.expr(f"aggregate(features, 0L, (total, feature) -> total + {own_bytes})")
+    fits = F.coalesce(category_bytes <= MAX_CATEGORY_BYTES, F.lit(True))
+    rows = saved_models.where(F.col("model_name") == name)
+    rows = rows.withColumns({"fits": fits, "features": F.when(fits, F.col("features"))})
+    found = rows.toArrow().to_pylist()
     if len(found) != 1:
         raise ModelError(f"Expected one saved model named '{name}', but found {len(found)}")
+    if not found[0]["fits"]:
+        raise ModelError(f"The categories of '{name}' are too large for a table row; save the model as a folder")
     try:
         yield found[0]
     except ModelError as error:

@@ -1,20 +1,24 @@
-"""Matrix factorization of ratings by MLlib's alternating least squares, and recommendations from it."""
+"""Matrix factorization of ratings by alternating least squares, and recommendations from it."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.recommendation import ALS
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashcast.functions.vectors import by_position, dot, to_matrix
-from crashcast.models.blocks import block_count
+from crashcast.errors import ModelError
+from crashcast.functions.draws import normal_draws
+from crashcast.functions.vectors import dot, to_matrix
+from crashcast.models.alternating import Side
+from crashcast.models.saved import model_folder, needed
 from crashcast.operators.joins import lookup, vector_table_bytes
-from crashcast.operators.ranking import first_per_group, with_running_total
+from crashcast.operators.ranking import first_per_group
 from crashcast.schema import SEED
-from crashcast.session import Limit
+from crashcast.session import concurrently
+from crashcast.sources import files
+from crashcast.sources.store import new_version
 from crashcast.workspace import materialize, small_table
 
 RATING_KEY = ("driver_id", "plan_id")
@@ -22,8 +26,6 @@ RATING_KEY = ("driver_id", "plan_id")
 CATALOGUE_PART = 100_000
 # About this many scores are held in a task at a time.
 _TILE_SCORES = 1 << 20
-# Every ALS task keeps a buffer for each pair of a rater block and a plan block.
-_MAX_ALS_BLOCKS = 2048
 
 
 def current_ratings(ratings: DataFrame) -> DataFrame:
@@ -32,18 +34,6 @@ def current_ratings(ratings: DataFrame) -> DataFrame:
     return ratings.where("rating BETWEEN 1 AND 5").groupBy(*RATING_KEY).agg(latest.alias("rating"))
 
 
-def _slots(ratings: DataFrame, key: str) -> DataFrame:
-    """Give each id a run of 32-bit numbers, as ALS needs them: ``n_slots`` from ``first_slot`` on.
-
-    ALS gathers all ratings of a number in one task. A much-rated id therefore gets several numbers, each of
-    which is fitted to a random share of its ratings.
-    """
-    needed = F.ceil(F.count("*") / Limit.ROWS_PER_TASK.of(ratings.sparkSession))
-    counts = ratings.groupBy(key).agg(needed.alias("n_slots")).withColumn("_all", F.lit(0))
-    numbered = with_running_total(counts, ["_all"], [key], F.col("n_slots"))
-    return materialize(numbered.select(key, "n_slots", (F.col("before") - ((1 << 31) - 1)).alias("first_slot")))
-
-
 @dataclass(frozen=True)
 class Factorization:
     """The ``factors`` of every rater and of every plan; their dot product estimates a rating."""
@@ -59,28 +49,39 @@ class Factorization:
         cls, ratings: DataFrame, rank: int = 50, iterations: int = 10, ridge: float = 0.1, seed: int = SEED
     ) -> "Factorization":
         """Fit factors to one rating per rater and plan. ``ratings`` is read several times."""
-        slots = {key: _slots(ratings, key) for key in RATING_KEY}
-        sizes, numbered = {key: table.count() for key, table in slots.items()}, ratings
-        for key, table in slots.items():
-            size = vector_table_bytes(sizes[key], 2)
-            numbered = lookup(numbered, table, [key], table_bytes=size, row_key=RATING_KEY, key_counts_from=ratings)
-            slot = F.col("first_slot") + F.pmod(F.xxhash64(*RATING_KEY), F.col("n_slots"))
-            numbered = numbered.withColumn(f"{key}_slot", slot.cast("int")).drop("first_slot", "n_slots")
-
-        if n_ratings := ratings.count():
-            learner = ALS(rank=rank, maxIter=iterations, regParam=ridge, seed=seed)
-            learner.setNumBlocks(min(block_count(n_ratings), _MAX_ALS_BLOCKS))
-            model = learner.setUserCol("driver_id_slot").setItemCol("plan_id_slot").fit(numbered)
-            fitted = (model.userFactors, model.itemFactors)
-        else:
-            fitted = (small_table(ratings.sparkSession, [], "id int, features array<float>"),) * 2
-
-        def by_id(key: str, by_slot: DataFrame) -> DataFrame:
-            owners = slots[key].selectExpr(key, "explode(sequence(first_slot, first_slot + n_slots - 1)) AS id")
-            mean = by_position("sum(features[{i}]) / count(*)", rank)
-            return materialize(owners.join(by_slot, "id").groupBy(key).agg(mean.alias("factors")))
-
-        return cls(*map(by_id, RATING_KEY, fitted), *sizes.values(), rank)
+        by_rater, by_plan = concurrently(
+            ratings.sparkSession, lambda: Side.of(ratings, *RATING_KEY), lambda: Side.of(ratings, *RATING_KEY[::-1])
+        )
+        start = F.transform(normal_draws(["id"], rank, seed, "factors"), lambda value: F.abs(value) / rank**0.5)
+        plans = materialize(by_plan.ratings.select("id").distinct().withColumn("factors", start))
+        for _ in range(iterations):
+            raters = by_rater.solve(plans, by_plan.n_ids, rank, ridge)
+            plans = by_plan.solve(raters, by_rater.n_ids, rank, ridge)
+        named = (table.withColumnRenamed("id", key) for table, key in zip((raters, plans), RATING_KEY))
+        return cls(*named, by_rater.n_ids, by_plan.n_ids, rank)
+
+    def save(self, path: str) -> None:
+        """Store the factors under their ids as the newest version at the path."""
+        spark = self.raters.sparkSession
+        with new_version(spark, path) as folder:
+            self.raters.write.parquet(f"{folder}/raters")
+            self.plans.write.parquet(f"{folder}/plans")
+            sizes = {"n_raters": self.n_raters, "n_plans": self.n_plans, "rank": self.rank}
+            files.write_json(spark, f"{folder}/model.json", sizes)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Factorization":
+        """Load the newest complete version at the path."""
+        folder = model_folder(spark, path)
+        sizes = files.read_json(spark, needed(spark, folder, "model.json"))
+        tables = {
+            name: spark.read.schema(f"{key} bigint, factors array<double>").parquet(needed(spark, folder, name))
+            for name, key in zip(("raters", "plans"), RATING_KEY)
+        }
+        for name, table in tables.items():
+            if table.count() != sizes[f"n_{name}"]:
+                raise ModelError(f"The saved model in {folder} lacks some of its {name}")
+        return cls(**tables, **sizes)
 
     def predict(self, pairs: DataFrame) -> DataFrame:
         """Add ``predicted`` to pairs of a rater and a plan; null if either has no factors."""
@@ -103,14 +104,16 @@ class Factorization:
         Raters stream past the plans' factors and only the winners leave a task. A catalogue that is too
         large to send to the tasks at once is taken in parts, keeping the best so far.
         """
-        rated = ratings.groupBy("driver_id").agg(F.collect_list("plan_id").alias("rated"))
-        raters, n_parts = self.raters.join(rated, "driver_id"), self.n_plans // part_size + 1
-        if n_parts == 1:
-            return _best_plans(raters, self.plans, n)
-        raters, best = materialize(raters), None
-        for part in range(n_parts):
-            winners = _best_plans(raters, self.plans.where(f"pmod(xxhash64(plan_id), {n_parts}) = {part}"), n)
-            contenders = winners if best is None else best.unionByName(winners)
+
+        def best_of_part(part: int) -> DataFrame:
+            in_part = F.pmod(F.xxhash64("plan_id"), F.lit(n_parts)) == part
+            rated = ratings.groupBy("driver_id").agg(F.collect_list(F.when(in_part, F.col("plan_id"))).alias("rated"))
+            return _best_plans(self.raters.join(rated, "driver_id"), self.plans.where(in_part), n)
+
+        n_parts = self.n_plans // part_size + 1
+        best = best_of_part(0)
+        for part in range(1, n_parts):
+            contenders = best.unionByName(best_of_part(part))
             best = materialize(first_per_group(contenders, ["driver_id"], [F.desc("score"), "plan_id"], n))
         return best
 

@@ -1,6 +1,6 @@
 """Linear and logistic models, fitted by MLlib. Without training rows, each falls back to a neutral answer."""
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import HashingTF, Normalizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
@@ -22,27 +22,32 @@ def fit_linear(train: DataFrame, features: str, target: str, ridge: float = 1e-4
     return dot(features, F.expr(array(map(number, model.coefficients)))) + model.intercept
 
 
-def with_probability(
-    rows: DataFrame, train: DataFrame, label: str, *, ridge: float = 1e-3, max_passes: int = 30
-) -> DataFrame:
-    """Add to ``rows`` the ``probability`` that a 0/1 label is 1, by logistic regression on ``train``.
-
-    Both have the MLlib vector ``features``.
-    """
+def fit_logistic(
+    train: DataFrame, label: str, *, ridge: float = 1e-3, max_passes: int = 30
+) -> LogisticRegressionModel | None:
+    """Logistic regression of a 0/1 label on the MLlib vector ``features``."""
     if train.isEmpty():
-        return rows.withColumn("probability", F.lit(0.5))
+        return None
     # Stating both classes keeps the model binary even if the train rows show only one.
     classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     learner = LogisticRegression(regParam=ridge, maxIter=max_passes, tol=1e-4, standardization=False)
-    model = learner.fit(train.select("features", F.col(label).cast("double").alias("label", metadata=classes)))
+    return learner.fit(train.select("features", F.col(label).cast("double").alias("label", metadata=classes)))
+
+
+def with_probability(rows: DataFrame, model: LogisticRegressionModel | None) -> DataFrame:
+    """Add the ``probability`` of label 1 under what ``fit_logistic`` returned."""
+    if model is None:
+        return rows.withColumn("probability", F.lit(0.5))
     return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias("probability"))
 
 
-def with_term_vector(rows: DataFrame, terms: Column, name: str) -> DataFrame:
+def with_term_vector(rows: DataFrame, terms: Column, name: str, n_slots: int = HASHED_TERMS) -> DataFrame:
     """Add, as ``name``, the unit-length indicator vector of a row's terms.
 
-    Terms are hashed, so there is no vocabulary to learn, collect or broadcast, and no term is unknown.
+    Terms are hashed into ``n_slots``, so there is no vocabulary to learn, collect or broadcast, and no term is
+    unknown. A larger vocabulary wants more slots.
     """
-    hashing = HashingTF(inputCol="_terms", outputCol="_hashed", numFeatures=HASHED_TERMS, binary=True)
+    hashing = HashingTF(inputCol="_terms", outputCol="_hashed", numFeatures=n_slots, binary=True)
     hashed = hashing.transform(rows.withColumn("_terms", terms))
-    return Normalizer(inputCol="_hashed", outputCol=name).transform(hashed).drop("_terms", "_hashed")
+    vectors = Normalizer(inputCol="_hashed", outputCol=name).transform(hashed).drop("_terms", "_hashed")
+    return vectors.withMetadata(name, {"ml_attr": {"num_attrs": n_slots}})

@@ -45,6 +45,10 @@ class Network:
             raise ModelError(f"the layers do not end in {n_outputs} outputs")
         return cls(arrays)
 
+    def as_lists(self) -> list:
+        """The layers as plain values, which ``checked`` reads."""
+        return [[weights.tolist(), bias.tolist()] for weights, bias in self.layers]
+
     def astype(self, dtype: type) -> "Network":
         """The same network in another precision."""
         return Network(tuple((weights.astype(dtype), bias.astype(dtype)) for weights, bias in self.layers))

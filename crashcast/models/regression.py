@@ -9,7 +9,7 @@ from crashcast.models.network import Network
 from crashcast.models.objectives import Stack, Supervised
 from crashcast.models.training import Schedule, train
 
-REGRESSION_SCHEDULE = Schedule(max_epochs=5, min_steps=300)
+REGRESSION_SCHEDULE = Schedule(max_epochs=20)
 _MIN_NOISE_VARIANCE = 1e-12
 
 

@@ -7,17 +7,17 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from crashcast.errors import ModelError
 from crashcast.functions.probabilities import BLEND_WEIGHTS, blend
 from crashcast.functions.vectors import map_vectors
 from crashcast.models.blocks import decode, encode
 from crashcast.models.network import Network
+from crashcast.models.saved import model_folder, needed
 from crashcast.models.trees import TreeEnsemble
 from crashcast.operators.features import FEATURE_SETS, FeatureSet, with_derived_features
 from crashcast.operators.preprocessing import Missing, Preprocessor, Unseen
 from crashcast.schema import ACCIDENT_COLUMNS, REQUEST_FIELDS, SEVERITIES
 from crashcast.sources import files
-from crashcast.sources.store import latest_version, new_version
+from crashcast.sources.store import new_version
 
 log = logging.getLogger(__name__)
 
@@ -32,6 +32,7 @@ class SeverityModel:
     trees: TreeEnsemble | None = None
     blend_weights: tuple[float, float] = BLEND_WEIGHTS
     metadata: Mapping[str, Any] = field(default_factory=dict)
+    classes: tuple[int, ...] = SEVERITIES
 
     @property
     def request_fields(self) -> dict[str, str]:
@@ -61,16 +62,17 @@ class SeverityModel:
             "network": map_vectors(self.network.probabilities, "features"),
             "trees": map_vectors(self.trees.probabilities, "features"),
         })
-        return scored.withColumn("probabilities", blend(self.blend_weights))
+        return scored.withColumn("probabilities", blend(self.blend_weights, len(self.classes)))
 
     def save(self, path: str) -> str:
         """Store the model as the newest version at the path, and return that version's folder."""
         spark = self.preprocessor.dictionary.entries.sparkSession
         manifest = {
             "feature_set": self.feature_set.name,
-            "layers": self.network and [[weights.tolist(), bias.tolist()] for weights, bias in self.network.layers],
+            "layers": self.network and self.network.as_lists(),
             "has_trees": self.trees is not None,
             "blend_weights": self.blend_weights,
+            "classes": self.classes,
         }
         with new_version(spark, path) as folder:
             self.preprocessor.save(folder)
@@ -84,25 +86,18 @@ class SeverityModel:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "SeverityModel":
         """Load the newest complete version at the path. Only the metadata may be missing."""
-        folder = latest_version(spark, path)
-        if folder is None:
-            raise ModelError(f"No complete model is saved at {path}")
-
-        def needed(name: str) -> str:
-            if not files.exists(spark, f"{folder}/{name}"):
-                raise ModelError(f"The saved model in {folder} lacks {name}")
-            return f"{folder}/{name}"
-
-        manifest = files.read_json(spark, needed("model.json"))
+        folder = model_folder(spark, path)
+        manifest = files.read_json(spark, needed(spark, folder, "model.json"))
+        classes = tuple(manifest.get("classes", SEVERITIES))
         preprocessor = Preprocessor.load(spark, folder)
         network, trees, metadata = None, None, {}
         if manifest["layers"] is not None:
-            network = Network.checked(manifest["layers"], len(preprocessor.features), len(SEVERITIES))
+            network = Network.checked(manifest["layers"], len(preprocessor.features), len(classes))
         if manifest["has_trees"]:
-            trees = TreeEnsemble(**decode(files.read_bytes(spark, needed("trees.arrays"))))
+            trees = TreeEnsemble(**decode(files.read_bytes(spark, needed(spark, folder, "trees.arrays"))))
         if files.exists(spark, f"{folder}/metadata.json"):
             metadata = files.read_json(spark, f"{folder}/metadata.json")
         else:
             log.warning("The saved model in %s has no metadata", folder)
         feature_set, weights = FEATURE_SETS[manifest["feature_set"]], tuple(manifest["blend_weights"])
-        return cls(feature_set, preprocessor, network, trees, weights, metadata)
+        return cls(feature_set, preprocessor, network, trees, weights, metadata, classes)

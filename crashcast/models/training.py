@@ -1,7 +1,8 @@
 """Data-parallel network training, with early stopping, a falling learning rate and resumable checkpoints.
 
-An epoch is one Spark job. Every task starts from the same weights and takes Adam steps over the mini-batches
-of its own block; the weights and optimizer moments are then averaged by row count (McMahan et al., 2017).
+An epoch is one Spark job that sees every row once. Every task starts from the same weights and takes Adam steps
+over the mini-batches of its own block, whose size is the same for all data; the weights and optimizer moments are
+then averaged by row count (McMahan et al., 2017).
 All randomness comes from the seed, the epoch and the block number, so a retried task or a resumed run
 computes exactly what an undisturbed one would.
 """
@@ -11,13 +12,11 @@ import math
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
-from pyspark.sql import SparkSession
 
-from crashcast.models.blocks import Arrays, Blocks, decode, encode
+from crashcast.models.blocks import Arrays, Blocks
+from crashcast.models.checkpoints import Checkpoints
 from crashcast.models.objectives import Objective
 from crashcast.schema import SEED
-from crashcast.sources import files
-from crashcast.sources.store import latest_version, new_version
 
 log = logging.getLogger(__name__)
 
@@ -34,7 +33,6 @@ class Schedule:
     Attributes:
         patience: training stops after this many epochs in a row without a lower validation loss.
         plateau: the learning rate is halved after this many such epochs, but not below ``min_learning_rate``.
-        min_steps: a small block is swept repeatedly within an epoch until it has given this many steps.
     """
 
     max_epochs: int = 50
@@ -44,7 +42,6 @@ class Schedule:
     patience: int | None = 5
     plateau: int = 3
     min_learning_rate: float = 1e-6
-    min_steps: int = 1
     seed: int = SEED
 
 
@@ -126,61 +123,24 @@ class _Sweep:
         gradient = np.zeros_like(weights)
         params, slots = _views(weights, self.shapes), _views(gradient, self.shapes)
 
-        n_batches = math.ceil(n_rows / schedule.batch_size)
-        sweeps, tally = math.ceil(schedule.min_steps / n_batches), np.zeros(2)
-        for _ in range(sweeps):
-            for chosen in np.array_split(rng.permutation(n_rows), n_batches):
-                batch = {name: values[chosen] for name, values in rows.items()}
-                gradients, batch_tally = self.objective.gradients(params, batch, rng)
-                for name, values in gradients.items():
-                    np.add(values, _GRADIENT_FLOOR, out=slots[name])
-                steps += 1
-                tally += batch_tally
-                first += (1 - schedule.momentum) * (gradient - first)
-                second += (1 - _SECOND_MOMENT_DECAY) * (gradient * gradient - second)
-                correction = math.sqrt(1 - _SECOND_MOMENT_DECAY**steps) / (1 - schedule.momentum**steps)
-                weights -= self.learning_rate * correction * first / (np.sqrt(second) + _ADAM_EPSILON)
-        return {"state": state * np.float32(n_rows), "steps": steps * n_rows, "tally": tally / sweeps, "n": n_rows}
+        tally = np.zeros(2)
+        for chosen in np.array_split(rng.permutation(n_rows), math.ceil(n_rows / schedule.batch_size)):
+            batch = {name: values[chosen] for name, values in rows.items()}
+            gradients, batch_tally = self.objective.gradients(params, batch, rng)
+            for name, values in gradients.items():
+                np.add(values, _GRADIENT_FLOOR, out=slots[name])
+            steps += 1
+            tally += batch_tally
+            first += (1 - schedule.momentum) * (gradient - first)
+            second += (1 - _SECOND_MOMENT_DECAY) * (gradient * gradient - second)
+            correction = math.sqrt(1 - _SECOND_MOMENT_DECAY**steps) / (1 - schedule.momentum**steps)
+            weights -= self.learning_rate * correction * first / (np.sqrt(second) + _ADAM_EPSILON)
+        return {"state": state * np.float32(n_rows), "steps": steps * n_rows, "tally": tally, "n": n_rows}
 
 
-@dataclass(frozen=True)
-class _Checkpoints:
-    """The checkpoints of one training task. Those made with other settings or other data are not resumed."""
-
-    spark: SparkSession
-    path: str
-    settings: str
-    signature: list[float]
-
-    @classmethod
-    def open(cls, path: str, objective: Objective, schedule: Schedule, rows: Blocks) -> "_Checkpoints":
-        """The data is recognized by its column sums, which unlike a hash tolerate a different rounding."""
-
-        def magnitudes(_: int, arrays: Arrays) -> Arrays:
-            return {name: np.abs(values).sum(0, np.float64) for name, values in arrays.items()}
-
-        signature = np.hstack([rows.n_rows, *rows.total(magnitudes).values()]).tolist()
-        return cls(rows.frame.sparkSession, path, repr((objective, schedule)), signature)
-
-    def save(self, run: TrainingRun) -> None:
-        record = {"settings": self.settings, "signature": self.signature, "history": [*map(asdict, run.history)]}
-        with new_version(self.spark, self.path) as folder:
-            files.write_json(self.spark, f"{folder}/progress.json", record)
-            files.write_bytes(self.spark, f"{folder}/state.arrays", encode({**run.params, **run.optimizer}))
-
-    def load(self) -> TrainingRun | None:
-        folder = latest_version(self.spark, self.path)
-        if folder is None:
-            return None
-        record = files.read_json(self.spark, f"{folder}/progress.json")
-        same_task = record["settings"] == self.settings and len(record["signature"]) == len(self.signature)
-        if not (same_task and np.allclose(record["signature"], self.signature, rtol=1e-9, atol=0)):
-            log.info("The checkpoint %s was made with other settings or data; starting afresh", folder)
-            return None
-        log.info("Resuming after epoch %d from %s", len(record["history"]), folder)
-        params = decode(files.read_bytes(self.spark, f"{folder}/state.arrays"))
-        optimizer = {name: params.pop(name) for name in ("state", "steps")}
-        return TrainingRun(params, optimizer, [Epoch(**epoch) for epoch in record["history"]])
+def _resumed_run(arrays: Arrays, details: dict) -> TrainingRun:
+    optimizer = {name: arrays.pop(name) for name in ("state", "steps")}
+    return TrainingRun(arrays, optimizer, [Epoch(**epoch) for epoch in details["history"]])
 
 
 def _fresh_run(objective: Objective, seed: int) -> TrainingRun:
@@ -209,10 +169,14 @@ def train(
     """Fit the objective's parameters to the rows.
 
     With a ``checkpoints`` path, every epoch is saved there and training continues from the latest complete
-    one. ``stop_after`` ends this start after the given epoch, leaving the rest to a later one.
+    one, unless the settings or any train or validation row have changed. ``stop_after`` ends this start after the
+    given epoch, leaving the rest to a later one.
     """
-    saved = _Checkpoints.open(checkpoints, objective, schedule, rows) if checkpoints else None
-    run = (saved and saved.load()) or _fresh_run(objective, schedule.seed)
+    saved = None
+    if checkpoints:
+        checksums = rows.checksums() + (validation.checksums() if validation else [])
+        saved = Checkpoints(rows.frame.sparkSession, checkpoints, repr((objective, schedule)), checksums)
+    run = _resumed_run(*found) if (found := saved and saved.load()) else _fresh_run(objective, schedule.seed)
     attempt = run.history[-1].attempt + 1 if run.history else 1
     if not rows.n_rows:
         log.warning("There are no training rows; the network keeps its initial weights")
@@ -227,5 +191,5 @@ def train(
             run.params = params
         log.info("%s", run.history[-1])
         if saved:
-            saved.save(run)
+            saved.save({**run.params, **run.optimizer}, history=[*map(asdict, run.history)])
     return run

@@ -35,6 +35,7 @@ class TreeEnsemble:
     children: np.ndarray
     value: np.ndarray
     gain: np.ndarray
+    n_classes: int = len(SEVERITIES)
 
     @classmethod
     def checked(cls, trees: Sequence[Mapping], n_features: int) -> "TreeEnsemble":
@@ -72,7 +73,7 @@ class TreeEnsemble:
     def scores(self, inputs: np.ndarray) -> np.ndarray:
         """Per row and class, the sum of the leaves reached."""
         leaves = in_tiles(self._leaves, inputs, _TILE_PATHS // len(self.roots))
-        return np.column_stack([leaves[:, self.labels == label].sum(1) for label in range(len(SEVERITIES))])
+        return np.column_stack([leaves[:, self.labels == label].sum(1) for label in range(self.n_classes)])
 
     def probabilities(self, inputs: np.ndarray) -> np.ndarray:
         """The class probabilities."""

@@ -1,8 +1,8 @@
 """One row per key, out of copies or revisions. Each task thins out its own rows before the shuffle."""
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,16 +16,15 @@ def drop_copies(rows: DataFrame, key: str) -> DataFrame:
     """Keep one of the rows that were delivered under the same key.
 
     A stream remembers every key it has seen, because a copy may be arbitrarily late. Spark's streaming
-    operator has no partial step, so the copies within each Arrow batch are dropped ahead of it.
+    operator has no partial step, so the copies within each batch of keys are dropped ahead of it. Only the keys
+    leave the JVM for that.
     """
 
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            _, firsts = np.unique(batch[key].to_numpy(zero_copy_only=False), return_index=True)
-            yield batch.take(firsts)
+    def is_first(keys: pa.Array) -> pa.Array:
+        return pa.array(~pd.Index(keys.to_numpy(zero_copy_only=False)).duplicated())
 
     if rows.isStreaming:
-        return rows.mapInArrow(thin_out, rows.schema).dropDuplicates([key])
+        return rows.where(F.arrow_udf(is_first, "boolean").asNondeterministic()(key)).dropDuplicates([key])
     return keep_latest(rows, [key], [key])
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from crashcast.functions.sql import MISSING_CATEGORY, array, category_text, quoted, text
 from crashcast.operators.joins import lookup
 from crashcast.operators.ranking import with_position
+from crashcast.schema import NUMBER_TYPES
 from crashcast.workspace import materialize, small_table
 
 ENTRY_SCHEMA = "column_name string, category string, code bigint, n_rows bigint"
@@ -68,7 +69,10 @@ def _inline_code(name: str, data_type: str, categories: list[str]) -> str:
         listed = {value: code for code, value in enumerate(categories)}
         missing, true, false = (listed.get(value, UNKNOWN_CODE) for value in (MISSING_CATEGORY, "True", "False"))
         return f"IF({quoted(name)} IS NULL, {missing}L, IF({quoted(name)}, {true}L, {false}L))"
-    return f"(array_position({array(map(text, categories))}, {category_text(name, data_type)}) - 1)"
+    value = category_text(name, data_type)
+    if data_type.partition("(")[0] in NUMBER_TYPES and {"True", "False"} & set(categories):
+        value = f"CASE {quoted(name)} WHEN 1 THEN 'True' WHEN 0 THEN 'False' ELSE {value} END"
+    return f"(array_position({array(map(text, categories))}, {value}) - 1)"
 
 
 def _summarize(entries: DataFrame) -> dict[str, Vocabulary]:
@@ -130,8 +134,8 @@ class CategoryDictionary:
     def codes(self, rows: DataFrame, row_key: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
         """The rows with any joined codes, and SQL on them for the code of each column that has a dictionary.
 
-        A null counts as the text ``nan``, and a text that is not listed gets ``UNKNOWN_CODE``. Depending on
-        its size, a column's dictionary is inlined, broadcast or joined with salted keys.
+        A null counts as the text ``nan``, and a text that is not listed gets ``UNKNOWN_CODE``. A flag may be
+        given as 1 or 0. Depending on its size, a column's dictionary is inlined, broadcast or joined with salted keys.
         """
         joined, codes, types = rows, {}, dict(rows.dtypes)
         for name, vocabulary in self.vocabularies.items():

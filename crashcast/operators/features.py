@@ -1,15 +1,17 @@
 """Features derived from an accident's or a request's own values, and the two feature sets built on them."""
 
 from dataclasses import dataclass
+from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashcast.functions.calendar import calendar_features, minutes_between, parse_loose_time
 from crashcast.functions.sql import finite
-from crashcast.operators.cleaning import labelled, required_values, well_filled
+from crashcast.operators.cleaning import MIN_PRESENT_SHARE, labelled, required_values, well_filled
 from crashcast.schema import ACCIDENT_COLUMNS, REQUEST_FIELDS, columns_with_role
 
+REQUIRED_COLUMNS = ("severity", "start_time", "end_time")
 CALLER_TIME_FIELDS = ("hour", "day", "month", "year", "is_weekend", "is_night")
 TIME_FEATURES = (*CALLER_TIME_FIELDS, "is_rush_hour", "duration_minutes", "season", "is_holiday")
 # Each weather interaction, and the two values whose product it is.
@@ -37,6 +39,12 @@ def with_derived_features(accidents: DataFrame) -> DataFrame:
     return with_interactions(accidents.withColumns({**calendar_features("start_time"), **duration}))
 
 
+def with_request_fields(requests: DataFrame) -> DataFrame:
+    """Add, as nulls, the request fields that the rows lack."""
+    missing = {name: kind for name, kind in REQUEST_FIELDS.items() if name not in requests.columns}
+    return requests.withColumns({name: F.lit(None).cast(kind) for name, kind in missing.items()})
+
+
 @dataclass(frozen=True)
 class FeatureSet:
     """What one model family takes from accidents and from requests.
@@ -55,17 +63,28 @@ class FeatureSet:
     time_text: str
     rejects_unreadable_time: bool
 
-    def min_present(self, n_columns: int = len(ACCIDENT_COLUMNS)) -> int:
+    def min_present(self, n_columns: int = len(ACCIDENT_COLUMNS), share: Fraction = MIN_PRESENT_SHARE) -> int:
         """How many values a row needs to be trained on."""
-        return required_values(n_columns, round_up=self.round_up)
-
-    def training_rows(self, accidents: DataFrame, carry: tuple[str, ...] = ()) -> tuple[DataFrame, list[str]]:
+        return required_values(n_columns, round_up=self.round_up, share=share)
+
+    def training_rows(
+        self,
+        accidents: DataFrame,
+        carry: tuple[str, ...] = (),
+        *,
+        presence_share: Fraction = MIN_PRESENT_SHARE,
+        any_label: bool = False,
+    ) -> tuple[DataFrame, list[str]]:
         """The labelled, well-filled accidents with their raw features, and the features' names in order.
 
-        ``carry`` names bookkeeping columns that are passed along without being part of the accident.
+        ``carry`` names bookkeeping columns that are passed along without being part of the accident. With
+        ``any_label``, every severity but null is a label.
         """
+        if absent := [name for name in REQUIRED_COLUMNS if name not in accidents.columns]:
+            raise ValueError(f"Training needs the columns {', '.join(absent)}")
         own = accidents.drop(*carry)
-        filled = well_filled(labelled(accidents), self.min_present(len(own.columns)), own.columns)
+        with_label = accidents.where("severity IS NOT NULL") if any_label else labelled(accidents)
+        filled = well_filled(with_label, self.min_present(len(own.columns), presence_share), own.columns)
         rows = with_derived_features(filled)
         stored = columns_with_role(dict(own.dtypes), "category", "measure")
         names = list(dict.fromkeys(name for name in (*stored, *self.derived) if name in rows.columns))
@@ -90,9 +109,8 @@ class FeatureSet:
 
     def accepted_requests(self, requests: DataFrame) -> DataFrame:
         """The requests that can be scored, with their derived features. Missing request fields are null."""
-        missing = {name: kind for name, kind in REQUEST_FIELDS.items() if name not in requests.columns}
-        requests = requests.withColumns({name: F.lit(None).cast(kind) for name, kind in missing.items()})
-        accepted = with_interactions(self.with_request_time(requests.where(~self._is_refused())))
+        requests = with_request_fields(requests).where(~self._is_refused())
+        accepted = with_interactions(self.with_request_time(requests))
         return accepted.drop(*(INTERACTIONS.keys() - self.derived))
 
     def refused_requests(self, requests: DataFrame) -> DataFrame:

@@ -1,8 +1,8 @@
 """Classification metrics per group.
 
 Every function takes scored rows: the group columns, the true ``severity`` and the list ``probabilities``.
-Rows are reduced to counts inside each task, so a group that holds most of the rows costs no more to shuffle
-than any other.
+For a model with other ``classes`` than the usual four, ``severity`` is the true class's position from 1. Rows
+are reduced to counts inside each task, so a group that holds most of the rows costs no more to shuffle than any other.
 """
 
 from collections.abc import Mapping, Sequence
@@ -35,7 +35,7 @@ def judgeable(log: DataFrame, *keep: str) -> DataFrame:
     return by_model(labelled(log), [*keep, "severity"]).where(covers_severities("probabilities"))
 
 
-def tally(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
+def tally(scored: DataFrame, groups: Sequence[str], n_classes: int = len(SEVERITIES)) -> DataFrame:
     """Per group: ``n_rows``, the summed ``loss``, and ``cells``, the counts by true and predicted severity.
 
     A row without a severity counts nowhere, but makes its group appear.
@@ -49,9 +49,9 @@ def tally(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     counts = judged.groupBy(*groups, "severity", "predicted").agg(
         F.count("severity").alias("n"), F.sum("loss").alias("loss")
     )
+    levels = range(1, n_classes + 1)
     matrix_rows = (
-        ", ".join(f"sum(IF(severity = {true} AND predicted = {guess}, n, 0))" for guess in SEVERITIES)
-        for true in SEVERITIES
+        ", ".join(f"sum(IF(severity = {true} AND predicted = {guess}, n, 0))" for guess in levels) for true in levels
     )
     cells = F.expr(f"array({', '.join(f'array({row})' for row in matrix_rows)})")
     return counts.groupBy(*groups).agg(F.sum("n").alias("n_rows"), F.sum("loss").alias("loss"), cells.alias("cells"))
@@ -64,21 +64,21 @@ def confusion_cells(tallies: DataFrame, groups: Sequence[str]) -> DataFrame:
     return cells.selectExpr(*groups, "`true` + 1 AS severity", "guess + 1 AS predicted", "n_rows")
 
 
-def _with_class_metrics(tallies: DataFrame) -> DataFrame:
+def _with_class_metrics(tallies: DataFrame, classes: Sequence[int]) -> DataFrame:
     """Add ``accuracy``, and ``classes``: the metrics of the severities that occur as truth or prediction."""
 
     def metrics(i: int) -> str:
         right = f"cells[{i}][{i}]"
-        support = "(" + " + ".join(f"cells[{i}][{j}]" for j in range(len(SEVERITIES))) + ")"
-        guessed = "(" + " + ".join(f"cells[{j}][{i}]" for j in range(len(SEVERITIES))) + ")"
+        support = "(" + " + ".join(f"cells[{i}][{j}]" for j in range(len(classes))) + ")"
+        guessed = "(" + " + ".join(f"cells[{j}][{i}]" for j in range(len(classes))) + ")"
         return f"""IF({support} + {guessed} = 0, NULL, struct(
-            '{SEVERITIES[i]}' AS entry,
+            '{classes[i]}' AS entry,
             {right} / greatest({guessed}, 1) AS precision,
             {right} / greatest({support}, 1) AS recall,
             2 * {right} / greatest({support} + {guessed}, 1) AS f1,
             {support} AS support))"""
 
-    positions = range(len(SEVERITIES))
+    positions = range(len(classes))
     return tallies.selectExpr(
         "*",
         f"try_divide({' + '.join(f'cells[{i}][{i}]' for i in positions)}, n_rows) AS accuracy",
@@ -94,14 +94,14 @@ def _plain_mean(metric: str) -> str:
     return f"try_divide(aggregate(classes, 0D, (total, c) -> total + c.{metric}), size(classes))"
 
 
-def summarize(tallies: DataFrame, groups: Sequence[str]) -> DataFrame:
+def summarize(tallies: DataFrame, groups: Sequence[str], classes: Sequence[int] = SEVERITIES) -> DataFrame:
     """Per group: ``n_rows``, ``accuracy``, ``log_loss`` and the support-weighted ``f1_weighted``."""
-    return _with_class_metrics(tallies).selectExpr(
+    return _with_class_metrics(tallies, classes).selectExpr(
         *groups, "n_rows", "accuracy", "try_divide(loss, n_rows) AS log_loss", f"{_weighted_mean('f1')} AS f1_weighted"
     )
 
 
-def class_report(tallies: DataFrame, groups: Sequence[str]) -> DataFrame:
+def class_report(tallies: DataFrame, groups: Sequence[str], classes: Sequence[int] = SEVERITIES) -> DataFrame:
     """Precision, recall, F1 and support per severity, followed by the accuracy and two kinds of average."""
     summaries = {"accuracy": lambda _: "accuracy", "macro avg": _plain_mean, "weighted avg": _weighted_mean}
     entries = ", ".join(
@@ -109,7 +109,7 @@ def class_report(tallies: DataFrame, groups: Sequence[str]) -> DataFrame:
         f"{mean('f1')} AS f1, n_rows AS support)"
         for entry, mean in summaries.items()
     )
-    return _with_class_metrics(tallies.where("n_rows > 0")).selectExpr(
+    return _with_class_metrics(tallies.where("n_rows > 0"), classes).selectExpr(
         *groups, f"inline(concat(classes, array({entries})))"
     )
 
@@ -145,9 +145,9 @@ def exact_auc(scored: DataFrame, groups: Sequence[str]) -> DataFrame:
     return ranked.groupBy(*classes).agg(*_class_totals(), _share_of_pairs("before + negatives / 2").alias("auc"))
 
 
-def mean_auc(aucs: DataFrame, groups: Sequence[str]) -> DataFrame:
+def mean_auc(aucs: DataFrame, groups: Sequence[str], n_classes: int = len(SEVERITIES)) -> DataFrame:
     """Per group, the plain mean of the severities' AUCs as ``roc_auc``; null if any of them is."""
-    return aucs.groupBy(*groups).agg(F.when(F.count("auc") == len(SEVERITIES), F.avg("auc")).alias("roc_auc"))
+    return aucs.groupBy(*groups).agg(F.when(F.count("auc") == n_classes, F.avg("auc")).alias("roc_auc"))
 
 
 def bounded_auc(scored: DataFrame, groups: Sequence[str], max_gap: float = 0.01) -> DataFrame:
@@ -179,14 +179,14 @@ def bounded_auc(scored: DataFrame, groups: Sequence[str], max_gap: float = 0.01)
     return exact_auc(scored, groups).withColumn("auc_high", F.col("auc")).withColumnRenamed("auc", "auc_low")
 
 
-def evaluation_report(scored: DataFrame) -> dict[str, dict]:
+def evaluation_report(scored: DataFrame, classes: Sequence[int] = SEVERITIES) -> dict[str, dict]:
     """Per ``model``: its summary metrics, mean AUC, class report and confusion matrix, as plain values."""
     groups = ["model"]
-    tallies = materialize(tally(scored, groups))
+    tallies = materialize(tally(scored, groups, len(classes)))
     parts = (
-        summarize(tallies, [*groups, "cells"]).withColumnRenamed("cells", "confusion_matrix"),
-        mean_auc(exact_auc(scored, groups), groups),
-        class_report(tallies, groups),
+        summarize(tallies, [*groups, "cells"], classes).withColumnRenamed("cells", "confusion_matrix"),
+        mean_auc(exact_auc(scored, groups), groups, len(classes)),
+        class_report(tallies, groups, classes),
     )
     summaries, aucs, entries = concurrently(scored.sparkSession, *(part.collect for part in parts))
     report = {row.model: {"classes": {}} for row in summaries}

@@ -2,20 +2,24 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashcast.functions.vectors import map_vectors
 from crashcast.models.blocks import Blocks
+from crashcast.models.durations import INPUTS, DurationModel, log_minutes, unscaled, with_inputs
 from crashcast.models.regression import BayesianRegression, fit_regression
-from crashcast.operators.features import with_derived_features
+from crashcast.operators.joins import lookup
 from crashcast.operators.preprocessing import Feature, Preprocessor
 from crashcast.operators.splits import draw_split
+from crashcast.plans.ingest import accepted_records
+from crashcast.sources.exports import PLACE
 from crashcast.sources.tables import read_table
+from crashcast.workspace import output_folder
 
-__all__ = ["predict_duration", "duration_uncertainty"]
+__all__ = ["predict_duration", "duration_uncertainty", "estimate_export_durations"]
 
-INPUTS = ("distance", "visibility", "precipitation", "junction", "traffic_signal", "is_night")
+HIDDEN_LAYERS = (64,)
 
 
 @dataclass(frozen=True)
@@ -23,18 +27,19 @@ class _Durations:
     """Accidents of positive length with ``split``, ``features`` and the log of their minutes as ``target``."""
 
     rows: DataFrame
+    inputs: tuple[Feature, ...]
     target: Feature
     n_train: int
 
     @classmethod
     def prepare(cls, accidents: DataFrame) -> "_Durations":
-        timed = with_derived_features(accidents.where("end_time > start_time")).selectExpr(
-            "id", "ln(duration_minutes) AS target", *(f"double({name}) AS {name}" for name in INPUTS)
-        )
+        timed = with_inputs(accidents).where("end_time > start_time")
+        timed = timed.select("id", log_minutes().alias("target"), *INPUTS)
         split = draw_split(timed, ["id"])
         timed = timed.withColumn("split", split.side)
         scaling = Preprocessor.fit(timed.where("split = 'train'"), [*INPUTS, "target"])
-        return cls(scaling.select(INPUTS).transform(timed, ["id"]), scaling.features[-1], split.size("train"))
+        rows = scaling.select(INPUTS).transform(timed, ["id"])
+        return cls(rows, scaling.features[:-1], scaling.features[-1], split.size("train"))
 
     def train_blocks(self) -> Blocks:
         """The train rows, with the target standardized."""
@@ -42,18 +47,41 @@ class _Durations:
         columns = {"x": F.col("features").cast("array<float>"), "y": target.cast("float")}
         return Blocks.pack(self.rows.where("split = 'train'"), ["id"], columns, n_rows=self.n_train)
 
-    def unscaled(self, prediction: Column) -> Column:
-        """A standardized prediction in the target's own units."""
-        return prediction * self.target.scale + (self.target.mean or 0.0)
+    def fit(self, hidden_layers: tuple[int, ...]) -> DurationModel:
+        """The model of the train rows."""
+        with self.train_blocks() as blocks:
+            return DurationModel(self.inputs, self.target, fit_regression(blocks, len(INPUTS), hidden_layers))
 
 
-def predict_duration(spark: SparkSession, tables: str, hidden_layers: tuple[int, ...] = (64,)) -> DataFrame:
+def predict_duration(spark: SparkSession, tables: str, hidden_layers: tuple[int, ...] = HIDDEN_LAYERS) -> DataFrame:
     """Learn the logarithm of an accident's duration with a network, and predict it for every accident."""
     data = _Durations.prepare(read_table(spark, tables, "accidents"))
-    with data.train_blocks() as blocks:
-        network = fit_regression(blocks, len(INPUTS), hidden_layers)
-    predicted = data.unscaled(map_vectors(network.scores, "features")[0])
-    return data.rows.select("id", "target", "split", predicted.alias("predicted"))
+    return data.rows.select("id", "target", "split", data.fit(hidden_layers).estimate().alias("predicted"))
+
+
+def estimate_durations(records: DataFrame, model_path: str) -> DataFrame:
+    """Add the logarithm of the minutes that each accident will last as ``predicted``, from a saved model's files."""
+    return with_inputs(records).withColumn("predicted", DurationModel.load(records.sparkSession, model_path).estimate())
+
+
+def estimate_export_durations(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+    """Save the duration ``model`` of the stored accidents, and use its files on every exported record."""
+    output, accidents = output_folder(spark, output, "durations"), read_table(spark, tables, "accidents")
+    model = _Durations.prepare(accidents).fit(HIDDEN_LAYERS)
+    model.save(spark, f"{output}/model")
+
+    records = accepted_records(read_table(spark, tables, "accident_lines"), output)
+    id_bytes = accidents.agg(F.sum(F.octet_length("id") + 64)).first()[0] or 0
+    stored = accidents.select("id", F.lit(True).alias("is_stored"))
+    records = lookup(records, stored, ["id"], table_bytes=id_bytes, row_key=PLACE, how="left")
+    return estimate_durations(records, f"{output}/model").select(
+        *PLACE,
+        "id",
+        F.isnull("is_stored").alias("is_new"),
+        log_minutes().alias("target"),
+        model.estimate().alias("before_save"),
+        "predicted",
+    )
 
 
 def duration_uncertainty(spark: SparkSession, tables: str) -> DataFrame:
@@ -66,7 +94,7 @@ def duration_uncertainty(spark: SparkSession, tables: str) -> DataFrame:
         "id",
         "target",
         "split",
-        data.unscaled(forecast[0]).alias("predicted"),
+        unscaled(data.target, forecast[0]).alias("predicted"),
         (forecast[1] * data.target.scale).alias("model_sd"),
         (forecast[2] * data.target.scale).alias("total_sd"),
     )

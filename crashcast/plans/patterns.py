@@ -26,7 +26,7 @@ ANOMALY_INPUTS = (
     "distance", "temperature", "wind_chill", "humidity", "pressure", "visibility", "wind_speed", "precipitation",
 )
 LATENT_WIDTH = 32
-ENCODER_SCHEDULE = Schedule(max_epochs=5, min_steps=500)
+ENCODER_SCHEDULE = Schedule(max_epochs=30)
 
 
 def accident_hotspots(spark: SparkSession, tables: str, k: int = 5) -> DataFrame:

@@ -1,13 +1,14 @@
 """Insurance plans that people are likely to rate highly."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashcast.models.factors import RATING_KEY, Factorization, current_ratings
 from crashcast.operators.splits import with_holdout
 from crashcast.sources.tables import read_table
-from crashcast.workspace import materialize
+from crashcast.workspace import materialize, output_folder
 
-__all__ = ["predict_plan_ratings", "recommend_plans"]
+__all__ = ["predict_plan_ratings", "predict_later_ratings", "recommend_plans"]
 
 
 def _ratings(spark: SparkSession, tables: str) -> DataFrame:
@@ -20,6 +21,26 @@ def predict_plan_ratings(spark: SparkSession, tables: str) -> DataFrame:
     return Factorization.fit(ratings.where("split = 'train'")).predict(ratings)
 
 
+def predict_ratings(pairs: DataFrame, model_path: str) -> DataFrame:
+    """Add ``predicted`` to pairs of a rater and a plan, from saved factors alone; null if either has none."""
+    return Factorization.load(pairs.sparkSession, model_path).predict(pairs)
+
+
+def predict_later_ratings(
+    spark: SparkSession, tables: str, output: str | None = None, cutoff: str = "2023-07-01"
+) -> DataFrame:
+    """Save the ``model`` of the ratings before the cutoff, and use its files to predict the ratings given since."""
+    ratings = read_table(spark, tables, "plan_ratings")
+    is_earlier = F.col("rated_at") < F.lit(cutoff).cast("timestamp_ntz")
+    earlier, later = (materialize(current_ratings(ratings.where(side))) for side in (is_earlier, ~is_earlier))
+    model, path = Factorization.fit(earlier), f"{output_folder(spark, output, 'factors')}/model"
+    model.save(path)
+
+    later = later.join(earlier.withColumnRenamed("rating", "earlier"), list(RATING_KEY), "left")
+    pairs = materialize(later.select(*RATING_KEY, "rating", F.isnotnull("earlier").alias("rated_before")))
+    return predict_ratings(materialize(model.predict(pairs).withColumnRenamed("predicted", "before_save")), path)
+
+
 def recommend_plans(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
     """Recommend to everyone the plans they have not rated and would likely rate highest."""
     ratings = _ratings(spark, tables)

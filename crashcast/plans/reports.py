@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 
 from crashcast.functions.draws import normal_draws
 from crashcast.functions.probabilities import one_hot, top_level
+from crashcast.functions.sql import quoted
 from crashcast.functions.vectors import map_vectors
 from crashcast.models.blocks import Blocks
 from crashcast.models.generative import Adversarial
-from crashcast.models.linear import with_probability, with_term_vector
+from crashcast.models.linear import HASHED_TERMS, fit_logistic, with_probability, with_term_vector
+from crashcast.models.narratives import NarrativeModel
 from crashcast.models.network import sigmoid
 from crashcast.models.objectives import Stack, Supervised
 from crashcast.models.training import Schedule, train
@@ -21,10 +23,11 @@ from crashcast.operators.reports import MAX_GREY, N_SCENES, PHOTO_PIXELS, PHOTO_
 from crashcast.operators.splits import with_holdout
 from crashcast.schema import SEED
 from crashcast.sources.tables import read_table
-from crashcast.workspace import materialize, spread
+from crashcast.workspace import materialize, output_folder, spread
 
 __all__ = [
     "classify_report_text",
+    "score_unreviewed_narratives",
     "classify_reports_multimodal",
     "fuse_report_features",
     "classify_photos",
@@ -33,10 +36,11 @@ __all__ = [
     "match_report_pairs",
 ]
 
-PHOTO_SCHEDULE = Schedule(max_epochs=4, min_steps=200)
-GENERATOR_SCHEDULE = Schedule(max_epochs=10, batch_size=32, learning_rate=3e-3, momentum=0.5, min_steps=400)
+PHOTO_SCHEDULE = Schedule(max_epochs=40, batch_size=32, learning_rate=2e-3)
+GENERATOR_SCHEDULE = Schedule(max_epochs=150, batch_size=16, learning_rate=2e-3, momentum=0.5)
 # Standardized photo measures are scaled down to about the size of a word's entry in a term vector.
 _PHOTO_WEIGHT = 0.125
+_VERDICT = ("probability", "int(probability > 0.5) AS predicted")
 
 
 def _reports(spark: SparkSession, tables: str) -> DataFrame:
@@ -47,19 +51,39 @@ def _binary_verdicts(rows: DataFrame, key: str, label: str) -> DataFrame:
     """Learn a 0/1 label from ``features`` on the train rows, and score all rows."""
     # MLlib's description of every hashed feature would otherwise be sent along with each task.
     rows = materialize(rows.select(key, label, "split", F.col("features").alias("features", metadata={"named": False})))
-    scored = with_probability(rows, rows.where("split = 'train'"), label)
-    return scored.selectExpr(key, label, "split", "probability", "int(probability > 0.5) AS predicted")
+    scored = with_probability(rows, fit_logistic(rows.where("split = 'train'"), label))
+    return scored.selectExpr(key, label, "split", *_VERDICT)
 
 
-def classify_report_text(spark: SparkSession, tables: str) -> DataFrame:
-    """Learn from the words of labelled narratives whether one tells of an injury, and score all narratives."""
-    told = _reports(spark, tables).where("narrative IS NOT NULL")
+def _narratives(spark: SparkSession, tables: str, n_slots: int) -> tuple[DataFrame, NarrativeModel]:
+    told = _reports(spark, tables).where("narrative IS NOT NULL").select("report_id", "injury", "narrative")
     rows = with_holdout(told, ["report_id"], F.col("injury").isin(0, 1))
-    words = F.regexp_extract_all(F.lower(F.upper("narrative")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
-    return _binary_verdicts(with_term_vector(rows, words, "features"), "report_id", "injury")
+    return rows, NarrativeModel.fit(rows.where("split = 'train'"), n_slots)
+
+
+def classify_report_text(spark: SparkSession, tables: str, n_slots: int = HASHED_TERMS) -> DataFrame:
+    """Learn from the words of labelled narratives whether one tells of an injury, and score all narratives."""
+    rows, model = _narratives(spark, tables, n_slots)
+    return model.score(rows).selectExpr("report_id", "injury", "split", *_VERDICT)
+
+
+def score_narratives(new_reports: DataFrame, model_path: str) -> DataFrame:
+    """Add ``probability`` and ``predicted`` to rows that have a ``narrative``, from a saved model's files alone."""
+    scored = NarrativeModel.load(new_reports.sparkSession, model_path).score(new_reports)
+    return scored.selectExpr(*map(quoted, new_reports.columns), *_VERDICT)
+
+
+def score_unreviewed_narratives(
+    spark: SparkSession, tables: str, output: str | None = None, n_slots: int = HASHED_TERMS
+) -> DataFrame:
+    """Save the injury ``model`` of the reviewed narratives, and use its files on those that nobody has reviewed."""
+    (rows, model), path = _narratives(spark, tables, n_slots), f"{output_folder(spark, output, 'narratives')}/model"
+    model.save(spark, path)
+    unreviewed = model.score(rows.where("split = 'unlabelled'")).withColumnRenamed("probability", "before_save")
+    return score_narratives(unreviewed, path).select("report_id", "before_save", "probability", "predicted")
 
 
-def classify_reports_multimodal(spark: SparkSession, tables: str) -> DataFrame:
+def classify_reports_multimodal(spark: SparkSession, tables: str, n_slots: int = HASHED_TERMS) -> DataFrame:
     """Learn whether a report tells of an injury from its tokens and its photo vector together."""
     pictured = reports.with_sound_vector(_reports(spark, tables))
     entries = {f"photo_{i}": F.col("photo_vector")[i] for i in range(PHOTO_VECTOR_WIDTH)}
@@ -69,7 +93,8 @@ def classify_reports_multimodal(spark: SparkSession, tables: str) -> DataFrame:
     photo = array_to_vector(F.transform("features", lambda value: value * _PHOTO_WEIGHT))
     sized_photo = photo.alias("picture", metadata={"ml_attr": {"num_attrs": PHOTO_VECTOR_WIDTH}})
     tokens = F.expr("coalesce(filter(token_ids, token -> token != 0), array())")
-    parts = with_term_vector(scaled.select("report_id", "injury", "split", "token_ids", sized_photo), tokens, "terms")
+    narrow = scaled.select("report_id", "injury", "split", "token_ids", sized_photo)
+    parts = with_term_vector(narrow, tokens, "terms", n_slots)
     fused = VectorAssembler(inputCols=["terms", "picture"], outputCol="features").transform(parts)
     return _binary_verdicts(fused, "report_id", "injury")
 

@@ -14,7 +14,7 @@ from crashcast.operators.joins import lookup
 from crashcast.schema import CATEGORY_COLUMNS, REQUEST_FIELDS
 from crashcast.sources.store import save_table
 from crashcast.sources.tables import read_table
-from crashcast.workspace import output_folder
+from crashcast.workspace import materialize, output_folder
 
 __all__ = [
     "request_time_features",
@@ -32,10 +32,9 @@ def distinct_requests(spark: SparkSession, tables: str) -> DataFrame:
     return drop_copies(read_table(spark, tables, "requests"), "request_id")
 
 
-def set_aside_refused(spark: SparkSession, tables: str, feature_set: FeatureSet, output: str) -> None:
+def set_aside_refused(requests: DataFrame, feature_set: FeatureSet, output: str) -> None:
     """Store in ``unreadable_time`` the requests that a model family refuses to score."""
-    refused = feature_set.refused_requests(read_table(spark, tables, "requests"))
-    save_table(drop_copies(refused, "request_id"), f"{output}/unreadable_time")
+    save_table(feature_set.refused_requests(requests), f"{output}/unreadable_time")
 
 
 def request_time_features(spark: SparkSession, tables: str) -> DataFrame:
@@ -77,8 +76,9 @@ def encode_request_categories(spark: SparkSession, tables: str) -> DataFrame:
 
 def prepare_requests_basic(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Turn requests into inputs of the deployed basic model, setting aside those with an unreadable time."""
-    prepared = load_deployed(spark, tables, BASIC).prepare_requests(distinct_requests(spark, tables), REQUEST_KEY)
-    set_aside_refused(spark, tables, BASIC, output_folder(spark, output, "basic-requests"))
+    model, requests = load_deployed(spark, tables, BASIC), materialize(distinct_requests(spark, tables))
+    prepared = model.prepare_requests(requests, REQUEST_KEY)
+    set_aside_refused(requests, BASIC, output_folder(spark, output, "basic-requests"))
     return prepared.select("request_id", "features", "n_absent", "n_unseen")
 
 
@@ -90,9 +90,10 @@ def prepare_requests_robust(spark: SparkSession, tables: str) -> DataFrame:
 
 def request_warnings(spark: SparkSession, tables: str) -> DataFrame:
     """Count, per deployed model and feature, how often scoring falls back because a value is absent or unknown."""
+    requests = materialize(distinct_requests(spark, tables))
 
     def warnings(feature_set: FeatureSet) -> DataFrame:
-        accepted = feature_set.accepted_requests(distinct_requests(spark, tables))
+        accepted = feature_set.accepted_requests(requests)
         counts = load_deployed(spark, tables, feature_set).preprocessor.count_fallbacks(accepted, REQUEST_KEY)
         return counts.select(F.lit(feature_set.name).alias("model_name"), "*")
 

@@ -16,7 +16,7 @@ from crashcast.functions.probabilities import (
 )
 from crashcast.models.deployed import load_deployed
 from crashcast.models.severity import SeverityModel
-from crashcast.operators.features import BASIC, ROBUST
+from crashcast.operators.features import BASIC, ROBUST, with_request_fields
 from crashcast.operators.metrics import ENSEMBLE_MEMBERS, by_model
 from crashcast.operators.preprocessing import Missing
 from crashcast.plans.requests import REQUEST_KEY, distinct_requests, set_aside_refused
@@ -44,7 +44,8 @@ def request_results(
     model: SeverityModel, requests: DataFrame, key: Sequence[str], missing: Missing = "zero"
 ) -> DataFrame:
     """The nested result record of every request that the model accepts."""
-    scored, columns = model.predict(model.prepare_requests(requests, key, missing)), result_record("probabilities")
+    scored = model.predict(model.prepare_requests(requests, key, missing))
+    columns = result_record("probabilities", model.classes)
     if CONTRIBUTION_KEYS.keys() <= set(scored.columns):
         members = (contribution(member, "probabilities").alias(name) for member, name in CONTRIBUTION_KEYS.items())
         columns.append(F.struct(*members).alias("model_contributions"))
@@ -91,11 +92,28 @@ def score_files(
     return save_table(request_results(model, requests, FILE_REQUEST_KEY, missing), f"{output}/predictions", "json")
 
 
+def score_table(
+    model: SeverityModel, table: DataFrame, key: Sequence[str], output: str, missing: Missing = "zero"
+) -> DataFrame:
+    """Score each row of a caller's own table as a request, and report the ``warnings``.
+
+    Columns that are named like a feature or a request field are used, and others ignored. Flags may be booleans or
+    the numbers 1 and 0. Rows whose time the model cannot read go to ``unreadable_time``.
+    """
+    requests = table.select(*key, *(name for name in table.columns if name in model.request_fields and name not in key))
+    set_aside_refused(with_request_fields(requests), model.feature_set, output)
+    save_report(table.sparkSession, f"{output}/warnings", _fallbacks(model, requests, key))
+    scored = model.predict(model.prepare_requests(spread(requests), key, missing))
+    level, _, confidence, _ = result_record("probabilities", model.classes)
+    per_class = (F.col("probabilities")[i].alias(f"p{label}") for i, label in enumerate(model.classes))
+    return scored.select(*key, level, confidence, *per_class, "n_absent", "n_unseen")
+
+
 def score_requests_basic(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Predict severity for partial requests with the deployed basic network, and report the ``warnings``."""
-    model, requests = load_deployed(spark, tables, BASIC), distinct_requests(spark, tables)
+    model, requests = load_deployed(spark, tables, BASIC), materialize(distinct_requests(spark, tables))
     output = output_folder(spark, output, "basic-scores")
-    set_aside_refused(spark, tables, BASIC, output)
+    set_aside_refused(requests, BASIC, output)
     save_report(spark, f"{output}/warnings", _fallbacks(model, requests, REQUEST_KEY))
     return _flattened(request_results(model, requests, REQUEST_KEY))
 

@@ -1,6 +1,8 @@
 """Scratch space in the folder that all executors share, so that intermediate results outlive any of them."""
 
+import atexit
 import logging
+import shutil
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
@@ -17,13 +19,18 @@ _SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a single-machine session may leave it unset."""
+    """The folder named by ``spark.checkpoint.dir``.
+
+    Only a single-machine session may leave it unset. It then gets a temporary folder that goes when Python exits.
+    """
     context = spark.sparkContext
     folder = spark.conf.get(_SETTING, None) or context.getCheckpointDir()
     if not folder:
         if context.master.partition("[")[0] != "local":
             raise RuntimeError(f"Set {_SETTING} to a folder that all executors can reach")
         folder = tempfile.mkdtemp(prefix="crashcast-")
+        atexit.register(shutil.rmtree, folder, ignore_errors=True)
+        log.warning("%s is not set; results without an output folder last only until Python exits", _SETTING)
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
     return folder.rstrip("/")

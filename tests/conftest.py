@@ -30,14 +30,21 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small():
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_folder():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("TEST_DATA_DIR does not name the folder of test tables")
+    return Path(os.environ["TEST_DATA_DIR"])
 
 
 @pytest.fixture(scope="session")
-def medium():
+def small(data_folder):
+    return Tables(data_folder / "sf0.001")
+
+
+@pytest.fixture(scope="session")
+def medium(data_folder):
     """Tables that are large enough for the models to learn from."""
-    return Tables(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return Tables(data_folder / "sf0.01")
 
 
 @pytest.fixture(scope="session")

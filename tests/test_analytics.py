@@ -8,13 +8,25 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from crashcast.models.alternating import Side
 from crashcast.models.clusters import fit_centres
 from crashcast.models.factors import Factorization, current_ratings
 from crashcast.operators.reports import photo_features
 from crashcast.plans import durations, forecasting, forecasting_sql, patterns, recommendations, reports, roads
 from crashcast.schema import MEASURE_COLUMNS
+from crashcast.session import Limit
 from crashcast.sources.tables import read_table
-from tests.support import Tables, assert_distributions, assert_fifth_held_out, auc, error_against_mean, frame, matrix
+from tests.support import (
+    AT_SCALE,
+    Tables,
+    assert_distributions,
+    assert_fifth_held_out,
+    auc,
+    error_against_mean,
+    frame,
+    matrix,
+    settings,
+)
 
 
 def test_durations_are_predicted_better_than_by_their_mean(spark, medium):
@@ -69,6 +81,21 @@ def test_binary_labels_are_learned(spark, medium, job, label, least_auc):
     assert auc(test[label], test.probability) >= least_auc
 
 
+def test_swapped_pairs_and_self_pairs_are_scored_alike(spark, small, tmp_path):
+    pairs = small.arrow("report_pairs")
+    swapped = [
+        {**pair, "pair_id": ~pair["pair_id"], "report_a": pair["report_b"], "report_b": pair["report_a"]}
+        for pair in pairs.to_pylist()
+    ]
+    selves = [{**p, "pair_id": 10**15 + p["pair_id"], "report_b": p["report_a"]} for p in pairs.to_pylist()]
+    tables = Tables(tmp_path).add("accident_reports", small.arrow("accident_reports")).add("report_pairs", pairs)
+    tables.add("report_pairs", pa.Table.from_pylist(swapped + selves, pairs.schema))
+    rows = frame(reports.match_report_pairs(spark, tables.path)).set_index("pair_id")
+    mirrored = rows.index[rows.index < 0]
+    np.testing.assert_array_equal(*(rows.loc[ids, ["split", "probability"]] for ids in (mirrored, ~mirrored)))
+    assert len(mirrored) > 20 and rows.probability[rows.index >= 10**15].nunique() == 1
+
+
 def test_case_spacing_and_token_order_do_not_matter(spark, awkward, tmp_path):
     def restyled(report):
         narrative, tokens = report["narrative"], report["token_ids"] or []
@@ -146,16 +173,29 @@ def test_principal_components_match_the_singular_value_decomposition(spark, awkw
     np.testing.assert_allclose(rows[["pc1", "pc2"]], centred @ np.array(directions).T, atol=1e-9)
 
 
-@pytest.mark.parametrize("hot_plans_are_split", [False, True])
-def test_held_out_ratings_are_predicted(spark, medium, request, hot_plans_are_split):
-    if hot_plans_are_split:
-        request.getfixturevalue("at_scale")
+def test_held_out_ratings_are_predicted_alike_however_hot_plans_are_split(spark, medium):
     rows = frame(recommendations.predict_plan_ratings(spark, medium.path))
     train = rows[rows.split == "train"]
     assert_fifth_held_out(rows.split)
     assert (rows.predicted.notna() == (rows.driver_id.isin(train.driver_id) & rows.plan_id.isin(train.plan_id))).all()
     assert error_against_mean(rows, "rating") <= 0.9
 
+    with settings(spark, AT_SCALE):
+        split_up = frame(recommendations.predict_plan_ratings(spark, medium.path))
+    predictions = (own.sort_values(["driver_id", "plan_id"]).predicted for own in (rows, split_up))
+    np.testing.assert_allclose(*predictions, atol=1e-8)
+
+
+def test_a_hot_plan_is_spread_over_tasks_and_gets_its_least_squares_factors(spark):
+    ratings = spark.range(6000).selectExpr("id AS driver_id", "7L AS plan_id", "double(1 + id % 5) AS rating")
+    drivers = spark.range(6000).selectExpr("id", "array(sin(id), id % 5 / 5) AS factors")
+    with settings(spark, {Limit.ROWS_PER_TASK.key: "100"}):
+        plans = Side.of(ratings, "plan_id", "driver_id")
+        ((_, factors),) = plans.solve(drivers, 6000, 2, 0.1).collect()
+    assert max(size for _, size in plans.ratings.groupBy(F.spark_partition_id()).count().collect()) < 3500
+    others, values = matrix(frame(drivers).factors), frame(ratings).rating
+    np.testing.assert_allclose(factors, np.linalg.solve(others.T @ others + 600 * np.eye(2), others.T @ values))
+
 
 def test_recommended_plans_are_well_liked(spark, medium):
     liking = frame(current_ratings(read_table(spark, medium.path, "plan_ratings"))).groupby("plan_id").rating.mean()

@@ -13,7 +13,7 @@ def predictions(folder):
 
 
 def test_a_csv_file_is_cleaned_and_trained_on_and_the_model_scores_json_files(spark, small, tmp_path):
-    accidents = small.frame("accidents").astype({"severity": "Int64"})
+    accidents = small.frame("accidents").astype({"severity": float})
     accidents.rename(columns={"wind_speed": "Wind_Speed(mph)", "id": "ID"}).to_csv(tmp_path / "raw.csv", index=False)
     (tmp_path / "requests").mkdir()
     (tmp_path / "requests" / "one.json").write_text(json.dumps({"temperature": 68}, indent=2))
@@ -52,6 +52,17 @@ def test_a_deployed_model_scores_the_first_request_of_each_file(spark, small, tm
     assert len(files) == len(set(files)) > 0
 
 
+def test_a_model_of_a_plain_csv_with_its_own_classes_scores_a_table(spark, tmp_path):
+    lines = (f"{i % 2}.0,2023-05-03,2023-05-03 15:30,{i % 2 == 0},{i % 7}" for i in range(600))
+    (tmp_path / "plain.csv").write_text("\n".join(["severity,start_time,end_time,bump,zipcode", *lines]))
+    spark.range(2).selectExpr("id", "int(id) AS bump").write.parquet(f"{tmp_path}/table")
+
+    main(["train-csv", f"{tmp_path}/plain.csv", f"{tmp_path}/plain", "--own-classes", "--test-share", "0.3"])
+    main(["score-table", f"{tmp_path}/table", str(tmp_path), "--model", f"{tmp_path}/plain/model", "--missing", "mean"])
+    assert read_parquet(spark, f"{tmp_path}/plain/predictions").where("split = 'test'").count() == 180
+    assert dict(read_parquet(spark, f"{tmp_path}/predictions").select("id", "severity_level").collect()) == {0: 1, 1: 0}
+
+
 def test_a_missing_model_ends_with_a_plain_message(spark, tmp_path):
     with pytest.raises(SystemExit, match="No complete model"):
         main(["score", str(tmp_path), str(tmp_path), "--model", f"{tmp_path}/nowhere"])

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashcast.models import blocks as block_module
-from crashcast.models.blocks import Blocks, block_count
+from crashcast.models.binning import quantile_edges
+from crashcast.models.blocks import Blocks, partition_count
 from crashcast.models.boosting import BoostingSettings, boost
 from crashcast.models.generative import Adversarial, Variational
 from crashcast.models.objectives import Stack, Supervised
@@ -26,8 +27,9 @@ def examples(spark):
     )
 
 
-def packed(rows, *names):
-    return Blocks.pack(rows, ["id"], {"x": F.col("x").cast("array<float>"), **{name: F.col(name) for name in names}})
+def packed(rows, *names, **options):
+    columns = {"x": F.col("x").cast("array<float>"), **{name: F.col(name) for name in names}}
+    return Blocks.pack(rows, ["id"], columns, **options)
 
 
 @pytest.mark.parametrize(
@@ -76,14 +78,33 @@ def test_the_rate_is_halved_on_a_plateau_and_training_stops_when_patience_ends()
 
 
 @pytest.mark.parametrize("n_rows", [0, 1, 10**4, 10**7, 10**11])
-def test_blocks_are_of_bounded_size(n_rows):
-    assert n_rows / block_count(n_rows) <= 1.5 * block_module.MAX_BLOCK_ROWS
+def test_partitions_are_of_bounded_size(n_rows):
+    assert n_rows / partition_count(n_rows) <= block_module.MAX_PARTITION_ROWS
+
+
+@dataclass(frozen=True)
+class Counting:
+    """An objective whose tally is the sum of the rows' ids and of their squares."""
+
+    def initial(self, rng):
+        return {"weight": np.zeros(1)}
+
+    def gradients(self, params, batch, rng):
+        return {}, np.array([batch["id"].sum(), (batch["id"] ** 2).sum()])
+
+
+@pytest.mark.parametrize("n_rows, n_steps", [(600, 10), (8191, 128), (8193, 129), (65_535, 1024), (65_537, 1024)])
+def test_an_epoch_sees_each_row_once_and_its_steps_never_jump(spark, n_rows, n_steps):
+    with packed(spark.range(n_rows).withColumn("x", F.array(F.lit(0))), "id") as blocks:
+        run = train(Counting(), blocks, Schedule(max_epochs=1))
+    ids = np.arange(n_rows)
+    assert (run.best.loss, run.best.accuracy) == pytest.approx((ids.mean(), (ids**2).mean()), rel=1e-12)
+    assert run.optimizer["steps"] == pytest.approx(n_steps, abs=1)
 
 
 def test_many_blocks_are_added_up_in_a_tree(examples, monkeypatch):
-    monkeypatch.setattr(block_module, "block_count", lambda _: 11)
     monkeypatch.setattr(block_module, "FAN_IN", 3)
-    with packed(examples, "y") as blocks:
+    with packed(examples, "y", block_rows=550) as blocks:
         sums = blocks.total(lambda _, block: {"blocks": 1, "labels": np.bincount(block["y"], minlength=4)})
     assert sums["blocks"] == 11
     assert list(sums["labels"]) == list(np.bincount(frame(examples).y))
@@ -91,13 +112,13 @@ def test_many_blocks_are_added_up_in_a_tree(examples, monkeypatch):
 
 def test_a_resumed_run_equals_an_unbroken_one_on_any_layout(examples, tmp_path):
     schedule = Schedule(max_epochs=3)
-    with packed(examples, "y") as blocks:
+    with packed(examples, "y", block_rows=2500) as blocks:
         unbroken = train(CLASSIFIER, blocks, schedule, validation=blocks)
         train(CLASSIFIER, blocks, schedule, validation=blocks, checkpoints=str(tmp_path), stop_after=1)
     (tmp_path / "v00000002").mkdir()
     (tmp_path / "v00000002" / "progress.json").write_text('{"cut off')
 
-    with packed(examples.repartition(3), "y") as blocks:
+    with packed(examples.repartition(3), "y", block_rows=2500) as blocks:
         resumed = train(CLASSIFIER, blocks, schedule, validation=blocks, checkpoints=str(tmp_path))
     assert [epoch.attempt for epoch in resumed.history] == [1, 2, 2]
     assert [replace(epoch, attempt=1) for epoch in resumed.history] == unbroken.history
@@ -112,6 +133,21 @@ def test_a_checkpoint_of_other_data_or_settings_is_not_resumed(examples, tmp_pat
         assert [epoch.attempt for epoch in run.history] == [1] * stop_after
 
 
+@pytest.mark.parametrize("side", ["train", "validation"])
+@pytest.mark.parametrize(
+    "column, change",
+    [("x", "array(-x[0], x[1], x[2])"), ("y", "CASE id WHEN 1 THEN 2 WHEN 2 THEN 1 ELSE y END")],
+    ids=["a negated feature", "two swapped labels"],
+)
+def test_changes_that_leave_plain_sums_alone_start_afresh(spark, tmp_path, side, column, change):
+    rows = spark.range(201).selectExpr("id", "array(id - 100, 0, 1) AS x", "int(id % 4) AS y")
+    with packed(rows, "y") as same, packed(rows.withColumn(column, F.expr(change)), "y") as changed:
+        train(CLASSIFIER, same, Schedule(max_epochs=2), validation=same, checkpoints=str(tmp_path), stop_after=1)
+        learned, validation = (changed, same) if side == "train" else (same, changed)
+        run = train(CLASSIFIER, learned, Schedule(max_epochs=2), validation=validation, checkpoints=str(tmp_path))
+    assert [epoch.attempt for epoch in run.history] == [1, 1]
+
+
 @dataclass(frozen=True)
 class Overshooting:
     """A weight that training pushes ever upward, while validation is best where it is smallest."""
@@ -154,6 +190,42 @@ def test_boosting_stops_when_only_noise_is_left(examples):
     assert len(run.trees.roots) == 4 * (run.best_iteration + 1)
 
 
+def test_bin_edges_are_the_exact_quantiles_of_all_training_rows(examples):
+    values = np.sort(matrix(frame(examples.where("NOT held_out")).x).astype(np.float32), 0)
+    with packed(examples, "held_out", block_rows=1000) as blocks:
+        edges = quantile_edges(blocks, len(values), 3, 255)
+    for own, quantiles in zip(edges, values[np.arange(255) * (len(values) - 1) // 254].T):
+        np.testing.assert_array_equal(np.nextafter(own, np.float32(np.inf)), np.unique(quantiles)[1:])
+
+
+def test_trees_are_the_same_for_any_blocks_and_after_a_stop(examples, tmp_path):
+    settings = BoostingSettings(max_iterations=13, max_depth=3)
+    with packed(examples, "y", "held_out") as one, packed(examples, "y", "held_out", block_rows=2200) as three:
+        unbroken = boost(one, 3, settings)
+        assert boost(three, 3, settings, checkpoints=str(tmp_path), stop_after=1).best_iteration < 13
+        resumed = boost(three, 3, settings, checkpoints=str(tmp_path))
+    assert resumed.val_losses == unbroken.val_losses and len(list(tmp_path.iterdir())) == 2
+    np.testing.assert_equal(vars(resumed.trees), vars(unbroken.trees))
+
+
+def test_every_root_is_the_best_split_for_the_current_gradients(examples):
+    rows = frame(examples)
+    inputs, truth = matrix(rows.x).astype(np.float32), np.eye(4)[rows.y]
+    settings = BoostingSettings(max_iterations=4, max_depth=3, learning_rate=0.7, row_share=1, feature_share=1)
+    with packed(examples.withColumn("held_out", F.lit(False)), "y", "held_out") as blocks:
+        before, after = (boost(blocks, 3, replace(settings, max_iterations=n)).trees for n in (3, 4))
+        edges = quantile_edges(blocks, len(rows), 3, settings.n_bins)
+    p = before.probabilities(inputs)
+    lows = np.vstack([column < own[:, None] for column, own in zip(inputs.T, edges)])
+
+    def merit(sides):
+        return (sides @ (p - truth)) ** 2 / (sides @ (p * (1 - p) * 4 / 3) + 1)
+
+    best_gains = (merit(lows) + merit(~lows) - merit(np.ones(len(rows)))).max(0) / 2
+    # Each of the 6,000 derivatives is rounded to a grid of 6e-8 before it is summed.
+    np.testing.assert_allclose(after.gain[after.roots[-4:]], best_gains, atol=1e-4)
+
+
 def test_top_features_come_by_importance_and_those_above_the_mean_in_their_own_order():
     importances = {"a": 0.25, "d": 0.125, "c": 0.5, "b": 0.125}
     assert list(top_features(importances, 3)) == ["c", "a", "b"]

@@ -5,15 +5,16 @@ import math
 import numpy as np
 import pytest
 
-from crashcast.operators import cell_search, splits
+from crashcast.operators import cell_search, neighbours, splits
 from crashcast.operators.balancing import oversample
 from crashcast.operators.cells import CellTree
 from crashcast.operators.neighbours import APPROXIMATE, nearest_neighbours
 from crashcast.plans import preparation_sql, sampling, sampling_sql
 from crashcast.schema import ACCIDENT_COLUMNS
+from crashcast.session import Limit
 from crashcast.sources.store import StoredTable, load_report
 from crashcast.workspace import small_table
-from tests.support import Tables, assert_fifth_held_out, assert_same_rows, frame, matrix
+from tests.support import Tables, assert_fifth_held_out, assert_same_rows, frame, matrix, settings
 
 
 def test_leftover_places_go_to_the_largest_remainders_and_then_the_lower_class():
@@ -120,6 +121,37 @@ def test_the_approximate_search_finds_most_true_neighbours(spark, points):
     assert (found.separation <= found.id.map(farthest) * (1 + 1e-9)).groupby(found.group).mean().min() >= 0.8
 
 
+def test_no_task_gets_all_visitors_of_a_cell(spark):
+    homes = spark.range(6000).selectExpr(
+        "id",
+        "0 AS group",
+        "array(0D) AS vector",
+        "1D AS radius",
+        "id DIV 20 AS cell",
+        "IF(id < 20, array(), array(0L)) AS visits",
+    )
+    with settings(spark, {Limit.ROWS_PER_TASK.key: "500"}):
+        turns = frame(neighbours.turns_of(homes).groupBy("turn").count())
+    own, visitors = (turns["count"][turns.turn % 2 == parity] for parity in (0, 1))
+    assert visitors.sum() == 5980 and visitors.max() < 600 and list(own) == [20] * len(visitors)
+
+
+def test_oversampling_finds_near_neighbours_among_all_53_features(spark, medium):
+    stated = medium.sql(preparation_sql.ROBUST_FEATURE_MATRIX)
+    rows = spark.createDataFrame(stated).selectExpr("id", "int(label + 1) AS severity", "features")
+    made = frame(oversample(rows, 53).rows.where("copy_no > 0"))
+    minorities = [(row.id, row.severity, row.features) for row in rows.where("severity != 2").collect()]
+    nearest = {(row["id"], row["neighbour_id"]) for row in all_pairs_neighbours(minorities)}
+    made["is_near"] = [pair in nearest for pair in zip(made.parent_id, made.neighbour_id)]
+    assert made.groupby("severity").is_near.mean().min() >= 0.8
+
+
+def test_oversampling_refuses_repeated_ids(spark):
+    rows = spark.range(30).selectExpr("string(id % 29) AS id", "int(id < 9) + 1 AS severity", "array(0D) AS features")
+    with pytest.raises(ValueError, match="2 have the id '0'"):
+        oversample(rows, 1)
+
+
 def test_cells_stay_bounded_over_several_passes(spark):
     cloud = spark.range(30_000).selectExpr("id", "0 AS group", "array(randn(1), exp(randn(2))) AS vector")
     sizes = frame(CellTree.grow(cloud, {0: 30_000}, 32).with_cells(cloud).groupBy("cell").count())["count"]

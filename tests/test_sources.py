@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from crashcast.operators.deduplication import keep_latest
 from crashcast.plans import ingest, ingest_sql
+from crashcast.plans.training import train_from_csv
 from crashcast.schema import ACCIDENT_COLUMNS
 from crashcast.sources import csv_files, exports
 from crashcast.sources.accidents import read_accidents
@@ -52,6 +53,52 @@ def test_a_large_csv_file_is_split_among_tasks(spark, tmp_path):
         assert sorted(rows.select("id", "note").collect()) == [(i, 'a, "b"') for i in range(2000)]
 
 
+@pytest.mark.parametrize("ending", ["\n", "\r\n"])
+def test_files_with_quoted_line_breaks_are_split_among_tasks_too(spark, tmp_path, ending):
+    rng, pieces = random.Random(0), ["a", "é", ",", '"', "\n", "\n\n", "\r\n", "\uffff", "1,x"]
+    records = [(str(i), "".join(rng.choices(pieces, k=9000 if i == 700 else rng.randint(1, 9)))) for i in range(3000)]
+    for name, own in (("a.csv", records[:2000]), ("b.csv", records[2000:])):
+        with (tmp_path / name).open("w", newline="", encoding="utf-8-sig") as file:
+            csv.writer(file, lineterminator=ending).writerows([("ID", "Note"), *own, ()])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
+        rows = csv_files.read_csv_text(spark, str(tmp_path))
+        assert rows.select(F.spark_partition_id()).distinct().count() > 6
+        assert rows.columns == ["ID", "Note"] and sorted(rows.collect()) == sorted(records)
+
+
+def test_a_stray_quote_is_read_as_a_character(spark, tmp_path):
+    (tmp_path / "a.csv").write_text('id,note\n1,5" of snow\n2,"two\nlines"\n')
+    assert sorted(csv_files.read_csv_text(spark, str(tmp_path)).collect()) == [("1", '5" of snow'), ("2", "two\nlines")]
+
+
+def test_times_of_any_precision_and_whole_decimals_are_read(spark, tmp_path):
+    times = ["2023-05", "2023-05-03", "2023-05-03T15", "2023-05-03 15:30", "2023-05-03T15:30Z", "2023-05-03 15:30:07.5"]
+    (tmp_path / "a.csv").write_text("id,severity,start_time\n" + "".join(f"{i},2.0,{t}\n" for i, t in enumerate(times)))
+    parts = [(1,), (3,), (3, 15), (3, 15, 30), (3, 15, 30), (3, 15, 30, 7, 500_000)]
+    assert [row[1:] for row in sorted(read_accidents(spark, str(tmp_path)).collect())] == [
+        (2, datetime(2023, 5, *own)) for own in parts
+    ]
+
+
+@pytest.mark.parametrize(
+    "content, complaint",
+    [
+        ("severity,start_time\n2,2023-05-03\n", "needs the columns end_time"),
+        ("severity,start_time,end_time\n2,05/03/2023,2023-05-03\n", "start_time must be .* 05/03/2023"),
+    ],
+)
+def test_training_from_csv_names_a_missing_column_or_a_bad_time(spark, tmp_path, content, complaint):
+    (tmp_path / "a.csv").write_text(content)
+    with pytest.raises(Exception, match=complaint):
+        train_from_csv(spark, f"{tmp_path}/a.csv", f"{tmp_path}/output")
+
+
+def test_no_text_is_taken_for_null_in_the_copy(spark, tmp_path):
+    rows = list(enumerate(["\uffff", "a\uffff", "", None, "\x00"]))
+    csv_files.load_cached(spark, str(tmp_path), lambda: small_table(spark, rows, "id int, note string"))
+    assert sorted(csv_files.load_cached(spark, str(tmp_path), pytest.fail)[0].collect()) == rows
+
+
 def test_accident_csv_with_units_in_its_header_gets_the_standard_names(spark, tmp_path):
     (tmp_path / "a.csv").write_text("ID,Start Time,Temperature(F),Wind Speed(mph)\n007,2023-03-12T02:30:00,61,NaN\n")
     assert read_accidents(spark, str(tmp_path)).toArrow().to_pylist() == [
