@@ -131,6 +131,14 @@ class Blocks:
         laid_out = narrow.repartitionById(n_blocks, block).sortWithinPartitions("ticket")
         return cls(materialize(laid_out.mapInArrow(pack_partition, _SCHEMA)).persist(), n_rows, n_blocks)
 
+    def repeated(self, times: int) -> "Blocks":
+        """Every block several times, each copy in a task of its own. Copy ``c`` of block ``b`` is ``b * times + c``."""
+        if times == 1:
+            return self
+        copies = self.frame.selectExpr(f"explode(sequence(0, {times - 1})) AS copy", "block", "payload")
+        numbered, n_blocks = copies.selectExpr(f"block * {times} + copy AS block", "payload"), self.n_blocks * times
+        return replace(self, frame=numbered.repartitionById(n_blocks, "block"), n_blocks=n_blocks)
+
     def checksums(self) -> list[float]:
         """The row count and the sum of every column, in which a row has a random weight drawn from its key.
 

@@ -1,68 +1,19 @@
 """Ranking features by the importance that a random forest gives them, and choosing among them."""
 
-import logging
 import math
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
 
-import numpy as np
-from pyspark.ml.classification import RandomForestClassifier
-from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from crashcast.functions.draws import unit_draw
 from crashcast.functions.sql import array
-from crashcast.models.blocks import shuffled
+from crashcast.models.blocks import Blocks
 from crashcast.models.checkpoints import Checkpoints
+from crashcast.models.forest import ForestSettings, impurity_shares
 from crashcast.models.trees import TreeEnsemble
-from crashcast.schema import SEED, SEVERITIES
-from crashcast.workspace import materialize
-
-log = logging.getLogger(__name__)
 
 Importances = Mapping[str, float]
 
-# The deepest tree that MLlib can grow.
-GREATEST_DEPTH = 30
-# The split statistics that a task holds at a time. It decides the number of scans, not the trees.
-_STATISTICS_MB = 96
-
-
-@dataclass(frozen=True)
-class ForestSettings:
-    """The forest behind the importances. Its trees grow until their leaves are pure, so it grows with the rows."""
-
-    n_trees: int = 100
-    max_depth: int = GREATEST_DEPTH
-    seed: int = SEED
-
-
-def _grow_forest(rows: DataFrame, width: int, n_rows: int, n_classes: int, settings: ForestSettings) -> np.ndarray:
-    # Stating the numbers of classes and features saves the scans that would find them out.
-    classes = {"ml_attr": {"type": "nominal", "num_vals": max(n_classes, 2)}}
-    examples = materialize(shuffled(rows.select("id", "severity", "features"), ["id"], n_rows, settings.seed)).select(
-        (F.col("severity") - 1).cast("double").alias("label", metadata=classes),
-        array_to_vector("features").alias("features", metadata={"ml_attr": {"num_attrs": width}}),
-    )
-    forest = RandomForestClassifier(
-        numTrees=settings.n_trees,
-        maxDepth=settings.max_depth,
-        featureSubsetStrategy="sqrt",
-        cacheNodeIds=True,
-        maxMemoryInMB=_STATISTICS_MB,
-        seed=settings.seed,
-    ).fit(examples)
-    log.info("The forest has %d nodes", forest.totalNumNodes)
-    return forest.featureImportances.toArray()
-
-
-def _checksums(rows: DataFrame, width: int) -> list[float]:
-    """The row count and the sums of label and features, in which a row has a random weight drawn from its id."""
-    weighted = rows.withColumn("share", 2 * unit_draw(["id"], SEED, "checksum") - 1)
-    sums = (f"sum(share * {value})" for value in ("severity", *(f"features[{i}]" for i in range(width))))
-    return list(weighted.selectExpr("count(*)", *sums).first())
-
 
 def forest_importances(
     rows: DataFrame,
@@ -70,7 +21,6 @@ def forest_importances(
     n_rows: int,
     settings: ForestSettings = ForestSettings(),
     *,
-    n_classes: int = len(SEVERITIES),
     checkpoints: str | None = None,
 ) -> dict[str, float]:
     """Each feature's share of the impurity decrease when ``severity`` is learned from ``features``.
@@ -79,13 +29,15 @@ def forest_importances(
     """
     if not n_rows:
         return dict.fromkeys(names, 0.0)
-    saved = checkpoints and Checkpoints(rows.sparkSession, checkpoints, repr(settings), _checksums(rows, len(names)))
-    if found := saved and saved.load():
-        shares = found[0]["shares"]
-    else:
-        shares = _grow_forest(rows, len(names), n_rows, n_classes, settings)
-        if saved:
-            saved.save({"shares": shares})
+    columns = {"x": F.col("features").cast("array<float>"), "y": F.col("severity")}
+    with Blocks.pack(rows, ["id"], columns, n_rows=n_rows, seed=settings.seed) as blocks:
+        saved = checkpoints and Checkpoints(rows.sparkSession, checkpoints, repr(settings), blocks.checksums())
+        if found := saved and saved.load():
+            shares = found[0]["shares"]
+        else:
+            shares = impurity_shares(blocks, settings)
+            if saved:
+                saved.save({"shares": shares})
     return dict(zip(names, shares.tolist()))
 
 
