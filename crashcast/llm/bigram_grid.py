@@ -3,11 +3,15 @@
 The vocabulary is dealt into as many parts as the grid has rows. A pair lies in the row of its context's part and the
 column of its word's part. So the pairs of even the commonest word are spread over many cells, and a cell needs figures
 from two parts only. Columns of numbers travel between tasks as compressed arrays, not as a row per token.
+
+A task deals its tokens to a bounded number of destinations, so that these arrays stay long however many cells there
+are. In a large grid, tokens are therefore relayed through ever narrower ranges of cells.
 """
 
 import math
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -18,7 +22,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashcast.llm.batches import Columns, map_groups, map_texts, run_bounds
+from crashcast.llm.batches import Columns, batch_builder, map_groups, map_texts, run_bounds
 from crashcast.llm.corpus import settle
 from crashcast.llm.words import Words
 
@@ -27,7 +31,9 @@ BOUNDARY = 0
 SHORT_KEYS = 1 << 19
 LEAST_SIDE = 8
 TOKENS_PER_CELL = 2_500_000
+FAN_OUT = 256
 SLICE_BYTES = 6 << 20
+PORTION_TOKENS = 1 << 20
 PACKETS = "cell long, arrays array<binary>"
 
 
@@ -54,7 +60,7 @@ def unpack(packed: pa.ListScalar) -> list[np.ndarray]:
 
 
 class Pairs(NamedTuple):
-    """Distinct pairs: ``contexts[context_of[i]]`` is followed ``counts[i]`` times by ``words[word_of[i]]`` in training."""
+    """Distinct pairs: in training, ``words[word_of[i]]`` follows ``contexts[context_of[i]]`` ``counts[i]`` times."""
 
     contexts: np.ndarray
     words: np.ndarray
@@ -75,6 +81,41 @@ class Pairs(NamedTuple):
         return self.contexts[self.context_of[chosen]], self.words[self.word_of[chosen]], self.counts[chosen]
 
 
+class Tokens(NamedTuple):
+    """The keys of some tokens and of their contexts. Each array of ``documents`` has a token's value at its row."""
+
+    contexts: np.ndarray
+    words: np.ndarray
+    rows: np.ndarray
+    documents: list[np.ndarray]
+
+    def packet(self, chosen: np.ndarray) -> list[bytes]:
+        """The values and the token count of each document among the chosen tokens, then their context and word keys."""
+        runs = run_bounds(self.rows[chosen])
+        of_documents = [values[self.rows[chosen[runs[:-1]]]] for values in self.documents]
+        return pack([*of_documents, np.diff(runs), self.contexts[chosen], self.words[chosen]])
+
+    @classmethod
+    def of(cls, packets: list[list[np.ndarray]]) -> "Tokens":
+        """The tokens of some unpacked packets."""
+        *documents, n_tokens, contexts, words = map(np.concatenate, zip(*packets))
+        return cls(contexts, words, np.arange(len(n_tokens)).repeat(n_tokens), documents)
+
+
+def _portions(batches: Iterable[pa.RecordBatch]) -> Iterator[Tokens]:
+    """Join consecutive packets for one destination into portions of bounded size."""
+    packets = (packet for batch in batches for packet in zip(batch["cell"].to_pylist(), batch["arrays"]))
+    for _, alike in groupby(packets, key=lambda packet: packet[0]):
+        held, n_held = [], 0
+        for _, arrays in alike:
+            if n_held >= PORTION_TOKENS:
+                yield Tokens.of(held)
+                held, n_held = [], 0
+            held.append(unpack(arrays))
+            n_held += len(held[-1][-1])
+        yield Tokens.of(held)
+
+
 @dataclass(frozen=True)
 class Grid:
     """The grid's ``side``, and the hashes of the commonest words, whose keys are their short ranks.
@@ -84,10 +125,13 @@ class Grid:
 
     side: int
     common: Broadcast
+    fan_out: int
 
     @classmethod
-    def plan(cls, texts: DataFrame, tokens_per_cell: int) -> "Grid":
+    def plan(cls, texts: DataFrame, tokens_per_cell: int, fan_out: int) -> "Grid":
         """Size the grid by the corpus's tokens, and list the words that recur most."""
+        if fan_out < 2:
+            raise ValueError("Tokens must be dealt to at least two destinations at a time")
 
         def count(batch: pa.RecordBatch) -> Columns:
             hashes, uses = np.unique(Words(batch["text"], lower=True).hashes().view(np.int64), return_counts=True)
@@ -100,23 +144,33 @@ class Grid:
         n_tokens = commonest["uses"].to_numpy().max(initial=0)
         side = max(LEAST_SIDE, math.ceil(math.sqrt(n_tokens / tokens_per_cell)))
         hashes = commonest["hash"].drop_null().to_numpy().view(np.uint64)
-        return cls(side, texts.sparkSession.sparkContext.broadcast(pd.Index(hashes)))
+        return cls(side, texts.sparkSession.sparkContext.broadcast(pd.Index(hashes)), fan_out)
 
-    def _tokens(self, batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The context key, the key and the row of every token."""
+    def _tokens(self, batch: pa.RecordBatch) -> Tokens:
+        """Every token of the texts, with the other columns as its document's values."""
         words = Words(batch["text"], lower=True)
         hashes = words.hashes()
         ranks = self.common.value.get_indexer(hashes) + 1
         keys = np.where(ranks > 0, ranks, (hashes >> 2 | 1 << 62).view(np.int64))
         keys = np.insert(keys, words.offsets[1:], BOUNDARY)
-        return np.roll(keys, 1), keys, np.repeat(np.arange(len(batch)), words.counts + 1)
-
-    def _by_cell(self, contexts: np.ndarray, words: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-        """Each cell that has any of the pairs, and their places in order."""
-        cells = (contexts % self.side * self.side + words % self.side).astype(np.min_scalar_type(self.side**2))
-        order = np.argsort(cells, kind="stable")
-        for places in np.split(order, run_bounds(cells[order])[1:-1]):
-            yield int(cells[places[0]]), places
+        documents = [column.to_numpy(False) for column in batch.drop_columns("text").columns]
+        return Tokens(np.roll(keys, 1), keys, np.repeat(np.arange(len(batch)), words.counts + 1), documents)
+
+    def _by_range(self, tokens: Tokens, span: int) -> Iterator[tuple[int, np.ndarray]]:
+        """The first cell of each range of ``span`` cells that has any of the tokens, and their places in order."""
+        cells = tokens.contexts % self.side * self.side + tokens.words % self.side
+        ranges = cells.astype(np.min_scalar_type(self.side**2)) // span
+        order = np.argsort(ranges, kind="stable")
+        for places in np.split(order, run_bounds(ranges[order])[1:-1]):
+            yield int(ranges[places[0]]) * span, places
+
+    def _map_tokens(self, texts: DataFrame, function: Callable[[Tokens], Columns], schema: str, span: int) -> DataFrame:
+        """Apply a function to all tokens, in portions that each reach ``fan_out`` ranges of ``span`` cells at most."""
+        if span * self.fan_out >= self.side**2:
+            return map_texts(texts, lambda batch: function(self._tokens(batch)), schema, SLICE_BYTES)
+        build = batch_builder(schema)
+        relayed = self.token_packets(texts, span * self.fan_out).hint("rebalance", "cell").sortWithinPartitions("cell")
+        return relayed.mapInArrow(lambda batches: map(build, map(function, _portions(batches))), schema)
 
     def count_pairs(self, texts: DataFrame) -> DataFrame:
         """Per ``cell``: all its ``Pairs`` as ``arrays``, the ``repeated`` ones alone, and its number of ``tokens``.
@@ -124,11 +178,10 @@ class Grid:
         Only rows that ``learn`` are counted, but the pairs of the others are listed too.
         """
 
-        def count(batch: pa.RecordBatch) -> Columns:
-            contexts, words, rows = self._tokens(batch)
-            learns = batch["learn"].to_numpy(False)[rows]
-            cells, places = zip(*self._by_cell(contexts, words))
-            arrays = [pack(Pairs.of(contexts[own], words[own], learns[own]).keys()) for own in places]
+        def count(tokens: Tokens) -> Columns:
+            learns = tokens.documents[0][tokens.rows]
+            cells, places = zip(*self._by_range(tokens, 1))
+            arrays = [pack(Pairs.of(tokens.contexts[own], tokens.words[own], learns[own]).keys()) for own in places]
             return {"cell": cells, "arrays": arrays, "tokens": list(map(len, places))}
 
         def merge(packets: pa.Table) -> Columns:
@@ -140,20 +193,14 @@ class Grid:
                 "tokens": [packets["tokens"].to_numpy().sum()],
             }
 
-        packets = map_texts(texts, count, f"{PACKETS}, tokens long", SLICE_BYTES)
+        packets = self._map_tokens(texts.select("learn", "text"), count, f"{PACKETS}, tokens long", 1)
         return settle(map_groups(packets, ["cell"], merge, f"{PACKETS}, repeated array<binary>, tokens long"))
 
-    def token_packets(self, texts: DataFrame) -> DataFrame:
-        """The tokens by ``cell``: the key and token count of each document there, then the context and word keys."""
+    def token_packets(self, texts: DataFrame, span: int = 1) -> DataFrame:
+        """All tokens, as the ``arrays`` of ``Tokens.packet``, by the first ``cell`` of their range of ``span``."""
 
-        def deal(batch: pa.RecordBatch) -> Columns:
-            contexts, words, rows = self._tokens(batch)
-            ranks, text_hashes = batch["rank"].to_numpy(), batch["text_hash"].to_numpy()
-            packets = {}
-            for cell, own in self._by_cell(contexts, words):
-                runs = run_bounds(rows[own])
-                docs = rows[own[runs[:-1]]]
-                packets[cell] = pack([ranks[docs], text_hashes[docs], np.diff(runs), contexts[own], words[own]])
-            return {"cell": list(packets), "arrays": list(packets.values())}
+        def deal(tokens: Tokens) -> Columns:
+            cells, places = zip(*self._by_range(tokens, span))
+            return {"cell": cells, "arrays": list(map(tokens.packet, places))}
 
-        return map_texts(texts, deal, PACKETS, SLICE_BYTES)
+        return self._map_tokens(texts, deal, PACKETS, span)

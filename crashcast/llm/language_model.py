@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashcast.llm.batches import Columns, batch_builder, offsets_of
-from crashcast.llm.bigram_grid import BOUNDARY, TOKENS_PER_CELL, Grid, Pairs, unpack
+from crashcast.llm.bigram_grid import BOUNDARY, FAN_OUT, TOKENS_PER_CELL, Grid, Pairs, unpack
 from crashcast.llm.corpus import DOCUMENT_KEY, attach, id_of, rank_of, settle, whole_text
 from crashcast.llm.franchise import Franchise, PitmanYor, arrays_of, fit_franchise
 from crashcast.workspace import spread
@@ -42,7 +42,12 @@ def _score_cell(model: Franchise, figures: pa.Table, packets: pa.Table) -> list[
 
 
 def language_model_scores(
-    docs: DataFrame, learn_from: Column, settings: PitmanYor = PitmanYor(), *, tokens_per_cell: int = TOKENS_PER_CELL
+    docs: DataFrame,
+    learn_from: Column,
+    settings: PitmanYor = PitmanYor(),
+    *,
+    tokens_per_cell: int = TOKENS_PER_CELL,
+    fan_out: int = FAN_OUT,
 ) -> DataFrame:
     """Learn from all rows for which ``learn_from`` is true, and score every row.
 
@@ -53,7 +58,7 @@ def language_model_scores(
 
     A null or empty text is one end. Repeated rows are each learned from and each get a row, as do null ids. With
     nothing to learn from, every token is that further word and has probability 1. No rows give no rows, and other
-    columns matter only to ``learn_from``.
+    columns matter only to ``learn_from``. The last two arguments lay out the work; see ``bigram_grid``.
     """
     texts = spread(docs).select(
         rank_of("doc_id").alias("rank"),
@@ -61,8 +66,8 @@ def language_model_scores(
         F.coalesce(learn_from, F.lit(False)).alias("learn"),
         whole_text().alias("text"),
     )
-    grid = Grid.plan(texts.select("text"), tokens_per_cell)
-    cells = grid.count_pairs(texts.select("learn", "text"))
+    grid = Grid.plan(texts.select("text"), tokens_per_cell, fan_out)
+    cells = grid.count_pairs(texts)
     model, figures = fit_franchise(cells, grid.side, settings)
 
     # A very frequent pair fills its cell with tokens, so such a cell is scored by several tasks.

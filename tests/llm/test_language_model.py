@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from crashcast.llm.bigram_grid import Grid
 from crashcast.llm.franchise import PitmanYor
 from crashcast.llm.language_model import language_model_scores
 from crashcast.llm.seating import log_stirling_numbers, sample_tables
@@ -17,8 +18,9 @@ from tests.support import assert_same_rows
 QUICK = PitmanYor(burn_in=1, samples=2)
 
 
-def scores_by_id(spark, rows, learn_from, settings=QUICK):
-    return dict(language_model_scores(documents(spark, rows), F.expr(learn_from), settings).select("doc_id", "score").collect())
+def scores_by_id(spark, rows, learn_from, settings=QUICK, **layout):
+    scores = language_model_scores(documents(spark, rows), F.expr(learn_from), settings, **layout)
+    return dict(scores.select("doc_id", "score").collect())
 
 
 def partitions(n):
@@ -60,9 +62,24 @@ def test_counts_and_base_scores_cover_all_rows_even_in_salted_cells(spark):
         }
         for (doc_id, _), own in zip(rows, tokens)
     ]
-    scores = language_model_scores(documents(spark, rows), F.expr("doc_id % 3 != 0"), QUICK, tokens_per_cell=700).toArrow()
+    docs = documents(spark, rows)
+    scores = language_model_scores(docs, F.expr("doc_id % 3 != 0"), QUICK, tokens_per_cell=700).toArrow()
     assert_same_rows(scores.select(list(expected[0])), expected)
-    np.testing.assert_allclose(scores["perplexity"], 10 ** -(scores["score"].to_numpy() / scores["n_tokens"].to_numpy()))
+    np.testing.assert_allclose(scores["perplexity"], 10 ** -np.divide(scores["score"], scores["n_tokens"]))
+
+
+def test_relayed_tokens_get_the_same_scores(spark):
+    rng = random.Random(1)
+    rows = list(enumerate([prose(rng, rng.randrange(200)) for _ in range(80)] + [None]))
+    direct, relayed = (scores_by_id(spark, rows, "doc_id % 3 != 0", fan_out=fan_out) for fan_out in (64, 5))
+    assert relayed == pytest.approx(direct, rel=1e-12)
+
+
+def test_relaying_gathers_the_tokens_of_many_tasks_into_few_packets(spark):
+    rng = random.Random(2)
+    texts = documents(spark, [(i, prose(rng, 3000)) for i in range(16)], 8).select("doc_id", "text")
+    direct, relayed = (Grid.plan(texts, 10_000, fan_out).token_packets(texts).count() for fan_out in (64, 8))
+    assert relayed == 64 < direct / 4
 
 
 def test_a_seating_that_leaves_no_choice_gives_the_probabilities_worked_out_by_hand(spark):
