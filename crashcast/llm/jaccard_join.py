@@ -15,7 +15,7 @@ from crashcast.llm.batches import Columns, binary_rows, map_texts, offsets_of, r
 from crashcast.llm.chosen_path import ChosenPath, sketch_sets
 from crashcast.llm.components import connected_components
 from crashcast.llm.corpus import DOCUMENT_KEY, attach, keyed, settle
-from crashcast.llm.links import class_report, count_links, fold_copies, with_blocks, with_classes
+from crashcast.llm.links import class_report, connecting_links, count_links, fold_copies, with_blocks, with_classes
 from crashcast.llm.words import Words, gram_hashes
 from crashcast.operators.ranking import first_per_group
 from crashcast.workspace import spread
@@ -93,20 +93,29 @@ def similarities(texts: pa.ChunkedArray, left: np.ndarray, right: np.ndarray, n:
     return shared / (sizes[left, None] + sizes[right] - shared)
 
 
-def _classes(docs: DataFrame, search: ChosenPath, shingle_words: int, block_documents: int) -> DataFrame:
-    """The key of every row, with the columns that ``with_classes`` adds."""
+def _classes(
+    docs: DataFrame, search: ChosenPath, shingle_words: int, block_documents: int, *, count_all: bool
+) -> DataFrame:
+    """The key of every row, with the columns of ``with_classes``. Unless ``count_all``, ``n_links`` is only a flag."""
     texts = spread(keyed(docs).drop("row"))
+
+    def with_texts(members: DataFrame) -> DataFrame:
+        size = 8 * F.size("facing") if "facing" in members.columns else 0
+        joined = attach(texts, settle(members), DOCUMENT_KEY, spread_by=[F.spark_partition_id()], row_bytes=size)
+        return first_per_group(joined.drop(*DOCUMENT_KEY, "n_words"), ["node"], ["group"], 1).drop("rank")
+
+    def compare(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        return similarities(tile["text"], left, right, shingle_words) >= search.threshold
+
     sketches = settle(map_texts(texts, lambda batch: _sketch(batch, shingle_words), SKETCHES))
     nodes = fold_copies(sketches)
     groups = connected_components(search.candidate_edges(nodes)).withColumnRenamed("component", "group")
-
     share_of_block = F.greatest(F.lit(1 / block_documents), F.least(F.col("n_words") / BLOCK_WORDS, F.lit(1.0)))
     members = with_blocks(settle(nodes.drop("digest", "sketch").join(groups, "node")), share_of_block)
-    with_text = attach(texts, settle(members.drop("n_words")), DOCUMENT_KEY, spread_by=[F.spark_partition_id()])
-    once_each = first_per_group(with_text.drop(*DOCUMENT_KEY), ["node"], ["group"], 1).drop("rank")
-    links = count_links(
-        once_each, lambda tile, left, right: similarities(tile["text"], left, right, shingle_words) >= search.threshold
-    )
+    if count_all:
+        links = count_links(with_texts(members), compare)
+    else:
+        links = connecting_links(members, share_of_block, with_texts, compare)
     return with_classes(sketches.select(*DOCUMENT_KEY, "digest"), nodes, links)
 
 
@@ -117,21 +126,28 @@ def jaccard_join(
     shingle_words: int = SHINGLE_WORDS,
     block_documents: int = BLOCK_DOCUMENTS,
 ) -> DataFrame:
-    """Per row: ``doc_id``, its ``n_links`` to other rows, the least id that links lead to as ``class_id``, and ``kept``.
+    """Per row: ``doc_id``, its ``n_links`` to other rows, the least id reachable as ``class_id``, and ``kept``.
 
     Words are split at ASCII white space and have A to Z lower-cased; a text with fewer than ``shingle_words`` is one
     shingle, and long texts count whole. A pair exactly at the threshold is linked. A text that is null or has no
     word links with nothing. Repeated rows link with each other, and a null id counts as the largest. No rows give no
     rows, and other columns are ignored.
     """
-    return class_report(_classes(docs, search, shingle_words, block_documents), "doc_id", "class_id")
+    return class_report(_classes(docs, search, shingle_words, block_documents, count_all=True), "doc_id", "class_id")
 
 
 def drop_near_duplicates(
-    docs: DataFrame, search: ChosenPath = ChosenPath(), *, shingle_words: int = SHINGLE_WORDS
+    docs: DataFrame,
+    search: ChosenPath = ChosenPath(),
+    *,
+    shingle_words: int = SHINGLE_WORDS,
+    block_documents: int = BLOCK_DOCUMENTS,
 ) -> DataFrame:
-    """Exactly one row of each class of ``jaccard_join``, that of the least id, with all its columns as they were."""
-    linked = _classes(docs, search, shingle_words, BLOCK_DOCUMENTS).where("n_links > 0")
+    """Exactly one row of each class of ``jaccard_join``, that of the least id, with all its columns as they were.
+
+    Links are not counted, so documents that are already known to share a class need not be compared.
+    """
+    linked = _classes(docs, search, shingle_words, block_documents, count_all=False).where("n_links > 0")
     linked = settle(linked.select(*DOCUMENT_KEY, "component", "first").distinct())
     rows = attach(keyed(docs).drop("text"), linked, DOCUMENT_KEY, spread_by=[F.spark_partition_id()], how="left")
     firsts = first_per_group(rows.where("rank = first"), ["component"], ["text_hash"], 1, "place")

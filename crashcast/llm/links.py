@@ -36,14 +36,20 @@ def with_blocks(members: DataFrame, share_of_block: Column) -> DataFrame:
     return attach(members, settle(sizes.where("size > 1").drop("size")), ["group"], spread_by=["node"])
 
 
+def _own_block(n_blocks: str = "n_blocks") -> Column:
+    return F.pmod(F.xxhash64("node"), n_blocks)
+
+
+def _facing_all(members: DataFrame) -> DataFrame:
+    """Lay out the members so that every two nodes of a group meet exactly once."""
+    return members.withColumns({"block": _own_block(), "facing": F.sequence(F.lit(0), F.col("n_blocks") - 1)})
+
+
 def _map_tiles(
     members: DataFrame, compare: Comparison, report: Callable[[pa.Table, np.ndarray, np.ndarray], Columns], schema: str
 ) -> DataFrame:
-    """Compare every two nodes of a group exactly once, and ``report`` on the linked row numbers of each tile."""
-    tiles = members.withColumns({
-        "block": F.pmod(F.xxhash64("node"), "n_blocks"),
-        "facing": F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)),
-    })
+    """Compare each ``block`` with those it is ``facing``, and ``report`` on the linked row numbers of each tile."""
+    tiles = members.withColumn("facing", F.explode("facing"))
     tiles = tiles.withColumns({"low": F.least("block", "facing"), "high": F.greatest("block", "facing")})
 
     def apply(tile: pa.Table) -> Columns:
@@ -64,19 +70,54 @@ def linked_members(members: DataFrame, compare: Comparison) -> DataFrame:
         is_linked[left] = is_linked[right] = True
         return {name: tile[name].to_numpy()[is_linked] for name in ("group", "node")}
 
-    return _map_tiles(members, compare, report, "group long, node long").distinct()
+    return _map_tiles(_facing_all(members), compare, report, "group long, node long").distinct()
+
+
+def _report_links(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> Columns:
+    nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
+    n_links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
+    roots, linked = nodes[merge_labels(np.arange(len(tile)), left, right)], n_links > 0
+    return {"node": nodes[linked], "n_links": n_links[linked].astype(np.int64), "other": roots[linked]}
 
 
 def count_links(members: DataFrame, compare: Comparison) -> DataFrame:
     """The links among rows of ``with_blocks``, per tile and node. A link counts once for each of the ``copies``."""
+    return _map_tiles(_facing_all(members), compare, _report_links, LINKS)
 
-    def report(tile: pa.Table, left: np.ndarray, right: np.ndarray) -> Columns:
-        nodes, copies = tile["node"].to_numpy(), tile["copies"].to_numpy()
-        n_links = np.bincount(left, copies[right], len(tile)) + np.bincount(right, copies[left], len(tile))
-        roots, linked = nodes[merge_labels(np.arange(len(tile)), left, right)], n_links > 0
-        return {"node": nodes[linked], "n_links": n_links[linked].astype(np.int64), "other": roots[linked]}
 
-    return _map_tiles(members, compare, report, LINKS)
+def _facing_outsiders(members: DataFrame, components: DataFrame, share_of_block: Column) -> DataFrame:
+    """Lay out the members so that all pairs of a group meet, except those within its largest component."""
+    placed = settle(members.join(components, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    loads = placed.groupBy("group", "component").agg(F.sum(share_of_block).alias("load"))
+    cores = loads.groupBy("group").agg(
+        F.max(F.struct("load", "component"))["component"].alias("core"),
+        F.ceil(F.sum("load") - F.max("load")).alias("n_outer"),
+    )
+    divided = attach(placed, settle(cores.where("n_outer > 0")), ["group"], spread_by=["node"])
+    is_outside = F.col("component") != F.col("core")
+    block = F.when(is_outside, _own_block("n_outer")).otherwise(F.col("n_outer") + _own_block())
+    n_faced = F.col("n_outer") + F.when(is_outside, F.col("n_blocks")).otherwise(0)
+    return divided.select(*members.columns, block.alias("block"), F.sequence(F.lit(0), n_faced - 1).alias("facing"))
+
+
+def connecting_links(
+    members: DataFrame, share_of_block: Column, with_content: Callable[[DataFrame], DataFrame], compare: Comparison
+) -> DataFrame:
+    """Enough rows like those of ``count_links`` to give the same classes, though not the same numbers of links.
+
+    Each block first meets only itself and its two neighbours, which already connects a crowd of near copies. Only
+    the nodes outside a group's largest component then meet everyone, so the work for a crowd grows with its size and
+    not with the square. ``with_content`` adds what ``compare`` needs to the members that are laid out.
+    """
+    beside = F.array_distinct(F.array(*(F.pmod(_own_block() + step, "n_blocks") for step in (-1, 0, 1))))
+    ring = members.withColumns({"block": _own_block(), "facing": beside})
+    links = _map_tiles(with_content(ring), compare, _report_links, LINKS)
+    unfinished = members.where(F.col("n_blocks") > F.size(beside))
+    if unfinished.isEmpty():
+        return links
+    links = settle(links)
+    rest = _facing_outsiders(unfinished, connected_components(links), share_of_block)
+    return links.union(_map_tiles(with_content(rest), compare, _report_links, LINKS))
 
 
 def with_classes(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:

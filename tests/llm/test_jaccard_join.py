@@ -4,9 +4,12 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from crashcast.llm.chosen_path import ChosenPath, sketch_sets
+from crashcast.llm.components import connected_components
 from crashcast.llm.jaccard_join import drop_near_duplicates, jaccard_join
+from crashcast.llm.links import connecting_links, with_blocks
 from tests.llm.samples import assert_rows, classes_by_links, documents, edited, lower_ascii, odd_rows, prose, words_of
 
 
@@ -43,17 +46,43 @@ def test_buckets_split_by_spark_and_groups_cut_into_tiles_lose_no_link(spark, ro
     assert_rows(jaccard_join(documents(spark, rows), search, block_documents=20), ["*"], expected)
 
 
+def kept_ids(expected):
+    """Repeats of a linked row are one class, while rows without links are each their own."""
+    rows = [*{row for row in expected if row[1]}, *(row for row in expected if not row[1])]
+    return [(doc_id,) for doc_id, _, _, kept in rows if kept]
+
+
 def test_one_whole_row_of_each_class_is_left(spark, rows, expected, at_scale):
     docs = documents(spark, rows)
     left = drop_near_duplicates(docs)
     assert left.columns == docs.columns and set(left.collect()) <= set(docs.collect())
-    assert_rows(left, ["doc_id"], [row[:1] for row in [*{r for r in expected if r[1]}, *(r for r in expected if not r[1])] if row[3]])
+    assert_rows(left, ["doc_id"], kept_ids(expected))
+
+
+def test_chains_and_crowds_of_many_blocks_leave_the_same_rows(spark, rows, expected):
+    assert_rows(drop_near_duplicates(documents(spark, rows), block_documents=2), ["doc_id"], kept_ids(expected))
+
+
+def test_a_crowd_is_connected_without_comparing_all_its_pairs(spark):
+    n_compared, share = spark.sparkContext.accumulator(0), F.lit(1 / 20)
+
+    def compare(tile, left, right):
+        """All nodes are linked, except that 0 is linked with 1 alone."""
+        n_compared.add(len(left) * len(right))
+        here, there = tile["node"].to_numpy()[left, None], tile["node"].to_numpy()[right]
+        return (here * there > 0) | (here + there == 1)
+
+    members = with_blocks(spark.range(2000).selectExpr("id AS node", "0L AS group", "1L AS copies"), share)
+    components = connected_components(connecting_links(members, share, lambda laid_out: laid_out, compare))
+    assert [row["count"] for row in components.groupBy("component").count().collect()] == [2000]
+    assert n_compared.value < 2000 * 60
 
 
 @pytest.mark.parametrize("size", [5, 50, 2000])
 def test_sketches_agree_as_often_as_their_sets_overlap(size):
     tokens = np.random.default_rng(size).integers(2**64, size=(200, size), dtype=np.uint64)
-    whole, most = (sketch_sets(own.ravel(), np.arange(200).repeat(own.shape[1]), 200) for own in (tokens, tokens[:, size // 5 :]))
+    sets = tokens, tokens[:, size // 5 :]
+    whole, most = (sketch_sets(own.ravel(), np.arange(200).repeat(own.shape[1]), 200) for own in sets)
     assert (whole == most).mean() == pytest.approx(0.8, abs=0.01) and (whole == most).mean(1).std() < 0.042
 
 
