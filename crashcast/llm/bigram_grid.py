@@ -139,7 +139,8 @@ class Grid:
             with_total = pa.concat_arrays([pa.array(hashes[uses > 1]), pa.nulls(1, pa.int64())])
             return {"hash": with_total, "uses": np.append(uses[uses > 1], uses.sum() + len(batch))}
 
-        uses = map_texts(texts, count, "hash long, uses long", SLICE_BYTES).groupBy("hash").agg(F.sum("uses").alias("uses"))
+        by_slice = map_texts(texts, count, "hash long, uses long", SLICE_BYTES)
+        uses = by_slice.groupBy("hash").agg(F.sum("uses").alias("uses"))
         commonest = settle(uses.orderBy(F.desc("uses"), "hash").limit(SHORT_KEYS)).toArrow()
         n_tokens = commonest["uses"].to_numpy().max(initial=0)
         side = max(LEAST_SIDE, math.ceil(math.sqrt(n_tokens / tokens_per_cell)))

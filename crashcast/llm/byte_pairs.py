@@ -110,8 +110,12 @@ def encode(docs: DataFrame, ranks: Mapping[bytes, int], *, decode_again: bool =
     def apply(batch: pa.RecordBatch) -> Columns:
         table, by_id, cache = shared.value
         ids, offsets = encode_by_chunks(batch["text"], lambda new: _encode_chunks(new, table, cache["ids"]), cache)
-        decoded = _decode(ids, offsets, by_id) if decode_again else None
-        return {"doc_id": batch["doc_id"], "n_tokens": np.diff(offsets), "ids": binaries(ids, offsets), "decoded": decoded}
+        return {
+            "doc_id": batch["doc_id"],
+            "n_tokens": np.diff(offsets),
+            "ids": binaries(ids, offsets),
+            "decoded": _decode(ids, offsets, by_id) if decode_again else None,
+        }
 
     schema = "doc_id long, n_tokens long, ids binary" + (", decoded binary" if decode_again else "")
     return map_texts(spread(texts(docs)), apply, schema)

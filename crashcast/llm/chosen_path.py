@@ -164,7 +164,8 @@ class ChosenPath:
                 joined, staying = batch.filter(joins), np.flatnonzero(~leaves)
                 yield build({"path": pa.nulls(len(joined)), "node": joined["node"], "other": joined["other"]})
                 paths, sets = self._split(batch["path"].to_numpy().view(np.uint64)[staying], staying, sketches)
-                yield build({"path": paths.view(np.int64), "node": batch["node"].take(sets), "other": pa.nulls(len(sets))})
+                nodes = batch["node"].take(sets)
+                yield build({"path": paths.view(np.int64), "node": nodes, "other": pa.nulls(len(nodes))})
 
         members = settle(members)
         samples = first_per_group(members, ["path"], [F.xxhash64("path", "node")], PIVOT_SAMPLE)

@@ -78,8 +78,8 @@ class Franchise:
         own = np.where(pairs.counts > 0, pairs.counts - settings.discount, 0)
         own[pairs.counts > 1] -= settings.discount * (tables.mean(0) - 1)
         for sample, (sent, seated) in enumerate(zip(in_parent[::2], in_parent[1::2])):
-            uniform = (settings.parent_strength + settings.parent_discount * self.parent_tables[sample]) / (self.n_words + 1)
-            parent = sent - settings.parent_discount * seated + uniform
+            parent_opening = settings.parent_strength + settings.parent_discount * self.parent_tables[sample]
+            parent = sent - settings.parent_discount * seated + parent_opening / (self.n_words + 1)
             parent /= settings.parent_strength + self.parent_customers[sample]
             opening = settings.strength + settings.discount * context_tables[sample]
             own += opening[pairs.context_of] * parent[pairs.word_of] / settings.samples
@@ -155,7 +155,9 @@ def _totals(messages: DataFrame, n: int) -> list[float]:
     return list(messages.agg(*(F.zeroifnull(F.sum(F.col("totals")[place])) for place in range(n))).first())
 
 
-def _update_part(vocabulary: pa.Table, messages: pa.Table, settings: PitmanYor, sweep: int, pull: float) -> list[Message]:
+def _update_part(
+    vocabulary: pa.Table, messages: pa.Table, settings: PitmanYor, sweep: int, pull: float
+) -> list[Message]:
     """The first half of a sweep. ``pull`` is the parent's weight of opening a table for any one dish."""
     part = vocabulary["part"][0].as_py()
     random = np.random.default_rng([settings.seed, sweep, 0, part])
@@ -170,13 +172,14 @@ def _update_part(vocabulary: pa.Table, messages: pa.Table, settings: PitmanYor,
         "words": random.gamma(sent - settings.parent_discount * seated) + pull * (sent > 0),
     }
     totals = [float(sent.sum()), float(seated.sum()), weights["words"].sum()]
+    table_counts = messages.filter(messages["kind"].to_numpy() == "tables")
     return [
         Message(part, None, "state", pack([context_tables, sent, seated]), totals),
         *(
             Message(None, cell, kind, pack([weights[kind][places].astype(np.float32).view(np.uint32)]))
             for cell, kind, places, _ in requests
         ),
-        *(Message(**row | {"part": None}) for row in messages.filter(messages["kind"].to_numpy() == "tables").to_pylist()),
+        *(Message(**row | {"part": None}) for row in table_counts.to_pylist()),
     ]
 
 
@@ -190,9 +193,8 @@ def _reseat_cell(
 ) -> list[Message]:
     """The second half of a sweep."""
     cell, pairs = repeated["cell"][0].as_py(), Pairs(*unpack(repeated["arrays"][0]))
-    opening, parent = (
-        arrays_of(messages, kind)[0][0].astype(np.uint32).view(np.float32).astype(float) for kind in ("contexts", "words")
-    )
+    weight_bits = (arrays_of(messages, kind)[0][0].astype(np.uint32) for kind in ("contexts", "words"))
+    opening, parent = (bits.view(np.float32).astype(float) for bits in weight_bits)
     pull = np.maximum(opening[pairs.context_of] * parent[pairs.word_of] / parent_weight, LEAST_WEIGHT)
     random = np.random.default_rng([settings.seed, sweep, 1, cell])
     return _report_seating(cell, side, pairs, sample_tables(pairs.counts, pull, settings.discount, random))
@@ -220,9 +222,10 @@ def fit_franchise(cells: DataFrame, side: int, settings: PitmanYor) -> tuple[Fra
     random = np.random.default_rng(settings.seed)
     kept, parent_totals, parent_tables = vocabulary.withColumn("sweep", F.lit(0)), [], n_words
     for sweep in range(settings.burn_in + settings.samples + 1):
-        opening = settings.parent_discount * random.gamma(settings.parent_strength / settings.parent_discount + parent_tables)
-        pull = opening / (n_words + 1)
-        state = settle(_exchange(vocabulary, seating, "part", partial(_update_part, settings=settings, sweep=sweep, pull=pull)))
+        shape = settings.parent_strength / settings.parent_discount + parent_tables
+        pull = settings.parent_discount * random.gamma(shape) / (n_words + 1)
+        update = partial(_update_part, settings=settings, sweep=sweep, pull=pull)
+        state = settle(_exchange(vocabulary, seating, "part", update))
         parent_customers, parent_tables, weight = _totals(state, 3)
         reseat = partial(_reseat_cell, side=side, settings=settings, sweep=sweep, parent_weight=weight + pull)
         seating = _exchange(repeated, state.where("kind != 'tables'"), "cell", reseat)

@@ -73,7 +73,9 @@ TEMPLATES = (
             ("AGPL-3.0", "GNU Affero", 3),
         )
     ),
-    Template("MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Mozilla"),
+    Template(
+        "MPL-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", "Mozilla"
+    ),
     Template("CC-BY-4.0", "Licensed under CC BY 4.0.", "CC BY 4"),
     Template("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0.", "CC BY SA 4"),
     Template("CC-BY-ND-4.0", "Licensed under CC BY-ND 4.0.", "CC BY ND 4"),

@@ -63,7 +63,9 @@ def patience_alignment(text: Sequence[Hashable], template: Sequence[Hashable]) -
         while 0 <= here < here_end - 1 and there < there_end - 1 and text[here + 1] == template[there + 1]:
             here, there = here + 1, there + 1
             aligned.append((here, there))
-        while here + 1 < here_end < len(text) and there + 1 < there_end and text[here_end - 1] == template[there_end - 1]:
+        while (
+            here + 1 < here_end < len(text) and there + 1 < there_end and text[here_end - 1] == template[there_end - 1]
+        ):
             here_end, there_end = here_end - 1, there_end - 1
             aligned.append((here_end, there_end))
         if here + 1 < here_end and there + 1 < there_end:

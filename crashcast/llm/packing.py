@@ -175,7 +175,9 @@ def cut_into_pieces(
     return map_texts(spread(texts(docs)), cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def pack(pieces: DataFrame, *, capacity: int = SEQUENCE_TOKENS, order: Sequence[str] = ("doc_id", "piece")) -> DataFrame:
+def pack(
+    pieces: DataFrame, *, capacity: int = SEQUENCE_TOKENS, order: Sequence[str] = ("doc_id", "piece")
+) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows that have a ``length``, replacing columns of those names.
 
     Sequences are numbered from 0 and filled without gaps. Pieces of equal length are placed by ``order``, and those
@@ -190,8 +192,8 @@ def pack(pieces: DataFrame, *, capacity: int = SEQUENCE_TOKENS, order: Sequence[
 
     plan = list(best_fit_decreasing(histogram, capacity))
     placements = small_table(pieces.sparkSession, plan, ", ".join(f"`{name}` long" for name in Placement._fields))
-    numbered = with_position(rows, ["length"], ["order"])
-    placed = lookup(numbered, placements, ["length"], table_bytes=len(plan) * BYTES_PER_NARROW_ROW, row_key=["position"])
+    numbered, size = with_position(rows, ["length"], ["order"]), len(plan) * BYTES_PER_NARROW_ROW
+    placed = lookup(numbered, placements, ["length"], table_bytes=size, row_key=["position"])
     return placed.where("position >= begin AND position < `end`").selectExpr(
         "row.*",
         "first + (position - begin) DIV each AS sequence_id",
@@ -200,7 +202,7 @@ def pack(pieces: DataFrame, *, capacity: int = SEQUENCE_TOKENS, order: Sequence[
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """Per sequence of packed pieces: ``sequence_id``, its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """Per sequence: ``sequence_id``, its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     in_order = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "ids")))
     return packed.groupBy("sequence_id").agg(in_order.alias("pieces")).select(
         "sequence_id",

@@ -54,7 +54,7 @@ def _locate(passages: pa.Table, stretches: pa.Table) -> Columns:
     automaton.make_automaton()
 
     streamed = enumerate(range(len(passages), len(words.counts))) if len(passages) else ()
-    matches = [(row, *match) for row, at in streamed for match in automaton.iter(symbols[offsets[at] : offsets[at + 1]])]
+    matches = [(row, *hit) for row, at in streamed for hit in automaton.iter(symbols[offsets[at] : offsets[at + 1]])]
     rows, lasts, found = np.array(matches, np.int64).reshape(-1, 3).T
     starts, holders = lasts + 1 - words.counts[found], passages["holder"].to_numpy()[found]
     spans = run_bounds(rows, holders, np.cumsum(starts > np.roll(lasts, 1) + 1))

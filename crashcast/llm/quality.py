@@ -128,7 +128,9 @@ def isotonic_curve(scores: np.ndarray, positives: np.ndarray, counts: np.ndarray
     return score_sums / sizes, positive_sums / sizes
 
 
-def _calibrate(labelled: DataFrame, features: FourierFeatures, fold_weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _calibrate(
+    labelled: DataFrame, features: FourierFeatures, fold_weights: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     schema = "step long, label int"
     build = batch_builder(schema)
 

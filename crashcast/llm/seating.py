@@ -23,7 +23,9 @@ def log_stirling_numbers(discount: float, most: int) -> np.ndarray:
     return table
 
 
-def _crowded_tables(customers: np.ndarray, pull: np.ndarray, discount: float, random: np.random.Generator) -> np.ndarray:
+def _crowded_tables(
+    customers: np.ndarray, pull: np.ndarray, discount: float, random: np.random.Generator
+) -> np.ndarray:
     """The saddle point ``z`` solves ``pull * z * (1 - z) ** (discount - 1) = customers`` and gives the mean count."""
     low, high = np.full(len(customers), -200.0), np.zeros(len(customers))
     for _ in range(50):

@@ -7,6 +7,7 @@ whose anchors occur in no other document cannot match and is not sent at all.
 """
 
 from collections.abc import Sequence
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -63,7 +64,8 @@ def _routes(texts: DataFrame, window: int) -> DataFrame:
     )
     routes = settle(routes.where("is_shared").drop("is_shared"))
     routed = attach(anchors, routes, ["anchor"], spread_by=["rank", F.spark_partition_id()], few_match=True)
-    runs = routed.groupBy(*DOCUMENT_KEY).agg(F.sort_array(F.collect_set(F.struct("start", "end", "route"))).alias("runs"))
+    in_order = F.sort_array(F.collect_set(F.struct("start", "end", "route")))
+    runs = routed.groupBy(*DOCUMENT_KEY).agg(in_order.alias("runs"))
     return settle(runs.select(*DOCUMENT_KEY, _joined_up(F.col("runs")).alias("spans")))
 
 
@@ -97,7 +99,7 @@ def _remove(batch: pa.RecordBatch, single_spaces: bool) -> Columns:
     cuts = [[start] for start in words.bounds[:-1].tolist()]
     for row, first, last in zip(owners[runs[:-1]], removed[runs[:-1]], removed[runs[1:] - 1]):
         cuts[row] += resume[first], resume[last + 1]
-    kept = (b"".join(data[a:b] for a, b in zip(own[::2], [*own[1::2], end])) for own, end in zip(cuts, words.bounds[1:]))
+    kept = (b"".join(data[a:b] for a, b in batched([*own, end], 2)) for own, end in zip(cuts, words.bounds[1:]))
     return {
         "text": [b" ".join(text.split()) for text in kept] if single_spaces else list(kept),
         "n_words": words.counts,

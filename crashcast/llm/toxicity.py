@@ -62,9 +62,9 @@ class _Windows:
         """``slots[feature, word]``: where the word itself, its prefixes and its suffixes lie in the tables."""
         words = Words(distinct)
         views, lengths = eight_byte_views(words.data), words.ends - words.starts
-        affixes = [views[words.starts] & LOW_BYTES[np.minimum(lengths, n)] for n in PREFIX_BYTES]
-        affixes += [views[words.ends - np.minimum(lengths, n)] & LOW_BYTES[np.minimum(lengths, n)] for n in SUFFIX_BYTES]
-        features = np.stack([words.hashes(), *affixes])
+        heads, tails = (np.minimum.outer(sizes, lengths) for sizes in (PREFIX_BYTES, SUFFIX_BYTES))
+        prefixes, suffixes = views[words.starts] & LOW_BYTES[heads], views[words.ends - tails] & LOW_BYTES[tails]
+        features = np.vstack([words.hashes(), prefixes, suffixes])
         kinds = np.arange(len(features), dtype=np.uint64)[:, None] * np.uint64(GOLDEN)
         return (mix(features + kinds) >> (64 - SLOT_BITS)).view(np.int64)
 

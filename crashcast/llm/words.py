@@ -54,7 +54,11 @@ def fold_windows(values: np.ndarray, width: int, combine: Callable) -> np.ndarra
 
 def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     """A hash of every ``n`` consecutive word hashes, by the position of the first."""
-    return mix(fold_windows(hashes, n, lambda left, right, length: left * np.uint64(pow(GOLDEN, length, 2**64)) + right))
+
+    def append(left: np.ndarray, right: np.ndarray, length: int) -> np.ndarray:
+        return left * np.uint64(pow(GOLDEN, length, 2**64)) + right
+
+    return mix(fold_windows(hashes, n, append))
 
 
 class Words:

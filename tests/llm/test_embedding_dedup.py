@@ -59,7 +59,8 @@ def test_links_and_components_are_those_of_all_pairs(spark, rows):
 
 
 def test_many_bands_and_tiles_count_each_link_once(spark, rows):
-    found = near_duplicate_vectors(embeddings(spark, rows), CodeSearch(recall=1 - 1e-7), bucket_vectors=30, block_vectors=25)
+    search = CodeSearch(recall=1 - 1e-7)
+    found = near_duplicate_vectors(embeddings(spark, rows), search, bucket_vectors=30, block_vectors=25)
     assert_rows(found, ["*"], all_pairs(rows))
 
 

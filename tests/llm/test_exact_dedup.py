@@ -41,7 +41,7 @@ def test_one_whole_row_of_each_text_is_left(spark, rows, filter_bytes):
 
 
 def test_few_rows_without_a_copy_are_taken_for_repeats(spark):
-    hashed = spark.range(0, 21_000, 1, 4).select("id", F.unhex(F.sha2(F.expr("string(id % 20000)"), 256)).alias("digest"))
+    hashed = spark.range(0, 21_000, 1, 4).withColumn("digest", F.unhex(F.sha2(F.expr("string(id % 20000)"), 256)))
     suspects = {row.id for row in mark_possible_repeats(hashed).where("may_repeat").collect()}
     assert {*range(1000), *range(20_000, 21_000)} <= suspects and len(suspects) < 2000 + 190
 

@@ -53,7 +53,8 @@ def test_reworded_and_multiple_notices_count_but_scattered_words_do_not(spark):
         f"{TEMPLATES[2].text} {TEMPLATES[0].text}": (["Apache-2.0", "MIT"], [1.0] * 2),
     }
     found = scan_licenses(documents(spark, list(enumerate(cases))))
-    assert_rows(found, ["doc_id", "notices.license", "notices.coverage"], [(i, *v) for i, v in enumerate(cases.values())])
+    expected = [(doc_id, *notices) for doc_id, notices in enumerate(cases.values())]
+    assert_rows(found, ["doc_id", "notices.license", "notices.coverage"], expected)
 
 
 def test_odd_rows_have_no_licence(spark):

@@ -49,8 +49,8 @@ def test_small_shards_and_crowded_routes_give_the_same_words(spark, rows, at_sca
 
 @pytest.mark.parametrize("window", [2, 7])
 def test_texts_full_of_chance_repeats_are_judged_exactly(spark, window):
-    rng = random.Random(window)
-    rows = [(i, " ".join(rng.choices("abcdefghijklmnopqrstu"[: 21 // window], k=rng.randrange(40)))) for i in range(150)]
+    rng, letters = random.Random(window), "abcdefghijklmnopqrstu"[: 21 // window]
+    rows = [(i, " ".join(rng.choices(letters, k=rng.randrange(40)))) for i in range(150)]
     remains = remove_repeated_passages(documents(spark, rows), window=window, single_spaces=True)
     assert_rows(remains, COLUMNS, by_all_windows(rows, window))
 

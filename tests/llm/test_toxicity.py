@@ -34,7 +34,7 @@ def model(spark):
 
 def test_gradients_match_finite_differences():
     rng = np.random.default_rng(0)
-    weights = {name: values + 0.1 * rng.normal(size=values.shape) for name, values in initial_weights(3, 4, rng).items()}
+    weights = {name: own + 0.1 * rng.normal(size=own.shape) for name, own in initial_weights(3, 4, rng).items()}
     inputs, by_logit = rng.normal(size=(6, 3, 5)), rng.normal(size=5)
     by_weight, by_input = ForwardPass(weights, inputs).gradients(by_logit)
 
@@ -66,7 +66,8 @@ def test_odd_rows_are_scored_and_kept_as_they_are(spark, model):
     docs = documents(spark, [*odd_rows(), (1, rude(random.Random(3), "some words"))])
     scores = toxicity_scores(docs, model).collect()
     assert len(scores) == len(odd_rows()) + 1 and all(0 <= score <= 1 for _, score in scores)
-    assert in_order(drop_toxic(docs, model, 0.7).collect()) == in_order(row for row in docs.collect() if row.doc_id != 1)
+    harmless = [row for row in docs.collect() if row.doc_id != 1]
+    assert in_order(drop_toxic(docs, model, 0.7).collect()) == in_order(harmless)
     assert toxicity_scores(documents(spark, []), model).isEmpty()
 
 

@@ -34,7 +34,8 @@ def test_windows_are_folded_whole(width):
     values[100] = 1
     windows = [tuple(values[start : start + width]) for start in range(len(values) - width + 1)]
     assert list(fold_windows(values, width, lambda a, b, _: np.minimum(a, b))) == list(map(min, windows))
-    assert len(set(zip(gram_hashes(values, width), windows))) == len(set(gram_hashes(values, width))) == len(set(windows))
+    hashes = gram_hashes(values, width)
+    assert len(set(zip(hashes, windows))) == len(set(hashes)) == len(set(windows))
 
 
 def test_slices_are_bounded_and_lose_no_row():
