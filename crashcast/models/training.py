@@ -33,6 +33,8 @@ class Schedule:
     Attributes:
         patience: training stops after this many epochs in a row without a lower validation loss.
         plateau: the learning rate is halved after this many such epochs, but not below ``min_learning_rate``.
+        averaging: the share that the weights kept so far retain when those of a better epoch are taken. Above 0 the
+            result is a moving average, which steadies networks that circle their optimum, as adversarial ones do.
     """
 
     max_epochs: int = 50
@@ -42,6 +44,7 @@ class Schedule:
     patience: int | None = 5
     plateau: int = 3
     min_learning_rate: float = 1e-6
+    averaging: float = 0.0
     seed: int = SEED
 
 
@@ -185,7 +188,8 @@ def train(
     while not run.is_finished(schedule) and (stop_after is None or len(run.history) < stop_after):
         epoch, rate = len(run.history) + 1, run.next_learning_rate(schedule)
         run.optimizer, results = _Sweep(objective, schedule, shapes, run.optimizer, epoch, rate).over(rows)
-        params = _views(run.optimizer["state"][0], shapes)
+        latest = _views(run.optimizer["state"][0], shapes)
+        params = {name: own + schedule.averaging * (run.params[name] - own) for name, own in latest.items()}
         run.history.append(Epoch(epoch, attempt, rate, *results, *_validate(objective, params, validation)))
         if run.epochs_without_gain == 0:
             run.params = params

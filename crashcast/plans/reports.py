@@ -37,7 +37,7 @@ __all__ = [
 ]
 
 PHOTO_SCHEDULE = Schedule(max_epochs=40, batch_size=32, learning_rate=2e-3)
-GENERATOR_SCHEDULE = Schedule(max_epochs=150, batch_size=16, learning_rate=2e-3, momentum=0.5)
+GENERATOR_SCHEDULE = Schedule(max_epochs=150, batch_size=16, learning_rate=2e-3, momentum=0.5, averaging=0.9)
 # Standardized photo measures are scaled down to about the size of a word's entry in a term vector.
 _PHOTO_WEIGHT = 0.125
 _VERDICT = ("probability", "int(probability > 0.5) AS predicted")
