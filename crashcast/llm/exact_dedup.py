@@ -25,6 +25,8 @@ BITS_PER_ROW = 12
 PROBES = 6
 BLOCK_BYTES = 32 << 10
 FILTER_BYTES = 64 << 20
+# Each of these tasks sends a whole filter, so their number must not grow with the rows.
+FILLING_TASKS = 8
 
 
 def _digest() -> Column:
@@ -52,7 +54,7 @@ def _set(bitmap: np.ndarray, bits: np.ndarray) -> None:
 
 
 def _repeat_filter(hashed: DataFrame, n_blocks: int) -> Broadcast:
-    """The first pass: tasks fill their own filters, which are merged block by block."""
+    """The first pass, over stored digests: tasks fill their own filters, which are merged block by block."""
     layout, merged_layout = "block int, once binary, twice binary", "block int, twice binary"
     build, build_merged = batch_builder(layout), batch_builder(merged_layout)
 
@@ -72,7 +74,8 @@ def _repeat_filter(hashed: DataFrame, n_blocks: int) -> Broadcast:
                 once |= more_once
         yield build_merged({"block": [key[0].as_py()], "twice": [twice.tobytes()]})
 
-    blocks = hashed.select("digest").mapInArrow(fill, layout).groupBy("block").applyInArrow(merge, merged_layout)
+    filled = hashed.select("digest").coalesce(FILLING_TASKS).mapInArrow(fill, layout)
+    blocks = filled.groupBy("block").applyInArrow(merge, merged_layout)
     bitmap = np.zeros((n_blocks, BLOCK_BYTES), np.uint8)
     for block, content in blocks.collect():
         bitmap[block] = np.frombuffer(content, np.uint8)
@@ -94,12 +97,12 @@ def mark_possible_repeats(hashed: DataFrame, filter_bytes: int = FILTER_BYTES) -
     No filter is larger than ``filter_bytes``, rounded up to a block. If the rows need more, they are written out
     by shards of their digest, still without a shuffle, and the shards are filtered one after another.
     """
-    spark = hashed.sparkSession
-    needed = max(hashed.count(), 1) * BITS_PER_ROW / 8
+    spark, digests = hashed.sparkSession, materialize(hashed.select("digest"))
+    needed = max(digests.count(), 1) * BITS_PER_ROW / 8
     n_shards = math.ceil(needed / filter_bytes)
     n_blocks = math.ceil(needed / n_shards / BLOCK_BYTES)
     if n_shards == 1:
-        return _probe(hashed, _repeat_filter(hashed, n_blocks))
+        return _probe(hashed, _repeat_filter(digests, n_blocks))
 
     folder = output_folder(spark, None, "exact-dedup")
     sharded = hashed.withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(n_shards)))
