@@ -7,11 +7,13 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 SLICE_BYTES = 2 << 20
+BATCH_BYTES = 6 << 20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Any]
 
@@ -27,6 +29,15 @@ def batch_builder(schema: str) -> Callable[[Columns], pa.RecordBatch]:
     return lambda columns: pa.record_batch([column(columns[field.name], field.type) for field in layout], layout)
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python in batches of ``BATCH_BYTES``, unless the session names a size of its own.
+
+    A batch is held several times over outside the heap, and by default ten thousand texts make one.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def text_slices(batches: Iterable[pa.RecordBatch], slice_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows, so that the ``text`` of a slice exceeds ``slice_bytes`` by one row at most."""
     for batch in batches:
@@ -39,6 +50,7 @@ def map_texts(
     rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str, slice_bytes: int = SLICE_BYTES
 ) -> DataFrame:
     """Apply a function to slices of rows that have a ``text`` which is never null."""
+    bound_batches(rows.sparkSession)
     build = batch_builder(schema)
     return rows.mapInArrow(lambda batches: map(build, map(function, text_slices(batches, slice_bytes))), schema)
 

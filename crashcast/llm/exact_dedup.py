@@ -12,10 +12,10 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashcast.llm.batches import batch_builder, binary_rows, byte_matrix, flat_bytes
+from crashcast.llm.batches import batch_builder, binary_rows, bound_batches, byte_matrix, flat_bytes
 from crashcast.llm.corpus import attach, texts, whole_text
 from crashcast.operators.ranking import first_per_group
 from crashcast.workspace import materialize, output_folder
@@ -29,8 +29,9 @@ FILTER_BYTES = 64 << 20
 FILLING_TASKS = 8
 
 
-def _digest() -> Column:
+def _digest(spark: SparkSession) -> Column:
     """The SHA-256 of the text with A to Z lower-cased."""
+    bound_batches(spark)
 
     def digest(text: pa.Array) -> pa.Array:
         encoded = text.cast(pa.large_binary())
@@ -123,7 +124,8 @@ def exact_duplicates(docs: DataFrame, *, filter_bytes: int = FILTER_BYTES) -> Da
     whole. The largest id stays, and a null id only if the group has no other. Repeated rows each count towards the
     group's size and get the same verdict. No rows give no rows; other columns are ignored.
     """
-    marked = mark_possible_repeats(materialize(texts(docs).select("doc_id", _digest())), filter_bytes)
+    hashed = materialize(texts(docs).select("doc_id", _digest(docs.sparkSession)))
+    marked = mark_possible_repeats(hashed, filter_bytes)
     alone = marked.where("NOT may_repeat").withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1)})
     suspects = materialize(marked.where("may_repeat"))
     groups = suspects.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
@@ -137,7 +139,9 @@ def drop_exact_duplicates(docs: DataFrame, *, filter_bytes: int = FILTER_BYTES)
 
     Of rows that tie in id, one stays, chosen by a hash of the text as written.
     """
-    marked = mark_possible_repeats(docs.select(F.struct("*").alias("row"), _digest()), filter_bytes)
-    order = [F.desc_nulls_last("row.doc_id"), F.xxhash64("row.text")]
-    winners = first_per_group(marked.where("may_repeat"), ["digest"], order, 1)
+    columns = F.struct("*").alias("row"), _digest(docs.sparkSession)
+    marked = mark_possible_repeats(docs.select(*columns), filter_bytes)
+    # The few suspects are hashed anew. To keep their digests, every task would need a second Python worker.
+    suspects = materialize(marked.where("may_repeat").select("row.*")).select(*columns)
+    winners = first_per_group(suspects, ["digest"], [F.desc_nulls_last("row.doc_id"), F.xxhash64("row.text")], 1)
     return marked.where("NOT may_repeat").select("row.*").union(winners.select("row.*"))

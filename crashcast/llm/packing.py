@@ -6,6 +6,7 @@ has at most one entry per token of a sequence. Each piece then finds its place f
 its length. The result is that of one sequential run over the whole corpus, with nothing lost to sharding.
 """
 
+import os
 from collections.abc import Iterator, Mapping, Sequence
 from itertools import batched, chain
 from typing import NamedTuple
@@ -102,6 +103,8 @@ def best_fit_decreasing(histogram: Mapping[int, int], capacity: int) -> Iterator
 
 def _encode(tokenizer: Tokenizer, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The ids of the parts end to end, and their offsets."""
+    # A task has one core, and every further thread of the tokenizer would keep memory of its own.
+    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
     tokenizer.encode_special_tokens = True
     calls = batched(parts, TEXTS_PER_CALL)
     found = [one.ids for call in calls for one in tokenizer.encode_batch_fast(call, add_special_tokens=False)]

@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashcast.llm.batches import offsets_of, ranges, run_bounds, text_slices
+from crashcast.llm.batches import bound_batches, offsets_of, ranges, run_bounds, text_slices
 from crashcast.llm.corpus import settle, texts, whole_text, with_labels
 from crashcast.llm.recurrent import ForwardPass, Weights, initial_weights, sigmoid
 from crashcast.llm.words import GOLDEN, LOW_BYTES, Words, eight_byte_views, letters_and_digits, mix
@@ -26,6 +26,7 @@ SLOT_BITS = 20
 EMBEDDING_WIDTH = 3
 N_UNITS = 8
 WINDOWS_PER_STEP = 512
+COUNTED_BYTES_PER_STEP = 1 << 19
 # Log-odds are lowered by this many standard errors, so that a rare feature is not toxic by chance.
 STANDARD_ERRORS = 3.0
 
@@ -94,7 +95,7 @@ class _Windows:
 def _text_counts(values: pa.Array) -> np.ndarray:
     """In how many of the texts each slot occurs."""
     counts = np.zeros(1 << SLOT_BITS, np.float32)
-    for batch in text_slices([pa.record_batch({"text": values})]):
+    for batch in text_slices([pa.record_batch({"text": values})], COUNTED_BYTES_PER_STEP):
         windows = _Windows(batch["text"])
         uses = np.sort((windows.slots[:, windows.numbers] * len(batch) + windows.owners).ravel())
         counts += np.bincount(uses[run_bounds(uses)[:-1]] // len(batch), minlength=len(counts))
@@ -125,6 +126,7 @@ class ToxicityModel:
 
     def score(self, spark: SparkSession) -> Column:
         """The probability for a row's whole ``text``."""
+        bound_batches(spark)
         shared = spark.sparkContext.broadcast(vars(self))
 
         def apply(text: pa.Array) -> pa.Array:
