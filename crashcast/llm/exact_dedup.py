@@ -3,6 +3,9 @@
 The first pass builds a Bloom filter of the bits that were hit at least twice. The second pass probes it: a hash
 with a bit outside the filter occurs once, and its row passes straight through. The other rows are grouped by their
 whole SHA-256, so a false alarm costs a shuffled row and never a wrong answer.
+
+A filter of all hashes soon outgrows a task. It is then held in parts by many tasks, which pass on only the hashes that
+they meet again. What is broadcast has a fixed size either way, and the number of jobs does not grow with the rows.
 """
 
 import hashlib
@@ -11,14 +14,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashcast.llm.batches import batch_builder, binary_rows, bound_batches, byte_matrix, flat_bytes
 from crashcast.llm.corpus import attach, texts, whole_text
+from crashcast.llm.words import mix
 from crashcast.operators.ranking import first_per_group
-from crashcast.workspace import materialize, output_folder
+from crashcast.workspace import materialize
 
 # About one in 300 rows without a copy is shuffled all the same.
 BITS_PER_ROW = 12
@@ -27,6 +30,8 @@ BLOCK_BYTES = 32 << 10
 FILTER_BYTES = 64 << 20
 # Each of these tasks sends a whole filter, so their number must not grow with the rows.
 FILLING_TASKS = 8
+# A hash enters the filters by its first bytes, its key.
+KEY_BYTES = 8
 
 
 def _digest(spark: SparkSession) -> Column:
@@ -40,10 +45,18 @@ def _digest(spark: SparkSession) -> Column:
     return F.arrow_udf(digest, "binary")(whole_text()).alias("digest")
 
 
-def _bits(digests: pa.Array, n_bytes: int) -> np.ndarray:
-    """The filter bits of each digest, by double hashing."""
-    words = flat_bytes(digests)[0].view("<u8").reshape(-1, 4)
-    return ((words[:, :1] + words[:, 1:2] * np.arange(PROBES, dtype=np.uint64)) % (8 * n_bytes)).astype(np.int64)
+def _key() -> Column:
+    return F.substring("digest", 1, KEY_BYTES).alias("key")
+
+
+def _numbers(keys: pa.Array) -> np.ndarray:
+    return flat_bytes(keys)[0].view("<u8")
+
+
+def _bits(keys: np.ndarray, n_bytes: int) -> np.ndarray:
+    """The filter bits of each key, by double hashing."""
+    starts = mix(keys)[:, None]
+    return ((starts + mix(starts) * np.arange(PROBES, dtype=np.uint64)) % (8 * n_bytes)).astype(np.int64)
 
 
 def _is_set(bitmap: np.ndarray, bits: np.ndarray) -> np.ndarray:
@@ -54,15 +67,15 @@ def _set(bitmap: np.ndarray, bits: np.ndarray) -> None:
     np.bitwise_or.at(bitmap, bits >> 3, (1 << (bits & 7)).astype(np.uint8))
 
 
-def _repeat_filter(hashed: DataFrame, n_blocks: int) -> Broadcast:
-    """The first pass, over stored digests: tasks fill their own filters, which are merged block by block."""
+def _filter_in_one_part(keys: DataFrame, n_blocks: int) -> np.ndarray:
+    """The first pass, over stored keys: tasks fill their own filters, which are merged block by block."""
     layout, merged_layout = "block int, once binary, twice binary", "block int, twice binary"
     build, build_merged = batch_builder(layout), batch_builder(merged_layout)
 
     def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         once, twice = np.zeros((2, n_blocks, BLOCK_BYTES), np.uint8)
         for batch in batches:
-            bits, hits = np.unique(_bits(batch["digest"], once.size), return_counts=True)
+            bits, hits = np.unique(_bits(_numbers(batch["key"]), once.size), return_counts=True)
             _set(twice.ravel(), bits[(hits > 1) | _is_set(once.ravel(), bits)])
             _set(once.ravel(), bits)
         yield build({"block": np.arange(n_blocks), "once": binary_rows(once), "twice": binary_rows(twice)})
@@ -75,46 +88,69 @@ def _repeat_filter(hashed: DataFrame, n_blocks: int) -> Broadcast:
                 once |= more_once
         yield build_merged({"block": [key[0].as_py()], "twice": [twice.tobytes()]})
 
-    filled = hashed.select("digest").coalesce(FILLING_TASKS).mapInArrow(fill, layout)
+    filled = keys.coalesce(FILLING_TASKS).mapInArrow(fill, layout)
     blocks = filled.groupBy("block").applyInArrow(merge, merged_layout)
     bitmap = np.zeros((n_blocks, BLOCK_BYTES), np.uint8)
     for block, content in blocks.collect():
         bitmap[block] = np.frombuffer(content, np.uint8)
-    return hashed.sparkSession.sparkContext.broadcast(bitmap.ravel())
+    return bitmap.reshape(1, -1)
+
+
+def _filter_in_parts(keys: DataFrame, n_parts: int, seen_bytes: int, repeated_bytes: int) -> np.ndarray:
+    """The first pass for many rows: a part's task keeps a filter of the keys seen, and returns one of those repeated.
+
+    A key travels once per batch that holds it, so a huge group of copies does not crowd its part.
+    """
+    layout, filter_layout = "part int, key long, again boolean", "part int, repeated binary"
+    build, build_filter = batch_builder(layout), batch_builder(filter_layout)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            distinct, uses = np.unique(_numbers(batch["key"]), return_counts=True)
+            yield build({"part": distinct % n_parts, "key": distinct.view(np.int64), "again": uses > 1})
+
+    def sift(part: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen, repeated = np.zeros(seen_bytes, np.uint8), np.zeros(repeated_bytes, np.uint8)
+        for batch in batches:
+            dealt = batch["key"].to_numpy().view(np.uint64)
+            distinct, uses = np.unique(np.append(dealt, dealt[batch["again"].to_numpy(False)]), return_counts=True)
+            bits = _bits(distinct, seen_bytes)
+            _set(repeated, _bits(distinct[(uses > 1) | _is_set(seen, bits).all(1)], repeated_bytes))
+            _set(seen, bits)
+        yield build_filter({"part": [part[0].as_py()], "repeated": [repeated.tobytes()]})
+
+    parts = keys.mapInArrow(deal, layout).groupBy("part").applyInArrow(sift, filter_layout)
+    bitmap = np.zeros((n_parts, repeated_bytes), np.uint8)
+    for part, content in parts.collect():
+        bitmap[part] = np.frombuffer(content, np.uint8)
+    return bitmap
 
 
-def _probe(hashed: DataFrame, bitmap: Broadcast) -> DataFrame:
-    """The second pass."""
+def _probe(hashed: DataFrame, bitmap: np.ndarray) -> DataFrame:
+    """The second pass. The filter has a row per part."""
+    shared, (n_parts, n_bytes) = hashed.sparkSession.sparkContext.broadcast(bitmap.ravel()), bitmap.shape
 
-    def may_repeat(digests: pa.Array) -> pa.Array:
-        return pa.array(_is_set(bitmap.value, _bits(digests, len(bitmap.value))).all(1))
+    def may_repeat(keys: pa.Array) -> pa.Array:
+        numbers = _numbers(keys)
+        part_starts = (numbers % n_parts).astype(np.int64) * 8 * n_bytes
+        return pa.array(_is_set(shared.value, part_starts[:, None] + _bits(numbers, n_bytes)).all(1))
 
-    return hashed.withColumn("may_repeat", F.arrow_udf(may_repeat, "boolean")("digest"))
+    return hashed.withColumn("may_repeat", F.arrow_udf(may_repeat, "boolean")(_key()))
 
 
 def mark_possible_repeats(hashed: DataFrame, filter_bytes: int = FILTER_BYTES) -> DataFrame:
-    """Add ``may_repeat``, which is true for every row whose 32-byte ``digest`` occurs again, and for few others.
+    """Add ``may_repeat``, which is true for every row whose ``digest`` occurs again, and for few others.
 
-    No filter is larger than ``filter_bytes``, rounded up to a block. If the rows need more, they are written out
-    by shards of their digest, still without a shuffle, and the shards are filtered one after another.
+    The rows themselves are neither shuffled nor stored. The filter that is broadcast takes about ``filter_bytes`` at
+    most. Allow ``BITS_PER_ROW`` for each distinct digest that repeats; with less, more rows are marked in vain.
     """
-    spark, digests = hashed.sparkSession, materialize(hashed.select("digest"))
-    needed = max(digests.count(), 1) * BITS_PER_ROW / 8
-    n_shards = math.ceil(needed / filter_bytes)
-    n_blocks = math.ceil(needed / n_shards / BLOCK_BYTES)
-    if n_shards == 1:
-        return _probe(hashed, _repeat_filter(digests, n_blocks))
-
-    folder = output_folder(spark, None, "exact-dedup")
-    sharded = hashed.withColumn("shard", F.pmod(F.xxhash64("digest"), F.lit(n_shards)))
-    sharded.write.partitionBy("shard").parquet(f"{folder}/hashed")
-    sharded = spark.read.schema(sharded.schema).parquet(f"{folder}/hashed")
-    for shard in range(n_shards):
-        rows = sharded.where(F.col("shard") == shard).drop("shard")
-        bitmap = _repeat_filter(rows, n_blocks)
-        _probe(rows, bitmap).write.parquet(f"{folder}/marked/shard={shard}")
-        bitmap.destroy()
-    return spark.read.parquet(f"{folder}/marked").drop("shard")
+    keys = materialize(hashed.select(_key()))
+    needed = math.ceil(max(keys.count(), 1) * BITS_PER_ROW / 8)
+    if needed <= filter_bytes:
+        return _probe(hashed, _filter_in_one_part(keys, math.ceil(needed / BLOCK_BYTES)))
+    n_parts = FILLING_TASKS * math.ceil(needed / filter_bytes)
+    seen_bytes, repeated_bytes = (math.ceil(n_bytes / n_parts) for n_bytes in (needed, filter_bytes))
+    return _probe(hashed, _filter_in_parts(keys, n_parts, seen_bytes, repeated_bytes))
 
 
 def exact_duplicates(docs: DataFrame, *, filter_bytes: int = FILTER_BYTES) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from crashcast.llm.exact_dedup import drop_exact_duplicates, exact_duplicates, mark_possible_repeats
 from tests.llm.samples import assert_rows, documents, lower_ascii, odd_rows, prose
+from tests.support import settings
 
 
 @pytest.fixture(scope="module")
@@ -40,11 +41,35 @@ def test_one_whole_row_of_each_text_is_left(spark, rows, filter_bytes):
     assert_rows(left, ["doc_id"], [(keep_id,) for keep_id, _ in {(row[1], row[4]) for row in verdicts(rows)}])
 
 
-def test_few_rows_without_a_copy_are_taken_for_repeats(spark):
-    hashed = spark.range(0, 21_000, 1, 4).withColumn("digest", F.unhex(F.sha2(F.expr("string(id % 20000)"), 256)))
-    suspects = {row.id for row in mark_possible_repeats(hashed).where("may_repeat").collect()}
+def digests_of(spark, n_rows, content):
+    return spark.range(0, n_rows, 1, 4).withColumn("digest", F.unhex(F.sha2(F.expr(f"string({content})"), 256)))
+
+
+@pytest.mark.parametrize("filter_bytes", [1 << 20, 2000])
+@pytest.mark.parametrize("batch_rows", [10_000, 50])
+def test_few_rows_without_a_copy_are_taken_for_repeats(spark, filter_bytes, batch_rows):
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": str(batch_rows)}):
+        marked = mark_possible_repeats(digests_of(spark, 21_000, "id % 20000"), filter_bytes)
+        suspects = {row.id for row in marked.where("may_repeat").collect()}
     assert {*range(1000), *range(20_000, 21_000)} <= suspects and len(suspects) < 2000 + 190
 
 
+@pytest.mark.parametrize("filter_bytes", [1000, 20])
+def test_a_filter_in_parts_misses_no_copy_even_when_it_is_overfull(spark, filter_bytes):
+    hashed = digests_of(spark, 3000, "IF(id < 1000, -1, id DIV 2)")
+    assert mark_possible_repeats(hashed, filter_bytes).where("may_repeat").count() == 3000
+
+
+def test_more_parts_take_no_more_jobs_and_leave_the_rows_in_place(spark):
+    hashed, n_jobs = digests_of(spark, 4000, "id").withColumn("source", F.spark_partition_id()), []
+    for filter_bytes in (3000, 200):
+        spark.sparkContext.setJobGroup(group := f"filter of {filter_bytes} bytes", "")
+        marked = mark_possible_repeats(hashed, filter_bytes)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        n_jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+        assert all(before == after for before, after in marked.select("source", F.spark_partition_id()).collect())
+    assert 0 < n_jobs[1] <= n_jobs[0] + 1
+
+
 def test_no_rows_give_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).isEmpty() and drop_exact_duplicates(documents(spark, [])).isEmpty()
