@@ -15,6 +15,7 @@ from crashcast.functions.sql import MISSING_CATEGORY, array, category_text, quot
 from crashcast.operators.joins import lookup
 from crashcast.operators.ranking import with_position
 from crashcast.schema import NUMBER_TYPES
+from crashcast.session import Limit
 from crashcast.workspace import materialize, small_table
 
 ENTRY_SCHEMA = "column_name string, category string, code bigint, n_rows bigint"
@@ -131,31 +132,51 @@ class CategoryDictionary:
         entries = self.entries.where(F.col("column_name").isin(list(columns)))
         return CategoryDictionary(entries, {name: self.vocabularies[name] for name in columns})
 
+    def _with_code(self, rows: DataFrame, name: str, texts: DataFrame, row_key: Sequence[str]) -> DataFrame:
+        """Join one column's code to rows that hold its text. ``texts`` has the same texts and is cheap to scan."""
+        key, code = self._joined_name("text", name), self._joined_name("code", name)
+        entries = self.entries.where(f"column_name = {text(name)}").selectExpr(f"category AS {key}", f"code AS {code}")
+        size = self.vocabularies[name].size_bytes
+        return lookup(rows, entries, [key], table_bytes=size, row_key=row_key, how="left", key_counts_from=texts)
+
+    def _with_codes(self, rows: DataFrame, names: Sequence[str], row_key: Sequence[str]) -> DataFrame:
+        """Code the distinct combinations of the columns' texts first, so that the whole rows are shuffled only once."""
+        keys = [self._joined_name("text", name) for name in names]
+        coded = combinations = materialize(rows.select(keys).distinct())
+        for name in names:
+            coded = self._with_code(coded, name, combinations, keys)
+        return lookup(rows, coded, keys, table_bytes=math.inf, row_key=row_key, how="left")
+
+    def _joined_name(self, kind: str, name: str) -> str:
+        return f"_{kind}_{list(self.vocabularies).index(name)}"
+
     def codes(self, rows: DataFrame, row_key: Sequence[str]) -> tuple[DataFrame, dict[str, str]]:
         """The rows with any joined codes, and SQL on them for the code of each column that has a dictionary.
 
         A null counts as the text ``nan``, and a text that is not listed gets ``UNKNOWN_CODE``. A flag may be
         given as 1 or 0. Depending on its size, a column's dictionary is inlined, broadcast or joined with salted keys.
+        However many are too large to broadcast, the rows of a batch are shuffled once.
         """
-        joined, codes, types = rows, {}, dict(rows.dtypes)
+        codes, keys, types = {}, {}, dict(rows.dtypes)
         for name, vocabulary in self.vocabularies.items():
             if name not in types:
                 continue
             if vocabulary.categories is not None:
                 codes[name] = _inline_code(name, types[name], vocabulary.categories)
-                continue
-            key, code = F.expr(f"{category_text(name, types[name])} AS _text"), f"_code_{len(codes)}"
-            joined = lookup(
-                joined.select("*", key),
-                self.entries.where(f"column_name = {text(name)}").selectExpr("category AS _text", f"code AS {code}"),
-                ["_text"],
-                table_bytes=vocabulary.size_bytes,
-                row_key=row_key,
-                how="left",
-                key_counts_from=rows.select(key),
-            ).drop("_text")
-            codes[name] = f"coalesce({code}, {UNKNOWN_CODE})"
-        return joined, codes
+            else:
+                codes[name] = f"coalesce({self._joined_name('code', name)}, {UNKNOWN_CODE})"
+                keys[name] = self._joined_name("text", name)
+
+        joined = texts = rows.withColumns({key: F.expr(category_text(name, types[name])) for name, key in keys.items()})
+        limit = Limit.BROADCAST_BYTES.of(rows.sparkSession)
+        large = [name for name in keys if self.vocabularies[name].size_bytes > limit]
+        together = large if len(large) > 1 and not rows.isStreaming else []
+        if together:
+            joined = self._with_codes(joined, together, row_key)
+        for name in keys:
+            if name not in together:
+                joined = self._with_code(joined, name, texts, row_key)
+        return joined.drop(*keys.values()), codes
 
     def with_unseen(self, rows: DataFrame, row_key: Sequence[str]) -> DataFrame:
         """Add the list ``unseen``: the ``feature`` and ``category`` of each value that has no code."""

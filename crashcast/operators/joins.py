@@ -30,7 +30,7 @@ def lookup(
     table: DataFrame,
     on: Sequence[str],
     *,
-    table_bytes: int,
+    table_bytes: float,
     row_key: Sequence[str],
     how: str = "inner",
     key_counts_from: DataFrame | None = None,

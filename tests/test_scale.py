@@ -7,6 +7,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from crashcast.cli import jobs
+from crashcast.operators.dictionaries import CategoryDictionary
 from crashcast.operators.joins import lookup
 from crashcast.operators.ranking import with_running_total
 from tests.support import assert_same_rows
@@ -39,6 +40,18 @@ def test_a_hot_key_is_spread_over_the_tasks_of_a_lookup(spark, skewed, at_scale)
     assert max(size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()) < 6000 / 4
 
 
+def test_rows_are_shuffled_once_for_any_number_of_large_dictionaries(spark, skewed, at_scale, plan):
+    rows = skewed.selectExpr("id", "string(key) AS a", "string(nullif(key % 60, 7)) AS b", "string(key % 45) AS c")
+    dictionary = CategoryDictionary.from_lists(spark, dict.fromkeys("abc", [*map(str, range(40)), "nan"]))
+    joined, codes = dictionary.codes(rows, ["id"])
+    coded = joined.selectExpr("id", "array(a, b, c)", f"array({', '.join(codes.values())})")
+    assert len(re.findall(r"Project \[id#.*\n.*SortMergeJoin", plan(coded))) == 1
+    found = coded.collect()
+    assert sorted(row.id for row in found) == list(range(6000))
+    for _, texts, numbers in found:
+        assert numbers == [40 if text is None else int(text) if int(text) < 40 else -1 for text in texts]
+
+
 def test_running_totals_equal_those_of_a_plain_window(skewed, at_scale):
     rows, amount = skewed.withColumn("key", F.nullif("key", F.lit(0))), F.col("id") % 3
     group = Window.partitionBy("key")
