@@ -2,7 +2,8 @@
 
 An epoch is one Spark job that sees every row once. Every task starts from the same weights and takes Adam steps
 over the mini-batches of its own block, whose size is the same for all data; the weights and optimizer moments are
-then averaged by row count (McMahan et al., 2017).
+then averaged by row count (McMahan et al., 2017). An epoch is validated and saved while the next is already being
+trained, unless its validation loss could end the run or lower the learning rate.
 All randomness comes from the seed, the epoch and the block number, so a retried task or a resumed run
 computes exactly what an undisturbed one would.
 """
@@ -10,6 +11,7 @@ computes exactly what an undisturbed one would.
 import logging
 import math
 from dataclasses import asdict, dataclass, field
+from functools import partial
 
 import numpy as np
 
@@ -17,6 +19,7 @@ from crashcast.models.blocks import Arrays, Blocks
 from crashcast.models.checkpoints import Checkpoints
 from crashcast.models.objectives import Objective
 from crashcast.schema import SEED
+from crashcast.session import concurrently
 
 log = logging.getLogger(__name__)
 
@@ -93,6 +96,12 @@ class TrainingRun:
         on_plateau = self.epochs_without_gain > 0 and self.epochs_without_gain % schedule.plateau == 0
         return max(rate / 2, schedule.min_learning_rate) if on_plateau else rate
 
+    def is_sure_to_go_on(self, schedule: Schedule) -> bool:
+        """Whether another epoch at the same rate follows the coming one, whatever that one's validation loss."""
+        at_worst = self.epochs_without_gain + 1
+        may_end = len(self.history) + 1 >= schedule.max_epochs or schedule.patience in (0, at_worst)
+        return not may_end and at_worst % schedule.plateau != 0
+
 
 def _views(flat: np.ndarray, shapes: dict[str, tuple[int, ...]]) -> Arrays:
     """Named parameters that share their memory with one flat vector."""
@@ -185,9 +194,11 @@ def train(
         log.warning("There are no training rows; the network keeps its initial weights")
         return run
     shapes = {name: values.shape for name, values in run.params.items()}
-    while not run.is_finished(schedule) and (stop_after is None or len(run.history) < stop_after):
-        epoch, rate = len(run.history) + 1, run.next_learning_rate(schedule)
-        run.optimizer, results = _Sweep(objective, schedule, shapes, run.optimizer, epoch, rate).over(rows)
+
+    def sweep(epoch: int, rate: float) -> tuple[Arrays, list[float]]:
+        return _Sweep(objective, schedule, shapes, run.optimizer, epoch, rate).over(rows)
+
+    def conclude(epoch: int, rate: float, results: list[float]) -> None:
         latest = _views(run.optimizer["state"][0], shapes)
         params = {name: own + schedule.averaging * (run.params[name] - own) for name, own in latest.items()}
         run.history.append(Epoch(epoch, attempt, rate, *results, *_validate(objective, params, validation)))
@@ -196,4 +207,15 @@ def train(
         log.info("%s", run.history[-1])
         if saved:
             saved.save({**run.params, **run.optimizer}, history=[*map(asdict, run.history)])
+
+    ahead = None
+    while not run.is_finished(schedule) and (stop_after is None or len(run.history) < stop_after):
+        epoch, rate = len(run.history) + 1, run.next_learning_rate(schedule)
+        run.optimizer, results = ahead or sweep(epoch, rate)
+        if epoch != stop_after and run.is_sure_to_go_on(schedule):
+            steps = partial(conclude, epoch, rate, results), partial(sweep, epoch + 1, rate)
+            _, ahead = concurrently(rows.frame.sparkSession, *steps)
+        else:
+            conclude(epoch, rate, results)
+            ahead = None
     return run

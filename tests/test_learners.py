@@ -125,6 +125,18 @@ def test_a_resumed_run_equals_an_unbroken_one_on_any_layout(examples, tmp_path):
     np.testing.assert_equal(resumed.params, unbroken.params)
 
 
+def test_training_ahead_of_validation_changes_no_result(examples, monkeypatch):
+    schedule = Schedule(max_epochs=12, learning_rate=0.02, patience=4, plateau=2)
+    contrary = examples.withColumn("y", 3 - F.col("y"))
+    with packed(examples, "y") as blocks, packed(contrary, "y") as validation:
+        overlapped = train(CLASSIFIER, blocks, schedule, validation=validation)
+        monkeypatch.setattr(TrainingRun, "is_sure_to_go_on", lambda run, schedule: False)
+        in_turn = train(CLASSIFIER, blocks, schedule, validation=validation)
+    assert len(in_turn.history) < schedule.max_epochs and in_turn.history[-1].learning_rate < schedule.learning_rate
+    assert overlapped.history == in_turn.history
+    np.testing.assert_equal((overlapped.params, overlapped.optimizer), (in_turn.params, in_turn.optimizer))
+
+
 def test_a_checkpoint_of_other_data_or_settings_is_not_resumed(examples, tmp_path):
     schedule, fewer = Schedule(max_epochs=2), examples.where("id > 0")
     for rows, used, stop_after in ((examples, schedule, 1), (fewer, schedule, 2), (fewer, Schedule(max_epochs=3), 3)):
