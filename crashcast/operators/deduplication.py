@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from crashcast.operators.joins import lookup
 from crashcast.operators.ranking import first_per_group
-from crashcast.workspace import materialize
 
 
 def drop_copies(rows: DataFrame, key: str) -> DataFrame:
@@ -33,15 +32,12 @@ def keep_latest(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> Da
     return first_per_group(rows, key, [F.desc(name) for name in order], 1, "_age").drop("_age")
 
 
-def upsert(stored: DataFrame, changes: DataFrame, key: str) -> DataFrame:
-    """The stored rows with each change put in whole; there is at most one change per key.
+def upsert(stored: DataFrame, changes: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """The stored rows with the last change under each key, by ``order``, put in whole.
 
-    Stored rows carry an ``outcome`` that tells how they relate to the table's first state: ``kept``,
-    ``replaced`` or ``inserted``. While the changed keys fit a broadcast, the stored rows are not shuffled.
+    While the changed keys fit a broadcast, the stored rows are not shuffled.
     """
-    changes = materialize(changes)
-    key_bytes = changes.agg(F.sum(F.octet_length(F.col(key).cast("string")) + 64)).first()[0] or 0
-    untouched = lookup(stored, changes.select(key), [key], table_bytes=key_bytes, row_key=[key], how="left_anti")
-    outcome = F.when(F.col("outcome") != "inserted", "replaced").otherwise("inserted")
-    changed = changes.join(stored.select(key, "outcome"), key, "left").withColumn("outcome", outcome)
-    return untouched.unionByName(changed.select(*stored.columns))
+    keys = changes.select(key)
+    key_bytes = keys.agg(F.sum(F.octet_length(F.col(key).cast("string")) + 64)).first()[0] or 0
+    untouched = lookup(stored, keys.distinct(), [key], table_bytes=key_bytes, row_key=[key], how="left_anti")
+    return untouched.unionByName(keep_latest(changes, [key], order).select(*stored.columns))

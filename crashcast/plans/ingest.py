@@ -5,7 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashcast.operators.deduplication import keep_latest, upsert
+from crashcast.operators.deduplication import keep_latest
 from crashcast.sources import exports
 from crashcast.sources.csv_files import infer_types, load_cached, null_tokens_as_null
 from crashcast.sources.request_files import parse_request_files, rejects_in, requests_in
@@ -43,9 +43,15 @@ def accepted_records(lines: DataFrame, output: str) -> DataFrame:
 
 
 def merge_exports(table: StoredTable, lines: DataFrame, output: str) -> DataFrame:
-    """Upsert the latest exported record of every accident into a stored table, and return its new content."""
-    changes = keep_latest(accepted_records(lines, output), ["id"], exports.REVISION_ORDER)
-    return table.replace(upsert(table.read(), changes, "id"))
+    """Upsert the latest exported record of every accident into a stored table, and return its new content.
+
+    Rows carry an ``outcome`` that tells how they relate to the table's first state: ``kept``, ``replaced`` or
+    ``inserted``. Only the changed rows are written, and only two columns of the stored ones are read for that.
+    """
+    stored, changes = table.read(), keep_latest(accepted_records(lines, output), ["id"], exports.REVISION_ORDER)
+    outcome = F.when(F.col("outcome") != "inserted", "replaced").otherwise("inserted")
+    changed = changes.join(stored.select("id", "outcome"), "id", "left").withColumn("outcome", outcome)
+    return table.put(changed.select(*stored.columns), "id")
 
 
 def clean_export_headers(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:

@@ -15,12 +15,13 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from crashcast.operators.deduplication import upsert
 from crashcast.sources import files
 
 log = logging.getLogger(__name__)
 
 _MARKER = "_SUCCESS"
-_VERSION = re.compile(r"v(?P<number>\d{8})(?P<batch>-batch-\d+)?$")
+_VERSION = re.compile(r"v(?P<number>\d{8})(?P<batch>-batch-\d+|-by-(?P<key>\w+))?$")
 
 
 def _versions(spark: SparkSession, path: str) -> list[re.Match]:
@@ -71,7 +72,7 @@ def load_report(spark: SparkSession, path: str) -> Any:
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table made of its last full write and the stream batches appended since.
+    """A table made of its last full write and the batches appended or put in since.
 
     With a ``merge`` function, appending is an upsert: the function reduces rows from several writes to the
     current ones when the table is read. A batch then costs in proportion to its own size, and the table is
@@ -96,6 +97,10 @@ class StoredTable:
             raise FileNotFoundError(f"No table is stored at {self.path}")
         if not folders:
             return self.spark.createDataFrame([], schema)
+        if key := next(filter(None, (_VERSION.search(folder)["key"] for folder in folders)), None):
+            stored = self.spark.read.load(folders[-1], self.format, schema, **self.options)
+            changes = self.spark.read.load(folders[:-1], self.format, stored.schema, **self.options)
+            return upsert(stored, changes.selectExpr("*", "_metadata.file_path AS _written"), key, ["_written"])
         rows = self.spark.read.load(folders, self.format, schema, **self.options)
         return self.merge(rows) if self.merge and len(folders) > 1 else rows
 
@@ -116,6 +121,18 @@ class StoredTable:
         elif not (latest_version(self.spark, self.path) or "").endswith(suffix):
             self._write(rows, folder)
 
+    def put(self, rows: DataFrame, key: str) -> DataFrame:
+        """Replace or add rows by their key, which is unique and never null, and return the table's new content.
+
+        Only these rows are written. Their folder's name tells the key, so any reader lays them over the earlier ones.
+        """
+        if not re.fullmatch(r"\w+", key):
+            raise ValueError(f"The key {key!r} cannot be part of a folder's name")
+        if not self.exists():
+            return self.replace(rows)
+        self._write(rows, f"{_next_version(self.spark, self.path)}-by-{key}")
+        return self.replace(self.read()) if len(self._current_folders()) > self.max_batches else self.read()
+
     def superseded(self) -> list[str]:
         """The folders that the current state no longer needs, for a retention policy to clear."""
         oldest_needed = min(self._current_folders(), default="")

@@ -217,6 +217,31 @@ def test_upserts_are_compacted_without_changing_the_table(spark, tmp_path):
     assert len(table.superseded()) == 3
 
 
+def test_rows_that_are_put_in_replace_earlier_ones_for_every_reader(spark, tmp_path):
+    table, expected = StoredTable(spark, str(tmp_path), max_batches=4), {}
+    for ids, value in [(range(4), 5), (range(2, 6), 9), (range(3, 5), None), (range(0), 0), (range(4, 7), 1)]:
+        rows = spark.range(ids.start, ids.stop).withColumn("value", F.lit(value).cast("int"))
+        expected |= dict.fromkeys(ids, value)
+        for content in (table.put(rows, "id"), StoredTable(spark, str(tmp_path)).read()):
+            assert sorted(map(tuple, content.collect())) == sorted(expected.items())
+    assert len(table.superseded()) == 5
+
+
+def test_a_failed_put_changes_nothing(spark, tmp_path):
+    table = StoredTable(spark, str(tmp_path))
+    table.replace(spark.range(2))
+    with pytest.raises(Exception, match="stopped halfway"):
+        table.put(spark.range(8).where(F.expr("assert_true(id < 7, 'stopped halfway') IS NULL")), "id")
+    assert table.read().count() == 2
+    assert table.put(spark.range(8), "id").count() == 8
+
+
+def test_a_merge_writes_only_the_changed_accidents(spark, small, tmp_path):
+    merged = ingest.merge_accident_exports(spark, small.path, str(tmp_path))
+    written = spark.read.parquet(str(max((tmp_path / "accidents").iterdir())))
+    assert_same_rows(written, merged.where("outcome != 'kept'"))
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
