@@ -220,6 +220,26 @@ def test_trees_are_the_same_for_any_blocks_and_after_a_stop(examples, tmp_path):
     np.testing.assert_equal(vars(resumed.trees), vars(unbroken.trees))
 
 
+def test_histograms_of_many_tasks_are_added_up_without_being_collected(examples, monkeypatch):
+    settings = BoostingSettings(max_iterations=2, max_depth=3)
+    rows = examples.withColumn("weight", F.expr("float(1 + id % 7 / 3)"))
+    with packed(rows, "y", "held_out", "weight") as one:
+        expected = boost(one, 3, settings)
+
+    def total(blocks, function):
+        sums = plain_total(blocks, function)
+        assert "histogram" not in sums
+        return sums
+
+    plain_total = Blocks.total
+    monkeypatch.setattr(Blocks, "total", total)
+    monkeypatch.setattr("crashcast.models.boosting.FAN_IN", 2)
+    with packed(rows, "y", "held_out", "weight", block_rows=1000) as six:
+        run = boost(six, 3, settings)
+    assert run.val_losses == expected.val_losses
+    np.testing.assert_equal(vars(run.trees), vars(expected.trees))
+
+
 def test_every_root_is_the_best_split_for_the_current_gradients(examples):
     rows = frame(examples)
     inputs, truth = matrix(rows.x).astype(np.float32), np.eye(4)[rows.y]
