@@ -1,57 +1,95 @@
 """One half of alternating least squares: the factors of one side, given those of the other.
 
-Each id gets the one vector that minimises its squared loss. The ratings of a much-rated id are dealt out over several
-tasks, whose normal equations are added up before they are solved, so how they are dealt does not change the answer.
+The ratings lie in cells of bounded size, and a vector of the other side travels once to each cell that needs it,
+however many ratings it has there. Much-rated ids form groups whose ratings are dealt out over cells by the other
+side's id, so that one copy of a vector serves a whole group.
+
+Each id gets the one vector that minimises its squared loss. The normal equations from several cells are added up
+before they are solved, so how the ratings are dealt does not change the answer.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from itertools import batched, groupby, pairwise
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashcast.functions.vectors import to_matrix
-from crashcast.models.blocks import partition_count
+from crashcast.models.blocks import partition_count, spare_imports_from_collection
 from crashcast.operators.joins import lookup, vector_table_bytes
 from crashcast.session import Limit
 from crashcast.workspace import materialize
 
-# ``values`` are an id's factors if it ``is_solved``, or else a share of its normal equations.
+# ``values`` are an id's factors if it ``is_solved``, or else a share of its normal equations' upper triangle.
 _RESULTS = "id bigint, is_solved boolean, values array<double>"
+_LAYOUT = pa.schema({"id": pa.int64(), "is_solved": pa.bool_(), "values": pa.list_(pa.float64())})
 _IDS_PER_BATCH = 2048
+# Ids with more ratings than this are grouped. The size of a group bounds the equations that leave one cell.
+_MUCH_RATED = 256
+_IDS_PER_GROUP = 1024
 
+_Result = tuple[int, bool, np.ndarray]
 
-def _by_id(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[dict[str, np.ndarray]]]]:
-    """Each run of rows with one ``id``, as the arrays of its part in each batch."""
-
-    def parts() -> Iterator[dict[str, np.ndarray]]:
-        for batch in batches:
-            columns = dict(zip(batch.column_names, batch.columns))
-            arrays = {name: to_matrix(c) if pa.types.is_list(c.type) else c.to_numpy() for name, c in columns.items()}
-            changes = np.flatnonzero(arrays["id"][1:] != arrays["id"][:-1]) + 1
-            for start, end in pairwise([0, *changes, len(batch)]):
-                yield {name: values[start:end] for name, values in arrays.items()}
-
-    return groupby(parts(), lambda part: part["id"][0])
 
-
-def _as_batches(results: Iterable[tuple[int, bool, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+def _as_batches(results: Iterable[_Result]) -> Iterator[pa.RecordBatch]:
     for some in batched(results, _IDS_PER_BATCH):
-        yield pa.record_batch([pa.array(column) for column in zip(*some)], ["id", "is_solved", "values"])
+        yield pa.record_batch([list(column) for column in zip(*some)], _LAYOUT)
 
 
 def _solve(equations: np.ndarray) -> np.ndarray:
     return np.linalg.solve(equations[:, :-1], equations[:, -1])
 
 
+def _from_ratings(ratings: pa.Table, others: pa.Table, rank: int, ridge: float) -> Iterator[_Result]:
+    """The results of a cell. A rating whose other id has no factors does not count."""
+    ratings = ratings.append_column("place", pc.index_in(ratings["other"], others["other"].combine_chunks()))
+    ratings = ratings.drop_null().sort_by([("id", "ascending"), ("other", "ascending")])
+    if not len(ratings):
+        return
+    ids, places, values = (ratings[name].to_numpy() for name in ("id", "place", "rating"))
+    factors, is_whole = to_matrix(others["factors"]), ratings["is_whole"][0].as_py()
+    penalty, upper = ridge * np.eye(rank), np.triu_indices(rank, m=rank + 1)
+    for start, end in pairwise([0, *(np.flatnonzero(ids[1:] != ids[:-1]) + 1), len(ids)]):
+        vectors = factors[places[start:end]]
+        equations = np.column_stack([vectors.T @ vectors + len(vectors) * penalty, values[start:end] @ vectors])
+        yield ids[start], is_whole, _solve(equations) if is_whole else equations[upper]
+
+
+def _from_shares(batches: Iterable[pa.RecordBatch], rank: int) -> Iterator[_Result]:
+    """Every id's factors, from results that are sorted by id."""
+    rows, columns = np.triu_indices(rank, m=rank + 1)
+    results = (
+        (own.as_py(), is_solved.as_py(), values.values.to_numpy())
+        for batch in batches
+        for own, is_solved, values in zip(*batch.columns)
+    )
+    for (own, is_solved), shares in groupby(results, itemgetter(0, 1)):
+        values = sum(map(itemgetter(2), shares))
+        if not is_solved:
+            equations = np.empty((rank + 1, rank + 1))
+            equations[rows, columns] = equations[columns, rows] = values
+            values = _solve(equations[:-1])
+        yield own, True, values
+
+
 @dataclass(frozen=True)
 class Side:
-    """The ratings as ``id``, ``other`` and ``rating``, laid out by ``id``. An id has ``n_shares`` of bounded size."""
+    """One side's view of the ratings.
+
+    Attributes:
+        ratings: ``id``, ``other`` and ``rating``, laid out by ``cell``. A cell ``is_whole`` if it holds all the
+            ratings of its ids.
+        routes: the ``cells`` in which each ``other`` has ratings.
+    """
 
     ratings: DataFrame
+    routes: DataFrame
     n_ids: int
     n_partitions: int
     has_split_ids: bool
@@ -60,42 +98,44 @@ class Side:
     def of(cls, ratings: DataFrame, key: str, other: str) -> "Side":
         """The side whose ids are in the column ``key``."""
         rows = ratings.select(F.col(key).alias("id"), F.col(other).alias("other"), "rating")
-        n_shares = F.ceil(F.count("*") / Limit.ROWS_PER_TASK.of(ratings.sparkSession))
-        ids = materialize(rows.groupBy("id").agg(F.count("*").alias("n"), n_shares.alias("n_shares")))
-        sizes = ids.selectExpr("count(*)", "zeroifnull(sum(n))", "zeroifnull(max(n_shares))")
-        n_ids, n_ratings, most_shares = sizes.first()
-        rows = lookup(rows, ids.drop("n"), ["id"], table_bytes=vector_table_bytes(n_ids, 1), row_key=["other"])
-        n_partitions = partition_count(n_ratings)
-        return cls(materialize(cls._laid_out(rows, n_partitions)), n_ids, n_partitions, most_shares > 1)
-
-    @staticmethod
-    def _laid_out(rows: DataFrame, n_partitions: int) -> DataFrame:
-        share = F.pmod(F.xxhash64("other"), "n_shares")
-        return rows.repartition(n_partitions, "id", share).sortWithinPartitions("id", "other")
+        limit = Limit.ROWS_PER_TASK.of(ratings.sparkSession)
+        ids, is_grouped = materialize(rows.groupBy("id").count()), F.col("count") > min(limit, _MUCH_RATED)
+        totals = (F.zeroifnull(F.sum(F.when(kind, F.col("count")))) for kind in (is_grouped, ~is_grouped))
+        n_ids, n_grouped, in_groups, outside_groups = ids.agg(F.count("*"), F.count_if(is_grouped), *totals).first()
+
+        # The ids outside the groups are dealt out whole, into cells of their own.
+        n_groups, n_plain = max(math.ceil(n_grouped / _IDS_PER_GROUP), 1), partition_count(outside_groups)
+        ticket = F.xxhash64("id")
+        group = F.when(is_grouped, n_plain + F.pmod(ticket, n_groups)).otherwise(F.pmod(ticket, n_plain))
+        n_shares = F.when(is_grouped, F.ceil(F.sum("count").over(Window.partitionBy(group)) / limit)).otherwise(1)
+        placed = ids.select("id", group.alias("group"), n_shares.alias("n_shares"))
+        rows = lookup(rows, placed, ["id"], table_bytes=vector_table_bytes(n_ids, 2), row_key=["other"])
+        cell = F.col("group") + (n_plain + n_groups) * F.pmod(F.xxhash64("other"), "n_shares")
+        rows = rows.select(cell.alias("cell"), F.expr("n_shares = 1 AS is_whole"), "id", "other", "rating")
+
+        n_partitions = partition_count(in_groups + outside_groups)
+        rows = materialize(rows.where("other IS NOT NULL").repartition(n_partitions, "cell"))
+        routes = materialize(rows.groupBy("other").agg(F.collect_set("cell")).toDF("other", "cells"))
+        return cls(rows, routes, n_ids, n_partitions, in_groups > limit)
+
+    def needed(self, others: DataFrame, n_others: int, rank: int) -> DataFrame:
+        """The ``factors`` of each ``other``, once for every ``cell`` in which it has ratings."""
+        size, table = vector_table_bytes(n_others, rank), others.withColumnRenamed("id", "other")
+        if size <= Limit.BROADCAST_BYTES.of(others.sparkSession):
+            table = F.broadcast(table)
+        return self.routes.join(table, "other").select(F.explode("cells").alias("cell"), "other", "factors")
 
     def solve(self, others: DataFrame, n_others: int, rank: int, ridge: float) -> DataFrame:
         """The ``id`` and ``factors`` of this side, given those of the other. The ridge grows with an id's ratings."""
-        penalty = ridge * np.eye(rank, rank + 1)
 
-        def from_ratings(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, np.ndarray]]:
-            for own, parts in _by_id(batches):
-                equations = 0
-                for part in parts:
-                    vectors, is_whole = part["factors"], part["n_shares"][0] == 1
-                    equations += vectors.T @ np.column_stack([vectors, part["rating"]]) + len(vectors) * penalty
-                yield own, is_whole, _solve(equations) if is_whole else equations.ravel()
+        def in_cell(ratings: pa.Table, factors: pa.Table) -> pa.Table:
+            spare_imports_from_collection()
+            return pa.Table.from_batches(_as_batches(_from_ratings(ratings, factors, rank, ridge)), _LAYOUT)
 
-        def from_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bool, np.ndarray]]:
-            for own, parts in _by_id(batches):
-                yield own, True, _solve(sum(part["values"].sum(0) for part in parts).reshape(rank, -1))
-
-        size, table = vector_table_bytes(n_others, rank), others.withColumnRenamed("id", "other")
-        joined = lookup(self.ratings, table, ["other"], table_bytes=size, row_key=["id"])
-        if size > Limit.BROADCAST_BYTES.of(others.sparkSession):
-            joined = self._laid_out(joined, self.n_partitions)
-        found = materialize(joined.drop("other").mapInArrow(lambda rows: _as_batches(from_ratings(rows)), _RESULTS))
+        parts = self.ratings, self.needed(others, n_others, rank)
+        ratings, factors = (part.repartition(self.n_partitions, "cell").groupBy("cell") for part in parts)
+        found = ratings.cogroup(factors).applyInArrow(in_cell, _RESULTS)
         if self.has_split_ids:
-            shares = found.where("NOT is_solved").select("id", "values").repartition("id").sortWithinPartitions("id")
-            solved = materialize(shares.mapInArrow(lambda rows: _as_batches(from_shares(rows)), _RESULTS))
-            found = found.where("is_solved").union(solved)
-        return found.select("id", F.col("values").alias("factors"))
+            by_id = found.repartition("id").sortWithinPartitions("id")
+            found = by_id.mapInArrow(lambda results: _as_batches(_from_shares(results, rank)), _RESULTS)
+        return materialize(found.select("id", F.col("values").alias("factors")))

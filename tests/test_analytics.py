@@ -197,6 +197,18 @@ def test_a_hot_plan_is_spread_over_tasks_and_gets_its_least_squares_factors(spar
     np.testing.assert_allclose(factors, np.linalg.solve(others.T @ others + 600 * np.eye(2), others.T @ values))
 
 
+def test_a_raters_factors_travel_once_to_all_much_rated_plans(spark):
+    ratings = spark.range(8000).selectExpr("id DIV 20 AS driver_id", "id % 20 AS plan_id", "1D + id % 7 / 2 AS rating")
+    drivers = spark.range(400).selectExpr("id", "array(sin(id), id % 5 / 5, 1) AS factors")
+    with settings(spark, {**AT_SCALE, Limit.ROWS_PER_TASK.key: "1000"}):
+        plans = Side.of(ratings, "plan_id", "driver_id")
+        assert plans.needed(drivers, 400, 3).count() == 400
+        found = dict(plans.solve(drivers, 400, 3, 0.1).collect())
+    others, values = matrix(frame(drivers).factors), frame(ratings).rating.to_numpy().reshape(400, 20)
+    expected = np.linalg.solve(others.T @ others + 40 * np.eye(3), others.T @ values)
+    np.testing.assert_allclose([found[plan] for plan in range(20)], expected.T)
+
+
 def test_recommended_plans_are_well_liked(spark, medium):
     liking = frame(current_ratings(read_table(spark, medium.path, "plan_ratings"))).groupby("plan_id").rating.mean()
     assert frame(recommendations.recommend_plans(spark, medium.path)).plan_id.map(liking).mean() > liking.mean()
