@@ -110,6 +110,14 @@ def test_many_blocks_are_added_up_in_a_tree(examples, monkeypatch):
     assert list(sums["labels"]) == list(np.bincount(frame(examples).y))
 
 
+def test_a_pass_over_blocks_converts_nothing_to_arrow(examples, monkeypatch):
+    with packed(examples, "y", block_rows=2000) as blocks:
+        for name in ("mapInArrow", "toArrow"):
+            monkeypatch.setattr(type(examples), name, lambda *_: pytest.fail("The blocks were converted"))
+        assert blocks.total(lambda _, block: {"n": len(block.pop("y"))})["n"] == 6000
+        assert blocks.repeated(2).total(lambda _, block: {"n": len(block["y"])})["n"] == 12_000
+
+
 def test_a_resumed_run_equals_an_unbroken_one_on_any_layout(examples, tmp_path):
     schedule = Schedule(max_epochs=3)
     with packed(examples, "y", block_rows=2500) as blocks:
