@@ -30,8 +30,10 @@ BlockFunction = Callable[[int, Arrays], Arrays]
 BLOCK_ROWS = 1 << 16
 MIN_PARTITION_ROWS = 1 << 11
 MAX_PARTITION_ROWS = 1 << 18
-# No task adds up more partial results than this, and no more are collected.
+# No task adds up more partial results than this.
 FAN_IN = 32
+# A pass collects no more partial results than this. Each may be as large as a model, and passes are many.
+MOST_COLLECTED = 2
 
 _SCHEMA = "block int, payload binary"
 _CACHED = StorageLevel.MEMORY_AND_DISK_DESER
@@ -157,7 +159,7 @@ class Blocks:
         if not self.n_rows:
             return {}
         partials, n_partials = self.apply(function), self.n_blocks
-        while n_partials > FAN_IN:
+        while n_partials > MOST_COLLECTED:
             n_partials = math.ceil(n_partials / FAN_IN)
             grouped = partials.partitionBy(n_partials, int)
             partials = grouped.mapPartitionsWithIndex(lambda group, own: [(group, _add_up(own))])

@@ -4,6 +4,7 @@ from dataclasses import dataclass, replace
 
 import numpy as np
 import pytest
+from pyspark import RDD
 from pyspark.sql import functions as F
 
 from crashcast.models import blocks as block_module
@@ -118,6 +119,19 @@ def test_a_pass_over_blocks_converts_nothing_to_arrow(examples, monkeypatch):
         assert blocks.repeated(2).total(lambda _, block: {"n": len(block["y"])})["n"] == 12_000
 
 
+@pytest.mark.parametrize("block_rows", [1500, 200])
+def test_what_a_pass_collects_does_not_grow_with_the_blocks(examples, monkeypatch, block_rows):
+    def collect(results):
+        collected.extend(found := plain_collect(results))
+        return found
+
+    collected, plain_collect = [], RDD.collect
+    with packed(examples, block_rows=block_rows) as blocks:
+        monkeypatch.setattr(RDD, "collect", collect)
+        sums = blocks.total(lambda _, block: {"weights": np.ones(1000)})
+    assert len(collected) == 1 and (sums["weights"] == 6000 / block_rows).all()
+
+
 def test_a_resumed_run_equals_an_unbroken_one_on_any_layout(examples, tmp_path):
     schedule = Schedule(max_epochs=3)
     with packed(examples, "y", block_rows=2500) as blocks:
