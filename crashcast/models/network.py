@@ -7,7 +7,7 @@ import numpy as np
 from numpy.typing import ArrayLike
 
 from crashcast.errors import ModelError
-from crashcast.functions.vectors import in_tiles
+from crashcast.functions.vectors import TILE_ROWS, RowWise, in_tiles
 
 
 def softmax(scores: np.ndarray, axis: int = -1) -> np.ndarray:
@@ -53,21 +53,34 @@ class Network:
         """The same network in another precision."""
         return Network(tuple((weights.astype(dtype), bias.astype(dtype)) for weights, bias in self.layers))
 
+    def _hidden_layers(self, n_rows: int) -> RowWise:
+        """The hidden layers as a function of so many rows.
+
+        Biases and zeros are spelled out for all rows, since NumPy is several times faster on arrays of equal shape.
+        """
+        layers = [(weights, np.tile(bias, (n_rows, 1))) for weights, bias in self.layers[:-1]]
+        floors = [np.zeros_like(bias) for _, bias in layers]
+
+        def hidden(inputs: np.ndarray) -> np.ndarray:
+            # Absurdly large inputs must saturate the result, not overflow on the way.
+            limit = np.sqrt(np.finfo(inputs.dtype).max)
+            values = inputs.clip(-limit, limit)
+            for (weights, bias), floor in zip(layers, floors):
+                values = values @ weights
+                values += bias
+                np.maximum(values, floor, out=values)
+            return values
+
+        return hidden
+
     def hidden(self, inputs: np.ndarray) -> np.ndarray:
         """The outputs of the last hidden layer."""
-        # Absurdly large inputs must saturate the result, not overflow on the way.
-        limit = np.sqrt(np.finfo(inputs.dtype).max)
-        values = inputs.clip(-limit, limit)
-        for weights, bias in self.layers[:-1]:
-            values = values @ weights
-            values += bias
-            np.maximum(values, 0, out=values)
-        return values
+        return self._hidden_layers(1)(inputs)
 
     def scores(self, inputs: np.ndarray) -> np.ndarray:
         """The outputs of the last layer."""
-        weights, bias = self.layers[-1]
-        return in_tiles(lambda tile: self.hidden(tile) @ weights, inputs) + bias
+        hidden, (weights, bias) = self._hidden_layers(TILE_ROWS if len(inputs) > TILE_ROWS else 1), self.layers[-1]
+        return in_tiles(lambda tile: hidden(tile) @ weights, inputs) + bias
 
     def probabilities(self, inputs: np.ndarray) -> np.ndarray:
         """The class probabilities."""

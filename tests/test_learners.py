@@ -69,6 +69,14 @@ def test_normalization_is_folded_into_the_exported_layers():
     np.testing.assert_allclose(stack.export(params).scores(inputs), outputs, atol=1e-9)
 
 
+@pytest.mark.parametrize("n_rows", [1, 384, 385])
+def test_a_row_scores_alike_among_few_rows_and_many(n_rows):
+    rng, stack = np.random.default_rng(0), Stack((3, 6, 5, 2))
+    network = stack.export({name: rng.normal(size=own.shape) for name, own in stack.initial(rng).items()})
+    inputs = rng.normal(size=(1000, 3))
+    np.testing.assert_array_equal(network.scores(inputs[:n_rows]), network.scores(inputs)[:n_rows])
+
+
 def test_the_rate_is_halved_on_a_plateau_and_training_stops_when_patience_ends():
     schedule, run = Schedule(learning_rate=3e-6), TrainingRun({}, {})
     for val_loss in [5, 4, 4, 4.5, 4, 3, 3, 3, 3, 3, 3, 1]:
