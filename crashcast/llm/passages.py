@@ -12,7 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from crashcast.llm.batches import Columns, batch_builder, map_groups, map_texts, run_bounds
+from crashcast.llm.batches import Columns, batch_builder, map_groups, map_texts, release_memory, run_bounds
 from crashcast.llm.corpus import attach, settle
 from crashcast.llm.words import Words, gram_hashes
 
@@ -70,8 +70,14 @@ def _search_shards(distinct: DataFrame, n_shards: int, window: int) -> DataFrame
     sharded = distinct.withColumn("shard", F.pmod(F.xxhash64("route"), F.lit(n_shards))).drop("route")
     passages = settle(map_groups(sharded, ["shard"], lambda shard: _confirm(shard, window), PASSAGES))
     build = batch_builder(OCCURRENCES)
+
+    def locate(own: pa.Table, stretches: pa.Table) -> pa.Table:
+        found = pa.table(build(_locate(own, stretches)))
+        release_memory()
+        return found
+
     both = passages.groupBy("shard").cogroup(sharded.select("shard", "digest", "text").groupBy("shard"))
-    return both.applyInArrow(lambda own, stretches: pa.table(build(_locate(own, stretches))), OCCURRENCES)
+    return both.applyInArrow(locate, OCCURRENCES)
 
 
 def _single_windows(distinct: DataFrame, window: int) -> DataFrame:

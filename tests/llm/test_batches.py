@@ -1,5 +1,9 @@
 """The bounds on what Python is handed at a time."""
 
+import resource
+from pathlib import Path
+
+import numpy as np
 import pyarrow as pa
 
 from crashcast.llm.batches import BATCH_BYTES, BATCH_BYTES_SETTING, bound_batches, map_texts, text_slices
@@ -22,3 +26,13 @@ def test_a_batch_size_that_the_session_names_is_left_alone(spark):
     with settings(spark, {BATCH_BYTES_SETTING: "1m"}):
         bound_batches(spark)
         assert spark.conf.get(BATCH_BYTES_SETTING) == "1m"
+
+
+def test_memory_freed_between_lasting_arrays_is_released_after_the_last_slice():
+    def resident_bytes():
+        return int(Path("/proc/self/statm").read_text().split()[1]) * resource.getpagesize()
+
+    for _ in text_slices([pa.record_batch({"text": ["a"]})]):
+        arrays = [np.ones(60_000, np.uint8) for _ in range(2001)][::20]
+        at_work = resident_bytes()
+    assert len(arrays) == 101 and resident_bytes() < at_work - 60_000_000
