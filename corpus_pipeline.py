@@ -8,6 +8,7 @@ columns that they were given. How odd rows fare is stated by the operator that a
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from crashcast.llm.batches import shrink_heaps
 from crashcast.llm.exact_dedup import drop_exact_duplicates
 from crashcast.llm.jaccard_join import drop_near_duplicates
 from crashcast.llm.queries import DECISION_THRESHOLD, read, sequence_layout, toxicity_model
@@ -34,6 +35,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out the passages that an earlier document holds, and correct ``n_chars``. Other rows stay as they are."""
+    shrink_heaps(spark)
     row = F.col("row").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
         row = row.withField("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -43,6 +45,7 @@ def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def packed_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every piece of the tokenized documents its place in a sequence of 2,048 tokens."""
+    shrink_heaps(spark)
     return sequence_layout(docs)
 
 

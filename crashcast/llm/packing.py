@@ -8,6 +8,7 @@ its length. The result is that of one sequential run over the whole corpus, with
 
 import os
 from collections.abc import Iterator, Mapping, Sequence
+from functools import partial
 from itertools import batched, chain
 from typing import NamedTuple
 
@@ -18,9 +19,9 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-from crashcast.llm.batches import Columns, binaries, flat_bytes, map_texts, offsets_of, ranges
+from crashcast.llm.batches import Columns, binaries, flat_bytes, map_texts_per_task, offsets_of, ranges
 from crashcast.llm.corpus import BYTES_PER_NARROW_ROW, texts
-from crashcast.llm.token_cache import ID_TYPE, encode_by_chunks, new_cache
+from crashcast.llm.token_cache import ID_TYPE, CompactCache
 from crashcast.operators.joins import lookup
 from crashcast.operators.ranking import with_position
 from crashcast.sources import files
@@ -138,11 +139,11 @@ def _bytes_per_token(tokenizer: Tokenizer) -> np.ndarray | None:
 
 
 def _token_ids(
-    values: pa.Array, tokenizer: Tokenizer, token_bytes: np.ndarray | None, cache: dict
+    values: pa.Array, tokenizer: Tokenizer, token_bytes: np.ndarray | None, cache: CompactCache
 ) -> tuple[np.ndarray, np.ndarray]:
     if token_bytes is None:
         return _encode(tokenizer, values.to_pylist())
-    return encode_by_chunks(values, lambda chunks: _encode_chunks(tokenizer, token_bytes, chunks), cache)
+    return cache.encode(values, partial(_encode_chunks, tokenizer, token_bytes))
 
 
 def cut_into_pieces(
@@ -159,10 +160,10 @@ def cut_into_pieces(
     tokenizer = Tokenizer.from_buffer(files.read_bytes(spark, tokenizer_path))
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    shared = spark.sparkContext.broadcast((tokenizer, _bytes_per_token(tokenizer), new_cache()))
+    shared = spark.sparkContext.broadcast((tokenizer.to_str().encode(), _bytes_per_token(tokenizer), CompactCache()))
 
-    def cut(batch: pa.RecordBatch) -> Columns:
-        ids, offsets = _token_ids(batch["text"], *shared.value)
+    def cut(own_tokenizer: Tokenizer, batch: pa.RecordBatch) -> Columns:
+        ids, offsets = _token_ids(batch["text"], own_tokenizer, *shared.value[1:])
         n_full, rest = np.divmod(np.diff(offsets), capacity)
         owners = np.repeat(np.arange(len(batch)), n_full + 1)
         piece = ranges(np.zeros_like(n_full), n_full + 1)
@@ -175,7 +176,8 @@ def cut_into_pieces(
             "ids": binaries(np.insert(ids, offsets[1:], end_id), offsets_of(lengths)),
         }
 
-    return map_texts(spread(texts(docs)), cut, "doc_id long, piece int, start long, length long, ids binary")
+    schema = "doc_id long, piece int, start long, length long, ids binary"
+    return map_texts_per_task(spread(texts(docs)), lambda: partial(cut, Tokenizer.from_buffer(shared.value[0])), schema)
 
 
 def pack(

@@ -1,9 +1,11 @@
 """Encoding texts chunk by chunk, so that a byte-level tokenizer sees each distinct chunk once per worker."""
 
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from crashcast.llm.batches import binaries, flat_bytes
 from crashcast.llm.words import not_space
@@ -11,6 +13,7 @@ from crashcast.llm.words import not_space
 ID_TYPE = np.dtype("<u4")
 CACHE_BYTES = 96 << 20
 BYTES_PER_ENTRY = 120
+COMPACT_CACHE_BYTES = 24 << 20
 # The UTF-8 lead bytes of white space outside ASCII.
 SPACE_LEAD_BYTES = (0xC2, 0xE1, 0xE2, 0xE3)
 STARTS_NO_SPACE = np.array([byte > 0x20 and byte not in SPACE_LEAD_BYTES for byte in range(256)])
@@ -41,6 +44,14 @@ def _cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(is_cut)
 
 
+def _by_distinct_chunks(texts: pa.Array, ids_of: Callable[[pa.Array], pa.Array]) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = flat_bytes(texts)
+    cuts = _cuts(data, bounds)
+    chunks = binaries(data, cuts).dictionary_encode()
+    ids, offsets = flat_bytes(ids_of(chunks.dictionary).take(chunks.indices))
+    return ids.view(ID_TYPE), offsets[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
+
+
 def encode_by_chunks(
     texts: pa.Array, encode: Callable[[list[str]], list[bytes]], cache: dict
 ) -> tuple[np.ndarray, np.ndarray]:
@@ -49,18 +60,60 @@ def encode_by_chunks(
     Texts are cut into chunks only where the tokenizer would cut them too, so the ids are those of the whole text.
     ``encode`` gives the ids of chunks as bytes of ``ID_TYPE``.
     """
-    data, bounds = flat_bytes(texts)
-    cuts = _cuts(data, bounds)
-    chunks = binaries(data, cuts).dictionary_encode()
 
-    if cache["bytes"] > CACHE_BYTES:
-        cache.update(new_cache())
-    distinct = chunks.dictionary.to_numpy(zero_copy_only=False)
-    encoded = list(map(cache["ids"].get, distinct))
-    missing = [place for place, ids in enumerate(encoded) if ids is None]
-    for place, ids in zip(missing, encode([chunk.decode(errors="replace") for chunk in distinct[missing]])):
-        encoded[place] = cache["ids"][distinct[place]] = ids
-        cache["bytes"] += BYTES_PER_ENTRY + len(distinct[place]) + len(ids)
+    def ids_of(chunks: pa.Array) -> pa.Array:
+        if cache["bytes"] > CACHE_BYTES:
+            cache.update(new_cache())
+        distinct = chunks.to_numpy(zero_copy_only=False)
+        encoded = list(map(cache["ids"].get, distinct))
+        missing = [place for place, ids in enumerate(encoded) if ids is None]
+        for place, ids in zip(missing, encode([chunk.decode(errors="replace") for chunk in distinct[missing]])):
+            encoded[place] = cache["ids"][distinct[place]] = ids
+            cache["bytes"] += BYTES_PER_ENTRY + len(distinct[place]) + len(ids)
+        return pa.array(encoded, pa.large_binary())
 
-    ids, offsets = flat_bytes(pa.array(encoded, pa.large_binary()).take(chunks.indices))
-    return ids.view(ID_TYPE), offsets[np.searchsorted(cuts, bounds)] // ID_TYPE.itemsize
+    return _by_distinct_chunks(texts, ids_of)
+
+
+class CompactCache:
+    """The ids of chunks in a few flat arrays, for encoders that need not look up single chunks.
+
+    A chunk is found by its hash and then compared, so two chunks with one hash cost only a second encoding.
+    """
+
+    def __init__(self, max_bytes: int = COMPACT_CACHE_BYTES):
+        self._max_bytes = max_bytes
+        self._clear()
+
+    def _clear(self) -> None:
+        self._chunks = self._ids = pa.array([b""], pa.large_binary())
+        self._hashes, self._places = np.zeros(1, np.int64), np.zeros(1, np.int32)
+
+    def _ids_of(self, encode: Callable[[list[str]], list[bytes]], chunks: pa.Array) -> pa.Array:
+        if sum(part.nbytes for part in (self._chunks, self._ids, self._hashes, self._places)) > self._max_bytes:
+            self._clear()
+        distinct = chunks.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(hash, distinct), np.int64, len(distinct))
+        order, places = hashes.argsort(), np.empty(len(distinct), np.int32)
+        slots = np.searchsorted(self._hashes, hashes[order])
+        places[order] = self._places.take(slots, mode="clip")
+        is_new = pc.not_equal(self._chunks.take(places), chunks).to_numpy(zero_copy_only=False)[order]
+        if len(new := order[is_new]):
+            ids = pa.array(encode([chunk.decode(errors="replace") for chunk in distinct[new]]), pa.large_binary())
+            places[new] = len(self._chunks) + np.arange(len(new))
+            self._chunks, self._ids, self._hashes, self._places = (
+                _appended(self._chunks, chunks.take(new)),
+                _appended(self._ids, ids),
+                np.insert(self._hashes, slots[is_new], hashes[new]),
+                np.insert(self._places, slots[is_new], places[new]),
+            )
+        return self._ids.take(places)
+
+    def encode(self, texts: pa.Array, encode: Callable[[list[str]], list[bytes]]) -> tuple[np.ndarray, np.ndarray]:
+        """What ``encode_by_chunks`` gives."""
+        return _by_distinct_chunks(texts, partial(self._ids_of, encode))
+
+
+def _appended(values: pa.Array, more: pa.Array) -> pa.Array:
+    # Arrow's own allocator would hold on to each outgrown copy.
+    return pa.concat_arrays([values, more], pa.system_memory_pool())

@@ -18,6 +18,18 @@ def corpus(spark, folder, rows, toxic):
     return Tables(folder).add("documents", docs).add("labels", labels)
 
 
+@pytest.mark.parametrize("stage", ["substring_dedup", "best_fit_packing"])
+def test_the_heap_is_fully_collected_before_a_stage_that_needs_memory_in_python(spark, stage):
+    java = spark._jvm.java
+    holder = java.util.ArrayList()
+    garbage = java.lang.ref.WeakReference(holder)
+    # Having outlived a full collection, the list is out of reach of the minor ones.
+    java.lang.System.gc()
+    holder._detach()
+    dict(corpus_pipeline.STAGES)[stage](spark, documents(spark, [(1, "a few words")]), "")
+    assert garbage.get() is None
+
+
 @pytest.fixture(scope="module")
 def outputs(spark, tmp_path_factory):
     rng, folder = random.Random(0), tmp_path_factory.mktemp("corpus")
