@@ -126,7 +126,10 @@ class Side:
         return self.routes.join(table, "other").select(F.explode("cells").alias("cell"), "other", "factors")
 
     def solve(self, others: DataFrame, n_others: int, rank: int, ridge: float) -> DataFrame:
-        """The ``id`` and ``factors`` of this side, given those of the other. The ridge grows with an id's ratings."""
+        """The ``id`` and ``factors`` of this side, given those of the other, which are read once.
+
+        The ridge grows with an id's ratings. The result is not stored.
+        """
 
         def in_cell(ratings: pa.Table, factors: pa.Table) -> pa.Table:
             spare_imports_from_collection()
@@ -138,4 +141,4 @@ class Side:
         if self.has_split_ids:
             by_id = found.repartition("id").sortWithinPartitions("id")
             found = by_id.mapInArrow(lambda results: _as_batches(_from_shares(results, rank)), _RESULTS)
-        return materialize(found.select("id", F.col("values").alias("factors")))
+        return found.select("id", F.col("values").alias("factors"))

@@ -209,6 +209,21 @@ def test_a_raters_factors_travel_once_to_all_much_rated_plans(spark):
     np.testing.assert_allclose([found[plan] for plan in range(20)], expected.T)
 
 
+def test_the_factors_of_the_raters_are_stored_only_once(spark, monkeypatch):
+    ratings = spark.range(600).selectExpr("id DIV 3 AS driver_id", "id % 7 AS plan_id", "1D + id % 5 AS rating")
+    plain_checkpoint, sizes = type(ratings).checkpoint, []
+
+    def checkpoint(rows):
+        stored = plain_checkpoint(rows)
+        if "factors" in stored.columns:
+            sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(type(ratings), "checkpoint", checkpoint)
+    Factorization.fit(ratings, rank=2, iterations=3)
+    assert sizes.count(200) == 1
+
+
 def test_recommended_plans_are_well_liked(spark, medium):
     liking = frame(current_ratings(read_table(spark, medium.path, "plan_ratings"))).groupby("plan_id").rating.mean()
     assert frame(recommendations.recommend_plans(spark, medium.path)).plan_id.map(liking).mean() > liking.mean()
