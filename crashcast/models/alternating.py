@@ -2,7 +2,8 @@
 
 The ratings lie in cells of bounded size, and a vector of the other side travels once to each cell that needs it,
 however many ratings it has there. Much-rated ids form groups whose ratings are dealt out over cells by the other
-side's id, so that one copy of a vector serves a whole group.
+side's id, so that one copy of a vector serves a whole group. While two sides alternate, the ratings stay in place,
+and a new vector leaves its cell with the list of cells that need it, so it is not shuffled for a join first.
 
 Each id gets the one vector that minimises its squared loss. The normal equations from several cells are added up
 before they are solved, so how the ratings are dealt does not change the answer.
@@ -10,7 +11,8 @@ before they are solved, so how the ratings are dealt does not change the answer.
 
 import math
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
+from contextlib import contextmanager
+from dataclasses import dataclass, replace
 from itertools import batched, groupby, pairwise
 from operator import itemgetter
 
@@ -24,17 +26,19 @@ from crashcast.functions.vectors import to_matrix
 from crashcast.models.blocks import partition_count, spare_imports_from_collection
 from crashcast.operators.joins import lookup, vector_table_bytes
 from crashcast.session import Limit
-from crashcast.workspace import materialize
+from crashcast.workspace import cached, materialize
 
 # ``values`` are an id's factors if it ``is_solved``, or else a share of its normal equations' upper triangle.
-_RESULTS = "id bigint, is_solved boolean, values array<double>"
-_LAYOUT = pa.schema({"id": pa.int64(), "is_solved": pa.bool_(), "values": pa.list_(pa.float64())})
+_RESULTS = "id bigint, is_solved boolean, cells array<bigint>, values array<double>"
+_LAYOUT = pa.schema(
+    {"id": pa.int64(), "is_solved": pa.bool_(), "cells": pa.list_(pa.int64()), "values": pa.list_(pa.float64())}
+)
 _IDS_PER_BATCH = 2048
 # Ids with more ratings than this are grouped. The size of a group bounds the equations that leave one cell.
 _MUCH_RATED = 256
 _IDS_PER_GROUP = 1024
 
-_Result = tuple[int, bool, np.ndarray]
+_Result = tuple[int, bool, list[int] | None, np.ndarray]
 
 
 def _as_batches(results: Iterable[_Result]) -> Iterator[pa.RecordBatch]:
@@ -48,6 +52,11 @@ def _solve(equations: np.ndarray) -> np.ndarray:
 
 def _from_ratings(ratings: pa.Table, others: pa.Table, rank: int, ridge: float) -> Iterator[_Result]:
     """The results of a cell. A rating whose other id has no factors does not count."""
+    addresses = {}
+    if "cells" in ratings.column_names:
+        listed = ratings.filter(ratings["other"].is_null())
+        addresses = dict(zip(listed["id"].to_pylist(), listed["cells"].to_pylist()))
+        ratings = ratings.drop_columns("cells")
     ratings = ratings.append_column("place", pc.index_in(ratings["other"], others["other"].combine_chunks()))
     ratings = ratings.drop_null().sort_by([("id", "ascending"), ("other", "ascending")])
     if not len(ratings):
@@ -58,24 +67,24 @@ def _from_ratings(ratings: pa.Table, others: pa.Table, rank: int, ridge: float)
     for start, end in pairwise([0, *(np.flatnonzero(ids[1:] != ids[:-1]) + 1), len(ids)]):
         vectors = factors[places[start:end]]
         equations = np.column_stack([vectors.T @ vectors + len(vectors) * penalty, values[start:end] @ vectors])
-        yield ids[start], is_whole, _solve(equations) if is_whole else equations[upper]
+        yield ids[start], is_whole, addresses.get(ids[start]), _solve(equations) if is_whole else equations[upper]
 
 
 def _from_shares(batches: Iterable[pa.RecordBatch], rank: int) -> Iterator[_Result]:
     """Every id's factors, from results that are sorted by id."""
     rows, columns = np.triu_indices(rank, m=rank + 1)
     results = (
-        (own.as_py(), is_solved.as_py(), values.values.to_numpy())
+        (own.as_py(), is_solved.as_py(), cells.as_py(), values.values.to_numpy())
         for batch in batches
-        for own, is_solved, values in zip(*batch.columns)
+        for own, is_solved, cells, values in zip(*batch.columns)
     )
-    for (own, is_solved), shares in groupby(results, itemgetter(0, 1)):
-        values = sum(map(itemgetter(2), shares))
+    for (own, is_solved, cells), shares in groupby(results, itemgetter(0, 1, 2)):
+        values = sum(map(itemgetter(3), shares))
         if not is_solved:
             equations = np.empty((rank + 1, rank + 1))
             equations[rows, columns] = equations[columns, rows] = values
             values = _solve(equations[:-1])
-        yield own, True, values
+        yield own, True, cells, values
 
 
 @dataclass(frozen=True)
@@ -86,6 +95,8 @@ class Side:
         ratings: ``id``, ``other`` and ``rating``, laid out by ``cell``. A cell ``is_whole`` if it holds all the
             ratings of its ids.
         routes: the ``cells`` in which each ``other`` has ratings.
+        resident: while the side alternates, its cached ratings and, in each cell of an ``id``, a further row with
+            the ``cells`` of the opposite side that need its factors.
     """
 
     ratings: DataFrame
@@ -93,6 +104,7 @@ class Side:
     n_ids: int
     n_partitions: int
     has_split_ids: bool
+    resident: DataFrame | None = None
 
     @classmethod
     def of(cls, ratings: DataFrame, key: str, other: str) -> "Side":
@@ -118,27 +130,40 @@ class Side:
         routes = materialize(rows.groupBy("other").agg(F.collect_set("cell")).toDF("other", "cells"))
         return cls(rows, routes, n_ids, n_partitions, in_groups > limit)
 
+    @contextmanager
+    def alternating_with(self, opposite: "Side") -> Iterator["Side"]:
+        """This side, ready to be solved many times for the opposite one until the context ends."""
+        homes = self.ratings.select("cell", "id").distinct()
+        addresses = homes.join(opposite.routes.toDF("id", "cells").hint("merge"), "id")
+        # Empty lists, because Arrow takes quadratic time to write a long run of null ones.
+        rows = self.ratings.withColumn("cells", F.array()).unionByName(addresses, allowMissingColumns=True)
+        with cached(materialize(rows).repartition(self.n_partitions, "cell")) as resident:
+            # Spark relies on the layout of a cache only once that is filled.
+            resident.count()
+            yield replace(self, resident=resident)
+
     def needed(self, others: DataFrame, n_others: int, rank: int) -> DataFrame:
         """The ``factors`` of each ``other``, once for every ``cell`` in which it has ratings."""
         size, table = vector_table_bytes(n_others, rank), others.withColumnRenamed("id", "other")
-        if size <= Limit.BROADCAST_BYTES.of(others.sparkSession):
-            table = F.broadcast(table)
-        return self.routes.join(table, "other").select(F.explode("cells").alias("cell"), "other", "factors")
+        if "cells" not in table.columns:
+            is_small = size <= Limit.BROADCAST_BYTES.of(others.sparkSession)
+            table = self.routes.join(F.broadcast(table) if is_small else table, "other")
+        return table.select(F.explode("cells").alias("cell"), "other", "factors")
 
     def solve(self, others: DataFrame, n_others: int, rank: int, ridge: float) -> DataFrame:
         """The ``id`` and ``factors`` of this side, given those of the other, which are read once.
 
-        The ridge grows with an id's ratings. The result is not stored.
+        The ridge grows with an id's ratings. The result is not stored. An alternating side adds the ``cells``.
         """
 
         def in_cell(ratings: pa.Table, factors: pa.Table) -> pa.Table:
             spare_imports_from_collection()
             return pa.Table.from_batches(_as_batches(_from_ratings(ratings, factors, rank, ridge)), _LAYOUT)
 
-        parts = self.ratings, self.needed(others, n_others, rank)
-        ratings, factors = (part.repartition(self.n_partitions, "cell").groupBy("cell") for part in parts)
-        found = ratings.cogroup(factors).applyInArrow(in_cell, _RESULTS)
+        ratings = self.resident or self.ratings.repartition(self.n_partitions, "cell")
+        factors = self.needed(others, n_others, rank).repartition(self.n_partitions, "cell")
+        found = ratings.groupBy("cell").cogroup(factors.groupBy("cell")).applyInArrow(in_cell, _RESULTS)
         if self.has_split_ids:
             by_id = found.repartition("id").sortWithinPartitions("id")
             found = by_id.mapInArrow(lambda results: _as_batches(_from_shares(results, rank)), _RESULTS)
-        return found.select("id", F.col("values").alias("factors"))
+        return found.select("id", F.col("values").alias("factors"), *(["cells"] if self.resident else []))

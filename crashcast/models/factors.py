@@ -54,12 +54,13 @@ class Factorization:
         )
         start = F.transform(normal_draws(["id"], rank, seed, "factors"), lambda value: F.abs(value) / rank**0.5)
         plans = materialize(by_plan.ratings.select("id").distinct().withColumn("factors", start))
-        for n_left in reversed(range(iterations)):
-            raters = by_rater.solve(plans, by_plan.n_ids, rank, ridge)
-            # Only the last factors of the raters are read more than once.
-            raters = raters if n_left else materialize(raters)
-            plans = materialize(by_plan.solve(raters, by_rater.n_ids, rank, ridge))
-        named = (table.withColumnRenamed("id", key) for table, key in zip((raters, plans), RATING_KEY))
+        with by_rater.alternating_with(by_plan) as by_rater, by_plan.alternating_with(by_rater) as by_plan:
+            for n_left in reversed(range(iterations)):
+                raters = by_rater.solve(plans, by_plan.n_ids, rank, ridge)
+                # Only the last factors of the raters are read more than once.
+                raters = raters if n_left else materialize(raters)
+                plans = materialize(by_plan.solve(raters, by_rater.n_ids, rank, ridge))
+        named = (table.selectExpr(f"id AS {key}", "factors") for table, key in zip((raters, plans), RATING_KEY))
         return cls(*named, by_rater.n_ids, by_plan.n_ids, rank)
 
     def save(self, path: str) -> None:

@@ -1,6 +1,7 @@
 """Regression, forecasting, report, pattern, recommendation and graph jobs."""
 
 import math
+import re
 
 import numpy as np
 import pandas as pd
@@ -224,6 +225,32 @@ def test_the_factors_of_the_raters_are_stored_only_once(spark, monkeypatch):
     assert sizes.count(200) == 1
 
 
+def test_an_iteration_shuffles_only_the_factors_and_these_once(spark, monkeypatch, capsys):
+    ratings = spark.range(6000).selectExpr("id DIV 3 AS driver_id", "id % 7 AS plan_id", "1D + id % 5 AS rating")
+    plain_checkpoint, n_shuffles = type(ratings).checkpoint, []
+
+    def checkpoint(rows):
+        rows.explain("formatted")
+        if (plan := capsys.readouterr().out).count(") FlatMapCoGroupsInArrow") == 2:
+            outside_caches = re.sub(r"(?m)^([ :]*)\+- InMemoryRelation.*\n(\1 .*\n)*", "", plan.partition("\n\n")[0])
+            n_shuffles.append(outside_caches.count("Exchange"))
+        return plain_checkpoint(rows)
+
+    monkeypatch.setattr(type(ratings), "checkpoint", checkpoint)
+    with settings(spark, {**AT_SCALE, Limit.ROWS_PER_TASK.key: "6000", "spark.sql.adaptive.enabled": "false"}):
+        Factorization.fit(ratings, rank=2, iterations=3)
+    assert n_shuffles[-1] == 2
+
+
+def test_factors_are_the_same_when_raters_and_plans_span_several_cells(spark):
+    ratings = spark.range(1600).selectExpr("id DIV 40 AS driver_id", "id % 41 AS plan_id", "1D + id % 7 / 2 AS rating")
+    whole = Factorization.fit(ratings, rank=2, iterations=2)
+    with settings(spark, {Limit.ROWS_PER_TASK.key: "39"}):
+        split = Factorization.fit(ratings, rank=2, iterations=2)
+    for tables in ((whole.raters, split.raters), (whole.plans, split.plans)):
+        np.testing.assert_allclose(*([factors for _, factors in sorted(table.collect())] for table in tables))
+
+
 def test_recommended_plans_are_well_liked(spark, medium):
     liking = frame(current_ratings(read_table(spark, medium.path, "plan_ratings"))).groupby("plan_id").rating.mean()
     assert frame(recommendations.recommend_plans(spark, medium.path)).plan_id.map(liking).mean() > liking.mean()
