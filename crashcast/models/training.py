@@ -13,13 +13,13 @@ import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass, field
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 
 from crashcast.models.blocks import Arrays, Blocks
 from crashcast.models.checkpoints import Checkpoints
 from crashcast.models.objectives import Objective
+from crashcast.models.plain_classifier import is_plain_classifier, write_gradients
 from crashcast.schema import SEED
 from crashcast.session import concurrently
 
@@ -112,18 +112,43 @@ def _views(flat: np.ndarray, shapes: dict[str, tuple[int, ...]]) -> Arrays:
 
 
 def _mini_batches(rows: Arrays, order: np.ndarray, size: int) -> Iterator[Arrays]:
-    """The rows in the given order, in batches of at most ``size`` that differ by one row at most."""
-    ordered, n_batches = {name: values.take(order, 0) for name, values in rows.items()}, math.ceil(len(order) / size)
-    least, n_larger = divmod(len(order), n_batches)
-    for start, end in pairwise(batch * least + min(batch, n_larger) for batch in range(n_batches + 1)):
-        yield {name: values[start:end] for name, values in ordered.items()}
+    """The rows in the given order, in batches of at most ``size`` that differ by one row at most.
 
-
-def _approach(moment: np.ndarray, target: np.ndarray, share: float, scratch: np.ndarray) -> None:
-    """Move a moment by a share of the way to its target, without making an array."""
-    np.subtract(target, moment, out=scratch)
-    scratch *= share
-    moment += scratch
+    The batches of one length come together, in arrays that run over batches, then rows.
+    """
+    least, n_larger = divmod(len(order), math.ceil(len(order) / size))
+    for part, length in zip(np.split(order, [n_larger * (least + 1)]), (least + 1, least)):
+        if len(part):
+            yield {name: values.take(part.reshape(-1, length), 0) for name, values in rows.items()}
+
+
+class _Adam:
+    """Adam's steps on the weights and moments of a ``state``, taken in place from the current ``gradient``."""
+
+    def __init__(self, optimizer: Arrays, momentum: float, learning_rate: float):
+        self.state, self.steps = optimizer["state"].astype(np.float32), float(optimizer["steps"])
+        self.weights, self._first, self._second = self.state
+        self.gradient, self._change, self._scale = np.zeros_like(self.state)
+        self._momentum, self._learning_rate = momentum, learning_rate
+        # NumPy would convert a Python number anew in every step.
+        self._constants = [np.array(c, np.float32) for c in (1 - momentum, 1 - _SECOND_MOMENT_DECAY, _ADAM_EPSILON)]
+
+    def _approach(self, moment: np.ndarray, target: np.ndarray, share: np.ndarray) -> None:
+        """Move a moment by a share of the way to its target, without making an array."""
+        change = np.subtract(target, moment, self._change)
+        change *= share
+        moment += change
+
+    def step(self) -> None:
+        """Move the moments, then the weights."""
+        (first_share, second_share, epsilon), change, scale = self._constants, self._change, self._scale
+        self.steps += 1
+        self._approach(self._first, self.gradient, first_share)
+        self._approach(self._second, np.square(self.gradient, change), second_share)
+        correction = math.sqrt(1 - _SECOND_MOMENT_DECAY**self.steps) / (1 - self._momentum**self.steps)
+        np.multiply(self._first, self._learning_rate * correction, change)
+        change /= np.add(np.sqrt(self._second, scale), epsilon, scale)
+        self.weights -= change
 
 
 @dataclass(frozen=True)
@@ -147,25 +172,24 @@ class _Sweep:
         """One block's part. Its results are scaled by its row count, ready to be averaged."""
         schedule, n_rows = self.schedule, len(rows["x"])
         rng = np.random.default_rng([schedule.seed, self.epoch, block])
-        state, steps = self.optimizer["state"].astype(np.float32), float(self.optimizer["steps"])
-        weights, first, second = state
-        gradient, change, scale = np.zeros_like(state)
-        params, slots = _views(weights, self.shapes), _views(gradient, self.shapes)
-
-        tally = np.zeros(2)
-        for batch in _mini_batches(rows, rng.permutation(n_rows), schedule.batch_size):
-            gradients, batch_tally = self.objective.gradients(params, batch, rng)
-            for name, values in gradients.items():
-                np.add(values, _GRADIENT_FLOOR, out=slots[name])
-            steps += 1
-            tally += batch_tally
-            _approach(first, gradient, 1 - schedule.momentum, change)
-            _approach(second, np.square(gradient, out=change), 1 - _SECOND_MOMENT_DECAY, change)
-            correction = math.sqrt(1 - _SECOND_MOMENT_DECAY**steps) / (1 - schedule.momentum**steps)
-            np.multiply(first, self.learning_rate * correction, out=change)
-            change /= np.add(np.sqrt(second, out=scale), _ADAM_EPSILON, out=scale)
-            weights -= change
-        return {"state": state * np.float32(n_rows), "steps": steps * n_rows, "tally": tally, "n": n_rows}
+        adam, floor = _Adam(self.optimizer, schedule.momentum, self.learning_rate), np.array(_GRADIENT_FLOOR, "f4")
+        params, slots = _views(adam.weights, self.shapes), _views(adam.gradient, self.shapes)
+
+        tallies = []
+        for batches in _mini_batches(rows, rng.permutation(n_rows), schedule.batch_size):
+            tallies.append(own := np.empty((len(batches["x"]), 2)))
+            if is_plain_classifier(self.objective, rows):
+                for _ in write_gradients(params, slots, batches, own):
+                    adam.gradient += floor
+                    adam.step()
+                continue
+            for number, batch in enumerate(zip(*batches.values())):
+                gradients, own[number] = self.objective.gradients(params, dict(zip(batches, batch)), rng)
+                for name, values in gradients.items():
+                    np.add(values, _GRADIENT_FLOOR, out=slots[name])
+                adam.step()
+        tally = np.concatenate(tallies).sum(0)
+        return {"state": adam.state * np.float32(n_rows), "steps": adam.steps * n_rows, "tally": tally, "n": n_rows}
 
 
 def _resumed_run(arrays: Arrays, details: dict) -> TrainingRun:
