@@ -56,7 +56,10 @@ def in_tiles(function: RowWise, rows: np.ndarray, tile_rows: int = TILE_ROWS) ->
     whichever batch they arrive in.
     """
     size = max(tile_rows, 1)
-    tiles = np.pad(rows, ((0, -len(rows) % size), (0, 0))).reshape(-1, size, rows.shape[1])
+    n_whole = len(rows) - len(rows) % size
+    tiles = list(np.ascontiguousarray(rows[:n_whole]).reshape(-1, size, rows.shape[1]))
+    if n_whole < len(rows):
+        tiles.append(np.pad(rows[n_whole:], ((0, -len(rows) % size), (0, 0))))
     return np.concatenate([function(tile) for tile in tiles])[: len(rows)]
 
 
